@@ -6,7 +6,7 @@ is inserted whole; a null id matches nothing. The functions here give the result
 rule to any number of changes in one pass, by aggregating the changes per id before joining them.
 
 ``changes`` have the columns of ``stored`` and the columns ``order_by``, which say in what order
-they take effect.
+they take effect. An empty ``order_by`` promises that no id has more than one change.
 """
 
 from collections.abc import Sequence
@@ -33,6 +33,8 @@ def net_changes(
     updated: Sequence[str] = UPDATED_COLUMNS,
 ) -> DataFrame:
     """One change per order id that has the effect of all the id's changes. Leaves out null ids."""
+    if not order_by:
+        return changes.where(has_id()).select(*columns)
     set_once = [name for name in columns if name not in ("order_id", *updated)]
     ends = (
         changes.where(has_id())
@@ -56,7 +58,7 @@ def merge(
     net = net_changes(changes, stored.columns, order_by, updated)
     updates = net.select("order_id", F.struct(*updated).alias("_update"))
     existing = _updated(join_per_key(stored, updates, ["order_id"], "left"), updated)
-    new = net.join(_matched_ids(stored, changes), "order_id", "left_anti")
+    new = net.join(_matched_ids(stored, net), "order_id", "left_anti")
     return _with_inserts(existing, new, changes)
 
 
@@ -83,7 +85,7 @@ def merge_keeping_copies(
     existing = _updated(join_per_key(stored, updates, ["order_id"], "left"), updated)
 
     sent_again = F.col("_last_batch") > F.col("_first_batch")
-    new_spans = spans.join(_matched_ids(stored, changes), "order_id", "left_anti").withColumn(
+    new_spans = spans.join(_matched_ids(stored, spans), "order_id", "left_anti").withColumn(
         "_update", F.when(sent_again, F.col("_update"))
     )
     copies = join_per_key(
@@ -137,9 +139,9 @@ def cardinality_conflicts(stored: DataFrame, changes: DataFrame, sequence: str)
     )
 
 
-def _matched_ids(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _matched_ids(stored: DataFrame, per_order: DataFrame) -> DataFrame:
     """The ids on both sides. For a small batch, Spark filters the stored ids before it shuffles."""
-    return order_ids(stored).join(order_ids(changes), "order_id", "left_semi")
+    return order_ids(stored).join(per_order, "order_id", "left_semi")
 
 
 def _updated(rows: DataFrame, updated: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from orderfeed.schema import ARRIVAL_ORDER
 from orderfeed.scratch import materialize
 
 DEFAULT_BATCH_RECORDS = 3000
+POSITIONS_SCHEMA = "partition_id bigint, next_offset bigint"
 
 _WORD_BITS = 64
 _LAG_BLOCK = 1024

@@ -58,14 +58,16 @@ def topic_for_backlog(
 ) -> tuple[FolderTopic, ReadOptions]:
     """An empty topic and read options that suit a backlog of so many ``records``.
 
-    The service's usual limit is meant for live traffic. Catching up goes fastest in a few large
-    batches, here of up to half the backlog, each with a file for every core.
+    The service's usual limit is meant for live traffic. Catching up goes fastest in large batches:
+    here each has one file for every core, and a file is as large as a task should get, or else
+    small enough that the backlog still takes two batches.
     """
-    limit = max(1, records // 2)
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(limit / _MIN_TASK_RECORDS))
+    most = max(1, records * 3 // 4)
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(most / _MIN_TASK_RECORDS))
+    file_records = min(most // tasks, _MAX_FILE_RECORDS)
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    topic.create_if_absent(file_records=min(limit // tasks, _MAX_FILE_RECORDS))
-    return topic, ReadOptions(start, limit, fail_on_data_loss=False)
+    topic.create_if_absent(file_records=file_records)
+    return topic, ReadOptions(start, tasks * file_records, fail_on_data_loss=False)
 
 
 def new_checkpoint(spark: SparkSession) -> str:

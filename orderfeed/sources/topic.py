@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from orderfeed.functions.rows import or_zero
 from orderfeed.operators.offsets import (
     DEFAULT_BATCH_RECORDS,
+    POSITIONS_SCHEMA,
     end_positions,
     find_gaps,
     from_positions,
@@ -32,7 +33,6 @@ LATEST = "latest"
 DEFAULT_PARTITIONS = 8
 DEFAULT_FILE_RECORDS = 1000
 
-_POSITIONS_SCHEMA = "partition_id bigint, next_offset bigint"
 # Files are cut by a sample. Aiming below their limit keeps most from spilling into a second one.
 _FILE_FILL = 0.7
 
@@ -119,7 +119,7 @@ class ArchivedTopic:
         return self._read_positions(saved)
 
     def _read_positions(self, folder: SharedPath) -> DataFrame:
-        return self.spark.read.schema(_POSITIONS_SCHEMA).parquet(str(folder))
+        return self.spark.read.schema(POSITIONS_SCHEMA).parquet(str(folder))
 
 
 class FolderTopic(ArchivedTopic):

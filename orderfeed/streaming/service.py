@@ -87,6 +87,7 @@ class OrderService:
         """The topic is read and decoded once, into the staging table; every step works from that."""
         started = _now()
         snapshot = self.staging.overwrite(messages)
+        batch = batch._replace(time=started, rows=row_count(snapshot.files))
         staged = accepted = self.staging.read(snapshot)
         if self.quarantine:
             self.quarantine.append(staged.where(~has_id()), batch)
@@ -111,7 +112,7 @@ class OrderService:
             "%s merged batch %d: %d records in %.0f ms",
             self.options.name,
             batch.batch_id,
-            row_count(snapshot.files),
+            batch.rows,
             (finished - started).total_seconds() * 1000,
         )
 

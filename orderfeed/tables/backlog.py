@@ -33,9 +33,9 @@ def batches(backlog: DataFrame, writer: str = DEFAULT_WRITER) -> Iterator[tuple[
     The backlog is first written out by batch, so that taking one doesn't scan all the others.
     """
     changes = materialize(at_batch_time(backlog), "backlog", partition_by=["batch_id"])
-    starts = changes.groupBy("batch_id").agg(F.unix_micros(F.min("updated_time")))
-    for batch_id, micros in sorted(starts.collect()):
-        batch = Batch(writer, batch_id, _EPOCH + timedelta(microseconds=micros))
+    listed = changes.groupBy("batch_id").agg(F.unix_micros(F.min("updated_time")), F.count("*"))
+    for batch_id, micros, rows in sorted(listed.collect()):
+        batch = Batch(writer, batch_id, _EPOCH + timedelta(microseconds=micros), rows)
         yield batch, changes.where(F.col("batch_id") == batch_id)
 
 

@@ -105,7 +105,7 @@ class OrderTable(Table):
                 conflicts = cardinality_conflicts(self.read(snapshot), changes, order_by[-1])
                 if example := conflicts.first():
                     raise MergeCardinalityError(conflicts, example.order_id)
-            return self._merged(snapshot, changes, order_by, changes.count(), merge_keeping_copies)
+            return self._merged(snapshot, changes, order_by, merge_keeping_copies)
 
         return self.commit(merge_copies, batch, start_from=self.settle)
 
@@ -115,8 +115,7 @@ class OrderTable(Table):
         def write_deferred(snapshot: Snapshot) -> Change | None:
             if not snapshot.deferred:
                 return None
-            merged = self._merged(snapshot, self._deferred(snapshot), [_COMMIT_NO], 0, merge)
-            return replace(merged, operation="settle")
+            return replace(self._settled(snapshot), operation="settle")
 
         return self.commit(write_deferred)
 
@@ -145,7 +144,7 @@ class OrderTable(Table):
         if not snapshot.deferred:
             return stored
         changes = choose(self._deferred(snapshot))
-        return merge(stored, changes, [_COMMIT_NO], self._updated).drop(ACTION)
+        return merge(stored, changes, _deferred_order(snapshot), self._updated).drop(ACTION)
 
     def _deferred(self, snapshot: Snapshot) -> DataFrame:
         schema = StructType([*snapshot.schema, StructField(_COMMIT_NO, LongType())])
@@ -154,43 +153,36 @@ class OrderTable(Table):
     def _merge_or_defer(
         self, snapshot: Snapshot, changes: DataFrame, order_by: Sequence[str]
     ) -> Change:
-        source_rows = changes.count()
-        if source_rows == 0:
-            return Change("merge", metrics={"source_rows": 0, "inserted": 0, "updated": 0})
-        commit_no = F.lit(snapshot.version + 1).cast("bigint")
-        if self._may_defer(snapshot, source_rows):
-            columns = snapshot.schema.names
-            net = net_changes(changes, columns, order_by, self._updated)
-            rows = net.unionByName(changes.where(~has_id()).select(*columns)).to(snapshot.schema)
-            files = self.write_tasks(rows.withColumn(_COMMIT_NO, commit_no), partition_by=())
-            return Change("merge", deferred=files, metrics={"source_rows": source_rows})
-        if snapshot.deferred:
-            # A deferred commit has one change per id, so its number alone gives its place.
-            numbered = changes.withColumn(_COMMIT_NO, commit_no)
-            changes = numbered.unionByName(self._deferred(snapshot), allowMissingColumns=True)
-            order_by = [_COMMIT_NO, *order_by]
-        return self._merged(snapshot, changes, order_by, source_rows, merge)
-
-    def _may_defer(self, snapshot: Snapshot, source_rows: int) -> bool:
-        commits = {file.path.rpartition("/")[0] for file in snapshot.deferred}
-        room = self._defer_share * row_count(snapshot.files) - row_count(snapshot.deferred)
-        return source_rows <= room and len(commits) < MAX_DEFERRED_COMMITS
+        """Write the net changes, which reads the batch once and tells its size, and go by that."""
+        columns = snapshot.schema.names
+        net = net_changes(changes, columns, order_by, self._updated)
+        rows = net.unionByName(changes.where(~has_id()).select(*columns)).to(snapshot.schema)
+        numbered = rows.withColumn(_COMMIT_NO, F.lit(snapshot.version + 1).cast("bigint"))
+        files = self.write_tasks(numbered, partition_by=())
+
+        waiting = snapshot.deferred + files
+        small = row_count(waiting) <= self._defer_share * row_count(snapshot.files)
+        if small and _commit_count(waiting) <= MAX_DEFERRED_COMMITS:
+            return Change("merge", deferred=files)
+        return self._settled(replace(snapshot, deferred=waiting))
+
+    def _settled(self, snapshot: Snapshot) -> Change:
+        changes = self._deferred(snapshot)
+        return self._merged(snapshot, changes, _deferred_order(snapshot), merge)
 
     def _merged(
         self,
         snapshot: Snapshot,
         changes: DataFrame,
         order_by: Sequence[str],
-        source_rows: int,
         operator: Callable[..., DataFrame],
     ) -> Change:
         """Rewrite the files that ``changes`` touch. These must include all deferred changes."""
         candidates = self._with_paths(_narrowed(snapshot, changes))
         touched, matched = _files_of(snapshot, only_orders(candidates, changes))
-        rows = operator(self.scan(touched, snapshot.schema), changes, order_by, updated=self._updated)
-        added = self.write(rows, snapshot)
+        stored = self.scan(touched, snapshot.schema)
+        added = self.write(operator(stored, changes, order_by, updated=self._updated), snapshot)
         metrics = {
-            "source_rows": source_rows,
             "inserted": row_count(added) - row_count(touched),
             "updated": matched,
             "carried": row_count(touched) - matched,
@@ -212,6 +204,15 @@ class OrderTable(Table):
         return self.scan(snapshot.files, snapshot.schema).select("*", path)
 
 
+def _commit_count(deferred: list[DataFile]) -> int:
+    return len({file.path.rpartition("/")[0] for file in deferred})
+
+
+def _deferred_order(snapshot: Snapshot) -> list[str]:
+    """A deferred commit has one change per id, so a single one needs no ordering at all."""
+    return [_COMMIT_NO] if _commit_count(snapshot.deferred) > 1 else []
+
+
 def _files_of(snapshot: Snapshot, rows: DataFrame) -> tuple[list[DataFile], int]:
     """The files that ``rows`` come from, and the number of rows."""
     if not snapshot.files:

@@ -135,11 +135,13 @@ class Table:
 
     def write(self, rows: DataFrame, layout: Snapshot) -> list[DataFile]:
         """Write ``rows`` as new files in the table's layout. They count once they are committed."""
-        rows = rows.select(*layout.schema.names).to(layout.schema)
+        rows = rows.selectExpr(*layout.schema.names).to(layout.schema)
         if self.key:
-            # Ranges split a large partition; the source task splits a flood of equal keys.
+            # The hash spreads the small partitions over the tasks, ranges of the key split the
+            # large ones, and the number of the task that a row comes from splits a flooded key.
+            partition = [F.xxhash64(*layout.partition_by)] if layout.partition_by else []
             with_task = rows.withColumn("_task", F.spark_partition_id())
-            rows = with_task.repartitionByRange(*layout.partition_by, self.key, "_task").drop("_task")
+            rows = with_task.repartitionByRange(*partition, self.key, "_task").drop("_task")
         elif layout.partition_by:
             rows = rows.hint("rebalance", *layout.partition_by)
         return self.write_tasks(rows, layout.partition_by)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderfeed.paths import SharedPath
 from orderfeed.schema import BY_CATEGORY, ORDER_SCHEMA, QUARANTINE_SCHEMA, TABLE_SCHEMA
 from orderfeed.tables.order_table import DEFER_SHARE, OrderTable
 from orderfeed.tables.table import Table
@@ -34,11 +35,15 @@ class Warehouse:
         """The table for messages without an order id, created if it is absent."""
         return self.table("quarantine").create_if_absent(QUARANTINE_SCHEMA)
 
-    def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL on the newest commits of ``orders`` and ``orders_temp``."""
-        for table in (self.orders, self.staging):
-            if table.exists():
-                table.read().createOrReplaceTempView(table.name)
+    def sql(self, query: str, version: int | None = None) -> DataFrame:
+        """Run Spark SQL with a view of every table, ``orders`` at ``version`` if that is given."""
+        for commits in SharedPath(self.spark, self.path).glob("*/commits"):
+            name = commits.partition("/")[0]
+            if name == self.orders.name:
+                rows = self.orders.read(self.orders.snapshot(version))
+            else:
+                rows = self.table(name).read()
+            rows.createOrReplaceTempView(f"`{name}`")
         return self.spark.sql(query)
 
 
