@@ -8,8 +8,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderfeed.operators.offsets import DEFAULT_BATCH_RECORDS, POSITIONS_SCHEMA, saved_positions
+from orderfeed.sources.archive import ArchivedTopic
+from orderfeed.sources.folder_topic import FolderTopic
 from orderfeed.sources.kafka import DEFAULT_TOPIC, KafkaTopic
-from orderfeed.sources.topic import EARLIEST, LATEST, ArchivedTopic, FolderTopic, ReadOptions
+from orderfeed.sources.topic import EARLIEST, LATEST, ReadOptions
 from orderfeed.streaming.job import MicroBatchJob
 
 

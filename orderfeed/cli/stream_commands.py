@@ -6,13 +6,14 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from orderfeed.cli import options
+from orderfeed.operators.merge import Duplicates
 from orderfeed.schema import GROUP_OFFSETS_SCHEMA
 from orderfeed.streaming import trackers
 from orderfeed.streaming.consumer import TEXT_RECORD_SCHEMA, ConsumerGroup, text_reader
 from orderfeed.streaming.drills import acceptance_run
 from orderfeed.streaming.publisher import folder_watcher, load_orders, send_and_watch, send_load
 from orderfeed.streaming.service import DAILY_PROCESSOR, OrderService, ServiceOptions
-from orderfeed.tables.order_table import DEFER_SHARE, Duplicates
+from orderfeed.tables.order_table import DEFER_SHARE
 from orderfeed.tables.table import Table
 from orderfeed.tables.warehouse import Warehouse
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from orderfeed.cli.options import add_command, instant
 from orderfeed.operators import reports
 from orderfeed.operators.encode import encode
+from orderfeed.operators.merge import Duplicates
 from orderfeed.schema import BACKLOG_ORDER, BY_CATEGORY, BY_CATEGORY_AND_DAY
 from orderfeed.sources.message_lines import write_message_lines
 from orderfeed.tables import maintenance
 from orderfeed.tables.backlog import at_batch_time
-from orderfeed.tables.order_table import Duplicates, OrderTable
+from orderfeed.tables.order_table import OrderTable
 from orderfeed.tables.warehouse import Warehouse
 
 _LAYOUTS = {"category": BY_CATEGORY, "daily": BY_CATEGORY_AND_DAY}

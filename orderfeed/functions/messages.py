@@ -44,7 +44,7 @@ def typed_field(message: Column, name: str) -> Column:
         non_finite = F.when(text.isin(*_NON_FINITE_PRICES), sent.try_cast("double"))
         return F.coalesce(text.try_cast("double"), non_finite)
     if name == "quantity":
-        return F.when(F.schema_of_variant(sent) == "BIGINT", sent.try_cast("int"))
+        return F.when(F.schema_of_variant(sent) == "BIGINT", F.to_json(sent).try_cast("int"))
     if name in DATE_FIELDS:
         return F.when(sent.rlike(r"^\d{4}-\d{2}-\d{2}"), sent.try_cast("date"))
     return sent

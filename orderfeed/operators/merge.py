@@ -10,20 +10,33 @@ they take effect. An empty ``order_by`` promises that no id has more than one ch
 """
 
 from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import first_row, has_id, last_row
+from orderfeed.operators.lookup import only_orders, order_ids, without_orders
 from orderfeed.operators.skew import join_per_key
 from orderfeed.schema import UPDATED_COLUMNS
 
 ACTION = "merge_action"
 
 
-def order_ids(rows: DataFrame) -> DataFrame:
-    """Each order id of ``rows`` once."""
-    return rows.where(has_id()).select("order_id").distinct()
+class Duplicates(StrEnum):
+    """What a merge does with an order id that its batch holds more than once."""
+
+    LATEST = "latest"  # as if the changes came one at a time
+    KEEP = "keep"  # a new id gets a row for each copy; a stored id takes the last
+    STRICT = "strict"  # as SQL's MERGE: a new id gets a row for each copy; a stored id is an error
+
+
+class MergeCardinalityError(ValueError):
+    """A strict merge was refused. ``conflicts`` lists the order ids to blame."""
+
+    def __init__(self, conflicts: DataFrame, example: str):
+        super().__init__(f"Several changes in the batch match the stored order {example!r}")
+        self.conflicts = conflicts
 
 
 def net_changes(
@@ -33,17 +46,27 @@ def net_changes(
     updated: Sequence[str] = UPDATED_COLUMNS,
 ) -> DataFrame:
     """One change per order id that has the effect of all the id's changes. Leaves out null ids."""
+    keyed = changes.where(has_id())
     if not order_by:
-        return changes.where(has_id()).select(*columns)
+        return keyed.select(*columns)
     set_once = [name for name in columns if name not in ("order_id", *updated)]
-    ends = (
-        changes.where(has_id())
-        .groupBy("order_id")
-        .agg(first_row(set_once, order_by).alias("first"), last_row(updated, order_by).alias("last"))
+    ends = keyed.groupBy("order_id").agg(
+        first_row(set_once, order_by).alias("first"), last_row(updated, order_by).alias("last")
     )
     return ends.select("order_id", "first.*", "last.*").select(*columns)
 
 
+def condense(
+    changes: DataFrame,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    updated: Sequence[str] = UPDATED_COLUMNS,
+) -> DataFrame:
+    """Changes of the same effect that need no order: the net ones, and those without an id."""
+    without_id = changes.where(~has_id()).select(*columns)
+    return net_changes(changes, columns, order_by, updated).unionByName(without_id)
+
+
 def merge(
     stored: DataFrame,
     changes: DataFrame,
@@ -111,16 +134,6 @@ def merge_with_deletes(
     return merge(without_orders(stored, deletes), surviving, ["updated_time", *order_by])
 
 
-def without_orders(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """The ``rows`` whose order id is not in ``listed``. Rows with a null id always stay."""
-    return join_per_key(rows, order_ids(listed), ["order_id"], "left_anti")
-
-
-def only_orders(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """The ``rows`` whose order id is in ``listed``."""
-    return join_per_key(rows.where(has_id()), order_ids(listed), ["order_id"], "left_semi")
-
-
 def cardinality_conflicts(stored: DataFrame, changes: DataFrame, sequence: str) -> DataFrame:
     """The stored ids that a batch holds more than once, which SQL's ``MERGE`` would refuse."""
     repeated = (
@@ -133,12 +146,21 @@ def cardinality_conflicts(stored: DataFrame, changes: DataFrame, sequence: str)
         )
         .where(F.col("staged_rows") > 1)
     )
-    matched = only_orders(stored, repeated).groupBy("order_id").agg(F.count("*").alias("stored_rows"))
+    matched = (
+        only_orders(stored, repeated).groupBy("order_id").agg(F.count("*").alias("stored_rows"))
+    )
     return repeated.join(matched, "order_id").select(
         "order_id", "staged_rows", "stored_rows", f"first_{sequence}", f"last_{sequence}"
     )
 
 
+def refuse_conflicts(stored: DataFrame, changes: DataFrame, sequence: str) -> None:
+    """Raise ``MergeCardinalityError`` if there are any ``cardinality_conflicts``."""
+    conflicts = cardinality_conflicts(stored, changes, sequence)
+    if example := conflicts.first():
+        raise MergeCardinalityError(conflicts, example.order_id)
+
+
 def _matched_ids(stored: DataFrame, per_order: DataFrame) -> DataFrame:
     """The ids on both sides. For a small batch, Spark filters the stored ids before it shuffles."""
     return order_ids(stored).join(per_order, "order_id", "left_semi")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import first_row, has_id, last_row
-from orderfeed.operators.merge import ACTION, order_ids
+from orderfeed.operators.lookup import order_ids
+from orderfeed.operators.merge import ACTION
 from orderfeed.operators.reconcile import unmatched_values, with_other_state
 from orderfeed.operators.timeline import Timeline, sum_before
 from orderfeed.schema import BACKLOG_ORDER, BY_CATEGORY_AND_DAY, SET_ONCE_COLUMNS, STATE_COLUMNS

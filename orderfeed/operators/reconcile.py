@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import first_row, has_id, last_row
-from orderfeed.operators.merge import only_orders, order_ids
+from orderfeed.operators.lookup import only_orders, order_ids
 from orderfeed.operators.skew import join_per_key
 from orderfeed.schema import ARRIVAL_ORDER, RECORD_ID, SET_ONCE_COLUMNS, STATE_COLUMNS
 from orderfeed.scratch import materialize

@@ -1,21 +1,17 @@
 """Questions asked of the rows of the order table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import has_id, or_zero, revenue
+from orderfeed.operators.lookup import with_ids
 from orderfeed.schema import BY_CATEGORY_AND_DAY, ORDER_COLUMNS
 
 PREVIEW_ROWS = 20
 
 
-def with_ids(orders: DataFrame, ids: Iterable[str]) -> DataFrame:
-    """The rows of a few given orders. The filter reaches the Parquet scan."""
-    return orders.where(F.col("order_id").isin(list(ids)))
-
-
 def count_orders(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count("*").alias("order_count"))
 

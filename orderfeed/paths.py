@@ -26,6 +26,10 @@ class SharedPath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self._spark, self._text.rpartition("/")[0])
+
     @property
     def uri(self) -> str:
         """The path with its scheme, so that it means the same to every process."""
@@ -37,6 +41,10 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the caller has made itself."""
+        self._system.delete(self._path, True)
+
     def glob(self, pattern: str) -> dict[str, int]:
         """The matching paths below this one, each with its modification time in milliseconds."""
         depth = pattern.count("/") + 1

@@ -4,10 +4,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from orderfeed.operators import merge_audit
 from orderfeed.operators.history import status_versions
 from orderfeed.operators.merge import (
+    ACTION,
+    Duplicates,
+    MergeCardinalityError,
     cardinality_conflicts,
     merge,
     merge_keeping_copies,
@@ -15,13 +19,16 @@ from orderfeed.operators.merge import (
 )
 from orderfeed.plans.restore import empty_warehouse, restored_warehouse
 from orderfeed.plans.sql import AS_BATCHED, FINAL_TABLE, MERGED_ROWS, SET_ONCE, STORED_TARGET
-from orderfeed.schema import BACKLOG_ORDER, SET_ONCE_COLUMNS
+from orderfeed.schema import BACKLOG_ORDER, BY_CATEGORY, SET_ONCE_COLUMNS, TABLE_SCHEMA, column
 from orderfeed.sources.extracts import read_extract
 from orderfeed.tables.backlog import at_batch_time
-from orderfeed.tables.order_table import Duplicates, MergeCardinalityError
 
 STAGED_BATCH_TIME = datetime(2025, 3, 7, 6, tzinfo=UTC)
 
+_AUDITED_SCHEMA = StructType(
+    [*TABLE_SCHEMA, column(ACTION, StringType(), "What the merge did: inserted, updated or kept")]
+)
+
 _STAGED_MERGE = f"""
 {STORED_TARGET},
 changes AS (
@@ -36,8 +43,8 @@ def upsert_merge(
     """Merge the staged batch, write the new table, and tell for each row what the merge did."""
     stored = read_extract(spark, data_dir, "stored_orders")
     merged = merge(stored, _staged_changes(spark, data_dir, batch_time), ["seq_no"])
-    empty_warehouse(spark).create_orders().overwrite(merged)
-    return merged
+    orders = empty_warehouse(spark).orders.create_if_absent(_AUDITED_SCHEMA, BY_CATEGORY)
+    return orders.read(orders.overwrite(merged))
 
 
 UPSERT_MERGE_SQL = f"WITH {_STAGED_MERGE} FROM merged"

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderfeed.operators import monitoring, offsets
 from orderfeed.operators.decode import decode
+from orderfeed.plans.restore import order_topic
 from orderfeed.plans.sql import ARRIVAL, SAVED_POSITIONS
-from orderfeed.sources.extracts import read_extract, read_log_for_decoding
+from orderfeed.sources.extracts import read_extract
 
 
 def batch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +102,14 @@ GROUP BY group_id, partition_id, next_offset
 
 def approx_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, an estimate of the orders and buyers that the topic touches, to size merges by."""
-    records = read_log_for_decoding(spark, data_dir)
+    records = order_topic(spark, data_dir).records_for_decoding()
     return monitoring.daily_distinct(decode(records, ["order_id", "user_id"]))
 
 
 def approx_hot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that flood the topic, with an estimate of their messages."""
-    return monitoring.hot_orders(decode(read_log_for_decoding(spark, data_dir), ["order_id"]))
+    records = order_topic(spark, data_dir).records_for_decoding()
+    return monitoring.hot_orders(decode(records, ["order_id"]))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderfeed.operators import reconcile
 from orderfeed.operators.decode import decode
+from orderfeed.plans.restore import order_topic
 from orderfeed.plans.sql import ARRIVAL_DESC, DECODED_MESSAGES
 from orderfeed.schema import SET_ONCE_COLUMNS, STATE_COLUMNS
-from orderfeed.sources.extracts import read_extract, read_log_for_decoding
+from orderfeed.sources.extracts import read_extract
 
 _DUE_MESSAGES = f"""
 {DECODED_MESSAGES},
@@ -69,7 +70,7 @@ WITH {_DUE_MESSAGES}, sent AS (SELECT order_id, count(*) AS messages FROM due GR
 
 def late_update_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that end in the state of a late message, which overwrote one sent after it."""
-    records = read_log_for_decoding(spark, data_dir)
+    records = order_topic(spark, data_dir).records_for_decoding()
     return reconcile.overtaken_orders(decode(records, ["order_id", "order_status"]))
 
 
@@ -90,5 +91,5 @@ def _due_and_stored(
     spark: SparkSession, data_dir: str, fields: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     stored = read_extract(spark, data_dir, "stored_orders")
-    due = reconcile.due_records(read_log_for_decoding(spark, data_dir), stored)
+    due = reconcile.due_records(order_topic(spark, data_dir).records_for_decoding(), stored)
     return decode(due, ["order_id", *fields]), stored

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderfeed.functions.rows import has_id
 from orderfeed.operators import reports
 from orderfeed.operators.delivery_model import DeliveryModel, actual_days
+from orderfeed.operators.lookup import with_ids
 from orderfeed.plans.sql import NEWEST_FIRST
 from orderfeed.sources.extracts import read_extract
 
@@ -21,7 +22,7 @@ FORECAST_FROM = date(2025, 2, 20)
 
 def point_lookup(spark: SparkSession, data_dir: str, order_id: str = LOOKUP_ID) -> DataFrame:
     """The status in each row of one order."""
-    return reports.with_ids(_orders(spark, data_dir), [order_id]).select("order_status")
+    return with_ids(_orders(spark, data_dir), [order_id]).select("order_status")
 
 
 POINT_LOOKUP_SQL = f"SELECT order_status FROM stored_orders WHERE order_id = '{LOOKUP_ID}'"
@@ -29,7 +30,7 @@ POINT_LOOKUP_SQL = f"SELECT order_status FROM stored_orders WHERE order_id = '{L
 
 def count_in_list(spark: SparkSession, data_dir: str, ids: Sequence[str] = LISTED_IDS) -> DataFrame:
     """How many rows the listed orders have."""
-    return reports.count_orders(reports.with_ids(_orders(spark, data_dir), ids))
+    return reports.count_orders(with_ids(_orders(spark, data_dir), ids))
 
 
 COUNT_IN_LIST_SQL = f"SELECT count(*) AS order_count FROM stored_orders WHERE order_id IN {LISTED_IDS}"

@@ -1,21 +1,20 @@
 """Turning extracts back into the tables, topics and folders that the jobs run on."""
 
-import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderfeed.scratch import scratch_path
+from orderfeed.sources.archive import ArchivedTopic
 from orderfeed.sources.extracts import extract_path, read_extract
+from orderfeed.sources.folder_topic import FolderTopic
 from orderfeed.sources.order_files import unpack_files
-from orderfeed.sources.topic import EARLIEST, ArchivedTopic, FolderTopic, ReadOptions
+from orderfeed.sources.topic import EARLIEST, ReadOptions
 from orderfeed.tables.order_table import DEFER_SHARE
 from orderfeed.tables.warehouse import Warehouse
 
-# Extracts are known to have offset gaps, so the plans that replay them read past those.
-WHOLE_LOG = ReadOptions(EARLIEST, max_records_per_batch=None, fail_on_data_loss=False)
-
-_MIN_TASK_RECORDS = 2_000
-_MAX_FILE_RECORDS = 2_000_000
+# About a gigabyte of JSON, or 128 MB of Parquet.
+_RECORDS_PER_CORE = 4_000_000
 
 
 def empty_warehouse(spark: SparkSession, defer_share: float = DEFER_SHARE) -> Warehouse:
@@ -38,36 +37,27 @@ def restored_inbox(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def archived_topic(spark: SparkSession, data_dir: str) -> ArchivedTopic:
-    """``order_log`` where it lies, for streams that don't depend on the order of its records."""
-    return ArchivedTopic(spark, extract_path(data_dir, "order_log"))
+def order_topic(spark: SparkSession, data_dir: str, now: datetime | None = None) -> ArchivedTopic:
+    """``order_log`` as a topic, for streams that start as if at ``now``."""
+    return ArchivedTopic(spark, extract_path(data_dir, "order_log"), now)
 
 
-def restored_topic(
-    spark: SparkSession, data_dir: str, start: str | DataFrame = EARLIEST
-) -> tuple[FolderTopic, ReadOptions]:
-    """A new topic that delivers ``order_log`` in arrival order, and options to catch up with it."""
-    records = read_extract(spark, data_dir, "order_log")
-    topic, read = topic_for_backlog(spark, records.count(), start)
-    topic.load(records)
-    return topic, read
+def empty_topic(spark: SparkSession) -> FolderTopic:
+    """A new topic whose files suit ``catching_up``."""
+    topic = FolderTopic(spark, scratch_path(spark, "topic"))
+    return topic.create_if_absent(file_records=_RECORDS_PER_CORE)
 
 
-def topic_for_backlog(
-    spark: SparkSession, records: int, start: str | DataFrame = EARLIEST
-) -> tuple[FolderTopic, ReadOptions]:
-    """An empty topic and read options that suit a backlog of so many ``records``.
+def catching_up(
+    spark: SparkSession, start: str | DataFrame = EARLIEST, batch_records: int | None = None
+) -> ReadOptions:
+    """How to read a backlog: past offset gaps, which extracts are known to have, and in bulk.
 
-    The service's usual limit is meant for live traffic. Catching up goes fastest in large batches:
-    here each has one file for every core, and a file is as large as a task should get, or else
-    small enough that the backlog still takes two batches.
+    The service's usual limit is meant for live traffic. Unless ``batch_records`` says otherwise, a
+    batch here holds as many records as the cluster's cores should take in one go.
     """
-    most = max(1, records * 3 // 4)
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(most / _MIN_TASK_RECORDS))
-    file_records = min(most // tasks, _MAX_FILE_RECORDS)
-    topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    topic.create_if_absent(file_records=file_records)
-    return topic, ReadOptions(start, tasks * file_records, fail_on_data_loss=False)
+    limit = batch_records or _RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+    return ReadOptions(start, limit, fail_on_data_loss=False)
 
 
 def new_checkpoint(spark: SparkSession) -> str:

@@ -1,21 +1,22 @@
-"""The order service from end to end: starts, restarts, and the publisher beside it."""
+"""The order service from end to end: starts, restarts, and the publisher beside it.
+
+``batch_records`` limits the size of a micro-batch, which never changes a result.
+"""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderfeed.operators.encode import LOAD_ROUNDS
 from orderfeed.operators.offsets import saved_positions
 from orderfeed.plans.restore import (
+    catching_up,
+    empty_topic,
     empty_warehouse,
     new_checkpoint,
+    order_topic,
     restored_inbox,
-    restored_topic,
     restored_warehouse,
-    topic_for_backlog,
 )
 from orderfeed.plans.sql import (
     AS_ARRIVED,
@@ -28,21 +29,20 @@ from orderfeed.plans.sql import (
     TYPED_DATES,
 )
 from orderfeed.sources.extracts import read_extract
-from orderfeed.sources.topic import LATEST
+from orderfeed.sources.topic import EARLIEST, LATEST, Topic
 from orderfeed.streaming.drills import acceptance_run, crash_before_checkpoint
 from orderfeed.streaming.publisher import folder_watcher, load_orders, send_and_watch
 from orderfeed.streaming.service import DAILY_PROCESSOR, OrderService, ServiceOptions
 
 FIRST_START = datetime(2025, 3, 10, tzinfo=UTC)
 
-# A rough count for sizing the topic before the files are parsed. It has no effect on results.
-_ORDERS_PER_FILE = 10
 
-
-def order_upsert_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_upsert_service(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None
+) -> DataFrame:
     """Stream the whole topic into the stored table, and return the table."""
     service = OrderService(restored_warehouse(spark, data_dir))
-    return _after_catching_up(service, spark, data_dir)
+    return _after_catching_up(service, order_topic(spark, data_dir), EARLIEST, batch_records)
 
 
 ORDER_UPSERT_SERVICE_SQL = f"""
@@ -51,9 +51,12 @@ WITH {DECODED_MESSAGES}, {STORED_TARGET}, changes AS (SELECT {AS_ARRIVED} FROM m
 """
 
 
-def order_upsert_daily_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_upsert_daily_layout(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None
+) -> DataFrame:
     """Build the table from nothing, partitioned by category and day, on a three-second trigger."""
-    return _after_catching_up(OrderService(empty_warehouse(spark), DAILY_PROCESSOR), spark, data_dir)
+    service = OrderService(empty_warehouse(spark), DAILY_PROCESSOR)
+    return _after_catching_up(service, order_topic(spark, data_dir), EARLIEST, batch_records)
 
 
 ORDER_UPSERT_DAILY_LAYOUT_SQL = f"""
@@ -62,10 +65,12 @@ WITH {DECODED_MESSAGES}, {EMPTY_TARGET}, changes AS (SELECT {AS_ARRIVED} FROM me
 """
 
 
-def stream_upsert_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_quarantine(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None
+) -> DataFrame:
     """Build the table from nothing, sending messages without an order id to the quarantine."""
     service = OrderService(empty_warehouse(spark), ServiceOptions(quarantine=True))
-    return _after_catching_up(service, spark, data_dir)
+    return _after_catching_up(service, order_topic(spark, data_dir), EARLIEST, batch_records)
 
 
 STREAM_UPSERT_QUARANTINE_SQL = f"""
@@ -76,18 +81,15 @@ changes AS (SELECT {AS_ARRIVED} FROM messages WHERE order_id IS NOT NULL),
 
 
 def order_upsert_from_latest(
-    spark: SparkSession, data_dir: str, first_start: datetime = FIRST_START
+    spark: SparkSession,
+    data_dir: str,
+    batch_records: int | None = None,
+    first_start: datetime = FIRST_START,
 ) -> DataFrame:
-    """Start the service at the end of the topic as it was at ``first_start``; then the rest arrives."""
-    records = read_extract(spark, data_dir, "order_log")
-    earlier = F.col("arrived_at") < first_start
-    topic, read = topic_for_backlog(spark, records.count(), start=LATEST)
-    topic.load(records.where(earlier))
+    """Start the service at the end of the topic as it was at ``first_start``, and merge the rest."""
     service = OrderService(restored_warehouse(spark, data_dir))
-    job = service.job(topic, new_checkpoint(spark), read)
-    topic.load(records.where(~earlier))
-    job.catch_up()
-    return service.orders.read()
+    topic = order_topic(spark, data_dir, now=first_start)
+    return _after_catching_up(service, topic, LATEST, batch_records)
 
 
 ORDER_UPSERT_FROM_LATEST_SQL = f"""
@@ -102,10 +104,16 @@ changes AS (
 """
 
 
-def order_upsert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the service between a commit and its checkpoint, then run it twice more."""
-    warehouse = restored_warehouse(spark, data_dir)
-    topic, read = restored_topic(spark, data_dir)
+def order_upsert_restart(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None
+) -> DataFrame:
+    """Crash the service between a commit and its checkpoint, then run it twice more.
+
+    A batch never holds the whole topic here, so the crash comes with records still unread.
+    """
+    warehouse, topic = restored_warehouse(spark, data_dir), order_topic(spark, data_dir)
+    usual = catching_up(spark, EARLIEST, batch_records).max_records_per_batch
+    read = catching_up(spark, EARLIEST, min(usual, topic.records().count() * 3 // 4))
     checkpoint = new_checkpoint(spark)
     crash_before_checkpoint(OrderService(warehouse).job(topic, checkpoint, read), batch_id=0)
     for _ in range(2):
@@ -113,13 +121,13 @@ def order_upsert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.orders.read()
 
 
-def order_upsert_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_upsert_resume(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None
+) -> DataFrame:
     """Take over from a stopped service: redo its unfinished batch and catch up with the topic."""
-    start = saved_positions(read_extract(spark, data_dir, "batch_offsets"))
-    topic, read = restored_topic(spark, data_dir, start)
     service = OrderService(restored_warehouse(spark, data_dir))
-    service.job(topic, new_checkpoint(spark), read).catch_up()
-    return service.orders.read()
+    start = saved_positions(read_extract(spark, data_dir, "batch_offsets"))
+    return _after_catching_up(service, order_topic(spark, data_dir), start, batch_records)
 
 
 ORDER_UPSERT_RESUME_SQL = f"""
@@ -132,15 +140,11 @@ changes AS (
 
 
 def files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder of order files, publish their orders, and merge the messages into the table."""
-    warehouse = restored_warehouse(spark, data_dir)
-    file_count = read_extract(spark, data_dir, "order_files").count()
-    topic, read = topic_for_backlog(spark, _ORDERS_PER_FILE * file_count)
+    """Watch a folder of order files, publish their orders, and merge the messages."""
+    warehouse, topic = restored_warehouse(spark, data_dir), empty_topic(spark)
     inbox, rejected = restored_inbox(spark, data_dir), warehouse.table("rejected_files")
     folder_watcher(inbox, topic, new_checkpoint(spark), rejected).catch_up()
-    all_at_once = replace(read, max_records_per_batch=None)
-    OrderService(warehouse).job(topic, new_checkpoint(spark), all_at_once).catch_up()
-    return warehouse.orders.read()
+    return _after_catching_up(OrderService(warehouse), topic, EARLIEST)
 
 
 FILES_TO_TABLE_SQL = f"""
@@ -155,21 +159,19 @@ changes AS (
 
 def publish_and_watch_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the publisher beside the live service: the 20 newest rows after each ``round_no``."""
-    warehouse = restored_warehouse(spark, data_dir)
+    warehouse, topic = restored_warehouse(spark, data_dir), empty_topic(spark)
     orders = load_orders(spark, restored_inbox(spark, data_dir), warehouse.table("rejected_files"))
-    topic, read = topic_for_backlog(spark, LOAD_ROUNDS * orders.count(), start=LATEST)
-    live = replace(read, max_records_per_batch=None)
-    with OrderService(warehouse).job(topic, new_checkpoint(spark), live).running() as service:
+    job = OrderService(warehouse).job(topic, new_checkpoint(spark), catching_up(spark, LATEST))
+    with job.running() as service:
         views = list(send_and_watch(orders, topic, warehouse.orders, service.processAllAvailable))
     return reduce(DataFrame.unionByName, views)
 
 
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear the staged orders from the table, send them through the service, and check the table."""
+    """Clear the staged orders from the table, send them through the service, and check it."""
+    service, topic = OrderService(restored_warehouse(spark, data_dir)), empty_topic(spark)
+    job = service.job(topic, new_checkpoint(spark), catching_up(spark))
     sent = read_extract(spark, data_dir, "staged_orders")
-    topic, read = topic_for_backlog(spark, sent.count())
-    service = OrderService(restored_warehouse(spark, data_dir))
-    job = service.job(topic, new_checkpoint(spark), replace(read, max_records_per_batch=None))
     return acceptance_run(sent, topic, service.orders, wait=job.catch_up)
 
 
@@ -182,7 +184,9 @@ FROM staged_orders
 """
 
 
-def _after_catching_up(service: OrderService, spark: SparkSession, data_dir: str) -> DataFrame:
-    topic, read = restored_topic(spark, data_dir)
-    service.job(topic, new_checkpoint(spark), read).catch_up()
+def _after_catching_up(
+    service: OrderService, topic: Topic, start: str | DataFrame, batch_records: int | None = None
+) -> DataFrame:
+    read = catching_up(topic.spark, start, batch_records)
+    service.job(topic, new_checkpoint(topic.spark), read).catch_up()
     return service.orders.read()

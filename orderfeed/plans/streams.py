@@ -1,18 +1,14 @@
-"""Other readers of the order topic."""
+"""Other readers of the order topic.
+
+``batch_records`` limits the size of a micro-batch, which never changes a result.
+"""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderfeed.operators.offsets import positions_at
-from orderfeed.plans.restore import (
-    WHOLE_LOG,
-    archived_topic,
-    empty_warehouse,
-    new_checkpoint,
-    restored_topic,
-)
+from orderfeed.plans.restore import catching_up, empty_warehouse, new_checkpoint, order_topic
 from orderfeed.plans.sql import (
     ARRIVAL,
     AS_ARRIVED,
@@ -32,14 +28,17 @@ REPLAY_FROM = datetime(2025, 3, 5, tzinfo=UTC)
 _TEXT_RECORD = "partition_id, msg_offset, msg_key, decode(msg_value) AS msg_text, arrived_at"
 
 
-def consume_as_group(spark: SparkSession, data_dir: str, group_id: str = GROUP_ID) -> DataFrame:
+def consume_as_group(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None, group_id: str = GROUP_ID
+) -> DataFrame:
     """The records that a consumer group gets when it continues from its saved positions."""
     warehouse = empty_warehouse(spark)
     offsets = warehouse.table("group_offsets").create_if_absent(GROUP_OFFSETS_SCHEMA)
     offsets.append(read_extract(spark, data_dir, "group_offsets"))
     delivered = warehouse.table("delivered").create_if_absent(TEXT_RECORD_SCHEMA)
-    topic, group = archived_topic(spark, data_dir), ConsumerGroup(group_id, offsets)
-    group.job(topic, new_checkpoint(spark), delivered.append, WHOLE_LOG).catch_up()
+    topic, read = order_topic(spark, data_dir), catching_up(spark, batch_records=batch_records)
+    group = ConsumerGroup(group_id, offsets)
+    group.job(topic, new_checkpoint(spark), delivered.append, read).catch_up()
     return delivered.read()
 
 
@@ -53,11 +52,16 @@ QUALIFY next_offset BETWEEN min(msg_offset) OVER (PARTITION BY partition_id) AND
 """
 
 
-def replay_from_offsets(spark: SparkSession, data_dir: str, moment: datetime = REPLAY_FROM) -> DataFrame:
+def replay_from_offsets(
+    spark: SparkSession,
+    data_dir: str,
+    batch_records: int | None = None,
+    moment: datetime = REPLAY_FROM,
+) -> DataFrame:
     """Read the topic again from the offsets that the service had reached at ``moment``."""
     start = positions_at(read_extract(spark, data_dir, "batch_offsets"), moment)
     delivered = empty_warehouse(spark).table("delivered").create_if_absent(TEXT_RECORD_SCHEMA)
-    topic, read = archived_topic(spark, data_dir), replace(WHOLE_LOG, starting_offsets=start)
+    topic, read = order_topic(spark, data_dir), catching_up(spark, start, batch_records)
     text_reader(topic, new_checkpoint(spark), delivered.append, read).catch_up()
     return delivered.read()
 
@@ -71,12 +75,11 @@ WHERE coalesce(msg_offset >= next_offset, true)
 """
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None
+) -> DataFrame:
     """The topic, decoded, without the messages that only repeat their order's previous one."""
-    forwarded = empty_warehouse(spark).table("forwarded")
-    topic, read = restored_topic(spark, data_dir)
-    trackers.resend_filter(topic, new_checkpoint(spark), forwarded, read).catch_up()
-    return forwarded.read()
+    return _tracked(trackers.resend_filter, spark, data_dir, batch_records)
 
 
 STREAM_DROP_RESENDS_SQL = f"""
@@ -87,12 +90,11 @@ QUALIFY order_id IS NULL OR row({ORDER}) IS DISTINCT FROM
 """
 
 
-def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_changes(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None
+) -> DataFrame:
     """An event for each message that changes its order's status, with the time in the old one."""
-    events = empty_warehouse(spark).table("status_changes")
-    topic, read = restored_topic(spark, data_dir)
-    trackers.status_tracker(topic, new_checkpoint(spark), events, read).catch_up()
-    return events.read()
+    return _tracked(trackers.status_tracker, spark, data_dir, batch_records)
 
 
 STREAM_STATUS_CHANGES_SQL = f"""
@@ -109,12 +111,11 @@ QUALIFY row_number() OVER runs > 1
 """
 
 
-def stream_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_summary(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None
+) -> DataFrame:
     """Orders, units and revenue per category and current status, kept up batch by batch."""
-    totals = empty_warehouse(spark).table("category_totals")
-    topic, read = restored_topic(spark, data_dir)
-    trackers.category_tracker(topic, new_checkpoint(spark), totals, read).catch_up()
-    return totals.read().drop("parts")
+    return _tracked(trackers.category_tracker, spark, data_dir, batch_records).drop("parts")
 
 
 STREAM_CATEGORY_SUMMARY_SQL = f"""
@@ -128,12 +129,11 @@ FROM merged GROUP BY ALL
 """
 
 
-def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_traffic(
+    spark: SparkSession, data_dir: str, batch_records: int | None = None
+) -> DataFrame:
     """Messages, messages without an id and late messages per hour of sending."""
-    traffic = empty_warehouse(spark).table("hourly_traffic")
-    topic = archived_topic(spark, data_dir)
-    trackers.traffic_monitor(topic, new_checkpoint(spark), traffic, WHOLE_LOG).catch_up()
-    return traffic.read()
+    return _tracked(trackers.traffic_monitor, spark, data_dir, batch_records)
 
 
 STREAM_HOURLY_TRAFFIC_SQL = f"""
@@ -143,3 +143,12 @@ SELECT to_timestamp(floor(epoch(coalesce(sent_at, arrived_at)) / 3600) * 3600) A
        count(*) FILTER (epoch_us(arrived_at) - epoch_us(sent_at) > 3600e6) AS late
 FROM messages GROUP BY ALL
 """
+
+
+def _tracked(
+    tracker: trackers.Tracker, spark: SparkSession, data_dir: str, batch_records: int | None
+) -> DataFrame:
+    output = empty_warehouse(spark).table(tracker.__name__)
+    read = catching_up(spark, batch_records=batch_records)
+    tracker(order_topic(spark, data_dir), new_checkpoint(spark), output, read).catch_up()
+    return output.read()

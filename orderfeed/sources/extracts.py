@@ -19,7 +19,6 @@ from orderfeed.schema import (
     GROUP_OFFSETS_SCHEMA,
     ORDER_SCHEMA,
     PROGRESS_SCHEMA,
-    RECORD_ID,
     RECORD_SCHEMA,
     TABLE_SCHEMA,
 )
@@ -49,15 +48,3 @@ def extract_path(data_dir: str, name: str) -> str:
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(extract_path(data_dir, name))
-
-
-def read_log_for_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``order_log``, spread over all cores if it is too small to give each a split of its own.
-
-    Messages compress so well that a few megabytes are seconds of parsing for a single task.
-    """
-    records = read_extract(spark, data_dir, "order_log")
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * records.rdd.getNumPartitions() > cores:
-        return records
-    return records.repartition(cores, *RECORD_ID)

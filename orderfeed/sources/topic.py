@@ -1,21 +1,15 @@
-"""Topics, and the two kinds that live in a folder and so need no broker."""
+"""What the jobs need from a topic, and the part of it that all topics kept in files share."""
 
 from __future__ import annotations
 
-import json
-import math
-import re
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from functools import cached_property
-from typing import Protocol, Self
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from orderfeed.functions.rows import or_zero
 from orderfeed.operators.offsets import (
     DEFAULT_BATCH_RECORDS,
     POSITIONS_SCHEMA,
@@ -24,17 +18,10 @@ from orderfeed.operators.offsets import (
     from_positions,
     furthest,
 )
-from orderfeed.operators.timeline import SLICE, Slices
 from orderfeed.paths import SharedPath
-from orderfeed.schema import ARRIVAL_ORDER, RECORD_SCHEMA
 
 EARLIEST = "earliest"
 LATEST = "latest"
-DEFAULT_PARTITIONS = 8
-DEFAULT_FILE_RECORDS = 1000
-
-# Files are cut by a sample. Aiming below their limit keeps most from spilling into a second one.
-_FILE_FILL = 0.7
 
 
 @dataclass(frozen=True)
@@ -52,6 +39,8 @@ class ReadOptions:
     def __post_init__(self) -> None:
         if self.given_positions is None and self.starting_offsets not in (EARLIEST, LATEST):
             raise ValueError(f"Unknown starting offsets: {self.starting_offsets!r}")
+        if self.max_records_per_batch is not None and self.max_records_per_batch < 1:
+            raise ValueError("A batch must be allowed at least one record")
 
     @property
     def given_positions(self) -> DataFrame | None:
@@ -73,198 +62,65 @@ class Topic(Protocol):
 
 
 class WritableTopic(Topic, Protocol):
-    def send(self, messages: DataFrame, order_by: Sequence[str], send_id: str | None = None) -> None:
+    def send(
+        self, messages: DataFrame, order_by: Sequence[str], send_id: str | None = None
+    ) -> None:
         """Append encoded ``messages``, which the columns ``order_by`` order and tell apart.
 
         They are dated now unless they have a column ``arrived_at``.
         """
 
 
-class ArchivedTopic:
-    """Records kept as Parquet in any order. A stream takes all it finds in one micro-batch."""
+class FileTopic(ABC):
+    """A topic below ``path``. Adds what Spark's file stream lacks: offsets to start from, and a
+    check for lost ones."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    @abstractmethod
     def records(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+        """All records that the topic retains now."""
+
+    @abstractmethod
+    def file_stream(self, limit: int | None, start: DataFrame, checkpoint: SharedPath) -> DataFrame:
+        """At least the records from ``start`` on, in batches of ``limit`` that follow arrival."""
+
+    def latest_positions(self) -> DataFrame:
+        return end_positions(self.records())
 
     def stream(
         self, options: ReadOptions, checkpoint: str, reached: DataFrame | None = None
     ) -> DataFrame:
-        start = self._pinned_start(options, SharedPath(self.spark, checkpoint))
+        folder = SharedPath(self.spark, checkpoint)
+        start = self._saved_start(options, folder / "starting_offsets")
         if options.fail_on_data_loss:
             unread_from = start if reached is None else furthest(start, reached)
             find_gaps(self.records(), unread_from, fail_if_ahead=True)
-        reader = self.spark.readStream.schema(RECORD_SCHEMA)
-        return from_positions(self._open(reader, options), start)
-
-    def _open(self, reader: DataStreamReader, options: ReadOptions) -> DataFrame:
-        # A file stream takes a single file only through a pattern; this one matches just the path.
-        folder, slash, name = self.path.rpartition("/")
-        return reader.parquet(f"{folder}{slash}{{{name}}}")
-
-    def _pinned_start(self, options: ReadOptions, checkpoint: SharedPath) -> DataFrame:
-        """The starting positions, saved on first use so that ``latest`` doesn't move on a restart."""
-        saved = checkpoint / "starting_offsets"
-        if not saved.exists():
-            start = options.given_positions
-            if start is None:
-                at_end = options.starting_offsets == LATEST
-                start = end_positions(self.records().where(F.lit(at_end)))
-            draft = checkpoint.new_draft()
-            _write_positions(start, draft)
-            draft.publish_as(saved)
-        return self._read_positions(saved)
-
-    def _read_positions(self, folder: SharedPath) -> DataFrame:
-        return self.spark.read.schema(POSITIONS_SCHEMA).parquet(str(folder))
-
+        return from_positions(self.file_stream(options.max_records_per_batch, start, folder), start)
 
-class FolderTopic(ArchivedTopic):
-    """A topic that grows by segments, each a folder of Parquet files published by one rename.
-
-    The files of a segment are consecutive ranges of the arrival order, and their modification times
-    ascend. That is the order in which a file stream takes them, so however many of them make up a
-    micro-batch, records take effect in the order in which they arrived.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._folder = SharedPath(spark, self.path)
-        self._segments = self._folder / "segments"
-
-    def create_if_absent(
-        self, partitions: int = DEFAULT_PARTITIONS, file_records: int = DEFAULT_FILE_RECORDS
-    ) -> Self:
-        """``file_records`` is the most that one file holds, and so the least batch limit."""
-        if not (self._folder / "settings").exists():
-            self._segments.make_folder()
-            draft = self._folder.new_draft()
-            settings = {"partitions": partitions, "file_records": file_records}
-            (draft / "topic.json").write_text(json.dumps(settings))
-            draft.publish_as(self._folder / "settings")
-        return self
-
-    @cached_property
-    def settings(self) -> dict[str, int]:
-        saved = self._folder / "settings/topic.json"
+    def _saved_start(self, options: ReadOptions, saved: SharedPath) -> DataFrame:
+        """The starting positions, saved at first use so that ``latest`` stays put on a restart."""
         if not saved.exists():
-            raise FileNotFoundError(f"No topic in {self.path}")
-        return json.loads(saved.read_text())
-
-    def records(self) -> DataFrame:
-        return self._read_records(self._segments)
-
-    def load(self, records: DataFrame) -> None:
-        """Append records that have their partitions and offsets already, as from an archive."""
-        if count := records.count():
-            ranged = records.repartitionByRange(self._files_for(count), *ARRIVAL_ORDER)
-            self._append(lambda _: ranged, send_id=None)
-
-    def send(self, messages: DataFrame, order_by: Sequence[str], send_id: str | None = None) -> None:
-        """All messages appear at once, and only once however often a ``send_id`` is sent."""
-        count = messages.count()
-        if not count:
-            return
-        if "arrived_at" not in messages.columns:
-            messages = messages.withColumn("arrived_at", F.lit(datetime.now(UTC)))
-        keyless = F.col("msg_key").isNull()
-        hashed = F.when(keyless, F.xxhash64(*order_by)).otherwise(F.xxhash64("msg_key"))
-        placed = messages.withColumns(
-            {"partition_id": F.pmod(hashed, self.settings["partitions"]), "sent_at": F.col("arrived_at")}
-        )
-        order = list(dict.fromkeys(["arrived_at", "partition_id", *order_by]))
-        slices = Slices(placed, order, count, self._files_for(count))
-        self._append(lambda start: _with_offsets(placed, order, slices, start), send_id)
-
-    def _open(self, reader: DataStreamReader, options: ReadOptions) -> DataFrame:
-        limit, file_records = options.max_records_per_batch, self.settings["file_records"]
-        if limit is not None:
-            if limit < file_records:
-                raise ValueError(f"Files of {file_records} records don't fit batches of {limit}")
-            reader = reader.option("maxFilesPerTrigger", limit // file_records)
-        return reader.parquet(str(self._segments), recursiveFileLookup=True)
-
-    def _append(self, numbered: Callable[[DataFrame], DataFrame], send_id: str | None) -> None:
-        """Publish the next segment. ``numbered`` makes its records from the positions before it."""
-        while not (send_id and self._segments.glob(f"segment-*/_sent-{send_id}")):
-            last = max(self._segments.glob("segment-*"), default=None)
-            draft = self._folder.new_draft()
-            records = numbered(self._end_of(last)).select(*RECORD_SCHEMA.names)
-            writer = records.sortWithinPartitions(*ARRIVAL_ORDER).write
-            writer.option("maxRecordsPerFile", self.settings["file_records"]).parquet(str(draft))
-            earlier = self._segments.glob(f"{last}/*.parquet").values() if last else ()
-            _date_in_order(draft, after_ms=max(earlier, default=0))
-            if send_id:
-                (draft / f"_sent-{send_id}").write_text("")
-            if draft.publish_as(self._segments / _next_segment(last, 1)):
-                return
-
-    def _end_of(self, segment: str | None) -> DataFrame:
-        """The positions behind ``segment``. They are saved, so no send reads the whole topic."""
-        if segment is None:
-            return end_positions(self.records().where(F.lit(False)))
-        saved, earlier = (self._folder / f"ends/{_next_segment(segment, step)}" for step in (0, -1))
-        if not saved.exists():
-            ends = end_positions(self._read_records(self._segments / segment))
-            if earlier.exists():
-                ends = furthest(ends, self._read_positions(earlier))
-            draft = (self._folder / "ends").new_draft()
-            _write_positions(ends, draft)
-            draft.publish_as(saved)
-        return self._read_positions(saved)
-
-    def _files_for(self, count: int) -> int:
-        return math.ceil(count / (_FILE_FILL * self.settings["file_records"]))
-
-    def _read_records(self, folder: SharedPath) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(str(folder), recursiveFileLookup=True)
-
-
-def _with_offsets(
-    messages: DataFrame, order: Sequence[str], slices: Slices, start: DataFrame
-) -> DataFrame:
-    """Number each partition's messages on from ``start``, one task for each slice of the order."""
-    sliced = messages.withColumn(SLICE, slices.number())
-    group = [SLICE, "partition_id"]
-    in_earlier_slices = F.sum("count").over(Window.partitionBy("partition_id").orderBy(SLICE))
-    first_offset = or_zero("next_offset") + in_earlier_slices - F.col("count")
-    firsts = (
-        sliced.groupBy(*group)
-        .count()
-        .join(start, "partition_id", "left")
-        .select(*group, first_offset.alias("first_offset"))
-    )
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1
-    return (
-        sliced.join(firsts, group)
-        .repartitionById(len(slices), SLICE)
-        .withColumn("msg_offset", F.col("first_offset") + place)
-    )
-
-
-def _date_in_order(folder: SharedPath, after_ms: int) -> None:
-    """Give the files that Spark wrote ascending modification times, in the order of their rows."""
-
-    def task_and_piece(name: str) -> tuple[int, ...]:
-        return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()))
-
-    written = folder.glob("part-*.parquet")
-    first_ms = max(after_ms + 1, *written.values())
-    wanted = {name: first_ms + n for n, name in enumerate(sorted(written, key=task_and_piece))}
-    for name, epoch_ms in wanted.items():
-        (folder / name).set_modified(epoch_ms)
-    if folder.glob("part-*.parquet") != wanted:
-        raise OSError(f"{folder} is on a file system that doesn't keep modification times as set")
-
-
-def _next_segment(segment: str | None, step: int) -> str:
-    number = int(segment.removeprefix("segment-")) if segment else 0
-    return f"segment-{number + step:012d}"
+            if options.given_positions is not None:
+                save_positions(options.given_positions, saved)
+            elif options.starting_offsets == LATEST:
+                save_positions(self.latest_positions(), saved)
+            else:
+                saved.make_folder()
+        return load_positions(self.spark, saved)
+
+
+def save_positions(positions: DataFrame, folder: SharedPath) -> None:
+    """Publish ``positions`` as ``folder``, unless another writer does so first."""
+    draft = folder.parent.new_draft()
+    columns = (F.col(name).cast("bigint") for name in ("partition_id", "next_offset"))
+    positions.select(*columns).write.parquet(str(draft))
+    draft.publish_as(folder)
 
 
-def _write_positions(positions: DataFrame, folder: SharedPath) -> None:
-    columns = (F.col(name).cast("bigint") for name in ("partition_id", "next_offset"))
-    positions.select(*columns).write.parquet(str(folder))
+def load_positions(spark: SparkSession, folder: SharedPath) -> DataFrame:
+    positions = spark.read.schema(POSITIONS_SCHEMA).parquet(str(folder))
+    # Told that there are none, Spark leaves the join with them out of every micro-batch.
+    return positions if positions.inputFiles() else positions.limit(0)

@@ -14,6 +14,7 @@ from orderfeed.scratch import materialize
 from orderfeed.sources.topic import ReadOptions, Topic
 from orderfeed.streaming.job import MicroBatchJob
 from orderfeed.tables.commit_log import Batch
+from orderfeed.tables.maintenance import append_compacting
 from orderfeed.tables.table import Table
 
 Deliver = Callable[[DataFrame, Batch], object]
@@ -63,4 +64,4 @@ class ConsumerGroup:
     def save(self, positions: DataFrame, batch: Batch | None = None) -> None:
         """Make ``positions`` the group's own. They may lie behind the last ones, to rewind."""
         saved = {"group_id": F.lit(self.group_id), "committed_at": F.current_timestamp()}
-        self._offsets.append(positions.withColumns(saved), batch)
+        append_compacting(self._offsets, positions.withColumns(saved), batch)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from orderfeed.functions.rows import has_id
 from orderfeed.operators.decode import decode_and_screen
+from orderfeed.operators.merge import Duplicates
 from orderfeed.operators.offsets import end_positions, furthest
 from orderfeed.schema import (
     ARRIVAL_ORDER,
@@ -22,8 +23,8 @@ from orderfeed.schema import (
 )
 from orderfeed.sources.topic import ReadOptions, Topic
 from orderfeed.streaming.job import MicroBatchJob
-from orderfeed.tables.commit_log import Batch, row_count
-from orderfeed.tables.order_table import Duplicates
+from orderfeed.tables.commit_log import Batch
+from orderfeed.tables.maintenance import append_compacting
 from orderfeed.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,11 +61,11 @@ class OrderService:
     """Creates its tables in ``warehouse`` if they are absent, and makes the job that fills them."""
 
     def __init__(self, warehouse: Warehouse, options: ServiceOptions = ServiceOptions()):
+        name, layout = options.name, options.layout
         self.options = options
-        self.orders = warehouse.create_orders(options.layout)
-        self.staging = warehouse.table(f"{options.name}_staging")
-        self.staging.create_if_absent(_STAGING_SCHEMA, options.layout)
-        self.progress = warehouse.table(f"{options.name}_progress").create_if_absent(PROGRESS_SCHEMA)
+        self.orders = warehouse.create_orders(layout)
+        self.staging = warehouse.create_staging(layout, f"{name}_staging", _STAGING_SCHEMA)
+        self.progress = warehouse.table(f"{name}_progress").create_if_absent(PROGRESS_SCHEMA)
         self.quarantine = warehouse.create_quarantine() if options.quarantine else None
 
     def job(self, topic: Topic, checkpoint: str, read: ReadOptions = ReadOptions()) -> MicroBatchJob:
@@ -87,10 +88,10 @@ class OrderService:
         """The topic is read and decoded once, into the staging table; every step works from that."""
         started = _now()
         snapshot = self.staging.overwrite(messages)
-        batch = batch._replace(time=started, rows=row_count(snapshot.files))
+        batch = batch._replace(time=started, rows=snapshot.stored.rows)
         staged = accepted = self.staging.read(snapshot)
         if self.quarantine:
-            self.quarantine.append(staged.where(~has_id()), batch)
+            append_compacting(self.quarantine, staged.where(~has_id()), batch)
             accepted = staged.where(has_id())
         clock = F.lit(started) if self.options.wall_clock else F.col("arrived_at")
         changes = accepted.withColumn("updated_time", clock)
@@ -107,7 +108,7 @@ class OrderService:
             F.lit(started).alias("planned_at"),
             F.lit(finished).alias("committed_at"),
         )
-        self.progress.append(progress, batch)
+        append_compacting(self.progress, progress, batch)
         log.info(
             "%s merged batch %d: %d records in %.0f ms",
             self.options.name,

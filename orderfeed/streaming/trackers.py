@@ -29,9 +29,12 @@ from orderfeed.scratch import cached
 from orderfeed.sources.topic import ReadOptions, Topic
 from orderfeed.streaming.job import MicroBatchJob
 from orderfeed.tables.commit_log import Batch
+from orderfeed.tables.maintenance import append_compacting
 from orderfeed.tables.order_table import OrderTable
 from orderfeed.tables.table import Table
 
+Tracker = Callable[[Topic, str, Table, ReadOptions], MicroBatchJob]
+
 _MESSAGE_SCHEMA = StructType([*RECORD_SCHEMA, *ORDER_SCHEMA])
 _POSITION = [RECORD_SCHEMA[name] for name in RECORD_ID]
 
@@ -55,7 +58,7 @@ def resend_filter(topic: Topic, checkpoint: str, output: Table, read: ReadOption
 
     def forward(messages: DataFrame, batch: Batch) -> None:
         with cached(last_seen.rows_of(messages)) as known:
-            output.append(without_resends(messages, known), batch)
+            append_compacting(output, without_resends(messages, known), batch)
         last_seen.merge(messages.where(has_id()), ARRIVAL_ORDER, batch)
 
     return _job(topic, checkpoint, read, ORDER_COLUMNS, forward)
@@ -72,7 +75,7 @@ def status_tracker(topic: Topic, checkpoint: str, output: Table, read: ReadOptio
             cached(current.rows_of(messages)) as known,
             cached(status_starts(messages, known)) as starts,
         ):
-            output.append(status_changes(starts), batch)
+            append_compacting(output, status_changes(starts), batch)
             current.merge(starts, ARRIVAL_ORDER, batch)
 
     return _job(topic, checkpoint, read, fields, emit)

@@ -54,7 +54,7 @@ def merge_concurrently(warehouse: Warehouse, backlogs: Mapping[str, DataFrame])
     def run(writer: str, backlog: DataFrame) -> None:
         own = Warehouse(warehouse.spark, warehouse.path)
         layout = own.orders.snapshot().partition_by
-        staging = own.table(f"{writer}_staging").create_if_absent(_STAGED_SCHEMA, layout)
+        staging = own.create_staging(layout, f"{writer}_staging", _STAGED_SCHEMA)
         for batch, changes in batches(backlog, writer):
             merge_batch(own.orders, batch, staging.read(staging.overwrite(changes)))
 

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import has_id
-from orderfeed.operators.merge import only_orders
+from orderfeed.operators.lookup import only_orders
 from orderfeed.operators.reports import newest_first_key
 from orderfeed.operators.skew import join_per_key
 from orderfeed.scratch import materialize
-from orderfeed.tables.commit_log import Batch, Change, DataFile, Snapshot, row_count
+from orderfeed.tables.commit_log import Batch, Change, Snapshot
 from orderfeed.tables.order_table import OrderTable
-from orderfeed.tables.table import Table, file_path
+from orderfeed.tables.table import Table, below_data, file_path
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+COMPACT_EVERY = 200
 
 
 class RowCountError(RuntimeError):
@@ -31,59 +32,62 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
     enough already are not read.
     """
 
-    def combine(snapshot: Snapshot) -> Change | None:
-        groups = _file_groups(snapshot.files, target_bytes)
+    def combine(now: Snapshot) -> Change | None:
+        groups = _file_groups(_file_sizes(table, now), target_bytes)
         if not groups:
             return None
-        small = [file for group in groups for file in group]
-        assignment = pa.table(
-            {
-                "file_path": [file.path for file in small],
-                "_group": pa.array([n for n, group in enumerate(groups) for _ in group], pa.int32()),
-            }
-        )
+        group_of = {file: number for number, group in enumerate(groups) for file in group}
+        assignment = {"file_path": [*group_of], "_group": pa.array(group_of.values(), pa.int32())}
         rows = (
-            table.scan(small, snapshot.schema)
+            table.scan(group_of, now.schema)
             .select("*", file_path())
-            .join(table.spark.createDataFrame(assignment), "file_path")
+            .join(table.spark.createDataFrame(pa.table(assignment)), "file_path")
             .repartitionById(len(groups), "_group")
-            .select(*snapshot.schema.names)
+            .select(*now.schema.names)
         )
-        added = table.write_tasks(rows, snapshot.partition_by, max_file_rows=0)
-        _check_rows(table, expected=row_count(small), written=row_count(added))
-        return Change("compact", added, small, metrics={"carried": row_count(added)})
+        written = table.write_tasks(rows, now.partition_by, max_file_rows=0)
+        stored = table.without_files(now, group_of) + written
+        _check_rows(table, expected=now.stored.rows, found=stored.rows)
+        return Change("compact", replace(now, stored=stored), {"carried": written.rows})
 
     return table.commit(combine)
 
 
+def append_compacting(table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
+    """Append a micro-batch, and now and then combine the small files that these leave behind."""
+    if table.append(rows, batch).version % COMPACT_EVERY == 0:
+        compact(table)
+
+
 def compaction_report(table: Table, before: Snapshot, after: Snapshot) -> DataFrame:
     """Per partition: its rows and orders ``after`` a compaction, and its files before and after."""
-    layout = list(after.partition_by)
-    report = table.read(after).groupBy(*layout).agg(
-        F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_ids")
+
+    def per_partition(snapshot: Snapshot, name: str) -> DataFrame:
+        file = file_path() if snapshot.stored.rows else F.lit(None)
+        rows = table.scan(snapshot.stored.paths, snapshot.schema).withColumn("file", file)
+        return rows.groupBy(*layout).agg(F.count_distinct("file").alias(name))
+
+    layout = after.partition_by
+    report = (
+        table.read(after)
+        .groupBy(*layout)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_ids"))
     )
-    for name, snapshot in (("files_before", before), ("files_after", after)):
-        counts = table.files(snapshot).groupBy(*layout).agg(F.count("*").alias(name))
-        report = join_per_key(report, counts, layout, "left")
+    for files in (per_partition(before, "files_before"), per_partition(after, "files_after")):
+        report = join_per_key(report, files, layout, "left")
     return report
 
 
-def change_layout(table: OrderTable, partition_by: Sequence[str]) -> Snapshot:
+def change_layout(table: Table, partition_by: Sequence[str]) -> Snapshot:
     """Rewrite the table under other partition columns, and switch over if no row was lost."""
 
-    def rewrite(snapshot: Snapshot) -> Change | None:
-        layout = replace(snapshot, partition_by=tuple(partition_by))
-        if layout.partition_by == snapshot.partition_by:
+    def rewrite(now: Snapshot) -> Change | None:
+        layout = replace(now, partition_by=tuple(partition_by))
+        if layout == now:
             return None
-        added = table.write(table.read(snapshot), layout)
-        _check_rows(table, expected=row_count(snapshot.files), written=row_count(added))
-        return Change(
-            "change_layout",
-            added,
-            snapshot.files,
-            partition_by=layout.partition_by,
-            metrics={"carried": row_count(added)},
-        )
+        written = table.write(table.scan(now.stored.paths, now.schema), layout)
+        _check_rows(table, expected=now.stored.rows, found=written.rows)
+        return Change("change_layout", replace(layout, stored=written), {"carried": written.rows})
 
     return table.commit(rewrite, start_from=table.settle)
 
@@ -93,27 +97,26 @@ def repair(table: OrderTable, removed_rows: Table) -> Snapshot:
 
     They reach ``removed_rows`` before they leave the table, so no crash can lose them.
     """
+    removed_rows.create_if_absent(table.snapshot().schema)
+    # Rows can be equal in every column; only their place in a file tells them apart.
+    place = F.struct(file_path(), "_metadata.row_index").alias("_place")
 
-    def deduplicate(snapshot: Snapshot) -> Change | None:
-        if not snapshot.files:
+    def deduplicate(now: Snapshot) -> Change | None:
+        if not now.stored.rows:
             return None
-        # Rows can be equal in every column; only their place in a file tells them apart.
-        place = F.struct(file_path(), "_metadata.row_index").alias("_place")
-        rows = table.read(snapshot).select("*", place)
+        rows = table.scan(now.stored.paths, now.schema).select("*", place)
         surplus = materialize(_surplus_rows(rows), "surplus")
         per_file = dict(surplus.groupBy("_place.file_path").count().collect())
         if not per_file:
             return None
-        removed_rows.create_if_absent(snapshot.schema)
-        removed_rows.append(surplus, Batch(f"repair of {table.name}", snapshot.version))
+        removed_rows.append(surplus, Batch(f"repair of {table.name}", now.version))
 
-        touched = [file for file in snapshot.files if file.path in per_file]
-        stored = table.scan(touched, snapshot.schema).select("*", place)
-        added = table.write(stored.join(surplus, "_place", "left_anti"), snapshot)
-        deleted = sum(per_file.values())
-        _check_rows(table, expected=row_count(touched) - deleted, written=row_count(added))
-        metrics = {"deleted": deleted, "carried": row_count(added)}
-        return Change("repair", added, touched, metrics=metrics)
+        touched = table.scan(per_file, now.schema).select("*", place)
+        carried = table.write(touched.join(surplus, "_place", "left_anti"), now)
+        stored, deleted = table.without_files(now, per_file) + carried, sum(per_file.values())
+        _check_rows(table, expected=now.stored.rows - deleted, found=stored.rows)
+        counts = {"deleted": deleted, "carried": carried.rows}
+        return Change("repair", replace(now, stored=stored), counts)
 
     return table.commit(deduplicate, start_from=table.settle)
 
@@ -129,24 +132,33 @@ def _surplus_rows(rows: DataFrame) -> DataFrame:
     return surplus.unionByName(rows.where(~has_id()))
 
 
-def _file_groups(files: list[DataFile], target_bytes: int) -> list[list[DataFile]]:
-    """Groups of two or more files of one partition, neighbours by id, that fit the target."""
+def _file_sizes(table: Table, snapshot: Snapshot) -> dict[str, int]:
+    """The table's files with their bytes. They are only listed, not opened."""
+    if not snapshot.stored.rows:
+        return {}
+    paths = [table.data_path(path) for path in snapshot.stored.paths]
+    files = table.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return {below_data(path): size for path, size in files.select("path", "length").collect()}
+
+
+def _file_groups(sizes: dict[str, int], target_bytes: int) -> list[list[str]]:
+    """Groups of two or more files of one partition that fit the target together."""
     partitions = defaultdict(list)
-    for file in sorted(files, key=lambda file: file.min_key or ""):
-        if file.size < target_bytes:
-            partitions[tuple(file.partition)].append(file)
+    for file in sorted(sizes, key=sizes.get):
+        _, *partition, _ = file.split("/")
+        partitions[tuple(partition)].append(file)
     groups = []
-    for small_files in partitions.values():
+    for files in partitions.values():
         room = 0
-        for file in small_files:
-            if file.size > room:
+        for file in files:
+            if sizes[file] > room:
                 groups.append([])
                 room = target_bytes
             groups[-1].append(file)
-            room -= file.size
+            room -= sizes[file]
     return [group for group in groups if len(group) > 1]
 
 
-def _check_rows(table: Table, expected: int, written: int) -> None:
-    if written != expected:
-        raise RowCountError(f"Rewriting {table.path} gave {written} rows instead of {expected}")
+def _check_rows(table: Table, expected: int, found: int) -> None:
+    if found != expected:
+        raise RowCountError(f"Rewriting {table.path} gave {found} rows instead of {expected}")

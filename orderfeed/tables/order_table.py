@@ -1,58 +1,38 @@
-"""A table keyed by order id: merges, deletes and lookups that touch only the files concerned."""
+"""A table keyed by order id: merges and deletes that rewrite only the files concerned."""
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from orderfeed.functions.rows import has_id
+from orderfeed.operators.lookup import id_ranges, only_orders, with_ids, without_orders
 from orderfeed.operators.merge import (
     ACTION,
-    cardinality_conflicts,
+    Duplicates,
+    condense,
     merge,
     merge_keeping_copies,
-    net_changes,
-    only_orders,
-    order_ids,
-    without_orders,
+    refuse_conflicts,
 )
 from orderfeed.schema import UPDATED_COLUMNS
-from orderfeed.tables.commit_log import Batch, Change, DataFile, Snapshot, row_count
-from orderfeed.tables.table import Table, file_path
+from orderfeed.tables.commit_log import Batch, Change, Parts, Snapshot
+from orderfeed.tables.table import DEFERRED_MERGE, Table, file_path
+
+Transform = Callable[[DataFrame], DataFrame]
 
 DEFER_SHARE = 0.25
 MAX_DEFERRED_COMMITS = 200
 
-# Skipping files by their id range costs a Spark job, so it takes many files to be worth it. It also
-# needs the ids in memory; a batch with more of them goes by the exact join alone.
-MIN_FILES_TO_SKIP = 64
-MAX_IDS_TO_SKIP_BY = 200_000
+# Working out a batch's id ranges takes a Spark job, which a smaller table would not pay back.
+MIN_ROWS_FOR_ID_RANGES = 20_000_000
 
 _COMMIT_NO = "commit_no"
 
 
-class Duplicates(StrEnum):
-    """What a merge does with an order id that its batch holds more than once."""
-
-    LATEST = "latest"  # as if the changes came one at a time
-    KEEP = "keep"  # a new id gets a row for each copy; a stored id takes the last
-    STRICT = "strict"  # as SQL's MERGE: a new id gets a row for each copy; a stored id is an error
-
-
-class MergeCardinalityError(ValueError):
-    """A strict merge was refused. ``conflicts`` lists the order ids to blame."""
-
-    def __init__(self, conflicts: DataFrame, example: str):
-        super().__init__(f"Several changes in the batch match the stored order {example!r}")
-        self.conflicts = conflicts
-
-
 class OrderTable(Table):
     """A table that changes are merged into by ``order_id``, replacing the columns ``updated``.
 
@@ -62,7 +42,7 @@ class OrderTable(Table):
     passes the limit takes them all along. With ``defer_share=0`` every merge rewrites at once.
     """
 
-    key = "order_id"
+    sort_by = ("order_id",)
 
     def __init__(
         self,
@@ -79,15 +59,14 @@ class OrderTable(Table):
         return self._read(snapshot or self.snapshot(), lambda rows: rows)
 
     def lookup(self, ids: Iterable[str]) -> DataFrame:
-        """The rows of a few given orders. Opens only the files whose id range covers one."""
-        ids = sorted({order_id for order_id in ids if order_id is not None})
-        narrowed = _covering(self.snapshot(), ids)
-        return self._read(narrowed, lambda rows: rows.where(F.col("order_id").isin(ids)))
+        """The rows of a few given orders. The ids are pushed down to every scan."""
+        ids = list(ids)
+        return self._read(self.snapshot(), lambda rows: with_ids(rows, ids))
 
     def rows_of(self, listed: DataFrame) -> DataFrame:
         """The rows of the orders in ``listed``, however many those are."""
-        narrowed = _narrowed(self.snapshot(), listed)
-        return self._read(narrowed, lambda rows: only_orders(rows, listed))
+        snapshot = self.snapshot()
+        return self._read(snapshot, _choosing(listed, snapshot))
 
     def merge(
         self,
@@ -98,147 +77,111 @@ class OrderTable(Table):
     ) -> Snapshot:
         """Merge ``changes``, which take effect in the order ``order_by``, as one commit."""
         if duplicates == Duplicates.LATEST:
-            return self.commit(lambda now: self._merge_or_defer(now, changes, order_by), batch)
+            return self.commit(lambda now: self._merged_or_deferred(now, changes, order_by), batch)
 
-        def merge_copies(snapshot: Snapshot) -> Change:
+        def merge_copies(now: Snapshot) -> Change:
             if duplicates == Duplicates.STRICT:
-                conflicts = cardinality_conflicts(self.read(snapshot), changes, order_by[-1])
-                if example := conflicts.first():
-                    raise MergeCardinalityError(conflicts, example.order_id)
-            return self._merged(snapshot, changes, order_by, merge_keeping_copies)
+                refuse_conflicts(self.read(now), changes, sequence=order_by[-1])
+            return self._merged(now, changes, order_by, merge_keeping_copies)
 
         return self.commit(merge_copies, batch, start_from=self.settle)
 
     def settle(self) -> Snapshot:
         """Write all deferred changes into the files. Readers get the same rows, without a join."""
 
-        def write_deferred(snapshot: Snapshot) -> Change | None:
-            if not snapshot.deferred:
-                return None
-            return replace(self._settled(snapshot), operation="settle")
+        def write_deferred(now: Snapshot) -> Change | None:
+            return replace(self._settled(now), operation="settle") if now.deferred.rows else None
 
         return self.commit(write_deferred)
 
     def delete_orders(self, listed: DataFrame) -> Snapshot:
         """Delete every row whose order id is in ``listed``, as one commit."""
 
-        def delete(snapshot: Snapshot) -> Change | None:
-            doomed = only_orders(self._with_paths(_narrowed(snapshot, listed)), listed)
-            return self._deleted(snapshot, doomed, lambda rows: without_orders(rows, listed))
+        def delete(now: Snapshot) -> Change | None:
+            doomed = _choosing(listed, now)
+            return self._deleted(now, doomed, keep=lambda rows: without_orders(rows, listed))
 
         return self.commit(delete, start_from=self.settle)
 
     def delete_where(self, condition: Column) -> Snapshot:
         """Delete the rows for which ``condition`` is true, as one commit. Null counts as false."""
-        keep = ~F.coalesce(condition, F.lit(False))
+        stays = ~F.coalesce(condition, F.lit(False))
 
-        def delete(snapshot: Snapshot) -> Change | None:
-            doomed = self._with_paths(snapshot).where(condition)
-            return self._deleted(snapshot, doomed, lambda rows: rows.where(keep))
+        def delete(now: Snapshot) -> Change | None:
+            return self._deleted(
+                now, doomed=lambda rows: rows.where(condition), keep=lambda rows: rows.where(stays)
+            )
 
         return self.commit(delete, start_from=self.settle)
 
-    def _read(self, snapshot: Snapshot, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows of the orders that ``choose`` picks by their id, with deferred changes applied."""
-        stored = choose(self.scan(snapshot.files, snapshot.schema))
-        if not snapshot.deferred:
+    def _read(self, snapshot: Snapshot, choose: Transform) -> DataFrame:
+        """The rows of the orders that ``choose`` picks by id, with deferred changes applied."""
+        stored = choose(self.scan(snapshot.stored.paths, snapshot.schema))
+        if not snapshot.deferred.rows:
             return stored
-        changes = choose(self._deferred(snapshot))
-        return merge(stored, changes, _deferred_order(snapshot), self._updated).drop(ACTION)
+        changes, order_by = self._deferred(snapshot)
+        return merge(stored, choose(changes), order_by, self._updated).drop(ACTION)
 
-    def _deferred(self, snapshot: Snapshot) -> DataFrame:
+    def _deferred(self, snapshot: Snapshot) -> tuple[DataFrame, list[str]]:
+        """The deferred changes and their order. One commit has one per id, and so needs none."""
         schema = StructType([*snapshot.schema, StructField(_COMMIT_NO, LongType())])
-        return self.scan(snapshot.deferred, schema)
+        folders = snapshot.deferred.paths
+        return self.scan(folders, schema), [_COMMIT_NO] if len(folders) > 1 else []
 
-    def _merge_or_defer(
-        self, snapshot: Snapshot, changes: DataFrame, order_by: Sequence[str]
+    def _merged_or_deferred(
+        self, now: Snapshot, changes: DataFrame, order_by: Sequence[str]
     ) -> Change:
         """Write the net changes, which reads the batch once and tells its size, and go by that."""
-        columns = snapshot.schema.names
-        net = net_changes(changes, columns, order_by, self._updated)
-        rows = net.unionByName(changes.where(~has_id()).select(*columns)).to(snapshot.schema)
-        numbered = rows.withColumn(_COMMIT_NO, F.lit(snapshot.version + 1).cast("bigint"))
-        files = self.write_tasks(numbered, partition_by=())
-
-        waiting = snapshot.deferred + files
-        small = row_count(waiting) <= self._defer_share * row_count(snapshot.files)
-        if small and _commit_count(waiting) <= MAX_DEFERRED_COMMITS:
-            return Change("merge", deferred=files)
-        return self._settled(replace(snapshot, deferred=waiting))
-
-    def _settled(self, snapshot: Snapshot) -> Change:
-        changes = self._deferred(snapshot)
-        return self._merged(snapshot, changes, _deferred_order(snapshot), merge)
+        if not now.stored.rows and not now.deferred.rows:
+            return self._merged(now, changes, order_by, merge)
+        net = condense(changes, now.schema.names, order_by, self._updated).to(now.schema)
+        numbered = net.withColumn(_COMMIT_NO, F.lit(now.version + 1).cast("bigint"))
+        waiting = now.deferred + self.write_tasks(numbered, partition_by=())
+        deferring = replace(now, deferred=waiting)
+        small = waiting.rows <= self._defer_share * now.stored.rows
+        if small and len(waiting.paths) <= MAX_DEFERRED_COMMITS:
+            return Change(DEFERRED_MERGE, deferring)
+        return self._settled(deferring)
+
+    def _settled(self, now: Snapshot) -> Change:
+        return self._merged(replace(now, deferred=Parts()), *self._deferred(now), merge)
 
     def _merged(
         self,
-        snapshot: Snapshot,
+        now: Snapshot,
         changes: DataFrame,
         order_by: Sequence[str],
         operator: Callable[..., DataFrame],
     ) -> Change:
-        """Rewrite the files that ``changes`` touch. These must include all deferred changes."""
-        candidates = self._with_paths(_narrowed(snapshot, changes))
-        touched, matched = _files_of(snapshot, only_orders(candidates, changes))
-        stored = self.scan(touched, snapshot.schema)
-        added = self.write(operator(stored, changes, order_by, updated=self._updated), snapshot)
-        metrics = {
-            "inserted": row_count(added) - row_count(touched),
-            "updated": matched,
-            "carried": row_count(touched) - matched,
+        matches = self._rows_per_file(now, _choosing(changes, now))
+        untouched = self.without_files(now, matches)
+        rows = operator(self.scan(matches, now.schema), changes, order_by, updated=self._updated)
+        stored = untouched + self.write(rows, now)
+        updated = sum(matches.values())
+        counts = {
+            "inserted": stored.rows - now.stored.rows,
+            "updated": updated,
+            "carried": now.stored.rows - untouched.rows - updated,
         }
-        return Change("merge", added, touched + snapshot.deferred, metrics=metrics)
+        return Change("merge", replace(now, stored=stored), counts)
 
-    def _deleted(
-        self, snapshot: Snapshot, doomed: DataFrame, keep: Callable[[DataFrame], DataFrame]
-    ) -> Change | None:
-        touched, deleted = _files_of(snapshot, doomed)
-        if not touched:
+    def _deleted(self, now: Snapshot, doomed: Transform, keep: Transform) -> Change | None:
+        matches = self._rows_per_file(now, doomed)
+        if not matches:
             return None
-        added = self.write(keep(self.scan(touched, snapshot.schema)), snapshot)
-        metrics = {"deleted": deleted, "carried": row_count(added)}
-        return Change("delete", added, touched, metrics=metrics)
-
-    def _with_paths(self, snapshot: Snapshot) -> DataFrame:
-        path = file_path() if snapshot.files else F.lit(None).cast("string").alias("file_path")
-        return self.scan(snapshot.files, snapshot.schema).select("*", path)
-
-
-def _commit_count(deferred: list[DataFile]) -> int:
-    return len({file.path.rpartition("/")[0] for file in deferred})
-
-
-def _deferred_order(snapshot: Snapshot) -> list[str]:
-    """A deferred commit has one change per id, so a single one needs no ordering at all."""
-    return [_COMMIT_NO] if _commit_count(snapshot.deferred) > 1 else []
-
-
-def _files_of(snapshot: Snapshot, rows: DataFrame) -> tuple[list[DataFile], int]:
-    """The files that ``rows`` come from, and the number of rows."""
-    if not snapshot.files:
-        return [], 0
-    per_file = dict(rows.groupBy("file_path").count().collect())
-    return [file for file in snapshot.files if file.path in per_file], sum(per_file.values())
-
-
-def _narrowed(snapshot: Snapshot, listed: DataFrame) -> Snapshot:
-    """``snapshot`` without files that surely hold no order of ``listed``."""
-    if len(snapshot.files) + len(snapshot.deferred) < MIN_FILES_TO_SKIP:
-        return snapshot
-    ids = order_ids(listed).take(MAX_IDS_TO_SKIP_BY + 1)
-    if len(ids) > MAX_IDS_TO_SKIP_BY:
-        return snapshot
-    return _covering(snapshot, sorted(row.order_id for row in ids))
-
-
-def _covering(snapshot: Snapshot, sorted_ids: list[str]) -> Snapshot:
-    def covers(file: DataFile) -> bool:
-        if file.min_key is None:
-            return False
-        return bisect_left(sorted_ids, file.min_key) < bisect_right(sorted_ids, file.max_key)
-
-    return replace(
-        snapshot,
-        files=[file for file in snapshot.files if covers(file)],
-        deferred=[file for file in snapshot.deferred if covers(file)],
-    )
+        carried = self.write(keep(self.scan(matches, now.schema)), now)
+        result = replace(now, stored=self.without_files(now, matches) + carried)
+        return Change("delete", result, {"deleted": sum(matches.values()), "carried": carried.rows})
+
+    def _rows_per_file(self, now: Snapshot, choose: Transform) -> dict[str, int]:
+        """The files in which ``choose`` finds rows, with how many."""
+        if not now.stored.rows:
+            return {}
+        rows = self.scan(now.stored.paths, now.schema).select("*", "_metadata")
+        return dict(choose(rows).groupBy(file_path()).count().collect())
+
+
+def _choosing(listed: DataFrame, snapshot: Snapshot) -> Transform:
+    """Picks the rows of the ``listed`` orders; in a large table, from the pages near their ids."""
+    near = id_ranges(listed) if snapshot.stored.rows >= MIN_ROWS_FOR_ID_RANGES else F.lit(True)
+    return lambda rows: only_orders(rows.where(near), listed)

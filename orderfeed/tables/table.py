@@ -6,38 +6,32 @@ import logging
 import random
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from typing import Self
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderfeed.paths import SharedPath
-from orderfeed.tables.commit_log import Batch, Change, CommitLog, DataFile, Snapshot
+from orderfeed.tables.commit_log import Batch, Change, CommitLog, Parts, Snapshot
 
 log = logging.getLogger(__name__)
 
 MAX_FILE_ROWS = 5_000_000
 MAX_COMMIT_ATTEMPTS = 100
 
+# Commits that add rows without having read any. They hold just as well after any other change.
+APPEND = "append"
+DEFERRED_MERGE = "deferred_merge"
+
 _HISTORY_SCHEMA = """
     version bigint, committed_at timestamp, operation string,
     writer string, batch_id bigint, batch_time timestamp,
     source_rows bigint, inserted bigint, updated bigint, deleted bigint, carried bigint,
-    total_records bigint, total_files bigint, total_bytes bigint, deferred_records bigint
+    stored_rows bigint, deferred_rows bigint
 """
-_FILES_SCHEMA = pa.schema(
-    {
-        "path": pa.string(),
-        "size": pa.int64(),
-        "rows": pa.int64(),
-        "partition": pa.list_(pa.string()),
-        "min_key": pa.string(),
-        "max_key": pa.string(),
-    }
-)
 
 
 class CommitConflictError(RuntimeError):
@@ -47,8 +41,8 @@ class CommitConflictError(RuntimeError):
 class Table:
     """The table in the folder ``path``. Every earlier version of it stays readable."""
 
-    # The column by which rows are ranged over files and sorted inside them, if any.
-    key: str | None = None
+    # Rows are sorted by these columns inside each file, so that filters on them skip pages.
+    sort_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -59,14 +53,11 @@ class Table:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def exists(self) -> bool:
-        return self._log.has(0)
-
     def create_if_absent(self, schema: StructType, partition_by: Sequence[str] = ()) -> Self:
         """Create the table empty. A table that exists keeps its rows, columns and layout."""
-        if not self.exists():
-            nothing = Snapshot(-1, schema.toNullable(), tuple(partition_by))
-            self._log.try_commit(nothing, Change("create"), batch=None)
+        if not self._log.has(0):
+            empty = Snapshot(-1, schema.toNullable(), tuple(partition_by))
+            self._log.try_commit(empty, Change("create", empty), batch=None)
         return self
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -76,30 +67,31 @@ class Table:
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of ``snapshot``, by default the newest. Later commits don't affect them."""
         snapshot = snapshot or self.snapshot()
-        return self.scan(snapshot.files, snapshot.schema)
+        return self.scan(snapshot.stored.paths, snapshot.schema)
 
     def history(self) -> DataFrame:
         """One row per commit, with what it did and the size of the table after it."""
         return self.spark.read.schema(_HISTORY_SCHEMA).json(self._log.entries_pattern)
 
-    def files(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """One row per data file of ``snapshot``, with its partition, size and range of keys."""
-        snapshot = snapshot or self.snapshot()
-        values = (
-            F.get("partition", place).cast(snapshot.schema[name].dataType).alias(name)
-            for place, name in enumerate(snapshot.partition_by)
-        )
-        listed = pa.Table.from_pylist([file._asdict() for file in snapshot.files], _FILES_SCHEMA)
-        return self.spark.createDataFrame(listed).select(*values, "*").drop("partition")
-
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot:
-        return self.commit(lambda now: Change("append", self.write(rows, now)), batch)
+        def add(now: Snapshot) -> Change:
+            written = self.write(rows, now)
+            result = replace(now, stored=now.stored + written)
+            return Change(APPEND, result, {"inserted": written.rows})
+
+        return self.commit(add, batch, start_from=self.settle)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot:
         """Replace all rows, in every partition. Layout and comments stay."""
-        return self.commit(
-            lambda now: Change("overwrite", self.write(rows, now), now.files + now.deferred), batch
-        )
+
+        def replace_all(now: Snapshot) -> Change:
+            return Change("overwrite", replace(now, stored=self.write(rows, now), deferred=Parts()))
+
+        return self.commit(replace_all, batch)
+
+    def settle(self) -> Snapshot:
+        """The newest snapshot, with all its rows in ``stored``. Only merges defer any."""
+        return self.snapshot()
 
     def commit(
         self,
@@ -109,16 +101,21 @@ class Table:
     ) -> Snapshot:
         """Commit the change that ``prepare`` makes of the newest snapshot, and return the result.
 
-        If another writer commits in between, the change is prepared again, so commits act as if
-        made one after the other. Nothing happens if the table already includes ``batch``.
+        Writers that race act as if they came one after the other. If the others only added rows,
+        those are put on top of the change, so a long rewrite gets through beside a live service.
+        Otherwise the change is prepared again. Nothing happens if the table includes ``batch``.
         """
+        parent = change = None
         for attempt in range(MAX_COMMIT_ATTEMPTS):
-            parent = (start_from or self.snapshot)()
+            if change:
+                parent, change = self._rebased(parent, change)
+            if not change:
+                parent = (start_from or self.snapshot)()
             if batch and parent.includes(batch):
                 log.info("%s already includes batch %d", self.name, batch.batch_id)
                 return parent
-            change = prepare(parent)
-            if change is None:
+            change = change or prepare(parent)
+            if not change:
                 return parent
             if committed := self._log.try_commit(parent, change, batch):
                 return committed
@@ -126,52 +123,91 @@ class Table:
             time.sleep(random.uniform(0, 0.05 * attempt))
         raise CommitConflictError(f"No commit to {self.path} in {MAX_COMMIT_ATTEMPTS} attempts")
 
-    def scan(self, files: Sequence[DataFile], schema: StructType) -> DataFrame:
-        """The rows of some of the table's files. ``file_path()`` tells where each came from."""
-        if not files:
-            empty = (F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema)
-            return self.spark.range(0).select(*empty).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f.path}" for f in files))
+    def scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
+        """The rows in some of the table's paths. ``file_path()`` tells where each came from."""
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*map(self.data_path, paths), recursiveFileLookup=True)
+
+    def write(self, rows: DataFrame, layout: Snapshot) -> Parts:
+        """Write ``rows`` to a new folder in the table's layout. They count once they are committed.
 
-    def write(self, rows: DataFrame, layout: Snapshot) -> list[DataFile]:
-        """Write ``rows`` as new files in the table's layout. They count once they are committed."""
+        Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        """
         rows = rows.selectExpr(*layout.schema.names).to(layout.schema)
-        if self.key:
-            # The hash spreads the small partitions over the tasks, ranges of the key split the
-            # large ones, and the number of the task that a row comes from splits a flooded key.
-            partition = [F.xxhash64(*layout.partition_by)] if layout.partition_by else []
-            with_task = rows.withColumn("_task", F.spark_partition_id())
-            rows = with_task.repartitionByRange(*partition, self.key, "_task").drop("_task")
-        elif layout.partition_by:
+        if layout.partition_by:
             rows = rows.hint("rebalance", *layout.partition_by)
         return self.write_tasks(rows, layout.partition_by)
 
     def write_tasks(
         self, rows: DataFrame, partition_by: Sequence[str], max_file_rows: int = MAX_FILE_ROWS
-    ) -> list[DataFile]:
+    ) -> Parts:
         """Write ``rows`` without a shuffle: each task makes a file for each partition it holds."""
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        folder, written = uuid.uuid4().hex, Observation()
         labels = {f"{name}_part": _folder_label(rows.schema[name]) for name in partition_by}
-        labelled = rows.withColumns(labels)
-        if self.key:
-            labelled = labelled.sortWithinPartitions(*labels, self.key)
-        labelled.write.option("maxRecordsPerFile", max_file_rows).partitionBy(*labels).parquet(folder)
-
-        written = self.spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
-        key = F.col(self.key) if self.key else F.lit(None)
-        files = written.groupBy(file_path(), "_metadata.file_size").agg(
-            F.count("*"),
-            F.array(*(F.first(name).cast("string") for name in partition_by)),
-            F.min(key),
-            F.max(key),
+        if labels or self.sort_by:
+            rows = rows.withColumns(labels).sortWithinPartitions(*labels, *self.sort_by)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*labels)
+        writer.option("maxRecordsPerFile", max_file_rows).parquet(self.data_path(folder))
+        count = written.get["rows"]
+        return Parts((folder,), count) if count else Parts()
+
+    def without_files(self, snapshot: Snapshot, files: Collection[str]) -> Parts:
+        """The stored parts less ``files``. A folder that loses some gives way to its other files."""
+        folders = {file.partition("/")[0] for file in files}.intersection(snapshot.stored.paths)
+        inside = map(below_data, self.scan(folders, snapshot.schema).inputFiles())
+        gone = folders.union(files)
+        kept = tuple(path for path in (*snapshot.stored.paths, *inside) if path not in gone)
+        gone_rows = self.scan(files, snapshot.schema).count() if kept else snapshot.stored.rows
+        return Parts(kept, snapshot.stored.rows - gone_rows)
+
+    def data_path(self, path: str) -> str:
+        return f"{self.path}/data/{path}"
+
+    def _rebased(self, parent: Snapshot, change: Change) -> tuple[Snapshot, Change | None]:
+        """The newest snapshot, and ``change`` with what was added since ``parent``, if that is all."""
+        newest = self.snapshot()
+        since = map(self._log.operation, range(parent.version + 1, newest.version + 1))
+        # Deferred changes carry the number of their commit, so they have to be written again.
+        if change.operation == DEFERRED_MERGE or not {APPEND, DEFERRED_MERGE}.issuperset(since):
+            return newest, None
+        result = replace(
+            change.result,
+            stored=change.result.stored + newest.stored.since(parent.stored),
+            deferred=change.result.deferred + newest.deferred.since(parent.deferred),
         )
-        return sorted(DataFile(*values) for values in files.collect())
+        return newest, replace(change, result=result)
+
+
+class StagingTable(Table):
+    """A table for one batch at a time. Its earlier versions are not kept."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._own_folders: set[str] = set()
+
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot:
+        """Replace all rows, and free the space of the batches that this object wrote before."""
+        snapshot = super().overwrite(rows, batch)
+        for folder in self._own_folders.difference(snapshot.stored.paths):
+            SharedPath(self.spark, self.data_path(folder)).remove()
+            self._own_folders.remove(folder)
+        return snapshot
+
+    def write(self, rows: DataFrame, layout: Snapshot) -> Parts:
+        written = super().write(rows, layout)
+        self._own_folders.update(written.paths)
+        return written
 
 
 def file_path() -> Column:
-    """For a row of ``Table.scan``, the ``DataFile.path`` of its file."""
-    below_data = F.substring_index("_metadata.file_path", "/data/", -1)
-    return F.concat(F.lit("data/"), below_data).alias("file_path")
+    """For a row of ``Table.scan``, the path of its file below the data folder."""
+    return F.substring_index("_metadata.file_path", "/data/", -1).alias("file_path")
+
+
+def below_data(uri: str) -> str:
+    return uri.rpartition("/data/")[2]
 
 
 def _folder_label(field: StructField) -> Column:

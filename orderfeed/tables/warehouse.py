@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderfeed.paths import SharedPath
 from orderfeed.schema import BY_CATEGORY, ORDER_SCHEMA, QUARANTINE_SCHEMA, TABLE_SCHEMA
 from orderfeed.tables.order_table import DEFER_SHARE, OrderTable
-from orderfeed.tables.table import Table
+from orderfeed.tables.table import StagingTable, Table
 
 
 class Warehouse:
@@ -18,7 +19,6 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
         self.orders = OrderTable(spark, f"{self.path}/orders", defer_share=defer_share)
-        self.staging = self.table("orders_temp")
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
@@ -27,9 +27,14 @@ class Warehouse:
         """The order table, created with the partition columns ``layout`` if it is absent."""
         return self.orders.create_if_absent(TABLE_SCHEMA, layout)
 
-    def create_staging(self, layout: Sequence[str] = BY_CATEGORY) -> Table:
-        """The table for one decoded batch at a time, created if it is absent."""
-        return self.staging.create_if_absent(ORDER_SCHEMA, layout)
+    def create_staging(
+        self,
+        layout: Sequence[str] = BY_CATEGORY,
+        name: str = "orders_temp",
+        schema: StructType = ORDER_SCHEMA,
+    ) -> StagingTable:
+        """A table for one decoded batch at a time, created if absent. Each writer needs its own."""
+        return StagingTable(self.spark, f"{self.path}/{name}").create_if_absent(schema, layout)
 
     def create_quarantine(self) -> Table:
         """The table for messages without an order id, created if it is absent."""
