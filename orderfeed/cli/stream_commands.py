@@ -2,6 +2,7 @@
 
 import time
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -9,10 +10,12 @@ from orderfeed.cli import options
 from orderfeed.operators.merge import Duplicates
 from orderfeed.schema import GROUP_OFFSETS_SCHEMA
 from orderfeed.streaming import trackers
-from orderfeed.streaming.consumer import TEXT_RECORD_SCHEMA, ConsumerGroup, text_reader
+from orderfeed.streaming.consumer import TEXT_RECORD_SCHEMA, ConsumerGroup, Deliver, text_reader
 from orderfeed.streaming.drills import acceptance_run
 from orderfeed.streaming.publisher import folder_watcher, load_orders, send_and_watch, send_load
 from orderfeed.streaming.service import DAILY_PROCESSOR, OrderService, ServiceOptions
+from orderfeed.tables.catalog_table import CatalogTable
+from orderfeed.tables.maintenance import append_compacting
 from orderfeed.tables.order_table import DEFER_SHARE
 from orderfeed.tables.table import Table
 from orderfeed.tables.warehouse import Warehouse
@@ -77,7 +80,8 @@ def serve(spark: SparkSession, args: Namespace) -> None:
         quarantine=args.quarantine,
         wall_clock=args.wall_clock,
     )
-    service = OrderService(Warehouse(spark, args.warehouse, args.defer_share), settings)
+    in_catalog = args.catalog_table and CatalogTable(spark, args.catalog_table, args.table_format)
+    service = OrderService(Warehouse(spark, args.warehouse, args.defer_share), settings, in_catalog)
     read = options.read_options(args, options.starting_offsets(spark, args))
     options.run_job(service.job(options.open_topic(spark, args), args.checkpoint, read), args)
 
@@ -110,14 +114,14 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     """Copy the topic's records as text to a table, from a consumer group's saved positions."""
     offsets = Warehouse(spark, args.warehouse).table("group_offsets")
     group = ConsumerGroup(args.group, offsets.create_if_absent(GROUP_OFFSETS_SCHEMA))
-    deliver = _output(spark, args).create_if_absent(TEXT_RECORD_SCHEMA).append
+    deliver = _text_output(spark, args)
     topic = options.open_topic(spark, args)
     options.run_job(group.job(topic, args.checkpoint, deliver, options.read_options(args)), args)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Copy the topic's records as text to a table, from given offsets."""
-    deliver = _output(spark, args).create_if_absent(TEXT_RECORD_SCHEMA).append
+    deliver = _text_output(spark, args)
     read = options.read_options(args, options.starting_offsets(spark, args))
     topic = options.open_topic(spark, args)
     options.run_job(text_reader(topic, args.checkpoint, deliver, read), args)
@@ -146,6 +150,10 @@ def _output(spark: SparkSession, args: Namespace) -> Table:
     return Warehouse(spark, args.warehouse).table(args.output)
 
 
+def _text_output(spark: SparkSession, args: Namespace) -> Deliver:
+    return partial(append_compacting, _output(spark, args).create_if_absent(TEXT_RECORD_SCHEMA))
+
+
 def _add_service_options(command, defaults: ServiceOptions) -> None:
     command.set_defaults(**vars(defaults))
     command.add_argument("--name", help="prefix of this service's own tables (default: %(default)s)")
@@ -163,3 +171,7 @@ def _add_service_options(command, defaults: ServiceOptions) -> None:
         default=DEFER_SHARE,
         help="rewrite files once changes pass this share of the table (default: %(default)s)",
     )
+    command.add_argument("--catalog-table", help="merge into this table of a Spark catalog instead")
+    command.add_argument(
+        "--table-format", default="iceberg", help="for creating that table (default: %(default)s)"
+    )

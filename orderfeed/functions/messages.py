@@ -1,10 +1,11 @@
 """The JSON form of an order, in both directions."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 from orderfeed.schema import ORDER_COLUMNS
 
@@ -14,6 +15,9 @@ DATE_FIELDS = ("order_date", "delivery_date")
 # JSON has no numbers for these prices, so they travel as strings.
 _NON_FINITE_PRICES = ('"NaN"', '"Infinity"', '"-Infinity"')
 
+# Random, so that no message can bring it along.
+_CLOSING_NAME = secrets.token_hex(6)
+
 
 def order_message() -> Column:
     """The order columns of the row as one JSON object on one line, without the null fields."""
@@ -53,12 +57,12 @@ def typed_field(message: Column, name: str) -> Column:
 def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
     """Add column ``name``: ``text`` parsed if all of it is one JSON value of the type, else null.
 
-    ``from_json`` ignores whatever follows the first value. Inside an array, in front of a closing
-    ``null``, such a remainder is a syntax error. The one-row ``explode`` keeps later filters from
-    being pushed below the parse, which would repeat it.
+    ``from_json`` ignores whatever follows the first value. So the text becomes the first entry of
+    an object, and counts only if the parser finds the closing entry right behind it. The one-row
+    ``explode`` keeps later filters from being pushed below the parse, which would repeat it.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(enclosed, ArrayType(data_type), {"allowSingleQuotes": "false"})
-    whole = (F.size(name) == 2) & F.get(name, 1).isNull()
+    enclosed = F.concat(F.lit('{"":'), text, F.lit(f',"{_CLOSING_NAME}":null}}'))
+    parsed = F.from_json(enclosed, MapType(StringType(), data_type), {"allowSingleQuotes": "false"})
+    whole = F.map_keys(name) == F.lit(["", _CLOSING_NAME])
     parsed_once = rows.withColumn(name, F.explode(F.array(parsed)))
-    return parsed_once.withColumn(name, F.when(whole, F.get(name, 0)))
+    return parsed_once.withColumn(name, F.when(whole, F.get(F.map_values(name), 0)))

@@ -67,6 +67,13 @@ def condense(
     return net_changes(changes, columns, order_by, updated).unionByName(without_id)
 
 
+def condense_matched(stored: DataFrame, changes: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The net change of each stored id, and all other changes as they are."""
+    matched = _matched_ids(stored, order_ids(changes))
+    net = net_changes(only_orders(changes, matched), stored.columns, order_by)
+    return net.unionByName(without_orders(changes, matched).select(*stored.columns))
+
+
 def merge(
     stored: DataFrame,
     changes: DataFrame,

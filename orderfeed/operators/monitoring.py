@@ -107,15 +107,14 @@ def hot_orders(messages: DataFrame, share: float = HOT_SHARE) -> DataFrame:
             F.count("*").alias("messages"),
         )
     )
-    merged = sketches.agg(
+    # Spark can't combine zero sketches. With a grouping it isn't asked to.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("messages").alias("total_messages"),
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
-    return (
-        merged.select(F.inline(frequent).alias("order_id", "approx_messages"), "total_messages")
-        .where(F.col("approx_messages") >= share * F.col("total_messages"))
-    )
+    ids = merged.select(F.inline(frequent).alias("order_id", "approx_messages"), "total_messages")
+    return ids.where(F.col("approx_messages") >= share * F.col("total_messages"))
 
 
 def _distinct_estimate(name: str) -> Column:

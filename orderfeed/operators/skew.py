@@ -14,8 +14,9 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     Spark broadcasts ``per_key`` if it finds it small enough. Otherwise adaptive execution splits
     the oversized partitions of ``rows``, but only if both sides come straight from a shuffle. The
     result of a ``groupBy`` on the same keys would be joined where it lies, with the whole hot key
-    in one task. Joining on the keys packed into a struct gives it a shuffle of its own.
+    in one task. Joining on the keys packed into a struct gives it a shuffle of its own. Their hash
+    goes first because Spark sorts by the leading eight bytes, which order ids have in common.
     """
-    packed = F.struct(*keys).alias("_keys")
-    lookup = per_key.select(packed, *(name for name in per_key.columns if name not in keys))
-    return rows.select("*", packed).join(lookup, "_keys", how).drop("_keys")
+    on = {"_hash": F.xxhash64(*keys), "_keys": F.struct(*keys)}
+    lookup = per_key.withColumns(on).drop(*keys)
+    return rows.withColumns(on).join(lookup, list(on), how).drop(*on)

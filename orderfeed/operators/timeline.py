@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
 from orderfeed.functions.rows import or_zero
+from orderfeed.session import stage_width
 
 SLICE = "slice_no"
 MIN_SLICE_ROWS = 5_000
@@ -44,16 +45,18 @@ class Slices:
     def __len__(self) -> int:
         return len(self.cuts) + 1
 
-    def number(self) -> Column:
-        """The row's slice, from 0: how many cuts lie at or before it, by binary search."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), self._type)
-        steps = [2**power for power in reversed(range(max(1, len(self.cuts).bit_length())))]
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, from 0: how many cuts lie at or before it.
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = self._position >= F.get(cuts, passed + step - 1)
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        This is a binary search, written out step by step so that Spark can compile it. Each step
+        finds one more bit of the number.
+        """
+        rows = rows.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = F.from_json(F.lit(json.dumps(self.cuts[2**bit - 1 :: 2 << bit])), self._type)
+            passed = F.coalesce(self._position >= F.get(middles, F.col(SLICE)), F.lit(False))
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed.cast("int"))
+        return rows
 
 
 @dataclass(frozen=True)
@@ -110,12 +113,7 @@ class Timeline:
         self._keys = list(keys)
         self._order_by = list(order_by)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        spark = rows.sparkSession
-        tasks = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-        )
-        row_count = rows.count()
+        tasks, row_count = stage_width(rows.sparkSession), rows.count()
         self._slices = Slices(
             rows.withColumn("_key_hash", self._key_hash),
             ["_key_hash", *order_by],
@@ -130,7 +128,7 @@ class Timeline:
         """
         if SLICE not in rows.columns:
             hashed = rows.withColumn("_key_hash", self._key_hash)
-            rows = hashed.withColumn(SLICE, self._slices.number()).drop("_key_hash")
+            rows = self._slices.numbered(hashed).drop("_key_hash")
         groups = [*self._keys, SLICE]
         # At most two keys of a slice touch a cut, so MAX_SLICES bounds what is broadcast.
         carried = F.broadcast(self._carried(rows, columns))

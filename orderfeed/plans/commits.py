@@ -7,23 +7,21 @@ from pyspark.sql import functions as F
 
 from orderfeed.plans.merges import STAGED_BATCH_TIME
 from orderfeed.plans.restore import empty_warehouse, restored_warehouse
-from orderfeed.plans.sql import AS_BATCHED, FINAL_TABLE, ORDER, STORED_TARGET
+from orderfeed.plans.sql import AS_BATCHED, FINAL_TABLE, MERGED_ROWS, ORDER, STORED_TARGET
+from orderfeed.schema import BACKLOG_ORDER
 from orderfeed.sources.extracts import read_extract
-from orderfeed.tables.backlog import batches, merge_batch, merge_concurrently, snapshot_as_of
-from orderfeed.tables.warehouse import Reader
+from orderfeed.tables.backlog import (
+    at_batch_time,
+    batches,
+    merge_batch,
+    merge_concurrently,
+    snapshot_as_of,
+)
+from orderfeed.tables.warehouse import Reader, Warehouse
 
 AS_OF = datetime(2025, 3, 9, tzinfo=UTC)
 
 
-def replay_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver every batch twice, and the first again at the end. Each takes effect only once."""
-    orders = restored_warehouse(spark, data_dir).orders
-    backlog = list(batches(read_extract(spark, data_dir, "order_changes")))
-    for batch, changes in [*(delivery for delivery in backlog for _ in range(2)), *backlog[:1]]:
-        merge_batch(orders, batch, changes)
-    return orders.read()
-
-
 def staging_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each batch into the staging table in turn. Nothing but the last one is left in it."""
     staging = empty_warehouse(spark).create_staging()
@@ -40,7 +38,7 @@ SELECT {ORDER} FROM order_changes WHERE batch_id = (SELECT max(batch_id) FROM or
 def read_after_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one long-lived reader counts per status when it refreshes after each commit."""
     warehouse = restored_warehouse(spark, data_dir)
-    reader = Reader(warehouse.orders)
+    reader = Reader(Warehouse(spark, warehouse.path).orders)
 
     def status_counts(batch_id: int | None) -> DataFrame:
         groups = reader.rows().groupBy(F.lit(batch_id).cast("bigint").alias("batch_id"), "order_status")
@@ -94,6 +92,33 @@ changes AS (
 """
 
 
+def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the table, merge the backlog, carry out the deletes, and read what each commit recorded.
+
+    ``updated`` counts table rows, however many changes reached them.
+    """
+    orders = restored_warehouse(spark, data_dir, defer_share=0).orders
+    orders.merge(at_batch_time(read_extract(spark, data_dir, "order_changes")), BACKLOG_ORDER)
+    orders.delete_orders(read_extract(spark, data_dir, "delete_requests"))
+    counts = ["inserted", "updated", "deleted"]
+    history = orders.history().fillna(0, counts).where(F.greatest(*counts) > 0)
+    return history.select("operation", *counts, "stored_rows")
+
+
+COMMIT_HISTORY_SQL = f"""
+WITH {STORED_TARGET}, changes AS (SELECT {AS_BATCHED} FROM order_changes), {MERGED_ROWS},
+steps AS (
+    SELECT 'append' AS operation, 'inserted' AS fate FROM target
+    UNION ALL SELECT 'merge', merge_action FROM merged
+    UNION ALL SELECT 'delete', 'deleted' FROM merged SEMI JOIN delete_requests USING (order_id)
+    UNION ALL SELECT 'delete', 'kept' FROM merged ANTI JOIN delete_requests USING (order_id))
+SELECT operation, count(*) FILTER (fate = 'inserted') AS inserted,
+       count(*) FILTER (fate = 'updated') AS updated, count(*) FILTER (fate = 'deleted') AS deleted,
+       count(*) - deleted AS stored_rows
+FROM steps GROUP BY operation HAVING inserted + updated + deleted > 0
+"""
+
+
 def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the backlog and the staged batch from two jobs at once, and list the commits made.
 

@@ -1,16 +1,19 @@
 """Creating, loading and looking after the order table, and reading its commit history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import or_zero
 from orderfeed.operators.snapshots import lineage, merge_accounts
 from orderfeed.plans.restore import restored_warehouse
 from orderfeed.plans.sql import NEWEST_FIRST
-from orderfeed.schema import BY_CATEGORY_AND_DAY, TABLE_SCHEMA
+from orderfeed.schema import BY_CATEGORY_AND_DAY, ORDER_SCHEMA, TABLE_SCHEMA
 from orderfeed.sources.extracts import read_extract
 from orderfeed.tables.maintenance import change_layout, repair
 from orderfeed.tables.warehouse import describe
 
+OLD_CANCELLATIONS = "order_status = 'Cancelled' AND order_date < DATE '2025-03-01'"
+
 STORED_ORDERS_SQL = "FROM stored_orders"
 
 
@@ -23,6 +26,22 @@ def table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(orders).unionByName(describe(staging))
 
 
+TABLE_LAYOUT_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{field.name}' AS column_name, {number} AS column_no,
+           '{field.dataType.simpleString()}' AS data_type, column_name = 'category' AS is_partition,
+           $${field.metadata["comment"]}$$ AS column_comment,
+           count(*) - count({field.name}) AS null_rows
+    FROM {extract}
+    """
+    for table, extract, schema in [
+        ("orders", "stored_orders", TABLE_SCHEMA),
+        ("orders_temp", "staged_orders", ORDER_SCHEMA),
+    ]
+    for number, field in enumerate(schema, start=1)
+)
+
+
 def table_load_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the orders into a table partitioned by category, and scan all of it."""
     return restored_warehouse(spark, data_dir).orders.read()
@@ -37,10 +56,21 @@ def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 DELETE_ORDERS_SQL = "FROM stored_orders ANTI JOIN delete_requests USING (order_id)"
 
 
+def delete_by_condition(
+    spark: SparkSession, data_dir: str, condition: str = OLD_CANCELLATIONS
+) -> DataFrame:
+    """The table without the rows that meet a SQL ``condition``. Those for which it is null stay."""
+    orders = restored_warehouse(spark, data_dir).orders
+    return orders.read(orders.delete_where(F.expr(condition)))
+
+
+DELETE_BY_CONDITION_SQL = f"FROM stored_orders WHERE ({OLD_CANCELLATIONS}) IS NOT TRUE"
+
+
 def table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table cut down to one row per order, with how many other rows of each were set aside."""
     warehouse = restored_warehouse(spark, data_dir)
-    removed = warehouse.table("removed_rows").create_if_absent(TABLE_SCHEMA)
+    removed = warehouse.table("removed_rows")
     repaired = warehouse.orders.read(repair(warehouse.orders, removed))
     copies = removed.read().groupBy("order_id").count()
     return repaired.join(copies, "order_id", "left").select(

@@ -29,6 +29,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block. Lost parts are computed again."""
     rows.persist()
     try:
+        # Filling the cache at once tells the joins that follow how large the rows are.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""The Spark session. The library works with any; the command line starts one of its own."""
 
 from collections.abc import Mapping
 
@@ -28,3 +28,9 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """A session with ``SETTINGS`` and ``settings``. Master and resources are left to the launcher."""
     merged = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+
+
+def stage_width(spark: SparkSession) -> int:
+    """How many tasks the session means a large stage to have."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -23,6 +23,7 @@ from orderfeed.schema import (
 )
 from orderfeed.sources.topic import ReadOptions, Topic
 from orderfeed.streaming.job import MicroBatchJob
+from orderfeed.tables.catalog_table import CatalogTable
 from orderfeed.tables.commit_log import Batch
 from orderfeed.tables.maintenance import append_compacting
 from orderfeed.tables.warehouse import Warehouse
@@ -58,12 +59,21 @@ DAILY_PROCESSOR = ServiceOptions(
 
 
 class OrderService:
-    """Creates its tables in ``warehouse`` if they are absent, and makes the job that fills them."""
+    """Creates its tables in ``warehouse`` if they are absent, and makes the job that fills them.
 
-    def __init__(self, warehouse: Warehouse, options: ServiceOptions = ServiceOptions()):
+    Given a ``catalog_table``, the orders go there instead of to the warehouse's order table.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        options: ServiceOptions = ServiceOptions(),
+        catalog_table: CatalogTable | None = None,
+    ):
         name, layout = options.name, options.layout
         self.options = options
-        self.orders = warehouse.create_orders(layout)
+        create_orders = catalog_table.create_if_absent if catalog_table else warehouse.create_orders
+        self.orders = create_orders(layout)
         self.staging = warehouse.create_staging(layout, f"{name}_staging", _STAGING_SCHEMA)
         self.progress = warehouse.table(f"{name}_progress").create_if_absent(PROGRESS_SCHEMA)
         self.quarantine = warehouse.create_quarantine() if options.quarantine else None
@@ -85,7 +95,13 @@ class OrderService:
         return self.progress.read().groupBy("partition_id").agg(reached)
 
     def _process(self, messages: DataFrame, batch: Batch, start: DataFrame | None) -> None:
-        """The topic is read and decoded once, into the staging table; every step works from that."""
+        """The topic is read and decoded once, into the staging table; every step works from that.
+
+        Progress is written last, so a batch that it includes needs nothing more.
+        """
+        if self.progress.snapshot().includes(batch):
+            log.info("%s has already merged batch %d", self.options.name, batch.batch_id)
+            return
         started = _now()
         snapshot = self.staging.overwrite(messages)
         batch = batch._replace(time=started, rows=snapshot.stored.rows)

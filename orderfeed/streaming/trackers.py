@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType, TimestampType
 from orderfeed.functions.rows import has_id
 from orderfeed.operators.decode import decode
 from orderfeed.operators.history import status_changes, status_starts, without_resends
-from orderfeed.operators.merge import merge
+from orderfeed.operators.merge import merge, net_changes
 from orderfeed.operators.monitoring import hourly_traffic
 from orderfeed.operators.totals import TOTALS_SCHEMA, move_orders
 from orderfeed.schema import (
@@ -57,14 +57,16 @@ def resend_filter(topic: Topic, checkpoint: str, output: Table, read: ReadOption
     output.create_if_absent(FORWARDED_SCHEMA)
 
     def forward(messages: DataFrame, batch: Batch) -> None:
-        with cached(last_seen.rows_of(messages)) as known:
+        with cached(messages), cached(last_seen.rows_of(messages)) as known:
             append_compacting(output, without_resends(messages, known), batch)
-        last_seen.merge(messages.where(has_id()), ARRIVAL_ORDER, batch)
+            last_seen.merge(messages.where(has_id()), ARRIVAL_ORDER, batch)
 
-    return _job(topic, checkpoint, read, ORDER_COLUMNS, forward)
+    return MicroBatchJob(_messages(topic, checkpoint, read, ORDER_COLUMNS), checkpoint, forward)
 
 
-def status_tracker(topic: Topic, checkpoint: str, output: Table, read: ReadOptions) -> MicroBatchJob:
+def status_tracker(
+    topic: Topic, checkpoint: str, output: Table, read: ReadOptions
+) -> MicroBatchJob:
     """Append to ``output`` an event for every message that changes the status of its order."""
     fields = ["order_id", "order_status"]
     current = _memory(topic, checkpoint, [*fields, "arrived_at"], ["order_status", "arrived_at"])
@@ -72,32 +74,40 @@ def status_tracker(topic: Topic, checkpoint: str, output: Table, read: ReadOptio
 
     def emit(messages: DataFrame, batch: Batch) -> None:
         with (
+            cached(messages),
             cached(current.rows_of(messages)) as known,
             cached(status_starts(messages, known)) as starts,
         ):
             append_compacting(output, status_changes(starts), batch)
             current.merge(starts, ARRIVAL_ORDER, batch)
 
-    return _job(topic, checkpoint, read, fields, emit)
+    return MicroBatchJob(_messages(topic, checkpoint, read, fields), checkpoint, emit)
 
 
-def category_tracker(topic: Topic, checkpoint: str, totals: Table, read: ReadOptions) -> MicroBatchJob:
-    """Keep ``totals`` per category and current status, looking only at the orders of each batch."""
-    fields = ["order_id", "category", "price", "quantity", "order_status"]
-    orders = _memory(topic, checkpoint, fields, updated=["order_status"])
-    totals.create_if_absent(TOTALS_SCHEMA)
+def category_tracker(
+    topic: Topic, checkpoint: str, output: Table, read: ReadOptions
+) -> MicroBatchJob:
+    """Keep totals per category and current status, looking only at the orders of each batch."""
+    updated = ["order_status"]
+    fields = ["order_id", "category", "price", "quantity", *updated]
+    orders = _memory(topic, checkpoint, fields, updated)
+    output.create_if_absent(TOTALS_SCHEMA)
 
     def update(messages: DataFrame, batch: Batch) -> None:
-        changes = messages.where(has_id())
-        with cached(orders.rows_of(changes)) as before:
-            after = merge(before, changes, ARRIVAL_ORDER, updated=["order_status"])
-            totals.overwrite(move_orders(totals.read(), before, after), batch)
-        orders.merge(changes, ARRIVAL_ORDER, batch)
+        with (
+            cached(net_changes(messages, fields, ARRIVAL_ORDER, updated)) as changes,
+            cached(orders.rows_of(changes)) as before,
+        ):
+            after = merge(before, changes, order_by=[], updated=updated)
+            output.overwrite(move_orders(output.read(), before, after), batch)
+            orders.merge(changes, order_by=[], batch=batch)
 
-    return _job(topic, checkpoint, read, fields, update)
+    return MicroBatchJob(_messages(topic, checkpoint, read, fields), checkpoint, update)
 
 
-def traffic_monitor(topic: Topic, checkpoint: str, output: Table, read: ReadOptions) -> MicroBatchJob:
+def traffic_monitor(
+    topic: Topic, checkpoint: str, output: Table, read: ReadOptions
+) -> MicroBatchJob:
     """Keep the hourly traffic in ``output``. There is no watermark, so no record is too late."""
     hours = hourly_traffic(decode(topic.stream(read, checkpoint), ["order_id"]))
     output.create_if_absent(hours.schema)
@@ -107,23 +117,10 @@ def traffic_monitor(topic: Topic, checkpoint: str, output: Table, read: ReadOpti
 def _memory(
     topic: Topic, checkpoint: str, columns: Sequence[str], updated: Sequence[str]
 ) -> OrderTable:
-    """The job's table of one row per order. It lies in the checkpoint, since they belong together."""
+    """The job's table of one row per order. It lies in the checkpoint, as they belong together."""
     table = OrderTable(topic.spark, f"{checkpoint}/orders_seen", updated)
     return table.create_if_absent(StructType([_MESSAGE_SCHEMA[name] for name in columns]))
 
 
-def _job(
-    topic: Topic,
-    checkpoint: str,
-    read: ReadOptions,
-    fields: Sequence[str],
-    handle: Callable[[DataFrame, Batch], None],
-) -> MicroBatchJob:
-    def decode_once(messages: DataFrame, batch: Batch) -> None:
-        with cached(messages):
-            # Counting fills the cache, which tells the joins that follow how large the batch is.
-            if messages.count():
-                handle(messages, batch)
-
-    messages = decode(topic.stream(read, checkpoint), fields).select(*ARRIVAL_ORDER, *fields)
-    return MicroBatchJob(messages, checkpoint, decode_once)
+def _messages(topic: Topic, checkpoint: str, read: ReadOptions, fields: Sequence[str]) -> DataFrame:
+    return decode(topic.stream(read, checkpoint), fields).select(*ARRIVAL_ORDER, *fields)

@@ -3,8 +3,9 @@ import os
 import pytest
 
 from orderfeed.session import start_session
+from orderfeed.sources.folder_topic import FolderTopic
 from orderfeed.tables.warehouse import Warehouse
-from tests.awkward import write_extracts
+from tests.awkward import EXTRACT_TYPES, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,17 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def small_slices(monkeypatch):
+    """Cuts even a few rows into many slices, as a cluster would a large input."""
+    monkeypatch.setattr("orderfeed.operators.timeline.MIN_SLICE_ROWS", 10)
+
+
+@pytest.fixture
+def topic(spark, tmp_path):
+    return FolderTopic(spark, str(tmp_path / "topic")).create_if_absent(4, file_records=2)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -63,3 +75,8 @@ def larger_sample_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("awkward"), seed=7)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("empty"), seed=0, empty=tuple(EXTRACT_TYPES))
