@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from orderfeed.cli import stream_commands, table_commands
+from orderfeed.cli import plan_commands, stream_commands, table_commands
 from orderfeed.cli.options import key_value
 from orderfeed.session import start_session
 
@@ -46,4 +46,5 @@ def parser() -> argparse.ArgumentParser:
     commands = top.add_subparsers(dest="command", required=True, metavar="COMMAND")
     stream_commands.register(commands)
     table_commands.register(commands)
+    plan_commands.register(commands)
     return top

@@ -162,7 +162,8 @@ def with_first_reader(
 
     That is a range join, done by sorting the progress rows in among their partition's records.
     """
-    ends = progress.select("partition_id", F.col("end_offset").alias("msg_offset"), value)
+    by_end = progress.groupBy("partition_id", F.col("end_offset").alias("msg_offset"))
+    ends = by_end.agg(F.min(value).alias(value))
     line = records.select("partition_id", "msg_offset", F.lit(True).alias("is_record"), *keep)
     line = line.unionByName(ends.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
     found = Timeline(line, ["partition_id"], ["msg_offset", "is_record"]).with_running(

@@ -120,10 +120,10 @@ FROM steps GROUP BY operation HAVING inserted + updated + deleted > 0
 
 
 def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the backlog and the staged batch from two jobs at once, and list the commits made.
+    """Merge the backlog and the staged batch from two jobs at once, and list what was committed.
 
-    Which job commits when is a race. Every batch is listed once, and ``final_rows``, counted from
-    the table at the end, is the same whoever wins.
+    Whoever wins the races, each batch has one commit, with the rows of its own staging table, and
+    ``final_rows``, counted from the table at the end, is the same.
     """
     warehouse = restored_warehouse(spark, data_dir)
     one_batch = {"batch_id": F.lit(0).cast("bigint"), "batch_time": F.lit(STAGED_BATCH_TIME)}
@@ -132,6 +132,23 @@ def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
         "staged": read_extract(spark, data_dir, "staged_orders").withColumns(one_batch),
     }
     merge_concurrently(warehouse, backlogs)
-    final_rows = F.lit(warehouse.orders.read().count()).cast("bigint").alias("final_rows")
-    commits = warehouse.orders.history().where(F.col("writer").isin(*backlogs))
-    return commits.select("version", "writer", "batch_id", "source_rows", final_rows)
+    return (
+        warehouse.orders.history()
+        .where(F.col("writer").isin(*backlogs))
+        .groupBy("writer", "batch_id")
+        .agg(F.count("*").alias("commits"), F.sum("source_rows").alias("source_rows"))
+        .withColumn("final_rows", F.lit(warehouse.orders.read().count()).cast("bigint"))
+    )
+
+
+CONCURRENT_WRITERS_SQL = """
+WITH sent AS (
+    SELECT 'backlog' AS writer, batch_id, order_id FROM order_changes
+    UNION ALL
+    SELECT 'staged', 0, order_id FROM staged_orders)
+SELECT writer, batch_id, CAST(1 AS BIGINT) AS commits, count(*) AS source_rows,
+       (SELECT count(*) FROM stored_orders) + (
+           SELECT count(DISTINCT order_id) + count(*) FILTER (order_id IS NULL)
+           FROM sent ANTI JOIN stored_orders USING (order_id)) AS final_rows
+FROM sent GROUP BY writer, batch_id
+"""

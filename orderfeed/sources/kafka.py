@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderfeed.sources.topic import ReadOptions
 
+# The name under which senders publish order events.
 DEFAULT_TOPIC = "ODS_ORDER_LOG"
 
 # Client settings: polls as large as a batch, patient timeouts, and no lost or doubled retries.

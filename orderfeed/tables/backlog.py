@@ -56,7 +56,8 @@ def merge_concurrently(warehouse: Warehouse, backlogs: Mapping[str, DataFrame])
         layout = own.orders.snapshot().partition_by
         staging = own.create_staging(layout, f"{writer}_staging", _STAGED_SCHEMA)
         for batch, changes in batches(backlog, writer):
-            merge_batch(own.orders, batch, staging.read(staging.overwrite(changes)))
+            staged = staging.overwrite(changes)
+            merge_batch(own.orders, batch._replace(rows=staged.stored.rows), staging.read(staged))
 
     with ThreadPoolExecutor(len(backlogs)) as pool:
         jobs = [

@@ -86,7 +86,8 @@ def change_layout(table: Table, partition_by: Sequence[str]) -> Snapshot:
         if layout == now:
             return None
         written = table.write(table.scan(now.stored.paths, now.schema), layout)
-        _check_rows(table, expected=now.stored.rows, found=written.rows)
+        read_back = table.scan(written.paths, now.schema).count()
+        _check_rows(table, expected=now.stored.rows, found=read_back)
         return Change("change_layout", replace(layout, stored=written), {"carried": written.rows})
 
     return table.commit(rewrite, start_from=table.settle)

@@ -87,6 +87,14 @@ def test_other_readers_of_an_archive(spark, run, warehouse, saved, tmp_path):
     assert values(warehouse.table("events").read(), "new_status") == ["Shipped"]
 
 
+def test_a_plan_is_shown_or_saved(spark, sample_dir, tmp_path, capsys):
+    for options in ([], ["--to", str(tmp_path / "result")]):
+        args = cli.parser().parse_args(["plan", "count_all", "--data", sample_dir, *options])
+        assert cli.execute(spark, args) == 0
+    [count] = values(spark.read.parquet(str(tmp_path / "result")), "order_count")
+    assert f" {count}|" in capsys.readouterr().out
+
+
 def test_failures_end_with_an_error_code(spark, run, warehouse, topic, saved, caplog):
     run(f"publish --files /no/such/folder --topic {topic.path}", exit_code=1)
     assert "folder of order files is missing" in caplog.text

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from orderfeed.operators import lookup
 from orderfeed.operators.merge import Duplicates, MergeCardinalityError
-from orderfeed.plans.commits import concurrent_writers
 from orderfeed.tables import order_table
 from orderfeed.tables.backlog import merge_concurrently, snapshot_as_of
 from orderfeed.tables.commit_log import Batch, Change
 from orderfeed.tables.order_table import OrderTable
 from tests.build import changes, minute, order, statuses, table_rows, values
-from tests.compare import rows_of, run_sql
 
 
 @pytest.fixture
@@ -153,21 +151,3 @@ def test_racing_jobs_lose_no_batch_and_insert_a_shared_order_once(spark, warehou
     own = [(f"{writer}{n}", writer) for writer in "xyz" for n in range(3)]
     assert len(commits) == 9
     assert statuses(orders.read())[3:] == sorted(last_writers.items()) + own
-
-
-def test_two_writers_commit_every_batch_of_the_extracts_once(spark, awkward_dir):
-    expected = run_sql(
-        """
-        WITH sent AS (
-            SELECT 'backlog' AS writer, batch_id, order_id FROM order_changes
-            UNION ALL SELECT 'staged', 0, order_id FROM staged_orders)
-        SELECT writer, batch_id, count(*) AS source_rows,
-               (SELECT count(*) FROM stored_orders) + (
-                   SELECT count(DISTINCT order_id) + count(*) FILTER (order_id IS NULL)
-                   FROM sent ANTI JOIN stored_orders USING (order_id)) AS final_rows
-        FROM sent GROUP BY writer, batch_id ORDER BY writer, batch_id
-        """,
-        awkward_dir,
-    )
-    commits = concurrent_writers(spark, awkward_dir)
-    assert rows_of(commits.drop("version").orderBy("writer", "batch_id")) == expected.to_pylist()
