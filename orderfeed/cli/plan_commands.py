@@ -18,9 +18,11 @@ from orderfeed.plans import (
     tables,
 )
 
+_MODULES = (service, feed, merges, commits, tables, streams, reports, reconciliation, monitoring)
+
 PLANS = [
     function
-    for module in (service, feed, merges, commits, tables, streams, reports, reconciliation, monitoring)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 ]
@@ -30,8 +32,8 @@ def register(commands) -> None:
     command = commands.add_parser("plan", help=run_plan.__doc__, description=run_plan.__doc__)
     names = command.add_subparsers(required=True, metavar="PLAN")
     for plan in PLANS:
-        description = inspect.getdoc(plan)
-        one = names.add_parser(plan.__name__, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(plan)
+        one = names.add_parser(plan.__name__, help=about.splitlines()[0], description=about)
         one.add_argument("--data", required=True, help="folder of the extracts")
         one.add_argument("--to", help="save the result as Parquet in this new folder")
         one.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show otherwise")

@@ -39,7 +39,7 @@ def register(commands) -> None:
     options.add_topic(command)
     command.add_argument("--files", required=True, help="folder of JSON arrays of orders")
     command.add_argument(
-        "--watch", type=float, metavar="SECONDS", help="after each pass, wait and show the newest rows"
+        "--watch", type=float, metavar="SECONDS", help="wait after each pass, then show new rows"
     )
 
     command = options.add_command(commands, watch_files)
@@ -128,7 +128,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def track(spark: SparkSession, args: Namespace) -> None:
-    """Derive a table from the topic: without resends, status changes, category totals or traffic."""
+    """Derive a table from the topic: no resends, status changes, category totals or traffic."""
     read = options.read_options(args, options.starting_offsets(spark, args))
     topic, output = options.open_topic(spark, args), _output(spark, args)
     options.run_job(_TRACKERS[args.tracker](topic, args.checkpoint, output, read), args)
@@ -156,12 +156,12 @@ def _text_output(spark: SparkSession, args: Namespace) -> Deliver:
 
 def _add_service_options(command, defaults: ServiceOptions) -> None:
     command.set_defaults(**vars(defaults))
-    command.add_argument("--name", help="prefix of this service's own tables (default: %(default)s)")
+    command.add_argument("--name", help="prefix of the service's tables (default: %(default)s)")
     command.add_argument("--trigger-seconds", type=float, help="time from one batch to the next")
     command.add_argument(
         "--duplicates", type=Duplicates, choices=Duplicates, help="for an id repeated in a batch"
     )
-    command.add_argument("--quarantine", action="store_true", help="set messages without an id aside")
+    command.add_argument("--quarantine", action="store_true", help="divert messages without an id")
     command.add_argument(
         "--wall-clock", action="store_true", help="date rows by their merge, not their arrival"
     )

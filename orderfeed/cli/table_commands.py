@@ -40,7 +40,7 @@ def register(commands) -> None:
 
     command = add_command(commands, merge)
     command.add_argument("--parquet", required=True, help="the order columns and seq_no")
-    command.add_argument("--batch-time", type=instant, help="update time of the rows (default: now)")
+    command.add_argument("--batch-time", type=instant, help="the rows' update time (default: now)")
     command.add_argument(
         "--duplicates", type=Duplicates, choices=Duplicates, default=Duplicates.LATEST
     )

@@ -36,14 +36,15 @@ class DeliveryModel:
 
     @classmethod
     def fit(cls, orders: DataFrame) -> DeliveryModel:
-        """Learn from the completed ``orders``: each factor explains what those before it left over."""
+        """Learn from the completed ``orders``: each factor explains what the earlier ones left."""
         cells = (
             _with_factors(orders.where(actual_days().isNotNull()))
             .groupBy(*_PRIOR_ORDERS, actual_days().alias("days"))
             .agg(F.count("*").alias("orders"))
         )
         cells = materialize(cells, "delivery-cells")
-        quantiles = cells.agg(F.percentile("days", [0.5, _OUTLIER_QUANTILE], F.col("orders"))).first()[0]
+        wanted = F.percentile("days", [0.5, _OUTLIER_QUANTILE], F.col("orders"))
+        quantiles = cells.agg(wanted).first()[0]
         if quantiles is None:
             return cls(0.0)
         median, longest = quantiles

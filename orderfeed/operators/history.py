@@ -13,7 +13,7 @@ _REMEMBERED_FIRST = ("is_new", *ARRIVAL_ORDER)
 
 def status_versions(backlog: DataFrame) -> DataFrame:
     """One row for each run of changes that left an order's status and delivery date the same."""
-    changes = backlog.where(has_id()).select("order_id", *BACKLOG_ORDER, "batch_time", *STATE_COLUMNS)
+    changes = backlog.where(has_id())
     timeline = Timeline(changes, ["order_id"], BACKLOG_ORDER)
     state = F.struct(*STATE_COLUMNS)
     starts = timeline.with_running(
@@ -38,8 +38,8 @@ def status_versions(backlog: DataFrame) -> DataFrame:
 def without_resends(messages: DataFrame, last_seen: DataFrame) -> DataFrame:
     """The decoded ``messages`` that say something other than their order's previous one.
 
-    ``last_seen`` holds the order columns of each order's last message before these. Messages without
-    an id all pass.
+    ``last_seen`` holds the order columns of each order's last message before these. Messages
+    without an id all pass.
     """
     line = _after(last_seen, messages.where(has_id()).select(*ARRIVAL_ORDER, *ORDER_COLUMNS))
     content = F.struct(*ORDER_COLUMNS)

@@ -79,16 +79,20 @@ def merge(
     changes: DataFrame,
     order_by: Sequence[str],
     updated: Sequence[str] = UPDATED_COLUMNS,
+    broadcast: bool = False,
 ) -> DataFrame:
     """The rows after all ``changes``, with ``merge_action``: inserted, updated or kept.
 
     This is a left join and an anti join, since a full outer join could neither broadcast a small
-    batch nor split a hot id.
+    batch nor split a hot id. Ask to ``broadcast`` only if the size of the changes has been checked;
+    otherwise Spark decides.
     """
     net = net_changes(changes, stored.columns, order_by, updated)
     updates = net.select("order_id", F.struct(*updated).alias("_update"))
+    if broadcast:
+        updates = F.broadcast(updates)
     existing = _updated(join_per_key(stored, updates, ["order_id"], "left"), updated)
-    new = net.join(_matched_ids(stored, net), "order_id", "left_anti")
+    new = net.join(_matched_ids(stored, updates), "order_id", "left_anti")
     return _with_inserts(existing, new, changes)
 
 

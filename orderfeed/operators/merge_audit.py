@@ -16,7 +16,8 @@ from orderfeed.scratch import materialize
 
 def change_set(stored: DataFrame, changes: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """The stored rows whose status or delivery date would change, with old and new values."""
-    last = changes.where(has_id()).groupBy("order_id").agg(last_row(STATE_COLUMNS, order_by).alias("new"))
+    new_state = last_row(STATE_COLUMNS, order_by).alias("new")
+    last = changes.where(has_id()).groupBy("order_id").agg(new_state)
     return with_other_state(stored, last, "new").select(
         "order_id",
         "category",
@@ -56,7 +57,7 @@ def touched_partitions(merged: DataFrame, layout: Sequence[str] = BY_CATEGORY_AN
 
 
 def batch_metrics(stored: DataFrame, backlog: DataFrame) -> DataFrame:
-    """Per batch of the backlog: how many of its changes insert or update, and the table's size after.
+    """Per batch: how many of its changes insert or update, and the size of the table after it.
 
     No batch has to be merged for this, as an id that isn't stored is inserted by its first batch.
     """

@@ -51,7 +51,7 @@ def batch_report(records: DataFrame, progress: DataFrame) -> DataFrame:
 def hourly_latency(
     records: DataFrame, progress: DataFrame, slow_seconds: float = SLOW_SECONDS
 ) -> DataFrame:
-    """Per hour of arrival, how long records took to be in a finished batch, and how many still wait."""
+    """Per hour of arrival, how long records took to be committed, and how many still wait."""
     committed = with_first_reader(records, progress, "committed_at", keep=["arrived_at"])
     latency = seconds_between("arrived_at", "committed_at")
     return committed.groupBy(utc_hour("arrived_at").alias("hour_start")).agg(

@@ -38,7 +38,7 @@ def furthest(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def saved_positions(progress: DataFrame) -> DataFrame:
-    """Where the last batch that finished left each partition. An unfinished batch is to be redone."""
+    """Where the last batch that finished left each partition. An unfinished one is to be redone."""
     finished = progress.where(F.col("committed_at").isNotNull())
     last_end = F.max_by("end_offset", "batch_id")
     return finished.groupBy("partition_id").agg(last_end.alias("next_offset"))
@@ -57,7 +57,7 @@ def group_positions(group_offsets: DataFrame) -> DataFrame:
 
 
 def valid_or_latest(positions: DataFrame, records: DataFrame) -> DataFrame:
-    """A position for each partition: the given one, or the end if there is none or it has expired."""
+    """A position for each partition: the given one, or the end if that is missing or expired."""
     retained = records.groupBy("partition_id").agg(
         F.min("msg_offset").alias("oldest"), (F.max("msg_offset") + 1).alias("latest")
     )
@@ -68,7 +68,7 @@ def valid_or_latest(positions: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records, batch or stream, from the positions on. A partition without one is read whole."""
+    """The records, batch or stream, from the positions on; all of a partition that has none."""
     return (
         join_per_key(records, positions, ["partition_id"], "left")
         .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))

@@ -129,7 +129,7 @@ def check_delivery(sent: DataFrame, before: DataFrame, after: DataFrame) -> Data
 
 
 def with_other_state(stored: DataFrame, per_order: DataFrame, struct: str) -> DataFrame:
-    """Join one row per order, keeping the stored rows whose state differs from that in ``struct``."""
+    """Join one row per order, keeping the stored rows whose state isn't that in ``struct``."""
     other = F.struct(*(f"{struct}.{name}" for name in STATE_COLUMNS))
     joined = join_per_key(stored.where(has_id()), per_order, ["order_id"], "inner")
     return joined.where(F.struct(*STATE_COLUMNS) != other)

@@ -93,7 +93,8 @@ def _parent_pointers(snapshots: DataFrame) -> DataFrame:
 def _doubled(nodes: DataFrame) -> DataFrame:
     """Marked snapshots mark the ancestor they point at, and all pointers jump on from there."""
     onward = nodes.select(
-        F.col("snapshot_id").alias("ancestor"), F.struct("ancestor", "links", "at_root").alias("next")
+        F.col("snapshot_id").alias("ancestor"),
+        F.struct("ancestor", "links", "at_root").alias("next"),
     )
     marks = nodes.where("in_current_line").select(
         F.col("ancestor").alias("snapshot_id"), F.lit(True).alias("marked")

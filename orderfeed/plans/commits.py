@@ -4,11 +4,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderfeed.plans.merges import STAGED_BATCH_TIME
 from orderfeed.plans.restore import empty_warehouse, restored_warehouse
 from orderfeed.plans.sql import AS_BATCHED, FINAL_TABLE, MERGED_ROWS, ORDER, STORED_TARGET
 from orderfeed.schema import BACKLOG_ORDER
+from orderfeed.session import side_jobs
 from orderfeed.sources.extracts import read_extract
 from orderfeed.tables.backlog import (
     at_batch_time,
@@ -21,6 +23,8 @@ from orderfeed.tables.warehouse import Reader, Warehouse
 
 AS_OF = datetime(2025, 3, 9, tzinfo=UTC)
 
+_COUNTS_AT_ONCE = 2
+
 
 def staging_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each batch into the staging table in turn. Nothing but the last one is left in it."""
@@ -36,19 +40,24 @@ SELECT {ORDER} FROM order_changes WHERE batch_id = (SELECT max(batch_id) FROM or
 
 
 def read_after_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one long-lived reader counts per status when it refreshes after each commit."""
+    """What one long-lived reader counts per status when it refreshes after each commit.
+
+    The writer doesn't wait for the counts. Its later commits can't show in them.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     reader = Reader(Warehouse(spark, warehouse.path).orders)
-
-    def status_counts(batch_id: int | None) -> DataFrame:
-        groups = reader.rows().groupBy(F.lit(batch_id).cast("bigint").alias("batch_id"), "order_status")
-        return groups.agg(F.count("*").alias("row_count"))
-
-    seen = warehouse.table("status_counts").create_if_absent(status_counts(None).schema)
-    for batch, changes in batches(read_extract(spark, data_dir, "order_changes")):
-        merge_batch(warehouse.orders, batch, changes)
-        reader.refresh()
-        seen.append(status_counts(batch.batch_id))
+    counts_schema = StructType.fromDDL("batch_id bigint, order_status string, row_count bigint")
+    seen = warehouse.table("status_counts").create_if_absent(counts_schema)
+
+    def count_statuses(rows: DataFrame, batch_id: int) -> None:
+        counts = rows.groupBy("order_status").agg(F.count("*").alias("row_count"))
+        seen.append(counts.withColumn("batch_id", F.lit(batch_id)))
+
+    with side_jobs(spark, threads=_COUNTS_AT_ONCE) as start:
+        for batch, changes in batches(read_extract(spark, data_dir, "order_changes")):
+            merge_batch(warehouse.orders, batch, changes)
+            reader.refresh()
+            start(count_statuses, reader.rows(), batch.batch_id)
     return seen.read()
 
 

@@ -134,7 +134,8 @@ WITH kept AS (
 def merge_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions by category and day that the staged batch touches, and how their rows fare."""
     stored = read_extract(spark, data_dir, "stored_orders")
-    return merge_audit.touched_partitions(merge(stored, _staged_changes(spark, data_dir), ["seq_no"]))
+    merged = merge(stored, _staged_changes(spark, data_dir), ["seq_no"])
+    return merge_audit.touched_partitions(merged)
 
 
 MERGE_TOUCHED_PARTITIONS_SQL = f"""
@@ -148,7 +149,7 @@ FROM merged GROUP BY ALL HAVING inserted + updated > 0
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each batch of the backlog: its rows, inserts and updates, and the table's size after it."""
+    """Per batch of the backlog: its rows, inserts and updates, and the table's size after it."""
     return merge_audit.batch_metrics(*_stored_and_backlog(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ from orderfeed.sources.extracts import read_extract
 
 
 def batch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic cut into batches of 3000 records, with the offsets that each takes per partition."""
+    """The topic cut into batches of 3000 records, with the offsets of each per partition."""
     return offsets.assign_batches(read_extract(spark, data_dir, "order_log"))
 
 

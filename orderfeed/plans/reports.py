@@ -33,7 +33,9 @@ def count_in_list(spark: SparkSession, data_dir: str, ids: Sequence[str] = LISTE
     return reports.count_orders(with_ids(_orders(spark, data_dir), ids))
 
 
-COUNT_IN_LIST_SQL = f"SELECT count(*) AS order_count FROM stored_orders WHERE order_id IN {LISTED_IDS}"
+COUNT_IN_LIST_SQL = f"""
+SELECT count(*) AS order_count FROM stored_orders WHERE order_id IN {LISTED_IDS}
+"""
 
 
 def count_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,10 @@ COUNT_ALL_SQL = "SELECT count(*) AS order_count FROM stored_orders"
 
 
 def query_orders_report(
-    spark: SparkSession, data_dir: str, order_id: str = REPORT_ID, product_name: str = REPORT_PRODUCT
+    spark: SparkSession,
+    data_dir: str,
+    order_id: str = REPORT_ID,
+    product_name: str = REPORT_PRODUCT,
 ) -> DataFrame:
     """Print a preview of the table, and count the rows with one order id and product name."""
     return reports.preview_and_count(_orders(spark, data_dir), order_id, product_name)
@@ -115,8 +120,10 @@ FROM stored_orders WHERE order_id IS NOT NULL GROUP BY ALL
 """
 
 
-def delivery_days_model(spark: SparkSession, data_dir: str, split: date = FORECAST_FROM) -> DataFrame:
-    """Learn delivery times from the orders placed before ``split``, and predict them for the rest."""
+def delivery_days_model(
+    spark: SparkSession, data_dir: str, split: date = FORECAST_FROM
+) -> DataFrame:
+    """Learn delivery times from the orders placed before ``split``, and predict the others'."""
     orders = _orders(spark, data_dir).where(has_id())
     model = DeliveryModel.fit(orders.where(F.col("order_date") < split))
     return model.predict(orders.where(F.col("order_date") >= split)).select(

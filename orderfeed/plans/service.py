@@ -86,7 +86,7 @@ def order_upsert_from_latest(
     batch_records: int | None = None,
     first_start: datetime = FIRST_START,
 ) -> DataFrame:
-    """Start the service at the end of the topic as it was at ``first_start``, and merge the rest."""
+    """Start the service where the topic ended at ``first_start``, and merge what came after."""
     service = OrderService(restored_warehouse(spark, data_dir))
     topic = order_topic(spark, data_dir, now=first_start)
     return _after_catching_up(service, topic, LATEST, batch_records)
@@ -179,7 +179,8 @@ ACCEPTANCE_CHECKS_SQL = """
 SELECT unnest(['stored', 'stored_once', 'status_follows', 'newest', 'fields_intact']) AS check_name,
        count(DISTINCT order_id) AS checked, CAST(0 AS BIGINT) AS failed,
        checked + count(*) FILTER (order_id IS NULL) + (
-           SELECT count(*) FROM stored_orders ANTI JOIN staged_orders USING (order_id)) AS table_rows
+           SELECT count(*) FROM stored_orders ANTI JOIN staged_orders USING (order_id)
+       ) AS table_rows
 FROM staged_orders
 """
 

@@ -6,7 +6,7 @@ ORDER = ", ".join(ORDER_COLUMNS)
 SET_ONCE = ", ".join(SET_ONCE_COLUMNS)
 ARRIVAL = "arrived_at, partition_id, msg_offset"
 ARRIVAL_DESC = "arrived_at DESC, partition_id DESC, msg_offset DESC"
-NEWEST_FIRST = "updated_time DESC NULLS LAST, " + ", ".join(f"{c} NULLS LAST" for c in ORDER_COLUMNS)
+NEWEST_FIRST = ", ".join(f"{key} NULLS LAST" for key in ("updated_time DESC", *ORDER_COLUMNS))
 
 # Aggregates that turn the rows (key, value, type) of one JSON object into order columns.
 _TEXT_FIELDS = """

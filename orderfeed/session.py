@@ -1,7 +1,10 @@
 """The Spark session. The library works with any; the command line starts one of its own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,14 +21,14 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Tables are read as lists of files. Looking up a few hundred is quicker than a job that does so.
+    # Listing a few hundred folders or files of a table is quicker than a job that does so.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
 }
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``SETTINGS`` and ``settings``. Master and resources are left to the launcher."""
+    """A session with ``SETTINGS`` and ``settings``. The launcher sets master and resources."""
     merged = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
@@ -34,3 +37,20 @@ def stage_width(spark: SparkSession) -> int:
     """How many tasks the session means a large stage to have."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def side_jobs(spark: SparkSession, threads: int) -> Iterator[Callable[..., None]]:
+    """Gives ``start(function, *arguments)``, which runs Spark work beside the block.
+
+    The end of the block waits for all of it, and raises the first error.
+    """
+    started = []
+    with ThreadPoolExecutor(threads) as pool:
+
+        def start(function: Callable[..., object], *arguments: object) -> None:
+            started.append(pool.submit(inheritable_thread_target(spark)(function), *arguments))
+
+        yield start
+    for job in started:
+        job.result()

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderfeed.sources.topic import ReadOptions
@@ -19,7 +19,9 @@ CONSUMER_SETTINGS = {
 }
 PRODUCER_SETTINGS = {"acks": "all", "enable.idempotence": "true"}
 
+# Kafka's codes for a partition's oldest offset, and for a time that the sender has set.
 _FROM_EARLIEST = -2
+_CREATE_TIME = 0
 
 
 class KafkaTopic:
@@ -52,8 +54,10 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.stream_options(options))
         return from_kafka(reader.load())
 
-    def send(self, messages: DataFrame, order_by: Sequence[str], send_id: str | None = None) -> None:
-        """Kafka's sink delivers at least once: a task or a ``send_id`` that is redone sends again."""
+    def send(
+        self, messages: DataFrame, order_by: Sequence[str], send_id: str | None = None
+    ) -> None:
+        """Kafka's sink delivers at least once: a task or ``send_id`` that is redone sends again."""
         # Kafka keeps the order of a key only if one producer sends all its messages.
         lane = F.coalesce("msg_key", F.xxhash64(*order_by).cast("string"))
         ordered = messages.repartition(lane).sortWithinPartitions(*order_by)
@@ -87,11 +91,17 @@ class KafkaTopic:
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as records. A record has one time, which is its arrival here."""
-    set_by_sender = F.col("timestampType") == 0
+    """Rows of Spark's Kafka source as records.
+
+    A Kafka record has one time, set by the broker or the sender. The sender's must not decide
+    the order of a merge, so in a stream such a record counts as arrived when its micro-batch
+    starts, which leaves the order to its offset. Spark keeps that time when it redoes a batch.
+    """
+    set_by_sender = F.col("timestampType") == _CREATE_TIME
+    batch_start = F.when(set_by_sender & F.lit(rows.isStreaming), F.current_timestamp())
     names = F.array_distinct("headers.key")
 
-    def last_value(name):
+    def last_value(name: Column) -> Column:
         values = F.filter("headers", lambda header: header["key"] == name)["value"]
         return F.element_at(values, -1).cast("string")
 
@@ -101,7 +111,7 @@ def from_kafka(rows: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("msg_value"),
         F.when(set_by_sender, F.col("timestamp")).alias("sent_at"),
-        F.col("timestamp").alias("arrived_at"),
+        F.coalesce(batch_start, "timestamp").alias("arrived_at"),
         F.map_from_arrays(names, F.transform(names, last_value)).alias("headers"),
     )
 

@@ -28,7 +28,9 @@ TEXT_RECORD_SCHEMA = StructType(
 )
 
 
-def text_reader(topic: Topic, checkpoint: str, deliver: Deliver, read: ReadOptions) -> MicroBatchJob:
+def text_reader(
+    topic: Topic, checkpoint: str, deliver: Deliver, read: ReadOptions
+) -> MicroBatchJob:
     """A job that hands the records to ``deliver`` with key and value as text, decoding nothing."""
     records = topic.stream(read, checkpoint).withColumn("msg_text", message_text())
     return MicroBatchJob(records.select(*TEXT_RECORD_SCHEMA.names), checkpoint, deliver)
@@ -59,7 +61,8 @@ class ConsumerGroup:
             ends = end_positions(records)
             self.save(furthest(ends, start) if batch.batch_id == 0 else ends, batch)
 
-        return text_reader(topic, checkpoint, deliver_and_save, replace(read, starting_offsets=start))
+        from_start = replace(read, starting_offsets=start)
+        return text_reader(topic, checkpoint, deliver_and_save, from_start)
 
     def save(self, positions: DataFrame, batch: Batch | None = None) -> None:
         """Make ``positions`` the group's own. They may lie behind the last ones, to rewind."""

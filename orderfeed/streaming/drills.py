@@ -21,7 +21,7 @@ class PlannedCrash(Exception):
 
 
 def crash_before_checkpoint(job: MicroBatchJob, batch_id: int) -> None:
-    """Run ``job`` and end it at the worst moment: a batch is done, but the checkpoint doesn't know."""
+    """Run ``job`` and end it at the worst moment: after a batch, but before its checkpoint."""
 
     def handle_then_crash(rows: DataFrame, batch: Batch) -> None:
         job.handle(rows, batch)

@@ -23,9 +23,9 @@ log = logging.getLogger(__name__)
 class MicroBatchJob:
     """Hands each micro-batch of ``rows`` to ``handle``. A failure there ends the job with an error.
 
-    After a crash Spark hands the last batch over again under the same ``Batch``, so ``handle`` takes
-    effect exactly once if it passes that on to the tables it writes. Without ``trigger_seconds``,
-    batches follow each other as fast as they can.
+    After a crash Spark hands the last batch over again under the same ``Batch``, so ``handle``
+    takes effect exactly once if it passes that on to the tables it writes. Without
+    ``trigger_seconds``, batches follow each other as fast as they can.
     """
 
     rows: DataFrame
@@ -69,7 +69,7 @@ class MicroBatchJob:
         )
 
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
-        # Batch ids restart at 0 with a new checkpoint, so the writer is named by the checkpoint's id.
+        # Batch ids restart at 0 with a new checkpoint, so the checkpoint's id names the writer.
         metadata = SharedPath(self.rows.sparkSession, self.checkpoint) / "metadata"
         self.handle(rows, Batch(json.loads(metadata.read_text())["id"], batch_id))
 

@@ -78,7 +78,9 @@ class OrderService:
         self.progress = warehouse.table(f"{name}_progress").create_if_absent(PROGRESS_SCHEMA)
         self.quarantine = warehouse.create_quarantine() if options.quarantine else None
 
-    def job(self, topic: Topic, checkpoint: str, read: ReadOptions = ReadOptions()) -> MicroBatchJob:
+    def job(
+        self, topic: Topic, checkpoint: str, read: ReadOptions = ReadOptions()
+    ) -> MicroBatchJob:
         """The stream from ``topic`` to the table. Every job needs a ``checkpoint`` of its own."""
         records = topic.stream(read, checkpoint, reached=self.positions())
         return MicroBatchJob(

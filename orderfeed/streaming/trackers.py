@@ -2,8 +2,8 @@
 
 Those that must remember each order keep that memory in a table, not in Spark's state store, where a
 function would get all of an order's messages in one task and a flooded order would stall the batch.
-A batch commits its output first and its memory last. If it is redone, it thus finds the memory as it
-was, and the output, which knows the batch, doesn't take it twice.
+A batch commits its output first and its memory last. If it is redone, it thus finds the memory as
+it was, and the output, which knows the batch, doesn't take it twice.
 """
 
 from collections.abc import Callable, Sequence

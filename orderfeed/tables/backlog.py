@@ -1,16 +1,15 @@
 """Committing a backlog of decoded batches one by one, and going back to the state after one."""
 
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from orderfeed.schema import TABLE_SCHEMA, column
 from orderfeed.scratch import materialize
+from orderfeed.session import side_jobs
 from orderfeed.tables.commit_log import Batch, Snapshot
 from orderfeed.tables.order_table import OrderTable
 from orderfeed.tables.table import Table
@@ -48,7 +47,7 @@ def merge_concurrently(warehouse: Warehouse, backlogs: Mapping[str, DataFrame])
     """Run one merging job per named backlog, all at the same time, against the one order table.
 
     The jobs share nothing but storage, just as separate applications would. Each stages its batches
-    in a table of its own, and one that loses the race for a commit redoes it on the winner's result.
+    in a table of its own, and one that loses the race for a commit builds on the winner's.
     """
 
     def run(writer: str, backlog: DataFrame) -> None:
@@ -59,17 +58,13 @@ def merge_concurrently(warehouse: Warehouse, backlogs: Mapping[str, DataFrame])
             staged = staging.overwrite(changes)
             merge_batch(own.orders, batch._replace(rows=staged.stored.rows), staging.read(staged))
 
-    with ThreadPoolExecutor(len(backlogs)) as pool:
-        jobs = [
-            pool.submit(inheritable_thread_target(warehouse.spark)(run), writer, backlog)
-            for writer, backlog in backlogs.items()
-        ]
-        for job in jobs:
-            job.result()
+    with side_jobs(warehouse.spark, threads=len(backlogs)) as start:
+        for writer, backlog in backlogs.items():
+            start(run, writer, backlog)
 
 
 def snapshot_as_of(table: Table, moment: datetime, writer: str = DEFAULT_WRITER) -> Snapshot:
-    """The table after ``writer``'s last batch dated ``moment`` or earlier, else before its first."""
+    """The table after ``writer``'s last batch dated up to ``moment``, or else before its first."""
     commits = table.history().where(F.col("writer") == writer)
     reached = F.max(F.when(F.col("batch_time") <= moment, F.col("version")))
     return table.snapshot(commits.agg(F.coalesce(reached, F.min("version") - 1)).first()[0])

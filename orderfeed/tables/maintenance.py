@@ -38,15 +38,15 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
             return None
         group_of = {file: number for number, group in enumerate(groups) for file in group}
         assignment = {"file_path": [*group_of], "_group": pa.array(group_of.values(), pa.int32())}
+        small, others = table.take_out(now, group_of)
         rows = (
-            table.scan(group_of, now.schema)
-            .select("*", file_path())
+            small.select("*", file_path())
             .join(table.spark.createDataFrame(pa.table(assignment)), "file_path")
             .repartitionById(len(groups), "_group")
             .select(*now.schema.names)
         )
         written = table.write_tasks(rows, now.partition_by, max_file_rows=0)
-        stored = table.without_files(now, group_of) + written
+        stored = others + written
         _check_rows(table, expected=now.stored.rows, found=stored.rows)
         return Change("compact", replace(now, stored=stored), {"carried": written.rows})
 
@@ -112,9 +112,9 @@ def repair(table: OrderTable, removed_rows: Table) -> Snapshot:
             return None
         removed_rows.append(surplus, Batch(f"repair of {table.name}", now.version))
 
-        touched = table.scan(per_file, now.schema).select("*", place)
-        carried = table.write(touched.join(surplus, "_place", "left_anti"), now)
-        stored, deleted = table.without_files(now, per_file) + carried, sum(per_file.values())
+        touched, untouched = table.take_out(now, per_file)
+        carried = table.write(touched.select("*", place).join(surplus, "_place", "left_anti"), now)
+        stored, deleted = untouched + carried, sum(per_file.values())
         _check_rows(table, expected=now.stored.rows - deleted, found=stored.rows)
         counts = {"deleted": deleted, "carried": carried.rows}
         return Change("repair", replace(now, stored=stored), counts)

@@ -27,6 +27,10 @@ Transform = Callable[[DataFrame], DataFrame]
 DEFER_SHARE = 0.25
 MAX_DEFERRED_COMMITS = 200
 
+# Deferred changes are broadcast up to this measured size, so that the table is not shuffled.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 128
+
 # Working out a batch's id ranges takes a Spark job, which a smaller table would not pay back.
 MIN_ROWS_FOR_ID_RANGES = 20_000_000
 
@@ -79,10 +83,13 @@ class OrderTable(Table):
         if duplicates == Duplicates.LATEST:
             return self.commit(lambda now: self._merged_or_deferred(now, changes, order_by), batch)
 
+        def keeping_copies(stored: DataFrame) -> DataFrame:
+            return merge_keeping_copies(stored, changes, order_by, updated=self._updated)
+
         def merge_copies(now: Snapshot) -> Change:
             if duplicates == Duplicates.STRICT:
                 refuse_conflicts(self.read(now), changes, sequence=order_by[-1])
-            return self._merged(now, changes, order_by, merge_keeping_copies)
+            return self._merged(now, changes, keeping_copies)
 
         return self.commit(merge_copies, batch, start_from=self.settle)
 
@@ -119,24 +126,30 @@ class OrderTable(Table):
         stored = choose(self.scan(snapshot.stored.paths, snapshot.schema))
         if not snapshot.deferred.rows:
             return stored
-        changes, order_by = self._deferred(snapshot)
-        return merge(stored, choose(changes), order_by, self._updated).drop(ACTION)
+        return self._with_deferred(stored, choose(self._deferred(snapshot)), snapshot.deferred)
 
-    def _deferred(self, snapshot: Snapshot) -> tuple[DataFrame, list[str]]:
-        """The deferred changes and their order. One commit has one per id, and so needs none."""
+    def _deferred(self, snapshot: Snapshot) -> DataFrame:
         schema = StructType([*snapshot.schema, StructField(_COMMIT_NO, LongType())])
-        folders = snapshot.deferred.paths
-        return self.scan(folders, schema), [_COMMIT_NO] if len(folders) > 1 else []
+        return self.scan(snapshot.deferred.paths, schema)
+
+    def _with_deferred(self, stored: DataFrame, changes: DataFrame, deferred: Parts) -> DataFrame:
+        # A single commit has one change per id, and so needs no order.
+        order_by = [_COMMIT_NO] if len(deferred.paths) > 1 else []
+        merged = merge(stored, changes, order_by, self._updated, _fits_broadcast(deferred))
+        return merged.drop(ACTION)
 
     def _merged_or_deferred(
         self, now: Snapshot, changes: DataFrame, order_by: Sequence[str]
     ) -> Change:
         """Write the net changes, which reads the batch once and tells its size, and go by that."""
-        if not now.stored.rows and not now.deferred.rows:
-            return self._merged(now, changes, order_by, merge)
         net = condense(changes, now.schema.names, order_by, self._updated).to(now.schema)
+        if not now.stored.rows and not now.deferred.rows:
+            first = self.write(net, now)
+            return Change("merge", replace(now, stored=first), {"inserted": first.rows})
+
         numbered = net.withColumn(_COMMIT_NO, F.lit(now.version + 1).cast("bigint"))
-        waiting = now.deferred + self.write_tasks(numbered, partition_by=())
+        weight = F.octet_length(F.concat_ws("", "order_id", *self._updated)) + _ROW_OVERHEAD_BYTES
+        waiting = now.deferred + self.write_tasks(numbered, row_weight=weight)
         deferring = replace(now, deferred=waiting)
         small = waiting.rows <= self._defer_share * now.stored.rows
         if small and len(waiting.paths) <= MAX_DEFERRED_COMMITS:
@@ -144,19 +157,18 @@ class OrderTable(Table):
         return self._settled(deferring)
 
     def _settled(self, now: Snapshot) -> Change:
-        return self._merged(replace(now, deferred=Parts()), *self._deferred(now), merge)
-
-    def _merged(
-        self,
-        now: Snapshot,
-        changes: DataFrame,
-        order_by: Sequence[str],
-        operator: Callable[..., DataFrame],
-    ) -> Change:
-        matches = self._rows_per_file(now, _choosing(changes, now))
-        untouched = self.without_files(now, matches)
-        rows = operator(self.scan(matches, now.schema), changes, order_by, updated=self._updated)
-        stored = untouched + self.write(rows, now)
+        changes = self._deferred(now)
+        return self._merged(
+            replace(now, deferred=Parts()),
+            F.broadcast(changes) if _fits_broadcast(now.deferred) else changes,
+            lambda stored: self._with_deferred(stored, changes, now.deferred),
+        )
+
+    def _merged(self, now: Snapshot, listed: DataFrame, apply_changes: Transform) -> Change:
+        """Rewrite the files that hold any of the ``listed`` orders."""
+        matches = self._rows_per_file(now, _choosing(listed, now))
+        touched, untouched = self.take_out(now, matches)
+        stored = untouched + self.write(apply_changes(touched), now)
         updated = sum(matches.values())
         counts = {
             "inserted": stored.rows - now.stored.rows,
@@ -169,9 +181,10 @@ class OrderTable(Table):
         matches = self._rows_per_file(now, doomed)
         if not matches:
             return None
-        carried = self.write(keep(self.scan(matches, now.schema)), now)
-        result = replace(now, stored=self.without_files(now, matches) + carried)
-        return Change("delete", result, {"deleted": sum(matches.values()), "carried": carried.rows})
+        touched, untouched = self.take_out(now, matches)
+        carried = self.write(keep(touched), now)
+        counts = {"deleted": sum(matches.values()), "carried": carried.rows}
+        return Change("delete", replace(now, stored=untouched + carried), counts)
 
     def _rows_per_file(self, now: Snapshot, choose: Transform) -> dict[str, int]:
         """The files in which ``choose`` finds rows, with how many."""
@@ -185,3 +198,7 @@ def _choosing(listed: DataFrame, snapshot: Snapshot) -> Transform:
     """Picks the rows of the ``listed`` orders; in a large table, from the pages near their ids."""
     near = id_ranges(listed) if snapshot.stored.rows >= MIN_ROWS_FOR_ID_RANGES else F.lit(True)
     return lambda rows: only_orders(rows.where(near), listed)
+
+
+def _fits_broadcast(deferred: Parts) -> bool:
+    return deferred.weight <= MAX_BROADCAST_BYTES

@@ -141,32 +141,43 @@ class Table:
         return self.write_tasks(rows, layout.partition_by)
 
     def write_tasks(
-        self, rows: DataFrame, partition_by: Sequence[str], max_file_rows: int = MAX_FILE_ROWS
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        max_file_rows: int = MAX_FILE_ROWS,
+        row_weight: Column | int = 0,
     ) -> Parts:
         """Write ``rows`` without a shuffle: each task makes a file for each partition it holds."""
-        folder, written = uuid.uuid4().hex, Observation()
+        folder, totals = uuid.uuid4().hex, Observation()
         labels = {f"{name}_part": _folder_label(rows.schema[name]) for name in partition_by}
         if labels or self.sort_by:
             rows = rows.withColumns(labels).sortWithinPartitions(*labels, *self.sort_by)
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*labels)
+        # These are taken in the stage that writes, where Spark counts a retried task only once.
+        measures = F.count("*").alias("rows"), F.sum(F.lit(row_weight)).alias("weight")
+        writer = rows.observe(totals, *measures).write.partitionBy(*labels)
         writer.option("maxRecordsPerFile", max_file_rows).parquet(self.data_path(folder))
-        count = written.get["rows"]
-        return Parts((folder,), count) if count else Parts()
+        written = Parts((folder,), **totals.get)
+        return written if written.rows else Parts()
+
+    def take_out(self, snapshot: Snapshot, files: Collection[str]) -> tuple[DataFrame, Parts]:
+        """The rows in ``files``, and the stored parts without them.
 
-    def without_files(self, snapshot: Snapshot, files: Collection[str]) -> Parts:
-        """The stored parts less ``files``. A folder that loses some gives way to its other files."""
+        A folder that loses some of its files is replaced by the list of its other ones.
+        """
+        taken = self.scan(files, snapshot.schema)
+        if not files:
+            return taken, snapshot.stored
         folders = {file.partition("/")[0] for file in files}.intersection(snapshot.stored.paths)
         inside = map(below_data, self.scan(folders, snapshot.schema).inputFiles())
         gone = folders.union(files)
         kept = tuple(path for path in (*snapshot.stored.paths, *inside) if path not in gone)
-        gone_rows = self.scan(files, snapshot.schema).count() if kept else snapshot.stored.rows
-        return Parts(kept, snapshot.stored.rows - gone_rows)
+        return taken, Parts(kept, snapshot.stored.rows - taken.count()) if kept else Parts()
 
     def data_path(self, path: str) -> str:
         return f"{self.path}/data/{path}"
 
     def _rebased(self, parent: Snapshot, change: Change) -> tuple[Snapshot, Change | None]:
-        """The newest snapshot, and ``change`` with what was added since ``parent``, if that is all."""
+        """The newest snapshot and, if others have only added rows, ``change`` with those rows."""
         newest = self.snapshot()
         since = map(self._log.operation, range(parent.version + 1, newest.version + 1))
         # Deferred changes carry the number of their commit, so they have to be written again.

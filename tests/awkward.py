@@ -1,7 +1,8 @@
 """Small extracts that are as awkward as the jobs must put up with.
 
 Everything here, the broken messages and files included, is made up for the tests. Unlike in real
-extracts, offsets don't follow arrival, batch times don't follow batch ids, and any value may be null.
+extracts, offsets don't follow arrival, batch times don't follow batch ids, and any value may be
+null.
 """
 
 import json
@@ -26,12 +27,14 @@ ORDER_TYPES = {
 
 HOT_ID = "SO-0000731905"
 ODD_IDS = ["", " ", "12", "so-1", "SO-1 ", "null", "é", "～", "😀", "SO-1000000007"]
+ODD_PRICES = [0.0, -0.0, -3.0, 1e300, 5e-324, math.nan, math.inf]
 CATEGORIES = [
     *("Garden", "garden", "Garden ", "", "042", "Bath/Spa", "Sale=50%", "Décor", "null", "_x"),
     *("__HIVE_DEFAULT_PARTITION__", "[a]{b}*", "long " * 100),
 ]
 BROKEN_MESSAGES = [
-    *(None, "", " \t\r\n", "heartbeat", "null", "12", '"text"', "{}", "[]", '[{"order_id":"SO-1"}]'),
+    *(None, "", " \t\r\n", "heartbeat", "null", "12", '"text"', "{}", "[]"),
+    '[{"order_id":"SO-1"}]',
     '{"order_id":"SO-1","price":"x","quan',
     '{"order_id":"SO-1"} and more',
     '{"order_id":"SO-1"}{"order_id":"SO-2"}',
@@ -61,8 +64,9 @@ class Maker:
 
     def moment(self, first_day: int, days: int) -> datetime:
         """Times on a coarse grid, so that many are equal or a microsecond apart."""
-        hours, micros = 6 * self.random.randrange(4 * days), self.random.choice([0, 0, 1, 20_000_001])
-        return datetime(2025, 3, first_day, tzinfo=UTC) + timedelta(hours=hours, microseconds=micros)
+        on_grid = timedelta(hours=6 * self.random.randrange(4 * days))
+        off_grid = timedelta(microseconds=self.random.choice([0, 0, 1, 20_000_001]))
+        return datetime(2025, 3, first_day, tzinfo=UTC) + on_grid + off_grid
 
     def order_id(self) -> str | None:
         return self.pick(HOT_ID, self.random.choice(ODD_IDS), *self._plain_ids(2))
@@ -76,7 +80,7 @@ class Maker:
             "product_id": self.pick("p1", "p2"),
             "product_name": self.pick("Orvane Reed Lantern", 'a "b"\\\t\r\n é😀\x00'),
             "category": self.pick(*CATEGORIES),
-            "price": self.pick(*[2.5, 19.99] * 9, 0.0, -0.0, -3.0, 1e300, 5e-324, math.nan, math.inf),
+            "price": self.pick(*[2.5, 19.99] * 9, *ODD_PRICES),
             "quantity": self.pick(1, 1, 2, 0, -1, 2**31 - 1, -(2**31)),
             "order_date": self.pick(date(2025, 2, 10), date(2025, 3, 1)),
             "order_status": self.pick("Pending", "Completed", "Completed", "pending ", ""),
@@ -111,12 +115,12 @@ class Maker:
         return rows + [{**row, "msg_offset": 3 * n} for n, row in enumerate(late)]
 
     def stored_orders(self) -> list[dict]:
-        rows = [{**order, "updated_time": self.pick(self.moment(6, 3))} for order in self.orders(90)]
+        rows = [{**row, "updated_time": self.pick(self.moment(6, 3))} for row in self.orders(90)]
         return rows + rows[:10]
 
     def staged_orders(self, count: int = 120) -> list[dict]:
         numbers = self.random.sample(range(-50, 1000), count)
-        return [{"seq_no": n, **order} for n, order in zip(numbers, self.orders(count), strict=True)]
+        return [{"seq_no": n, **row} for n, row in zip(numbers, self.orders(count), strict=True)]
 
     def order_changes(self) -> list[dict]:
         first_days = {-2: 8, 0: 10, 5: 9, 2**40: 10}
@@ -191,8 +195,8 @@ class Maker:
             return {**order, "price": price if finite else json.dumps(price)}
 
         value = [*map(sendable, value)] if isinstance(value, list) else sendable(value)
-        style = {"ensure_ascii": self.random.random() < 0.5, "indent": self.random.choice([None, 1])}
-        return json.dumps(value, default=str, **style)
+        escaped, indent = self.random.random() < 0.5, self.random.choice([None, 1])
+        return json.dumps(value, default=str, ensure_ascii=escaped, indent=indent)
 
 
 EXTRACT_TYPES = {

@@ -11,7 +11,9 @@ from tests.awkward import EXTRACT_TYPES, write_extracts
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
+        # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

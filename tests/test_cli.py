@@ -60,10 +60,11 @@ def test_from_files_to_answers(run, tmp_path, topic):
 
 
 def test_looking_after_a_table(spark, run, warehouse, saved, tmp_path):
+    batch = changes(spark, order("A", "Sent"))
     backlog = changes(spark, order("C"), order("D")).drop("updated_time")
     backlog = backlog.withColumns({"batch_id": F.lit(0), "batch_time": F.lit(minute(9))})
     run(f"load --parquet {saved(table_rows(spark, *map(order, ['A', 'A', 'B', None])))}")
-    run(f"merge --batch-time 2025-03-01T00:05 --parquet {saved(changes(spark, order('A', 'Sent')))}")
+    run(f"merge --batch-time 2025-03-01T00:05 --parquet {saved(batch)}")
     run(f"backfill --parquet {saved(backlog)}")
     run("delete --where \"order_id IN ('B')\"")
     run(f"delete --parquet {saved(table_rows(spark, order('C')))}")

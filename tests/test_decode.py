@@ -88,7 +88,8 @@ def test_names_match_exactly_and_the_last_one_wins(spark):
 
 def test_screening_says_why_there_is_no_id(spark):
     texts = [None, " \t\n", "ping", '{"order_id":null}', '{"order_id":""}']
-    assert values(decode_and_screen(records(spark, *texts)), "msg_offset", "reason", "raw_text") == [
+    screened = decode_and_screen(records(spark, *texts))
+    assert values(screened, "msg_offset", "reason", "raw_text") == [
         (0, "empty", None),
         (1, "empty", " \t\n"),
         (2, "not_object", "ping"),

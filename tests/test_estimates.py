@@ -40,9 +40,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, messages_by_da
 
 
 def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir, messages_by_day):
-    days = {
-        row["arrival_day"]: row for row in rows_of(monitoring.approx_delay_quantiles(spark, data_dir))
-    }
+    estimated = rows_of(monitoring.approx_delay_quantiles(spark, data_dir))
+    days = {row["arrival_day"]: row for row in estimated}
     for day, messages in messages_by_day.items():
         dated = (message for message in messages if message["sent_at"])
         delays = sorted((each["arrived_at"] - each["sent_at"]).total_seconds() for each in dated)
@@ -79,7 +78,8 @@ def test_the_model_beats_the_median_on_later_orders(spark, larger_sample_dir):
         """,
         larger_sample_dir,
     ).to_pylist()
-    typical = median(row["days"] for row in known if row["for_training"] and row["days"] is not None)
+    training = (row["days"] for row in known if row["for_training"])
+    typical = median(days for days in training if days is not None)
     forecast = reports.delivery_days_model(spark, larger_sample_dir)
     pairs = values(forecast, "actual_days", "predicted_days")
 

@@ -3,9 +3,10 @@
 import json
 
 from orderfeed.operators.encode import encode
-from orderfeed.schema import RECORD_SCHEMA
+from orderfeed.schema import ARRIVAL_ORDER, RECORD_SCHEMA
 from orderfeed.sources.kafka import KafkaTopic, from_kafka, to_kafka
 from orderfeed.sources.topic import ReadOptions
+from orderfeed.streaming.job import MicroBatchJob
 from tests.build import changes, frame, minute, order, positions
 from tests.compare import rows_of
 
@@ -63,3 +64,18 @@ def test_a_message_survives_the_way_through_the_connectors_columns(spark):
             "headers": [("seq_no", "0")],
         }
     ]
+
+
+def test_the_senders_clock_does_not_reorder_a_stream(spark, tmp_path, checkpoint):
+    overtaking = [
+        {"partition": 0, "offset": n, "timestamp": minute(-n), "timestampType": 0} for n in range(3)
+    ]
+    frame(spark, overtaking, SOURCE_SCHEMA).write.parquet(str(tmp_path / "source"))
+    source = spark.readStream.schema(SOURCE_SCHEMA).parquet(str(tmp_path / "source"))
+    arrived = []
+
+    def keep(rows, _batch):
+        arrived.extend(rows_of(rows.orderBy(*ARRIVAL_ORDER).select("msg_offset", "sent_at")))
+
+    MicroBatchJob(from_kafka(source), checkpoint, keep).catch_up()
+    assert arrived == [{"msg_offset": n, "sent_at": minute(-n)} for n in range(3)]

@@ -1,4 +1,3 @@
-from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,7 +6,6 @@ import pytest
 from orderfeed.schema import BY_CATEGORY, BY_CATEGORY_AND_DAY, TABLE_SCHEMA
 from orderfeed.tables import maintenance
 from orderfeed.tables.maintenance import RowCountError, change_layout, compact, repair
-from orderfeed.tables.order_table import OrderTable
 from tests.build import changes, minute, order, statuses, table_rows, values
 from tests.compare import assert_same_rows, rows_of
 
@@ -67,9 +65,10 @@ def test_a_new_layout_comes_as_one_commit_with_the_same_rows_and_comments(fragme
 
 
 def test_a_rewrite_that_comes_out_short_is_not_committed(spark, warehouse, monkeypatch):
-    orders, write = warehouse.create_orders(), OrderTable.write
+    orders = warehouse.create_orders()
     orders.append(table_rows(spark, order("A"), order("B")))
-    monkeypatch.setattr(OrderTable, "write", lambda *args: replace(write(*args), rows=1))
+    write = orders.write
+    monkeypatch.setattr(orders, "write", lambda rows, layout: write(rows.limit(1), layout))
     with pytest.raises(RowCountError):
         change_layout(orders, BY_CATEGORY_AND_DAY)
     assert orders.snapshot().partition_by == BY_CATEGORY

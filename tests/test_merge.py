@@ -27,7 +27,8 @@ def apply_change(table: list[dict], change: dict, visible: list[dict]) -> None:
     """Update the ``visible`` rows of the change's order, or else add the change to ``table``."""
     matches = [row for row in visible if row["order_id"] == change["order_id"] is not None]
     for row in matches:
-        row.update({name: change[name] for name in ("order_status", "delivery_date", "updated_time")})
+        for name in ("order_status", "delivery_date", "updated_time"):
+            row[name] = change[name]
     if not matches:
         table.append({name: change[name] for name in TABLE_COLUMNS})
 

@@ -141,9 +141,9 @@ def test_a_moment_leads_to_the_last_batch_dated_up_to_it(deferring):
 
 def test_racing_jobs_lose_no_batch_and_insert_a_shared_order_once(spark, warehouse, orders):
     def backlog(writer: str):
-        own_and_shared = [order(name, writer) for n in range(3) for name in (f"{writer}{n}", f"S{n}")]
+        sent = [order(name, writer) for n in range(3) for name in (f"{writer}{n}", f"S{n}")]
         batch = {"batch_id": F.floor(F.col("seq_no") / 2), "batch_time": F.lit(minute(0))}
-        return changes(spark, *own_and_shared).drop("updated_time").withColumns(batch)
+        return changes(spark, *sent).drop("updated_time").withColumns(batch)
 
     merge_concurrently(warehouse, {writer: backlog(writer) for writer in "xyz"})
     commits = values(orders.history().where("writer IS NOT NULL"), "version", "batch_id", "writer")

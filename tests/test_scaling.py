@@ -60,7 +60,7 @@ def test_no_python_no_pairing_of_all_rows_and_no_single_task(spark, sample_dir,
     assert not re.search("Python|InPandas|Cartesian|NestedLoop|SinglePartition", steps)
 
 
-def test_numbering_the_whole_topic_gathers_only_one_total_per_slice(spark, sample_dir, small_slices):
+def test_numbering_the_topic_gathers_only_one_total_per_slice(spark, sample_dir, small_slices):
     steps = executed_plan(monitoring.batch_assignment(spark, sample_dir))
     [gathered] = re.findall(r"Exchange SinglePartition.*\n(.*)", steps)
     assert "HashAggregate(keys=[slice_no" in gathered
@@ -73,6 +73,19 @@ def test_a_small_batch_is_merged_without_shuffling_the_table(spark, sample_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize(("status_length", "broadcast"), [(10, True), (10_000, False)])
+def test_deferred_changes_are_broadcast_only_if_their_measured_size_allows(
+    spark, configure, monkeypatch, warehouse, status_length, broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("orderfeed.tables.order_table.MAX_BROADCAST_BYTES", 5_000)
+    orders = warehouse.create_orders()
+    orders.append(table_rows(spark, *map(order, "ABCD")))
+    orders.merge(changes(spark, order("A", "x" * status_length)), ["seq_no"])
+    plan = executed_plan(orders.read())
+    assert ("LeftOuter, BuildRight" in plan, "BroadcastExchange" in plan) == (broadcast, broadcast)
+
+
 @pytest.mark.parametrize("hot_id", ["hot", None])
 def test_a_merge_too_large_to_broadcast_splits_a_hot_id(spark, configure, hot_id):
     configure(

@@ -51,7 +51,8 @@ def test_a_running_service_inserts_ignores_repeats_and_updates(spark, warehouse,
 def test_a_crash_before_the_checkpoint_doubles_nothing(spark, warehouse, topic, checkpoint):
     for offset, message in enumerate(["unreadable", order("A")]):
         topic.load(records(spark, message, first=offset))
-    crash_before_checkpoint(OrderService(warehouse).job(topic, checkpoint, FILE_BY_FILE), batch_id=0)
+    first_run = OrderService(warehouse).job(topic, checkpoint, FILE_BY_FILE)
+    crash_before_checkpoint(first_run, batch_id=0)
     assert statuses(warehouse.orders.read()) == [(None, None)]
     assert not os.path.exists(f"{checkpoint}/commits/0")
 
@@ -83,7 +84,7 @@ def test_a_crash_inside_a_batch_doubles_nothing(
     assert values(service.progress.read(), "end_offset") == [3]
 
 
-def test_a_resumed_service_saves_a_position_for_every_partition(spark, warehouse, topic, checkpoint):
+def test_resuming_saves_a_position_for_every_partition(spark, warehouse, topic, checkpoint):
     topic.load(records(spark, order("A"), order("B")))
     service = OrderService(warehouse)
     service.job(topic, checkpoint, ReadOptions(positions(spark, {0: 1, 3: 70}))).catch_up()

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -77,6 +78,19 @@ def test_a_failed_write_leaves_no_trace(spark, table):
     assert reopened(table).snapshot() == before
 
 
+def test_rows_of_a_task_that_failed_half_way_are_written_and_counted_once(spark, warehouse):
+    @F.udf("bigint")
+    def fails_at_first(number):
+        if number == 49_999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("machine is gone")
+        return number
+
+    rows = spark.range(0, 50_000, numPartitions=2).select(fails_at_first("id").alias("id"))
+    table = warehouse.table("numbers").create_if_absent(rows.schema)
+    assert table.append(rows).stored.rows == 50_000
+    assert values(table.read(), "id") == list(range(50_000))
+
+
 def test_a_batch_is_taken_once_for_each_writer_even_after_a_restart(spark, table):
     for writer, batch_id in [("one", -1), ("one", 5), ("one", 5), ("one", -1), ("two", 5)]:
         rows = table_rows(spark, order(f"{writer} {batch_id}"))
