@@ -88,7 +88,7 @@ def merge(
     otherwise Spark decides.
     """
     net = net_changes(changes, stored.columns, order_by, updated)
-    updates = net.select("order_id", F.struct(*updated).alias("_update"))
+    updates = _as_updates(net, updated)
     if broadcast:
         updates = F.broadcast(updates)
     existing = _updated(join_per_key(stored, updates, ["order_id"], "left"), updated)
@@ -139,10 +139,18 @@ def merge_with_deletes(
     last_deletes = (
         deletes.where(has_id()).groupBy("order_id").agg(F.max("requested_at").alias("_deleted_at"))
     )
+    never_deleted = F.col("_deleted_at").isNull()
     surviving = join_per_key(changes, last_deletes, ["order_id"], "left").where(
-        F.col("_deleted_at").isNull() | (F.col("_deleted_at") <= F.col("updated_time"))
+        never_deleted | (F.col("_deleted_at") <= F.col("updated_time"))
     )
-    return merge(without_orders(stored, deletes), surviving, ["updated_time", *order_by])
+    net = net_changes(surviving, stored.columns, ["updated_time", *order_by])
+
+    # Deletes and updates reach the stored rows in one join, so these are shuffled once at most.
+    fates = _as_updates(net, UPDATED_COLUMNS).join(last_deletes, "order_id", "full")
+    spared = join_per_key(stored, fates, ["order_id"], "left").where(never_deleted)
+    spared_ids = order_ids(stored).join(last_deletes, "order_id", "left_anti")
+    new = net.join(spared_ids, "order_id", "left_anti")
+    return _with_inserts(_updated(spared.drop("_deleted_at"), UPDATED_COLUMNS), new, changes)
 
 
 def cardinality_conflicts(stored: DataFrame, changes: DataFrame, sequence: str) -> DataFrame:
@@ -177,6 +185,10 @@ def _matched_ids(stored: DataFrame, per_order: DataFrame) -> DataFrame:
     return order_ids(stored).join(per_order, "order_id", "left_semi")
 
 
+def _as_updates(net: DataFrame, updated: Sequence[str]) -> DataFrame:
+    return net.select("order_id", F.struct(*updated).alias("_update"))
+
+
 def _updated(rows: DataFrame, updated: Sequence[str]) -> DataFrame:
     """Move the struct ``_update``, where there is one, into the columns ``updated``."""
     hit = F.col("_update").isNotNull()

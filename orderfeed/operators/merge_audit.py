@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import first_row, has_id, last_row
-from orderfeed.operators.lookup import order_ids
+from orderfeed.operators.lookup import only_orders, order_ids
 from orderfeed.operators.merge import ACTION
 from orderfeed.operators.reconcile import unmatched_values, with_other_state
 from orderfeed.operators.timeline import Timeline, sum_before
@@ -36,9 +36,11 @@ def ignored_corrections(stored: DataFrame, backlog: DataFrame) -> DataFrame:
         .agg(first_row(SET_ONCE_COLUMNS, BACKLOG_ORDER).alias("first"))
         .select("order_id", "first.*")
     )
-    inserted = first_changes.join(order_ids(stored), "order_id", "left_anti")
-    kept = stored.select(*inserted.columns).unionByName(inserted)
-    changes = backlog.select(*BACKLOG_ORDER, *inserted.columns)
+    identity = first_changes.columns
+    matched = materialize(only_orders(stored.select(*identity), backlog), "matched")
+    inserted = first_changes.join(order_ids(matched), "order_id", "left_anti")
+    kept = matched.unionByName(materialize(inserted, "inserted"))
+    changes = backlog.select(*BACKLOG_ORDER, *identity)
     return unmatched_values(changes, kept).select("seq_no", "column_name", "batch_id", "order_id")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import has_id, or_zero, revenue
@@ -30,18 +30,22 @@ def newest(orders: DataFrame, count: int) -> DataFrame:
 
     All rows of a batch share their time, so ties go by the other columns to make the answer stable.
     """
-    return orders.orderBy(*_newest_first(orders)).limit(count)
+    ties = (F.asc_nulls_last(name) for name in ORDER_COLUMNS if name in orders.columns)
+    return orders.orderBy(F.desc_nulls_last("updated_time"), *ties).limit(count)
 
 
 def newest_ranked(orders: DataFrame, count: int) -> DataFrame:
-    """``newest``, with each row's ``place`` from 1. The window sees only those ``count`` rows."""
-    place = F.row_number().over(Window.orderBy(*_newest_first(orders)))
-    return newest(orders, count).select(place.alias("place"), "*")
+    """``newest``, with each row's ``place`` from 1. Only those ``count`` rows are gathered."""
+    keyed = F.struct(newest_first_key(orders.columns), F.struct("*").alias("row"))
+    listed = newest(orders, count).agg(F.sort_array(F.collect_list(keyed))["row"].alias("rows"))
+    placed = listed.select(F.posexplode("rows").alias("before", "row"))
+    return placed.select((F.col("before") + 1).alias("place"), "row.*")
 
 
-def newest_first_key() -> Column:
+def newest_first_key(columns: Sequence[str] = ORDER_COLUMNS) -> Column:
     """A struct whose ascending order is that of ``newest``, for use in aggregates."""
-    values = [-F.unix_micros("updated_time"), *map(F.col, ORDER_COLUMNS)]
+    ties = (F.col(name) for name in ORDER_COLUMNS if name in columns)
+    values = [-F.unix_micros("updated_time"), *ties]
     return F.struct(*(part for value in values for part in (value.isNull(), value)))
 
 
@@ -76,8 +80,3 @@ def summarize_categories(orders: DataFrame) -> DataFrame:
             F.count_distinct("user_id").alias("buyers"),
         )
     )
-
-
-def _newest_first(orders: DataFrame) -> list[Column]:
-    others = (F.asc_nulls_last(name) for name in ORDER_COLUMNS if name in orders.columns)
-    return [F.desc_nulls_last("updated_time"), *others]

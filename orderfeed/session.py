@@ -39,6 +39,19 @@ def stage_width(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` for the length of a block, except where the session has its own."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def side_jobs(spark: SparkSession, threads: int) -> Iterator[Callable[..., None]]:
     """Gives ``start(function, *arguments)``, which runs Spark work beside the block.

@@ -7,17 +7,20 @@ import signal
 import threading
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from orderfeed.paths import SharedPath
+from orderfeed.session import default_settings, stage_width
 from orderfeed.tables.commit_log import Batch
 
 log = logging.getLogger(__name__)
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class MicroBatchJob:
@@ -37,7 +40,7 @@ class MicroBatchJob:
     def catch_up(self) -> None:
         """Process what the source holds now, then stop."""
         if self.trigger_seconds is None:
-            with _stopping(self._writer().trigger(availableNow=True).start()) as query:
+            with self._started(availableNow=True) as query:
                 query.awaitTermination()
         else:
             with self.running() as query:
@@ -54,19 +57,22 @@ class MicroBatchJob:
             if failure := query.exception():
                 raise failure
 
-    @contextmanager
-    def running(self) -> Iterator[StreamingQuery]:
+    def running(self) -> AbstractContextManager[StreamingQuery]:
         """Keep the job running in the background for the length of a block."""
-        interval = f"{round((self.trigger_seconds or 0) * 1000)} milliseconds"
-        with _stopping(self._writer().trigger(processingTime=interval).start()) as query:
-            yield query
+        interval_ms = round((self.trigger_seconds or 0) * 1000)
+        return self._started(processingTime=f"{interval_ms} milliseconds")
 
-    def _writer(self) -> DataStreamWriter:
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._handle)
-        )
+    @contextmanager
+    def _started(self, **trigger: str | bool) -> Iterator[StreamingQuery]:
+        spark = self.rows.sparkSession
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
+        # A file stream would otherwise look up each file of a batch in a task of its own.
+        with default_settings(spark, {_LISTING_TASKS_SETTING: str(stage_width(spark))}):
+            query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+            try:
+                yield query
+            finally:
+                query.stop()
 
     def _handle(self, rows: DataFrame, batch_id: int) -> None:
         # Batch ids restart at 0 with a new checkpoint, so the checkpoint's id names the writer.
@@ -74,14 +80,6 @@ class MicroBatchJob:
         self.handle(rows, Batch(json.loads(metadata.read_text())["id"], batch_id))
 
 
-@contextmanager
-def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    try:
-        yield query
-    finally:
-        query.stop()
-
-
 @contextmanager
 def _shutdown_request() -> Iterator[threading.Event]:
     """An event that SIGTERM and SIGINT set. Only the main thread can receive them."""

@@ -144,8 +144,7 @@ class OrderTable(Table):
         """Write the net changes, which reads the batch once and tells its size, and go by that."""
         net = condense(changes, now.schema.names, order_by, self._updated).to(now.schema)
         if not now.stored.rows and not now.deferred.rows:
-            first = self.write(net, now)
-            return Change("merge", replace(now, stored=first), {"inserted": first.rows})
+            return self._merged(now, net, lambda _nothing: net)
 
         numbered = net.withColumn(_COMMIT_NO, F.lit(now.version + 1).cast("bigint"))
         weight = F.octet_length(F.concat_ws("", "order_id", *self._updated)) + _ROW_OVERHEAD_BYTES

@@ -12,10 +12,12 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderfeed.paths import SharedPath
+from orderfeed.session import default_settings
 from orderfeed.tables.commit_log import Batch, Change, CommitLog, Parts, Snapshot
+from orderfeed.tables.layout import folder_label, rebalance_settings
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +73,8 @@ class Table:
 
     def history(self) -> DataFrame:
         """One row per commit, with what it did and the size of the table after it."""
-        return self.spark.read.schema(_HISTORY_SCHEMA).json(self._log.entries_pattern)
+        reader = self.spark.read.schema(_HISTORY_SCHEMA)
+        return reader.json(str(self._log.folder), recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot:
         def add(now: Snapshot) -> Change:
@@ -136,9 +139,11 @@ class Table:
         Rebalancing gives a small partition one file, and splits a large one over many tasks.
         """
         rows = rows.selectExpr(*layout.schema.names).to(layout.schema)
-        if layout.partition_by:
-            rows = rows.hint("rebalance", *layout.partition_by)
-        return self.write_tasks(rows, layout.partition_by)
+        if not layout.partition_by:
+            return self.write_tasks(rows)
+        rebalanced = rows.hint("rebalance", *layout.partition_by)
+        with default_settings(rows.sparkSession, rebalance_settings(rows)):
+            return self.write_tasks(rebalanced, layout.partition_by)
 
     def write_tasks(
         self,
@@ -149,7 +154,7 @@ class Table:
     ) -> Parts:
         """Write ``rows`` without a shuffle: each task makes a file for each partition it holds."""
         folder, totals = uuid.uuid4().hex, Observation()
-        labels = {f"{name}_part": _folder_label(rows.schema[name]) for name in partition_by}
+        labels = {f"{name}_part": folder_label(rows.schema[name]) for name in partition_by}
         if labels or self.sort_by:
             rows = rows.withColumns(labels).sortWithinPartitions(*labels, *self.sort_by)
         # These are taken in the stage that writes, where Spark counts a retried task only once.
@@ -219,16 +224,3 @@ def file_path() -> Column:
 
 def below_data(uri: str) -> str:
     return uri.rpartition("/data/")[2]
-
-
-def _folder_label(field: StructField) -> Column:
-    """A folder name for the row's value of a partition column.
-
-    The value itself stays in the files. Taken from a folder name, the empty string would come back
-    as null, and not every text makes a valid name.
-    """
-    label = F.col(field.name).cast("string")
-    if field.dataType == StringType():
-        readable = F.left(F.regexp_replace(label, "[^A-Za-z0-9]", "_"), F.lit(40))
-        label = F.concat(readable, F.lit("-"), F.hex(F.crc32(label)))
-    return F.coalesce(label, F.lit("null"))

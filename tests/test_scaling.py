@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from orderfeed.operators.lookup import id_ranges
 from orderfeed.operators.merge import merge
 from orderfeed.plans import feed, merges, monitoring, reconciliation, reports
+from orderfeed.plans.restore import catching_up, order_topic
 from orderfeed.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
 from orderfeed.sources.extracts import read_extract
+from orderfeed.streaming.service import OrderService
+from orderfeed.tables.table import file_path
 from tests.build import changes, order, table_rows, values
 
 
@@ -113,6 +116,26 @@ def test_id_ranges_reach_the_scan_and_leave_out_what_lies_between_clusters(spark
     assert "GreaterThanOrEqual(order_id,SO-099000)" in executed_plan(near)
 
 
+def test_a_hot_category_of_a_micro_batch_is_written_by_many_tasks(
+    spark, configure, warehouse, sample_dir, checkpoint
+):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    service = OrderService(warehouse)
+    service.job(order_topic(spark, sample_dir), checkpoint, catching_up(spark)).catch_up()
+    files = service.staging.read().groupBy("category").agg(F.count_distinct(file_path()).alias("n"))
+    files_per_category = dict(values(files, "category", "n"))
+    assert files_per_category["Garden"] >= 3
+    assert min(files_per_category.values()) == 1
+
+
+def test_a_small_batch_with_many_partitions_is_written_by_several_tasks(spark, warehouse):
+    settings, orders = spark.conf.getAll, warehouse.create_orders()
+    orders.append(table_rows(spark, *(order("A", category=str(n)) for n in range(30))))
+    tasks = {re.search(r"part-(\d+)", file)[1] for file in orders.read().inputFiles()}
+    assert len(tasks) > 1
+    assert spark.conf.getAll == settings
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
