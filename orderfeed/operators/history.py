@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import has_id
-from orderfeed.operators.timeline import Timeline, following, previous, sum_after, sum_before
+from orderfeed.operators.timeline import following, previous, sum_after, sum_before, with_running
 from orderfeed.schema import ARRIVAL_ORDER, BACKLOG_ORDER, ORDER_COLUMNS, RECORD_ID, STATE_COLUMNS
+from orderfeed.scratch import materialize
 
 # What is remembered of an order sorts before all of its new messages.
 _REMEMBERED_FIRST = ("is_new", *ARRIVAL_ORDER)
@@ -13,14 +14,17 @@ _REMEMBERED_FIRST = ("is_new", *ARRIVAL_ORDER)
 
 def status_versions(backlog: DataFrame) -> DataFrame:
     """One row for each run of changes that left an order's status and delivery date the same."""
-    changes = backlog.where(has_id())
-    timeline = Timeline(changes, ["order_id"], BACKLOG_ORDER)
-    state = F.struct(*STATE_COLUMNS)
-    starts = timeline.with_running(
-        changes, state_before=previous(state), changes_after=sum_after(F.lit(1))
-    ).where(~state.eqNullSafe(F.col("state_before")))
-    versions = timeline.with_running(
-        starts,
+    columns = ["order_id", *BACKLOG_ORDER, "batch_time", *STATE_COLUMNS]
+    changes = backlog.where(has_id()).select(*columns)
+    state, remaining = F.struct(*STATE_COLUMNS), sum_after(F.lit(1))
+    compared = with_running(
+        changes, ["order_id"], BACKLOG_ORDER, before=previous(state), changes_after=remaining
+    )
+    starts = compared.where(~state.eqNullSafe(F.col("before"))).drop("before")
+    versions = with_running(
+        materialize(starts, "version-starts"),
+        ["order_id"],
+        BACKLOG_ORDER,
         next_start=following(F.struct("batch_time", "changes_after")),
         versions_before=sum_before(F.lit(1)),
     )
@@ -43,34 +47,30 @@ def without_resends(messages: DataFrame, last_seen: DataFrame) -> DataFrame:
     """
     line = _after(last_seen, messages.where(has_id()).select(*ARRIVAL_ORDER, *ORDER_COLUMNS))
     content = F.struct(*ORDER_COLUMNS)
-    compared = Timeline(line, ["order_id"], _REMEMBERED_FIRST).with_running(
-        line, content_before=previous(content)
-    )
-    news = compared.where(F.col("is_new") & ~content.eqNullSafe(F.col("content_before")))
+    compared = with_running(line, ["order_id"], _REMEMBERED_FIRST, before=previous(content))
+    news = compared.where(F.col("is_new") & ~content.eqNullSafe(F.col("before")))
     columns = [*RECORD_ID, *ORDER_COLUMNS]
     return news.select(*columns).unionByName(messages.where(~has_id()).select(*columns))
 
 
 def status_starts(messages: DataFrame, current: DataFrame) -> DataFrame:
-    """The decoded ``messages`` that give an order its first status or another one.
+    """The start of each run of one status of an order.
 
     ``current`` holds each known order's ``order_status`` and the ``arrived_at`` of the message that
-    set it. In the result, the struct ``before`` has those two for the status that ends, if any.
+    set it. Those starts are in the result too; the ones among the decoded ``messages`` are marked
+    ``is_new``.
     """
     new = messages.where(has_id()).select(*ARRIVAL_ORDER, "order_id", "order_status")
-    line = _after(current, new)
-    timeline = Timeline(line, ["order_id"], _REMEMBERED_FIRST)
-    status = F.struct("order_status")
-    starts = timeline.with_running(line, status_before=previous(status)).where(
-        ~status.eqNullSafe(F.col("status_before"))
-    )
-    linked = timeline.with_running(starts, before=previous(F.struct("order_status", "arrived_at")))
-    return linked.where("is_new").select(*new.columns, "before")
+    line, status = _after(current, new), F.struct("order_status")
+    compared = with_running(line, ["order_id"], _REMEMBERED_FIRST, before=previous(status))
+    return compared.where(~status.eqNullSafe(F.col("before"))).select(*line.columns)
 
 
 def status_changes(starts: DataFrame) -> DataFrame:
     """From ``status_starts``: an event for each change, with the time span of the old status."""
-    return starts.where(F.col("before").isNotNull()).select(
+    ended = previous(F.struct("order_status", "arrived_at"))
+    linked = with_running(starts, ["order_id"], _REMEMBERED_FIRST, before=ended)
+    return linked.where(F.col("before").isNotNull()).select(
         *RECORD_ID,
         "order_id",
         F.col("before.order_status").alias("old_status"),

@@ -9,7 +9,7 @@ from orderfeed.functions.rows import first_row, has_id, last_row
 from orderfeed.operators.lookup import only_orders, order_ids
 from orderfeed.operators.merge import ACTION
 from orderfeed.operators.reconcile import unmatched_values, with_other_state
-from orderfeed.operators.timeline import Timeline, sum_before
+from orderfeed.operators.timeline import sum_before, with_running
 from orderfeed.schema import BACKLOG_ORDER, BY_CATEGORY_AND_DAY, SET_ONCE_COLUMNS, STATE_COLUMNS
 from orderfeed.scratch import materialize
 
@@ -78,14 +78,12 @@ def batch_metrics(stored: DataFrame, backlog: DataFrame) -> DataFrame:
         F.count_if(~has_id()).alias("null_ids"),
     )
     per_batch = materialize(per_batch, "batch-metrics")
-    running = Timeline(per_batch, [], ["batch_id"]).with_running(
-        per_batch, inserted_before=sum_before(F.col("inserted"))
-    )
+    running = with_running(per_batch, [], ["batch_id"], earlier=sum_before(F.col("inserted")))
     return running.select(
         "batch_id",
         "source_rows",
         "inserted",
         (F.col("source_rows") - F.col("inserted")).alias("updated"),
         "null_ids",
-        (stored.count() + F.col("inserted_before") + F.col("inserted")).alias("total_rows"),
+        (stored.count() + F.col("earlier") + F.col("inserted")).alias("total_rows"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.operators.skew import join_per_key
-from orderfeed.operators.timeline import Timeline, min_after, previous, sum_after, sum_before
+from orderfeed.operators.timeline import min_after, previous, sum_after, sum_before, with_running
 from orderfeed.schema import ARRIVAL_ORDER
 from orderfeed.scratch import materialize
 
@@ -79,9 +79,7 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
 def assign_batches(records: DataFrame, max_records: int = DEFAULT_BATCH_RECORDS) -> DataFrame:
     """Cut the records, in arrival order, into batches, and give each one's range per partition."""
     arrivals = records.select(*ARRIVAL_ORDER)
-    numbered = Timeline(arrivals, [], ARRIVAL_ORDER).with_running(
-        arrivals, number=sum_before(F.lit(1))
-    )
+    numbered = with_running(arrivals, [], ARRIVAL_ORDER, number=sum_before(F.lit(1)))
     batch_no = F.call_function("div", F.col("number"), F.lit(max_records))
     return numbered.groupBy(batch_no.alias("batch_no"), "partition_id").agg(
         F.min("msg_offset").alias("first_offset"),
@@ -96,10 +94,8 @@ def find_gaps(records: DataFrame, positions: DataFrame, fail_if_ahead: bool = Fa
     A position below the oldest record means that offsets expired unread, which is a gap too.
     """
     words = materialize(_offset_words(records), "offset-words")
-    linked = Timeline(words, ["partition_id"], ["word"]).with_running(
-        words, highest_before=previous(F.col("highest"))
-    )
-    expected = F.coalesce(F.col("highest_before") + 1, F.least("next_offset", "lowest"))
+    linked = with_running(words, ["partition_id"], ["word"], last_seen=previous(F.col("highest")))
+    expected = F.coalesce(F.col("last_seen") + 1, F.least("next_offset", "lowest"))
     has_holes = F.bit_count("bits") < F.col("highest") - expected + 1
     present = F.filter(
         F.sequence("lowest", "highest"),
@@ -139,8 +135,10 @@ def lag_of_groups(records: DataFrame, positions: DataFrame) -> DataFrame:
     line = _record_runs(records, positions).unionByName(marks, allowMissingColumns=True)
     line = materialize(line, "lag")
     # A position has no count, and null sorts first: it comes before the record at its own offset.
-    measured = Timeline(line, ["partition_id"], ["msg_offset", "records"]).with_running(
+    measured = with_running(
         line,
+        ["partition_id"],
+        ["msg_offset", "records"],
         read=sum_before(F.col("records")),
         unread=sum_after(F.col("records")),
         oldest_unread=min_after(F.col("arrived_at")),
@@ -166,8 +164,8 @@ def with_first_reader(
     ends = by_end.agg(F.min(value).alias(value))
     line = records.select("partition_id", "msg_offset", F.lit(True).alias("is_record"), *keep)
     line = line.unionByName(ends.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
-    found = Timeline(line, ["partition_id"], ["msg_offset", "is_record"]).with_running(
-        line, least=min_after(F.col(value))
+    found = with_running(
+        line, ["partition_id"], ["msg_offset", "is_record"], least=min_after(F.col(value))
     )
     return found.where("is_record").select(*keep, F.col("least").alias(value))
 

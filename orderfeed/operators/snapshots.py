@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import or_zero
 from orderfeed.operators.skew import join_per_key
-from orderfeed.operators.timeline import Timeline, previous
+from orderfeed.operators.timeline import previous, with_running
 from orderfeed.scratch import materialize
 
 
@@ -28,9 +28,12 @@ def merge_accounts(
         or_zero("deleted_records").alias("deleted"),
     )
     commits = materialize(commits.distinct(), "commits")
-    timeline = Timeline(commits, ["warehouse_name"], ["committed_at", "is_merge", "snapshot_id"])
-    staged_rows = F.when(~F.col("is_merge"), F.col("added"))
-    merges = timeline.with_running(commits, source_rows=previous(staged_rows)).where("is_merge")
+    merges = with_running(
+        commits,
+        ["warehouse_name"],
+        ["committed_at", "is_merge", "snapshot_id"],
+        source_rows=previous(F.when(~F.col("is_merge"), F.col("added"))),
+    ).where("is_merge")
     inserted = F.col("added") - F.col("deleted")
     updated = F.col("source_rows") - inserted
     return merges.select(

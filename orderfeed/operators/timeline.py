@@ -23,6 +23,7 @@ from orderfeed.session import stage_width
 SLICE = "slice_no"
 MIN_SLICE_ROWS = 5_000
 MAX_SLICES = 16_000
+_KEY_HASH = "_key_hash"
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 64
 
@@ -61,11 +62,14 @@ class Slices:
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows of the same key before (or after) the current one."""
+    """An aggregate over the rows of the same key before (or after) the current one.
+
+    ``combine`` joins its result inside a slice with the column that holds that of the other slices.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    combine: Callable[[Column, str], Column]
     backwards: bool = False
 
     def over(self, value: Column, groups: Sequence[str], order_by: Sequence[str]) -> Column:
@@ -103,56 +107,35 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, backwards=True)
 
 
-class Timeline:
-    """The rows of each key in the order ``order_by``. Keys must not be null.
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Add the named running values over each key's rows in the order ``order_by``.
 
-    ``rows`` are read more than once, so cache or materialize them if they are costly to compute.
+    Keys must not be null. ``rows`` are read more than once, so cache or materialize them if they
+    are costly to compute.
     """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
-        self._keys = list(keys)
-        self._order_by = list(order_by)
-        self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        tasks, row_count = stage_width(rows.sparkSession), rows.count()
-        self._slices = Slices(
-            rows.withColumn("_key_hash", self._key_hash),
-            ["_key_hash", *order_by],
-            row_count,
-            wanted=min(math.ceil(row_count / MIN_SLICE_ROWS), _SLICES_PER_TASK * tasks),
-        )
-
-    def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add the named running values to the timeline's rows or to a subset of them.
-
-        The result keeps its slice number, so a second call on it needs no second shuffle.
-        """
-        if SLICE not in rows.columns:
-            hashed = rows.withColumn("_key_hash", self._key_hash)
-            rows = self._slices.numbered(hashed).drop("_key_hash")
-        groups = [*self._keys, SLICE]
-        # At most two keys of a slice touch a cut, so MAX_SLICES bounds what is broadcast.
-        carried = F.broadcast(self._carried(rows, columns))
-        values = {
-            name: running.combine(
-                running.over(running.value, groups, self._order_by), F.col("_carried")[name]
-            )
-            for name, running in columns.items()
-        }
-        return rows.join(carried, groups, "left").withColumns(values).drop("_carried")
-
-    def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a key that crosses a cut, what its other slices contribute."""
-        cut_keys = {cut["_key_hash"] for cut in self._slices.cuts}
-        totals = (
-            rows.where(self._key_hash.isin(*cut_keys))
-            .groupBy(*self._keys, SLICE)
-            .agg(*(running.total(self._order_by).alias(name) for name, running in columns.items()))
-        )
-        other_slices = (
-            running.over(F.col(name), self._keys, [SLICE]).alias(name)
-            for name, running in columns.items()
-        )
-        return totals.select(*self._keys, SLICE, F.struct(*other_slices).alias("_carried"))
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys) if keys else F.lit(0))
+    row_count, most = rows.count(), _SLICES_PER_TASK * stage_width(rows.sparkSession)
+    wanted = min(math.ceil(row_count / MIN_SLICE_ROWS), most)
+    slices = Slices(hashed, [_KEY_HASH, *order_by], row_count, wanted)
+    sliced, groups = slices.numbered(hashed), [_KEY_HASH, *keys, SLICE]
+
+    # At most two keys of a slice touch a cut, so MAX_SLICES bounds these totals and the broadcast.
+    totals = (
+        sliced.where(F.col(_KEY_HASH).isin({cut[_KEY_HASH] for cut in slices.cuts}))
+        .groupBy(*groups)
+        .agg(*(running.total(order_by).alias(name) for name, running in columns.items()))
+    )
+    of_other_slices = (
+        running.over(F.col(name), keys, [SLICE]).alias(name) for name, running in columns.items()
+    )
+    carried = F.broadcast(totals.select(*groups, F.struct(*of_other_slices).alias("_carried")))
+    values = {
+        name: running.combine(running.over(running.value, groups, order_by), f"_carried.{name}")
+        for name, running in columns.items()
+    }
+    return sliced.join(carried, groups, "left").withColumns(values).select(*rows.columns, *columns)
 
 
 def _sample_cuts(positions: DataFrame, row_count: int, slices: int) -> list[dict]:
@@ -170,5 +153,5 @@ def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _add(left: Column, right: Column) -> Column:
+def _add(left: Column, right: str) -> Column:
     return or_zero(left) + or_zero(right)

@@ -79,7 +79,7 @@ def status_tracker(
             cached(status_starts(messages, known)) as starts,
         ):
             append_compacting(output, status_changes(starts), batch)
-            current.merge(starts, ARRIVAL_ORDER, batch)
+            current.merge(starts.where("is_new"), ARRIVAL_ORDER, batch)
 
     return MicroBatchJob(_messages(topic, checkpoint, read, fields), checkpoint, emit)
 

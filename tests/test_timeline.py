@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderfeed.operators import timeline
-from orderfeed.operators.timeline import SLICE, Slices, Timeline
+from orderfeed.operators.timeline import SLICE, Running, Slices, with_running
 from tests.build import frame, values
 from tests.compare import assert_same_rows, rows_of
 
@@ -28,8 +28,10 @@ def skewed(spark):
 
 def test_running_values_equal_those_of_a_plain_window(skewed, small_slices):
     value = F.col("value")
-    actual = Timeline(skewed, ["key"], ["step"]).with_running(
+    actual = with_running(
         skewed,
+        ["key"],
+        ["step"],
         previous=timeline.previous(value),
         following=timeline.following(value),
         sum_before=timeline.sum_before(value),
@@ -48,12 +50,12 @@ def test_running_values_equal_those_of_a_plain_window(skewed, small_slices):
             "min_after": F.min(value).over(after),
         }
     )
-    assert_same_rows(rows_of(actual.drop(SLICE)), rows_of(expected))
+    assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def test_no_window_gets_more_than_a_small_part_of_the_hot_key(skewed, small_slices):
-    rows = Timeline(skewed, ["key"], ["step"]).with_running(skewed, n=timeline.sum_before(F.lit(1)))
-    assert max(values(rows.groupBy("key", SLICE).count(), "count")) < 200
+    in_own_window = Running(F.lit(1), F.count, combine=lambda own, _others: own + 1)
+    assert max(values(with_running(skewed, ["key"], ["step"], rows=in_own_window), "rows")) < 200
 
 
 @pytest.mark.parametrize("wanted", [1, 2, 7, 8, 9, 300])
