@@ -108,7 +108,7 @@ def min_after(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **columns: Running
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], /, **columns: Running
 ) -> DataFrame:
     """Add the named running values over each key's rows in the order ``order_by``.
 

@@ -66,7 +66,7 @@ def test_no_python_no_pairing_of_all_rows_and_no_single_task(spark, sample_dir,
 def test_numbering_the_topic_gathers_only_one_total_per_slice(spark, sample_dir, small_slices):
     steps = executed_plan(monitoring.batch_assignment(spark, sample_dir))
     [gathered] = re.findall(r"Exchange SinglePartition.*\n(.*)", steps)
-    assert "HashAggregate(keys=[slice_no" in gathered
+    assert re.search(r"HashAggregate\(keys=\[0#\d+, slice_no#\d+\]", gathered)
     assert not re.search("Python|InPandas|Cartesian|NestedLoop", steps)
 
 
