@@ -7,13 +7,25 @@ from orderfeed.sources.folder_topic import FolderTopic
 from orderfeed.tables.warehouse import Warehouse
 from tests.awkward import EXTRACT_TYPES, write_extracts
 
+# The tests run thousands of tiny jobs. Their time goes into compiling, and into the processes that
+# Hadoop starts for each local file and its checksum.
+QUICK_ON_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*, 2]",
-        # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -22,7 +34,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests use one that would show.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = start_session("orderfeed tests", settings)
+    session = start_session("orderfeed tests", settings | QUICK_ON_TINY_JOBS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
