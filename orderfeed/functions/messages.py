@@ -57,12 +57,19 @@ def typed_field(message: Column, name: str) -> Column:
 def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
     """Add column ``name``: ``text`` parsed if all of it is one JSON value of the type, else null.
 
-    ``from_json`` ignores whatever follows the first value. So the text becomes the first entry of
-    an object, and counts only if the parser finds the closing entry right behind it. The one-row
-    ``explode`` keeps later filters from being pushed below the parse, which would repeat it.
+    ``from_json`` alone is too forgiving, so the text goes into an envelope. It would ignore what
+    follows the first value; here a closing entry must come right behind it. It would also read on
+    after a syntax error inside a field; the envelope has a column that reports those.
     """
-    enclosed = F.concat(F.lit('{"":'), text, F.lit(f',"{_CLOSING_NAME}":null}}'))
-    parsed = F.from_json(enclosed, MapType(StringType(), data_type), {"allowSingleQuotes": "false"})
-    whole = F.map_keys(name) == F.lit(["", _CLOSING_NAME])
-    parsed_once = rows.withColumn(name, F.explode(F.array(parsed)))
-    return parsed_once.withColumn(name, F.when(whole, F.get(F.map_values(name), 0)))
+    envelope = F.concat(F.lit('{"entries":{"":'), text, F.lit(f',"{_CLOSING_NAME}":null}}}}'))
+    envelope_type = (
+        StructType().add("entries", MapType(StringType(), data_type)).add("broken", StringType())
+    )
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    # The one-row explode keeps filters from being pushed below the parse, which would repeat it.
+    parsed = F.explode(F.array(F.from_json(envelope, envelope_type, options)))
+
+    entries, broken = F.col(name)["entries"], F.col(name)["broken"]
+    whole = broken.isNull() & (F.map_keys(entries) == F.lit(["", _CLOSING_NAME]))
+    value = F.when(whole, F.get(F.map_values(entries), 0))
+    return rows.withColumn(name, parsed).withColumn(name, value)

@@ -1,6 +1,8 @@
 """Decoding messages. The broken ones here are made up for the tests."""
 
+import json
 import math
+import random
 from datetime import date
 
 from orderfeed.operators.decode import decode, decode_and_screen, profile_fields
@@ -43,6 +45,26 @@ def test_anything_but_one_whole_object_gives_a_row_of_nulls(spark):
     assert rows == [dict.fromkeys(ORDER_COLUMNS)] * len(broken)
 
 
+def test_damaged_messages_are_taken_exactly_if_they_are_still_json_objects(spark):
+    draw = random.Random(1)
+    sent = json.dumps({"user_id": {"a": [1, "b"]}, "category": 'é"', "price": 2.5, "other": None})
+
+    def damaged(text: str) -> str:
+        place = draw.randrange(len(text) + 1)
+        inserted = draw.choice(["", "", "", *'{}[]",:\\\n0x'])
+        return text[:place] + inserted + text[place + draw.choice([0, 1, 1, 3, len(text)]) :]
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = {text for _ in range(5000) for text in (damaged(sent), damaged(damaged(sent)))}
+    taken = decode_and_screen(records(spark, *texts)).where("reason = 'no_order_id'")
+    assert values(taken, "raw_text") == sorted(filter(is_object, texts))
+
+
 def test_price_takes_any_number_but_no_quoted_digits(spark):
     expected = {
         "25.99": 25.99,
