@@ -30,7 +30,7 @@ def message_text() -> Column:
 
 
 def sent_fields(names: Sequence[str]) -> StructType:
-    """A type that takes any JSON value in the fields ``names``; ``typed_field`` then judges them.
+    """A type that takes any JSON value in the fields ``names``; ``typed_field`` then checks them.
 
     Parsing straight to the order's types would accept dates such as ``2025`` and would let an
     earlier value of a repeated name stand in for a mistyped last one.

@@ -21,7 +21,7 @@ def preview_and_count(orders: DataFrame, order_id: str, product_name: str) -> Da
     preview = orders.limit(PREVIEW_ROWS)
     preview.show(PREVIEW_ROWS)
     matching = with_ids(orders, [order_id]).where(F.col("product_name") == product_name)
-    rows_shown = F.lit(len(preview.select(F.lit(1)).collect())).cast("bigint")
+    rows_shown = F.lit(len(orders.select(F.lit(1)).take(PREVIEW_ROWS))).cast("bigint")
     return count_orders(matching).withColumn("rows_shown", rows_shown)
 
 

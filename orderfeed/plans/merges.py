@@ -154,7 +154,7 @@ def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_METRICS_SQL = """
-WITH judged AS (
+WITH classified AS (
     SELECT batch_id, order_id,
            order_id IS NULL OR (
                row_number() OVER (PARTITION BY order_id ORDER BY batch_id, seq_no) = 1
@@ -164,7 +164,7 @@ SELECT batch_id, count(*) AS source_rows, count(*) FILTER (inserts) AS inserted,
        count(*) FILTER (NOT inserts) AS updated, count(*) FILTER (order_id IS NULL) AS null_ids,
        CAST((SELECT count(*) FROM stored_orders) + sum(inserted) OVER (ORDER BY batch_id) AS BIGINT)
            AS total_rows
-FROM judged GROUP BY batch_id
+FROM classified GROUP BY batch_id
 """
 
 

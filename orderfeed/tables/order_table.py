@@ -148,12 +148,14 @@ class OrderTable(Table):
 
         numbered = net.withColumn(_COMMIT_NO, F.lit(now.version + 1).cast("bigint"))
         weight = F.octet_length(F.concat_ws("", "order_id", *self._updated)) + _ROW_OVERHEAD_BYTES
-        waiting = now.deferred + self.write_tasks(numbered, row_weight=weight)
-        deferring = replace(now, deferred=waiting)
+        written = self.write_tasks(numbered, row_weight=weight)
+        waiting = now.deferred + written
         small = waiting.rows <= self._defer_share * now.stored.rows
         if small and len(waiting.paths) <= MAX_DEFERRED_COMMITS:
-            return Change(DEFERRED_MERGE, deferring)
-        return self._settled(deferring)
+            return Change(DEFERRED_MERGE, replace(now, deferred=waiting))
+        settled = self._settled(replace(now, deferred=waiting))
+        self._discard(written)
+        return settled
 
     def _settled(self, now: Snapshot) -> Change:
         changes = self._deferred(now)

@@ -93,7 +93,7 @@ class Table:
         return self.commit(replace_all, batch)
 
     def settle(self) -> Snapshot:
-        """The newest snapshot, with all its rows in ``stored``. Only merges defer any."""
+        """The newest snapshot, once what has been deferred so far is stored. Only merges defer."""
         return self.snapshot()
 
     def commit(
@@ -181,6 +181,11 @@ class Table:
     def data_path(self, path: str) -> str:
         return f"{self.path}/data/{path}"
 
+    def _discard(self, written: Parts) -> None:
+        """Remove the folder of a write that this object made and that is no longer needed."""
+        for folder in written.paths:
+            SharedPath(self.spark, self.data_path(folder)).remove()
+
     def _rebased(self, parent: Snapshot, change: Change) -> tuple[Snapshot, Change | None]:
         """The newest snapshot and, if others have only added rows, ``change`` with those rows."""
         newest = self.snapshot()
@@ -201,19 +206,20 @@ class StagingTable(Table):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._own_folders: set[str] = set()
+        self._own_writes: list[Parts] = []
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot:
         """Replace all rows, and free the space of the batches that this object wrote before."""
         snapshot = super().overwrite(rows, batch)
-        for folder in self._own_folders.difference(snapshot.stored.paths):
-            SharedPath(self.spark, self.data_path(folder)).remove()
-            self._own_folders.remove(folder)
+        in_use = set(snapshot.stored.paths)
+        for written in [each for each in self._own_writes if in_use.isdisjoint(each.paths)]:
+            self._discard(written)
+            self._own_writes.remove(written)
         return snapshot
 
     def write(self, rows: DataFrame, layout: Snapshot) -> Parts:
         written = super().write(rows, layout)
-        self._own_folders.update(written.paths)
+        self._own_writes.append(written)
         return written
 
 

@@ -1,5 +1,6 @@
 """Merges and deletes as commits."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -66,10 +67,15 @@ def test_deferred_changes_show_at_once_and_stay_the_same_when_settled(deferring)
 
 
 def test_the_batch_that_passes_the_share_settles_all_before_it(deferring):
-    assert merge(deferring, *map(order, "DEFG")).deferred.rows == 4
+    waiting = merge(deferring, *map(order, "DEFG"))
     settled = merge(deferring, *map(order, "GHI"))
+    assert (waiting.stored.rows, waiting.deferred.rows) == (3, 4)
     assert (settled.stored.rows, settled.deferred.rows) == (9, 0)
 
+    assert values(deferring.read(waiting), "order_id") == list("ABCDEFG")
+    listed = (waiting.stored + waiting.deferred + settled.stored).paths
+    assert set(os.listdir(deferring.data_path(""))) == {path.split("/")[0] for path in listed}
+
 
 def test_only_so_many_commits_are_deferred(deferring, monkeypatch):
     monkeypatch.setattr(order_table, "MAX_DEFERRED_COMMITS", 2)
