@@ -25,7 +25,9 @@ QUICK_ON_TINY_JOBS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # Some tests make tasks and stages fail, so both may be tried again.
         "spark.master": "local[*, 2]",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
