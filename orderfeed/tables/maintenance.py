@@ -125,7 +125,7 @@ def repair(table: OrderTable, removed_rows: Table) -> Snapshot:
 def _surplus_rows(rows: DataFrame) -> DataFrame:
     keyed = rows.where(has_id())
     repeated = keyed.groupBy("order_id").count().where(F.col("count") > 1)
-    copies = only_orders(keyed, repeated)
+    copies = only_orders(keyed, materialize(repeated, "repeated-ids"))
     keepers = copies.groupBy("order_id").agg(
         F.min_by("_place", F.struct(newest_first_key(), "_place")).alias("_place")
     )

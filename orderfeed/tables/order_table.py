@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderfeed.operators.lookup import id_ranges, only_orders, with_ids, without_orders
 from orderfeed.operators.merge import (
@@ -29,7 +29,8 @@ MAX_DEFERRED_COMMITS = 200
 
 # Deferred changes are broadcast up to this measured size, so that the table is not shuffled.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 128
+_ROW_OVERHEAD_BYTES = 64
+_COLUMN_BYTES = 16
 
 # Working out a batch's id ranges takes a Spark job, which a smaller table would not pay back.
 MIN_ROWS_FOR_ID_RANGES = 20_000_000
@@ -147,8 +148,8 @@ class OrderTable(Table):
             return self._merged(now, net, lambda _nothing: net)
 
         numbered = net.withColumn(_COMMIT_NO, F.lit(now.version + 1).cast("bigint"))
-        weight = F.octet_length(F.concat_ws("", "order_id", *self._updated)) + _ROW_OVERHEAD_BYTES
-        written = self.write_tasks(numbered, row_weight=weight)
+        joined_columns = [now.schema[name] for name in ("order_id", *self._updated)]
+        written = self.write_tasks(numbered, row_weight=_bytes_in_memory(joined_columns))
         waiting = now.deferred + written
         small = waiting.rows <= self._defer_share * now.stored.rows
         if small and len(waiting.paths) <= MAX_DEFERRED_COMMITS:
@@ -201,5 +202,10 @@ def _choosing(listed: DataFrame, snapshot: Snapshot) -> Transform:
     return lambda rows: only_orders(rows.where(near), listed)
 
 
+def _bytes_in_memory(columns: Sequence[StructField]) -> Column:
+    texts = F.concat_ws("", *(field.name for field in columns if field.dataType == StringType()))
+    return F.octet_length(texts) + (_ROW_OVERHEAD_BYTES + _COLUMN_BYTES * len(columns))
+
+
 def _fits_broadcast(deferred: Parts) -> bool:
     return deferred.weight <= MAX_BROADCAST_BYTES
