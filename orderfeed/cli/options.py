@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderfeed.operators.offsets import DEFAULT_BATCH_RECORDS, POSITIONS_SCHEMA, saved_positions
 from orderfeed.sources.archive import ArchivedTopic
-from orderfeed.sources.folder_topic import FolderTopic
+from orderfeed.sources.folder_topic import DEFAULT_PARTITIONS, FolderTopic
 from orderfeed.sources.kafka import DEFAULT_TOPIC, KafkaTopic
 from orderfeed.sources.topic import EARLIEST, LATEST, ReadOptions
 from orderfeed.streaming.job import MicroBatchJob
@@ -33,6 +33,11 @@ def add_topic(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--kafka", type=key_value, action="append", default=[], help="a client setting, KEY=VALUE"
     )
+    command.add_argument(
+        "--partitions",
+        type=int,
+        help="of a new folder topic, or of a Kafka topic if the given offsets leave some out",
+    )
 
 
 def add_run(command: argparse.ArgumentParser) -> None:
@@ -74,10 +79,11 @@ def open_topic(
 ) -> KafkaTopic | ArchivedTopic | FolderTopic:
     if args.topic.startswith("kafka://"):
         servers, _, name = args.topic.removeprefix("kafka://").partition("/")
-        return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, dict(args.kafka))
+        settings = dict(args.kafka)
+        return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, settings, args.partitions or 1)
     if args.topic.startswith("archive:"):
         return ArchivedTopic(spark, args.topic.removeprefix("archive:"))
-    return FolderTopic(spark, args.topic).create_if_absent()
+    return FolderTopic(spark, args.topic).create_if_absent(args.partitions or DEFAULT_PARTITIONS)
 
 
 def read_options(args: argparse.Namespace, start: str | DataFrame = LATEST) -> ReadOptions:

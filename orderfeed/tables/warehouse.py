@@ -41,7 +41,11 @@ class Warehouse:
         return self.table("quarantine").create_if_absent(QUARANTINE_SCHEMA)
 
     def sql(self, query: str, version: int | None = None) -> DataFrame:
-        """Run Spark SQL with a view of every table, ``orders`` at ``version`` if that is given."""
+        """Run Spark SQL with a view of every table, ``orders`` at ``version`` if that is given.
+
+        The views are global ones too, so queries that qualify their table names run unchanged if
+        ``spark.sql.globalTempDatabase`` is set to that qualifier.
+        """
         for commits in SharedPath(self.spark, self.path).glob("*/commits"):
             name = commits.partition("/")[0]
             if name == self.orders.name:
@@ -49,6 +53,7 @@ class Warehouse:
             else:
                 rows = self.table(name).read()
             rows.createOrReplaceTempView(f"`{name}`")
+            rows.createOrReplaceGlobalTempView(f"`{name}`")
         return self.spark.sql(query)
 
 

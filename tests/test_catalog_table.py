@@ -5,8 +5,11 @@ from pyspark.errors import UnsupportedOperationException
 
 from orderfeed.operators.merge import Duplicates
 from orderfeed.schema import BY_CATEGORY_AND_DAY, TABLE_SCHEMA
+from orderfeed.sources.topic import EARLIEST, ReadOptions
+from orderfeed.streaming.drills import crash_before_checkpoint
+from orderfeed.streaming.service import OrderService
 from orderfeed.tables.catalog_table import CatalogTable
-from tests.build import changes, order, statuses, table_rows, values
+from tests.build import changes, order, records, statuses, table_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +47,16 @@ def test_the_source_of_the_merge_follows_the_policy(spark, table, duplicates, ex
 def test_the_merge_is_resolved_and_then_left_to_the_format(spark, table):
     with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
         table.merge(changes(spark, order("A")), ["seq_no"])
+
+
+def test_the_service_hands_a_finished_batch_to_the_catalog_only_once(
+    spark, table, warehouse, topic, checkpoint, monkeypatch
+):
+    merged = []
+    monkeypatch.setattr(table, "merge", lambda rows, *_: merged.append(statuses(rows)))
+    topic.load(records(spark, order("A", "Shipped")))
+    service = OrderService(warehouse, catalog_table=table)
+    job = service.job(topic, checkpoint, ReadOptions(EARLIEST))
+    crash_before_checkpoint(job, batch_id=0)
+    job.catch_up()
+    assert merged == [[("A", "Shipped")]]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderfeed import cli
+from orderfeed.cli.options import open_topic
 from orderfeed.schema import BY_CATEGORY_AND_DAY
 from tests.build import changes, minute, order, records, statuses, table_rows, values
 
@@ -41,6 +42,17 @@ def test_the_services_defaults():
     assert (main.trigger_seconds, daily.trigger_seconds) == (None, 3)
 
 
+def test_a_topic_is_chosen_by_its_address(spark, tmp_path):
+    def opened(address: str):
+        line = f"publish --warehouse w --files f --topic {address} --partitions 3 --kafka acks=1"
+        return open_topic(spark, cli.parser().parse_args(line.split()))
+
+    assert opened(str(tmp_path / "new")).settings["partitions"] == 3
+    options = opened("kafka://one:9092,two:9092/orders").send_options()
+    assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
+    assert (options["topic"], options["kafka.acks"]) == ("orders", "1")
+
+
 def test_from_files_to_answers(run, tmp_path, topic):
     (tmp_path / "inbox").mkdir()
     orders = [order("A", product_name="Lamp"), order("B"), order("A", "Shipped")]
@@ -52,7 +64,7 @@ def test_from_files_to_answers(run, tmp_path, topic):
     assert "Shipped" in run("lookup A")
     assert "|          1|         2|" in run("query --order-id A --product-name Lamp")
     assert "|  2|" in run("sql \"SELECT count(*) AS n FROM orders WHERE order_id IN ('A', 'B')\"")
-    assert "|  0|" in run("sql 'SELECT count(*) AS n FROM orders' --version 0")
+    assert "|  0|" in run("sql 'SELECT count(*) AS n FROM global_temp.orders' --version 0")
     assert "merge" in run("history")
 
     run(f"publish --files {tmp_path}/inbox --topic {topic.path}")
