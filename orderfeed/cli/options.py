@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderfeed.operators.offsets import DEFAULT_BATCH_RECORDS, POSITIONS_SCHEMA, saved_positions
 from orderfeed.sources.archive import ArchivedTopic
-from orderfeed.sources.folder_topic import DEFAULT_PARTITIONS, FolderTopic
+from orderfeed.sources.folder_topic import DEFAULT_FILE_RECORDS, DEFAULT_PARTITIONS, FolderTopic
 from orderfeed.sources.kafka import DEFAULT_TOPIC, KafkaTopic
 from orderfeed.sources.topic import EARLIEST, LATEST, ReadOptions
 from orderfeed.streaming.job import MicroBatchJob
@@ -38,6 +38,12 @@ def add_topic(command: argparse.ArgumentParser) -> None:
         type=int,
         help="of a new folder topic, or of a Kafka topic if the given offsets leave some out",
     )
+    command.add_argument(
+        "--file-records",
+        type=int,
+        default=DEFAULT_FILE_RECORDS,
+        help="most records in a file of a new folder topic (default: %(default)s)",
+    )
 
 
 def add_run(command: argparse.ArgumentParser) -> None:
@@ -83,7 +89,8 @@ def open_topic(
         return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, settings, args.partitions or 1)
     if args.topic.startswith("archive:"):
         return ArchivedTopic(spark, args.topic.removeprefix("archive:"))
-    return FolderTopic(spark, args.topic).create_if_absent(args.partitions or DEFAULT_PARTITIONS)
+    partitions = args.partitions or DEFAULT_PARTITIONS
+    return FolderTopic(spark, args.topic).create_if_absent(partitions, args.file_records)
 
 
 def read_options(args: argparse.Namespace, start: str | DataFrame = LATEST) -> ReadOptions:

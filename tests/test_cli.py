@@ -47,7 +47,8 @@ def test_a_topic_is_chosen_by_its_address(spark, tmp_path):
         line = f"publish --warehouse w --files f --topic {address} --partitions 3 --kafka acks=1"
         return open_topic(spark, cli.parser().parse_args(line.split()))
 
-    assert opened(str(tmp_path / "new")).settings["partitions"] == 3
+    folder_topic = opened(f"{tmp_path}/new --file-records 50")
+    assert folder_topic.settings == {"partitions": 3, "file_records": 50}
     options = opened("kafka://one:9092,two:9092/orders").send_options()
     assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
     assert (options["topic"], options["kafka.acks"]) == ("orders", "1")
