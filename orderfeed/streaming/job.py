@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderfeed.paths import SharedPath
@@ -19,8 +19,6 @@ from orderfeed.tables.commit_log import Batch
 
 log = logging.getLogger(__name__)
 
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 @dataclass(frozen=True)
 class MicroBatchJob:
@@ -66,8 +64,7 @@ class MicroBatchJob:
     def _started(self, **trigger: str | bool) -> Iterator[StreamingQuery]:
         spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
-        # A file stream would otherwise look up each file of a batch in a task of its own.
-        with default_settings(spark, {_LISTING_TASKS_SETTING: str(stage_width(spark))}):
+        with default_settings(spark, _listing_settings(spark)):
             query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
             try:
                 yield query
@@ -80,6 +77,14 @@ class MicroBatchJob:
         self.handle(rows, Batch(json.loads(metadata.read_text())["id"], batch_id))
 
 
+def _listing_settings(spark: SparkSession) -> dict[str, str]:
+    """By default a file stream lists its folder every 10 ms, and takes a task for each new file."""
+    return {
+        "spark.sql.streaming.pollingDelay": "100ms",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(stage_width(spark)),
+    }
+
+
 @contextmanager
 def _shutdown_request() -> Iterator[threading.Event]:
     """An event that SIGTERM and SIGINT set. Only the main thread can receive them."""
