@@ -1,7 +1,7 @@
 """Dividing documents into shards with about equal bytes, tokens and rows, by vector bin packing.
 
 Equal texts form a group, whose demand is a vector of those three. Groups are placed largest first,
-each in the shard whose residual capacity has the highest dot product with its demand.
+each in the shard whose residual capacity has the highest weighted dot product with its demand.
 
 To share out that work, groups are sorted into tiers by their order of magnitude, and a tier is
 dealt into lots of a fixed size. Each lot fills its part of the room that the larger tiers have
@@ -23,6 +23,12 @@ from orderfeed.scratch import materialize
 
 LOT_GROUPS = 20_000
 _DEMANDS = ("size", "tokens", "rows")
+# Rows weigh little, as the small groups that come last even them out at hardly any cost in bytes.
+_WEIGHTS = np.array([1.0, 1.0, 0.1])
+# For that, bytes may be off by one typical group, but by no more than this fraction of a shard.
+_MAX_TOLERANCE = 0.01
+# No shard gets further ahead of the emptiest in bytes than by so many groups like the current one.
+_MAX_LEAD = 3
 _TIER_RATIO = 512
 _PARTS_PER_SHARD = 64
 
@@ -33,7 +39,7 @@ def assign_shards(docs: DataFrame, shards: int, lot_groups: int = LOT_GROUPS) ->
     It has ``doc_id``, the text's ``key``, its ``size`` in UTF-8 bytes plus one for a separator, its
     words as ``tokens``, its ``text_crc32``, the ``shard`` and the ``slot`` there, both from 0.
 
-    Bytes come first: a group only goes where its bytes fit, or else where most are left. A group
+    Bytes come first: a shard is passed over if it lacks the room or is far ahead in them. A group
     stays together unless no shard could hold its bytes and it has a row for every shard. Slots
     follow a hash, so a shard is shuffled. The result does not depend on the partitioning.
 
@@ -70,13 +76,15 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
 
 
 def fill(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The shard for each row of ``demands``, in turn. Rows of ``residual`` are used up in place."""
-    chosen = np.zeros(len(demands), np.int32)
-    for group, demand in enumerate(demands):
-        fits = residual[:, 0] >= demand[0]
-        scores = np.where(fits, residual @ demand, -np.inf) if fits.any() else residual[:, 0]
-        chosen[group] = scores.argmax()
-        residual[chosen[group]] -= demand
+    """The shard for each row of ``demands``. The shards' rows of ``residual`` are used up."""
+    chosen, weighted = np.zeros(len(demands), np.int32), demands * _WEIGHTS
+    sizes, room = demands[:, 0], residual[:, 0]
+    tolerance = min(np.median(sizes), _MAX_TOLERANCE * room.mean())
+    for group in np.argsort(-weighted.sum(axis=1), stable=True):
+        most = room.max()
+        needed = min(max(sizes[group], most - _MAX_LEAD * sizes[group]), most) - tolerance
+        chosen[group] = np.where(room >= needed, residual @ weighted[group], -np.inf).argmax()
+        residual[chosen[group]] -= demands[group]
     return chosen
 
 
@@ -122,7 +130,7 @@ def _place_tier(groups: DataFrame, lots: int, room: np.ndarray, totals: np.ndarr
     proportions = room / room.sum(axis=0)
 
     def place_lot(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by([("size", "descending"), ("key", "ascending"), ("part", "ascending")])
+        lot = lot.sort_by([("key", "ascending"), ("part", "ascending")])
         demands = np.column_stack([lot[name] for name in _DEMANDS]) / totals
         return lot.append_column("shard", [fill(demands, proportions * demands.sum(axis=0))])
 
