@@ -63,18 +63,8 @@ def fingerprint(text: Column) -> Column:
 
 def difference(one: Column, other: Column) -> Column:
     """How far two digests are apart, from 0 to ``MAX_DIFFERENCE``. Null if either is null."""
-    total = F.lit(0)
-    for field, cost in enumerate(_STEP_COSTS):
-        steps = F.abs(_number(one, 2 * field, 2) - _number(other, 2 * field, 2))
-        total += cost * F.least(steps, F.lit(_MAX_STEPS))
-
-    def add_32_buckets(total: Column, start: Column) -> Column:
-        planes = (_number(d, start + skip, 8) for d in (one, other) for skip in (0, BUCKETS // 4))
-        return total + bind(F.array(*planes), _quartile_distance)
-
-    starts = F.lit(list(range(_HEADER_DIGITS, _HEADER_DIGITS + BUCKETS // 4, 8)))
-    bounded = F.least(F.aggregate(starts, total, add_32_buckets), F.lit(MAX_DIFFERENCE))
-    return F.when(one.isNotNull() & other.isNotNull(), bounded)
+    unbounded = bind(F.array(one, other), lambda both: _cost(both[0], both[1]))
+    return F.when(one.isNotNull() & other.isNotNull(), F.least(unbounded, F.lit(MAX_DIFFERENCE)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -105,6 +95,20 @@ def _digests(texts: list[bytes]) -> list[str]:
     return [digest.tobytes().hex() for digest in digests]
 
 
+def _cost(one: Column, other: Column) -> Column:
+    header = F.lit(0)
+    for field, cost in enumerate(_STEP_COSTS):
+        steps = F.abs(_number(one, 2 * field, 2) - _number(other, 2 * field, 2))
+        header += cost * F.least(steps, F.lit(_MAX_STEPS))
+
+    def add_32_buckets(total: Column, start: Column) -> Column:
+        planes = (_number(d, start + skip, 8) for d in (one, other) for skip in (0, BUCKETS // 4))
+        return total + bind(F.array(*planes), _quartile_distance)
+
+    starts = F.lit(list(range(_HEADER_DIGITS, _HEADER_DIGITS + BUCKETS // 4, 8)))
+    return F.aggregate(starts, header, add_32_buckets)
+
+
 def _number(digest: Column, start: Column | int, digits: int) -> Column:
     return F.conv(F.substring(digest, start + 1, digits), 16, 10).cast("long")
 
