@@ -43,8 +43,8 @@ def chat_windows(
     the form of ``chat_template``, how many ``repeated_turns`` that starts with, its ``tokens``, and
     ``loss_spans``: ``start`` from 0 and ``length``, in code points, of each new assistant text.
 
-    ``text_tokens`` counts the tokens of a row's text, by default as a third of its bytes. No turn is
-    cut: one that doesn't fit beside the system turn gets a window that is ``over_budget``.
+    ``text_tokens`` counts the tokens of a row's text, by default as a third of its bytes. No turn
+    is cut: one that doesn't fit beside the system turn gets a window that is ``over_budget``.
 
     A null text or role is empty, and rows with a null ``conv_id`` are one conversation. Rows go by
     ``turn``, null last, then by role and a hash of the text; a repeated row is one more turn. Other

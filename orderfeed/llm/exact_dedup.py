@@ -51,8 +51,8 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that ``mark_copies`` keeps, with all their columns."""
-    frequent = _frequent_groups(_digests(docs), counters)
-    rows = wrapped(docs, digest=_digest(), rank=_rank()).join(F.broadcast(frequent), "digest", "left")
+    frequent = F.broadcast(_frequent_groups(_digests(docs), counters))
+    rows = wrapped(docs, digest=_digest(), rank=_rank()).join(frequent, "digest", "left")
     contenders = rows.where(F.isnull("winner") | (F.col("rank") == F.col("winner.rank")))
     return unwrapped(first_per_key(contenders, "digest", F.col("rank")))
 
@@ -87,7 +87,7 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 
 def _frequent_groups(digests: DataFrame, counters: int) -> DataFrame:
-    """Exact ``winner`` and ``group_size`` of at most ``counters`` digests, all frequent ones too."""
+    """Exact ``winner`` and ``group_size`` of the frequent digests: ``counters`` rows at most."""
     summaries = digests.select("digest").mapInArrow(
         partial(misra_gries, counters=counters), "digest binary, seen long"
     )

@@ -85,7 +85,7 @@ def drop_near_copies(
 
 
 def _linked_texts(docs: DataFrame, words: int, search: PathSearch) -> DataFrame:
-    """For each text with copies or links: ``key``, ``class_id``, ``n_links`` and if it ``leads``."""
+    """Per text with copies or links: ``key``, ``class_id``, ``n_links`` and if it ``leads``."""
     if words < 1:
         raise ValueError("A shingle needs at least one word")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
@@ -173,7 +173,8 @@ class _Tiles:
     def __iter__(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Each tile's rows, and the places among them of its two blocks."""
         for tile in self._spans:
-            (left,), (right,) = (self._sides[tile] <= 0).nonzero(), (self._sides[tile] >= 0).nonzero()
+            sides = self._sides[tile]
+            left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
             if len(left) and len(right):
                 yield tile, left, right
 

@@ -33,9 +33,10 @@ def drop_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     covered = covered.select("origin", _merged(F.col("spans")).alias("spans"))
 
     spans = F.coalesce("spans", F.array())
+    rest = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_without(lines, spans))
     cleaned = join_per_key(rows, covered, ["origin"], "left").select(
         "row",
-        F.when(F.isnull("spans"), F.col("row.text")).otherwise(_without(lines, spans)).alias("text"),
+        rest.alias("text"),
         spans.alias("removed_spans"),
         F.aggregate(spans, F.lit(0), lambda n, s: n + s.last - s.first + 1).alias("removed_lines"),
     )

@@ -48,8 +48,8 @@ def allot(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFr
     agree, however the rows are partitioned. ``size`` defaults to the words of ``text``.
 
     A null text or size is 0, and a source of size 0 gets no copies. A null source is a source. Rows
-    of a source that have the same id, or none, draw the same lot. The results replace columns of the
-    same name, and no rows give no rows.
+    of a source that have the same id, or none, draw the same lot. The results replace columns of
+    the same name, and no rows give no rows.
     """
     size = word_count(text_or_empty()) if size is None else F.coalesce(size.cast("long"), F.lit(0))
     rows = wrapped(docs, doc_id=F.col("doc_id"), source=F.col("source").cast("string"), size=size)

@@ -43,11 +43,12 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document. A quarter is ``held_out`` of learning, to measure accuracy."""
+    """The language of every document. A quarter is ``held_out`` of learning, for testing."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     docs = read_table(spark, data_dir, "documents")
     identifier = learn_languages(docs.where(~held_out))
-    return identifier.identify(docs.select("doc_id", held_out.alias("held_out"), "text")).drop("text")
+    texts = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return identifier.identify(texts).drop("text")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

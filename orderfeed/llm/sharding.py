@@ -68,7 +68,7 @@ def assign_shards(docs: DataFrame, shards: int, lot_groups: int = LOT_GROUPS) ->
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
-    """Write ``slot``, ``doc_id`` and ``text`` to a new Parquet folder ``shard=N`` for each shard."""
+    """Write ``slot``, ``doc_id`` and ``text`` to a new Parquet folder ``shard=N`` per shard."""
     texts = docs.select(text_key(text_or_empty()).alias("key"), text_or_empty().alias("text"))
     rows = join_per_key(manifest, first_per_key(texts, "key", F.col("key")), ["key"], "inner")
     rows = rows.select("shard", "slot", "doc_id", "text").repartitionByRange("shard", "slot")
@@ -93,7 +93,7 @@ def _sums() -> list[Column]:
 
 
 def _with_parts(rows: DataFrame, shards: int) -> DataFrame:
-    """Add ``part``, which is 0 but in the oversized groups. There are fewer of those than shards."""
+    """Add ``part``, which is 0 but in oversized groups. Those are fewer than the shards."""
     share = (rows.agg(F.sum("size")).first()[0] or 0) / shards
     oversized = ((F.sum("size") > share) & (F.count("*") >= shards)).alias("oversized")
     keys = [group.key for group in rows.groupBy("key").agg(oversized).where("oversized").collect()]
@@ -101,10 +101,9 @@ def _with_parts(rows: DataFrame, shards: int) -> DataFrame:
     if not keys:
         return whole
     # Counting off the rows also parts those that are equal in every column.
-    copies = rows.where(F.col("key").isin(keys)).withColumn("row_no", F.monotonically_increasing_id())
-    counted = with_running(
-        materialize(copies, "oversized"), ["key"], ["order", "row_no"], place=sum_before(F.lit(1))
-    )
+    copies = rows.where(F.col("key").isin(keys))
+    copies = materialize(copies.withColumn("row_no", F.monotonically_increasing_id()), "oversized")
+    counted = with_running(copies, ["key"], ["order", "row_no"], place=sum_before(F.lit(1)))
     part = F.col("place") % (shards * _PARTS_PER_SHARD)
     return whole.union(counted.select(*rows.columns, part.alias("part")))
 

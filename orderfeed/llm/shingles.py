@@ -48,7 +48,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def min_hashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A row of sampled shingles per text. Two rows agree in a place as often as the sets overlap."""
+    """A row of sampled shingles per text. Two rows agree as much as their sets overlap."""
     starts = starts_of(counts)
     least = [np.minimum.reduceat(hashes * factor, starts) for factor in odd_multipliers(MIN_HASHES)]
     return np.stack(least, axis=1)

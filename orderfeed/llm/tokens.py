@@ -78,7 +78,10 @@ class Vocabulary:
         if not self._ranks:
             return self._general_encoder()
         quick = tiktoken.Encoding(
-            "bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens=self._added
+            "byte-level",
+            pat_str=_BYTE_LEVEL_SPLIT,
+            mergeable_ranks=self._ranks,
+            special_tokens=self._added,
         )
 
         def encode(text: str) -> np.ndarray:
@@ -113,7 +116,7 @@ def _is_plain_byte_level(parsed: dict) -> bool:
 
 
 def _byte_alphabet() -> dict[int, int]:
-    """A vocabulary writes a visible byte as itself, and the others as the characters from 256 on."""
+    """A vocabulary writes a visible byte as itself, and the others as characters from 256 on."""
     hidden = (byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " ")
     return dict(zip(count(256), hidden))
 

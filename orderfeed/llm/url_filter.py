@@ -71,12 +71,12 @@ def judge_urls(
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A to Z in lower
     case, and the path from there to ``?`` or ``#``. The longest rule that fits decides; in a tie
-    that with the longer host, then the one that blocks. Without a rule the vocabulary decides. It is
-    searched in the whole address, percent-decoded and in lower case. A term counts once, and only
-    where no letter touches it.
+    that with the longer host, then the one that blocks. Without a rule the vocabulary decides. It
+    is searched in the whole address, percent-decoded and in lower case. A term counts once, and
+    only where no letter touches it.
 
-    An address that is null or has no ``://`` has an empty host and path. Rows are judged one by one,
-    so repeated rows stay and none give none. The results replace columns of the same name.
+    An address that is null or has no ``://`` has an empty host and path. Rows are judged one by
+    one, so repeated rows stay and none give none. The results replace columns of the same name.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDING))

@@ -21,15 +21,15 @@ DOCUMENT_TYPES = pa.schema(
 )
 # Names that the operators use for their results and working columns, and one that needs quotes.
 CLASHING_NAMES = (
-    "row key order place rank digest winner size copies target rate draw node verdict Score rejected "
-    "origin spans removed_lines length offset sequence_id lot row_no shard slot part host path rule "
-    "tokens number before system slice_no _hash _keys a.b"
+    "row key order place rank digest winner size copies target rate draw node verdict Score "
+    "rejected origin spans removed_lines length offset sequence_id lot row_no shard slot part "
+    "host path rule tokens number before system slice_no _hash _keys a.b"
 ).split()
 
 
 def prose(seed: int, words: int, line_words: int = 12) -> str:
-    chance = random.Random(seed)
-    drawn = ["".join(chance.choices("abdeghiklmnorstu", k=chance.randint(2, 8))) for _ in range(words)]
+    chance, letters = random.Random(seed), "abdeghiklmnorstu"
+    drawn = ["".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(words)]
     return "\n".join(" ".join(drawn[k : k + line_words]) for k in range(0, words, line_words))
 
 
@@ -92,4 +92,5 @@ def bag(rows: list[dict], *columns: str) -> Counter:
 
 
 def runs_python(rows) -> bool:
-    return bool(re.search("Python|Pandas|InArrow", rows._jdf.queryExecution().executedPlan().toString()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Pandas|InArrow", plan))

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from orderfeed.llm import plans
 from orderfeed.llm.exact_dedup import drop_copies, mark_copies, misra_gries
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, bag, document, frame, numbered, run_on_documents, sample_rows
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    bag,
+    document,
+    frame,
+    numbered,
+    run_on_documents,
+    sample_rows,
+)
 
 
 def assert_like_sql(docs, rows: list[dict], **options) -> None:
@@ -47,7 +55,8 @@ def test_a_summary_is_small_and_misses_no_frequent_digest():
     (summary,) = misra_gries(batches, counters=19)
     seen = dict(zip(*summary.to_pydict().values()))
     assert len(seen) <= 19
-    assert all(count - 250 <= seen.get(digest, 0) <= count for digest, count in Counter(stream).items())
+    for digest, count in Counter(stream).items():
+        assert count - 250 <= seen.get(digest, 0) <= count
 
 
 def test_odd_rows(odd_docs):

@@ -91,8 +91,8 @@ def test_the_whole_text_decides_and_no_other_column(spark, identifier, larger_sa
     english, french = (" ".join(d["text"] for d in sample if d["lang"] == n) for n in ("en", "fr"))
     text = english[:20_000] + french[:100_000]
     docs = [document(1, text, "en", "a"), document(None, text, None, None)]
-    found = rows_of(identifier.identify(frame(spark, docs)))
-    assert [(verdict[0], n) for verdict, n in bag(found, "lang_pred", "score").items()] == [("fr", 2)]
+    one, other = rows_of(identifier.identify(frame(spark, docs)))
+    assert one["lang_pred"] == "fr" and one["cross_entropy"] == other["cross_entropy"]
 
 
 def test_a_small_bound_on_the_models_still_tells_languages_apart(spark, sample_dir):

@@ -5,7 +5,15 @@ import pytest
 from orderfeed.llm import plans
 from orderfeed.llm.line_dedup import drop_repeated_lines
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, bag, frame, numbered, prose, run_on_documents, sample_rows
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    bag,
+    frame,
+    numbered,
+    prose,
+    run_on_documents,
+    sample_rows,
+)
 
 
 def cleaned(spark, texts: list[str], **options) -> list[tuple]:
@@ -44,7 +52,8 @@ def test_later_windows_go_and_their_lines_merge(spark):
 
 
 def test_other_window_sizes(spark, no_docs):
-    assert cleaned(spark, ["a,b", "b,c,a"], window_lines=1) == [("a,b", []), ("c", [(0, 0), (2, 2)])]
+    found = cleaned(spark, ["a,b", "b,c,a"], window_lines=1)
+    assert found == [("a,b", []), ("c", [(0, 0), (2, 2)])]
     with pytest.raises(ValueError):
         drop_repeated_lines(no_docs, window_lines=0)
 

@@ -43,7 +43,8 @@ def assert_follows(found: list[dict], docs: list[dict], recipe: Recipe) -> dict:
 def test_the_sample_comes_near_its_targets_without_python(spark, larger_sample_dir):
     mixed = plans.source_mixing(spark, larger_sample_dir)
     found = rows_of(mixed)
-    for source, target in assert_follows(found, sample_rows(larger_sample_dir), plans.RECIPE).items():
+    targets = assert_follows(found, sample_rows(larger_sample_dir), plans.RECIPE)
+    for source, target in targets.items():
         taken = sum(row["taken"] for row in found if row["source"] == source)
         assert taken == pytest.approx(target, rel=0.1)
     assert not runs_python(mixed)
@@ -51,7 +52,8 @@ def test_the_sample_comes_near_its_targets_without_python(spark, larger_sample_d
 
 @pytest.mark.parametrize("budget", [1.0, 2.9, 5.0])
 def test_many_uneven_sources_are_capped_and_reshared(spark, small_slices, budget):
-    docs = [document(n, "w " * (n * n % 97), source=f"s{n}" if n % 3 else "hot") for n in range(240)]
+    sources = [f"s{n}" if n % 3 else "hot" for n in range(240)]
+    docs = [document(n, "w " * (n * n % 97), source=source) for n, source in enumerate(sources)]
     recipe = Recipe((5, 2, 1), budget)
     assert_follows(rows_of(allot(frame(spark, docs), recipe)), docs, recipe)
 

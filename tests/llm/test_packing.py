@@ -49,7 +49,8 @@ def sequences_of(packed: list[dict], capacity: Capacity) -> list[list[int]]:
 def test_the_sample_has_the_tokenizers_ids_in_nearly_the_fewest_sequences(spark, larger_sample_dir):
     packed = rows_of(plans.best_fit_packing(spark, larger_sample_dir))
     expected = expected_pieces(sample_rows(larger_sample_dir))
-    assert bag(packed, *PIECE, "ids_crc32") == Counter((*p[:-1], zlib.crc32(p[-1])) for p in expected)
+    checksummed = Counter((*piece, zlib.crc32(ids)) for *piece, ids in expected)
+    assert bag(packed, *PIECE, "ids_crc32") == checksummed
     fewest = math.ceil(sum(row["length"] for row in packed) / 2048)
     assert len(sequences_of(packed, plans.SEQUENCE)) <= 1.01 * fewest
 
@@ -57,10 +58,10 @@ def test_the_sample_has_the_tokenizers_ids_in_nearly_the_fewest_sequences(spark,
 def test_the_quick_engine_gives_the_tokenizers_ids_for_any_text():
     tokenizer = Tokenizer.from_file(tokenizer_file())
     encode = Vocabulary(tokenizer.to_str()).encoder()
-    parts = st.text() | st.sampled_from([" ", "\n", "\n\n", "\u00a0", "\x1c", "'s", "<|endoftext|>"])
+    tricky = st.sampled_from([" ", "\n", "\n\n", "\u00a0", "\x1c", "'s", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-    @given(st.lists(parts).map("".join))
+    @given(st.lists(st.text() | tricky).map("".join))
     def agrees(text):
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -85,7 +86,7 @@ def test_each_piece_takes_the_sequence_with_the_least_residual_norm():
             after = [*held, length]
             left = 1 - sum(after) / 128, 1 - len(after) / 4, 1 - sum(n * n for n in after) / 8192
             if min(left) >= 0:
-                norms[number] = sum(weight * part**2 for weight, part in zip(capacity.weights, left))
+                norms[number] = np.dot(capacity.weights, np.square(left))
         expected.append(min(norms, key=norms.get, default=len(sequences)))
         sequences += [[]] * (not norms)
         sequences[expected[-1]].append(length)

@@ -9,6 +9,8 @@ from orderfeed.llm.sharding import assign_shards, fill, write_shards
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, bag, document, frame, numbered, prose, sample_rows
 
+PLACE = ("doc_id", "shard", "slot")
+
 
 def assert_complete(manifest: list[dict], docs: list[dict]) -> None:
     encoded = [(doc["doc_id"], (doc["text"] or "").encode()) for doc in docs]
@@ -22,7 +24,8 @@ def assert_complete(manifest: list[dict], docs: list[dict]) -> None:
 
 def spread(manifest: list[dict], column: str, shards: int) -> float:
     """The gap between the fullest and the emptiest shard, over the mean. Rows count as 1."""
-    loads = np.bincount([r["shard"] for r in manifest], [r.get(column, 1) for r in manifest], shards)
+    amounts = [row.get(column, 1) for row in manifest]
+    loads = np.bincount([row["shard"] for row in manifest], amounts, shards)
     return np.ptp(loads) / loads.mean()
 
 
@@ -38,7 +41,7 @@ def test_the_sample_is_balanced_in_all_three_with_equal_texts_together(spark, la
 def test_many_lots_stay_balanced_whatever_the_partitioning(spark, small_slices):
     docs = numbered(prose(n, 1 + n * n % 61) for n in range(3000))
     manifests = [rows_of(assign_shards(frame(spark, docs, n), 5, lot_groups=300)) for n in (1, 6)]
-    assert bag(manifests[0], "doc_id", "shard", "slot") == bag(manifests[1], "doc_id", "shard", "slot")
+    assert bag(manifests[0], *PLACE) == bag(manifests[1], *PLACE)
     assert_complete(manifests[0], docs)
     assert all(spread(manifests[0], column, 5) < 0.03 for column in ("size", "tokens", "rows"))
 
@@ -63,7 +66,7 @@ def test_odd_rows_come_back_from_the_written_shards(spark, odd_docs, tmp_path):
     assert_complete(rows_of(manifest), ODD_DOCUMENTS)
     write_shards(odd_docs, manifest, str(tmp_path / "shards"))
     written = rows_of(spark.read.parquet(str(tmp_path / "shards")))
-    assert bag(written, "doc_id", "shard", "slot") == bag(rows_of(manifest), "doc_id", "shard", "slot")
+    assert bag(written, *PLACE) == bag(rows_of(manifest), *PLACE)
     assert bag(written, "doc_id", "text") == Counter(
         (doc["doc_id"], doc["text"] or "") for doc in ODD_DOCUMENTS
     )
