@@ -38,7 +38,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document zero to three times, under its own id, so that the sources meet their weights."""
+    """Each document zero to three times, under its own id, so that sources meet their weights."""
     return mix(docs.select(*DOCUMENT_COLUMNS), RECIPE)
 
 
