@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from orderfeed.schema import ORDER_COLUMNS
 
@@ -13,10 +13,17 @@ NUMBER_FIELDS = ("price", "quantity")
 DATE_FIELDS = ("order_date", "delivery_date")
 
 # JSON has no numbers for these prices, so they travel as strings.
-_NON_FINITE_PRICES = ('"NaN"', '"Infinity"', '"-Infinity"')
+_NON_FINITE_PRICES = ("NaN", "Infinity", "-Infinity")
 
-# Random, so that no message can bring it along.
+# Random, so that no message can bring them along.
 _CLOSING_NAME = secrets.token_hex(6)
+_NUMBER_MARK = f"#{secrets.token_hex(6)}"
+
+# The next JSON number, after all that lies before it. Strings are passed over whole.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
 
 
 def order_message() -> Column:
@@ -35,23 +42,26 @@ def sent_fields(names: Sequence[str]) -> StructType:
     Parsing straight to the order's types would accept dates such as ``2025`` and would let an
     earlier value of a repeated name stand in for a mistyped last one.
     """
-    return StructType(
-        [StructField(n, VariantType() if n in NUMBER_FIELDS else StringType()) for n in names]
-    )
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def sent_text(sent: Column) -> Column:
+    """A field of a ``sent_fields`` struct: a string unescaped, and any other value as its JSON."""
+    unmarked = F.regexp_replace(sent, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(sent.contains(_NUMBER_MARK), unmarked).otherwise(sent)
 
 
 def typed_field(message: Column, name: str) -> Column:
     """Field ``name`` of a ``sent_fields`` struct in the order's type, or null if it is mistyped."""
     sent = message[name]
-    if name == "price":
-        text = F.to_json(sent)
-        non_finite = F.when(text.isin(*_NON_FINITE_PRICES), sent.try_cast("double"))
-        return F.coalesce(text.try_cast("double"), non_finite)
-    if name == "quantity":
-        return F.when(F.schema_of_variant(sent) == "BIGINT", F.to_json(sent).try_cast("int"))
     if name in DATE_FIELDS:
-        return F.when(sent.rlike(r"^\d{4}-\d{2}-\d{2}"), sent.try_cast("date"))
-    return sent
+        return F.when(sent.rlike(r"^\d{4}-\d\d-\d\d(\z|[ T]\d\d?:\d\d)"), sent.try_cast("date"))
+    if name not in NUMBER_FIELDS:
+        return sent_text(sent)
+    number = F.when(sent.startswith(_NUMBER_MARK), F.substr(sent, F.lit(len(_NUMBER_MARK) + 1)))
+    if name == "price":
+        return number.when(sent.isin(*_NON_FINITE_PRICES), sent).try_cast("double")
+    return number.try_cast("int")
 
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
@@ -59,13 +69,19 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: DataTy
 
     ``from_json`` alone is too forgiving, so the text goes into an envelope. It would ignore what
     follows the first value; here a closing entry must come right behind it. It would also read on
-    after a syntax error inside a field; the envelope has a column that reports those.
+    after a syntax error inside a field; the envelope has a column that reports those. And it would
+    turn ``1.50`` into ``1.5``, so numbers pass through it as marked strings; see ``sent_text``.
     """
+    text = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     envelope = F.concat(F.lit('{"entries":{"":'), text, F.lit(f',"{_CLOSING_NAME}":null}}}}'))
     envelope_type = (
         StructType().add("entries", MapType(StringType(), data_type)).add("broken", StringType())
     )
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    options = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "broken",
+    }
     # The one-row explode keeps filters from being pushed below the parse, which would repeat it.
     parsed = F.explode(F.array(F.from_json(envelope, envelope_type, options)))
 

@@ -25,10 +25,10 @@ _TEXT_FIELDS = """
     any_value(value ->> '$') FILTER (key = 'delivery_date') AS delivery_date
 """
 
-TYPED_DATES = r"""
-    TRY_CAST(regexp_extract(order_date, '^(\d{4}-\d\d-\d\d)($|[ T])', 1) AS DATE) AS order_date,
-    TRY_CAST(regexp_extract(delivery_date, '^(\d{4}-\d\d-\d\d)($|[ T])', 1) AS DATE)
-        AS delivery_date
+_DATE = r"'^(\d{4}-\d\d-\d\d)($|[ T]\d\d?:\d\d)'"
+TYPED_DATES = f"""
+    TRY_CAST(regexp_extract(order_date, {_DATE}, 1) AS DATE) AS order_date,
+    TRY_CAST(regexp_extract(delivery_date, {_DATE}, 1) AS DATE) AS delivery_date
 """
 
 # `messages`: every record of order_log with its text and its ten order columns.

@@ -90,6 +90,7 @@ def test_quantity_takes_only_whole_numbers_of_32_bits(spark):
 def test_a_date_must_be_whole_and_possible(spark):
     with_time = ['"2024-02-29"', '"2024-02-29 10:00:00"', '"2024-02-29T23:30:00-08:00"']
     refused = ['"2025-02-29"', '"2025"', '"2025-3-1"', '"2025/03/01"', '"soon"', "20250301"]
+    refused += ['"2025-03-01 soon"', '"2025-03-01Tomorrow"']
     expected = dict.fromkeys(with_time, date(2024, 2, 29)) | dict.fromkeys(refused)
     assert decoded(spark, "order_date", expected) == expected
 
@@ -99,6 +100,37 @@ def test_other_values_in_a_text_field_become_their_json(spark):
     assert decoded(spark, "order_id", expected) == expected
 
 
+def test_a_number_in_a_text_field_keeps_the_digits_that_were_sent(spark):
+    sent = ["1.50", "1.5", "1e3", "-0", "12345678901234567890.1", "12345678901234567890.2"]
+    sent += ['{"order_id":1.50,"b":["2.50",-1E+2]}']
+    assert decoded(spark, "order_id", sent) == {text: text for text in sent}
+    assert decoded(spark, "order_id", [r'"a\":1.50,\\"']) == {r'"a\":1.50,\\"': 'a":1.50,\\'}
+
+
+def test_a_price_keeps_the_sign_of_zero_and_an_odd_object_costs_only_its_field(spark):
+    found = decoded(spark, "price", ["-0.0", '{"a":1,"a":2}'])
+    assert repr([*found.values()]) == "[-0.0, None]"
+    sent = '{"price":{"a":1,"a":2},"order_date":"2025-03-01 soon"}'
+    profile = profile_fields(records(spark, sent))
+    assert values(profile, "field_name", "lost_values") == [("order_date", 1), ("price", 1)]
+
+
+def test_numbers_that_json_does_not_have_make_a_message_unreadable(spark):
+    numbers = ["NaN", "Infinity", "-Infinity", "+INF", "01", "1.", "+1", "{1:2}"]
+    names = ["price", "order_id", "unknown"]
+    texts = [f'{{"user_id":"A","{name}":{number}}}' for name in names for number in numbers]
+    assert set(values(decode_and_screen(records(spark, *texts)), "user_id", "reason")) == {
+        (None, "not_object")
+    }
+    assert profile_fields(records(spark, *texts)).isEmpty()
+
+
+def test_a_long_message_with_many_numbers_and_escapes(spark):
+    sent = {"other": list(range(50_000)), "product_name": '"\\' * 50_000, "quantity": 3}
+    found = values(decode(records(spark, sent)), "product_name", "quantity")
+    assert found == [(sent["product_name"], 3)]
+
+
 def test_names_match_exactly_and_the_last_one_wins(spark):
     messages = records(
         spark,
