@@ -4,6 +4,7 @@
 first offset that has not been read. ``progress`` is the service's log of batches.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -18,6 +19,7 @@ from orderfeed.scratch import materialize
 DEFAULT_BATCH_RECORDS = 3000
 POSITIONS_SCHEMA = "partition_id bigint, next_offset bigint"
 
+_LITERAL_BOUNDS = 32
 _WORD_BITS = 64
 _LAG_BLOCK = 1024
 
@@ -68,7 +70,16 @@ def valid_or_latest(positions: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records, batch or stream, from the positions on; all of a partition that has none."""
+    """The records, batch or stream, from the positions on; all of a partition that has none.
+
+    A join can't skip files, so partitions with similar positions first get a common literal bound.
+    """
+    starts = sorted(positions.select("next_offset", "partition_id").dropna().collect())
+    band = max(1, math.ceil(len(starts) / _LITERAL_BOUNDS))
+    for first in range(0, len(starts), band):
+        offsets, partitions = zip(*starts[first : first + band], strict=True)
+        is_behind = F.col("partition_id").isin(*partitions) & (F.col("msg_offset") < offsets[0])
+        records = records.where(~is_behind)
     return (
         join_per_key(records, positions, ["partition_id"], "left")
         .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))

@@ -94,7 +94,7 @@ def _parent_pointers(snapshots: DataFrame) -> DataFrame:
 
 
 def _doubled(nodes: DataFrame) -> DataFrame:
-    """Marked snapshots mark the ancestor they point at, and all pointers jump on from there."""
+    """Marked snapshots mark the ancestor they point at, and unfinished pointers jump on."""
     onward = nodes.select(
         F.col("snapshot_id").alias("ancestor"),
         F.struct("ancestor", "links", "at_root").alias("next"),
@@ -102,14 +102,16 @@ def _doubled(nodes: DataFrame) -> DataFrame:
     marks = nodes.where("in_current_line").select(
         F.col("ancestor").alias("snapshot_id"), F.lit(True).alias("marked")
     )
+    jumped = join_per_key(nodes.where(~F.col("at_root")), onward, ["ancestor"], "inner").select(
+        "snapshot_id",
+        "next.ancestor",
+        (F.col("links") + F.col("next.links")).alias("links"),
+        "next.at_root",
+        "in_current_line",
+    )
     return (
-        join_per_key(nodes, onward, ["ancestor"], "left")
+        jumped.unionByName(nodes.where("at_root"))
         .join(marks.distinct(), "snapshot_id", "left")
-        .select(
-            "snapshot_id",
-            "next.ancestor",
-            (F.col("links") + F.col("next.links")).alias("links"),
-            "next.at_root",
-            (F.col("in_current_line") | F.col("marked").isNotNull()).alias("in_current_line"),
-        )
+        .withColumn("in_current_line", F.col("in_current_line") | F.col("marked").isNotNull())
+        .drop("marked")
     )
