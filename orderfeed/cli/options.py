@@ -9,21 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderfeed.operators.offsets import DEFAULT_BATCH_RECORDS, POSITIONS_SCHEMA, saved_positions
 from orderfeed.sources.archive import ArchivedTopic
-from orderfeed.sources.folder_topic import DEFAULT_FILE_RECORDS, DEFAULT_PARTITIONS, FolderTopic
+from orderfeed.sources.folder_topic import DEFAULT_PARTITIONS, FolderTopic
 from orderfeed.sources.kafka import DEFAULT_TOPIC, KafkaTopic
 from orderfeed.sources.topic import EARLIEST, LATEST, ReadOptions
 from orderfeed.streaming.job import MicroBatchJob
+from orderfeed.tables.catalog_table import CatalogTable
+from orderfeed.tables.order_table import OrderTable
+from orderfeed.tables.warehouse import Warehouse
 
 
-def add_command(commands, run: Callable) -> argparse.ArgumentParser:
-    """A command named and described after the function ``run``, with the option --warehouse."""
+def add_command(commands, run: Callable, by_name: bool = False) -> argparse.ArgumentParser:
+    """A command named and described after the function ``run``, with the option --warehouse.
+
+    One that needs only the order table can take it ``by_name`` from a catalog instead.
+    """
+    command = add_bare_command(commands, run)
+    where = command.add_mutually_exclusive_group(required=True)
+    where.add_argument("--warehouse", help="folder of the tables")
+    if by_name:
+        add_catalog_table(where)
+    return command
+
+
+def add_bare_command(commands, run: Callable) -> argparse.ArgumentParser:
     name = run.__name__.replace("_", "-")
     command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-    command.add_argument("--warehouse", required=True, help="folder of the tables")
-    command.set_defaults(run=run)
+    command.set_defaults(run=run, catalog_table=None)
     return command
 
 
+def add_catalog_table(command) -> None:
+    command.add_argument("--catalog-table", help="the order table is this one of a Spark catalog")
+
+
+def open_orders(spark: SparkSession, args: argparse.Namespace) -> OrderTable | CatalogTable:
+    if args.catalog_table:
+        return CatalogTable(spark, args.catalog_table)
+    return Warehouse(spark, args.warehouse).orders
+
+
 def add_topic(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--topic",
@@ -36,13 +60,7 @@ def add_topic(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--partitions",
         type=int,
-        help="of a new folder topic, or of a Kafka topic if the given offsets leave some out",
-    )
-    command.add_argument(
-        "--file-records",
-        type=int,
-        default=DEFAULT_FILE_RECORDS,
-        help="most records in a file of a new folder topic (default: %(default)s)",
+        help="of a folder topic, or of a Kafka topic if the given offsets leave some out",
     )
 
 
@@ -60,7 +78,7 @@ def add_reading(command: argparse.ArgumentParser) -> None:
         "--max-records",
         type=int,
         default=DEFAULT_BATCH_RECORDS,
-        help="most records in a micro-batch, 0 for no limit (default: %(default)s)",
+        help="most records per batch from Kafka or an archive, 0 for any (default: %(default)s)",
     )
     command.add_argument(
         "--fail-on-data-loss",
@@ -89,8 +107,7 @@ def open_topic(
         return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, settings, args.partitions or 1)
     if args.topic.startswith("archive:"):
         return ArchivedTopic(spark, args.topic.removeprefix("archive:"))
-    partitions = args.partitions or DEFAULT_PARTITIONS
-    return FolderTopic(spark, args.topic).create_if_absent(partitions, args.file_records)
+    return FolderTopic(spark, args.topic, args.partitions or DEFAULT_PARTITIONS).create_if_absent()
 
 
 def read_options(args: argparse.Namespace, start: str | DataFrame = LATEST) -> ReadOptions:

@@ -1,7 +1,7 @@
 """Commands that read or write a topic."""
 
 import time
-from argparse import Namespace
+from argparse import BooleanOptionalAction, Namespace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -9,14 +9,20 @@ from pyspark.sql import SparkSession
 from orderfeed.cli import options
 from orderfeed.operators.merge import Duplicates
 from orderfeed.schema import GROUP_OFFSETS_SCHEMA
+from orderfeed.sources.message_lines import read_message_lines
 from orderfeed.streaming import trackers
 from orderfeed.streaming.consumer import TEXT_RECORD_SCHEMA, ConsumerGroup, Deliver, text_reader
 from orderfeed.streaming.drills import acceptance_run
-from orderfeed.streaming.publisher import folder_watcher, load_orders, send_and_watch, send_load
+from orderfeed.streaming.publisher import (
+    folder_watcher,
+    load_orders,
+    send_and_watch,
+    send_as_they_are,
+    send_load,
+)
 from orderfeed.streaming.service import DAILY_PROCESSOR, OrderService, ServiceOptions
-from orderfeed.tables.catalog_table import CatalogTable
+from orderfeed.tables.catalog_table import PARQUET, CatalogTable
 from orderfeed.tables.maintenance import append_compacting
-from orderfeed.tables.order_table import DEFER_SHARE
 from orderfeed.tables.table import Table
 from orderfeed.tables.warehouse import Warehouse
 
@@ -41,11 +47,23 @@ def register(commands) -> None:
     command.add_argument(
         "--watch", type=float, metavar="SECONDS", help="wait after each pass, then show new rows"
     )
+    options.add_catalog_table(command)
+
+    command = options.add_bare_command(commands, send)
+    options.add_topic(command)
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="text files with one message on each line, and no keys")
+    source.add_argument("--parquet", help="rows with msg_value and, unless --no-keys, msg_key")
+    command.add_argument("--keys", action=BooleanOptionalAction, default=True, help="send the keys")
+    command.add_argument(
+        "--order-by", nargs="+", default=[], metavar="COLUMN", help="order of each key's messages"
+    )
 
     command = options.add_command(commands, watch_files)
     options.add_topic(command)
     options.add_run(command)
     command.add_argument("--files", required=True, help="folder of JSON arrays of orders")
+    command.add_argument("--files-per-send", type=int, help="default: all that are waiting")
 
     command = options.add_command(commands, consume)
     options.add_reading(command)
@@ -63,7 +81,7 @@ def register(commands) -> None:
     options.add_start(command)
     command.add_argument("--output", required=True, help="table for the result")
 
-    command = options.add_command(commands, accept)
+    command = options.add_command(commands, accept, by_name=True)
     options.add_topic(command)
     command.add_argument("--orders", required=True, help="Parquet test orders, with seq_no")
     command.add_argument("--wait", type=float, default=20, help="seconds that the service may take")
@@ -79,11 +97,14 @@ def serve(spark: SparkSession, args: Namespace) -> None:
         duplicates=args.duplicates,
         quarantine=args.quarantine,
         wall_clock=args.wall_clock,
+        settle_every=args.settle_every,
     )
     in_catalog = args.catalog_table and CatalogTable(spark, args.catalog_table, args.table_format)
-    service = OrderService(Warehouse(spark, args.warehouse, args.defer_share), settings, in_catalog)
+    service = OrderService(Warehouse(spark, args.warehouse), settings, in_catalog)
     read = options.read_options(args, options.starting_offsets(spark, args))
     options.run_job(service.job(options.open_topic(spark, args), args.checkpoint, read), args)
+    if args.catch_up:
+        service.settle()
 
 
 def serve_daily(spark: SparkSession, args: Namespace) -> None:
@@ -99,15 +120,23 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     if args.watch is None:
         send_load(orders, topic)
         return
-    for newest in send_and_watch(orders, topic, warehouse.orders, lambda: time.sleep(args.watch)):
+    table = options.open_orders(spark, args)
+    for newest in send_and_watch(orders, topic, table, lambda: time.sleep(args.watch)):
         newest.show()
 
 
+def send(spark: SparkSession, args: Namespace) -> None:
+    """Send ready-made messages as they are, with or without keys."""
+    rows = read_message_lines(spark, args.lines) if args.lines else spark.read.parquet(args.parquet)
+    send_as_they_are(rows, options.open_topic(spark, args), args.order_by, args.keys)
+
+
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Send the orders of every file that appears in a folder, once and under their own ids."""
     rejected = Warehouse(spark, args.warehouse).table("rejected_files")
     topic = options.open_topic(spark, args)
-    options.run_job(folder_watcher(args.files, topic, args.checkpoint, rejected), args)
+    watcher = folder_watcher(args.files, topic, args.checkpoint, rejected, args.files_per_send)
+    options.run_job(watcher, args)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -139,7 +168,7 @@ def accept(spark: SparkSession, args: Namespace) -> int:
     checks = acceptance_run(
         spark.read.parquet(args.orders),
         options.open_topic(spark, args),
-        Warehouse(spark, args.warehouse).orders,
+        options.open_orders(spark, args),
         wait=lambda: time.sleep(args.wait),
     )
     checks.show()
@@ -166,12 +195,11 @@ def _add_service_options(command, defaults: ServiceOptions) -> None:
         "--wall-clock", action="store_true", help="date rows by their merge, not their arrival"
     )
     command.add_argument(
-        "--defer-share",
-        type=float,
-        default=DEFER_SHARE,
-        help="rewrite files once changes pass this share of the table (default: %(default)s)",
+        "--settle-every",
+        type=int,
+        help="write merges into the partitions once so many are pending (default: %(default)s)",
     )
-    command.add_argument("--catalog-table", help="merge into this table of a Spark catalog instead")
+    options.add_catalog_table(command)
     command.add_argument(
-        "--table-format", default="iceberg", help="for creating that table (default: %(default)s)"
+        "--table-format", default=PARQUET, help="for creating that table (default: %(default)s)"
     )

@@ -1,12 +1,12 @@
 """Commands that query, change or look after the order table."""
 
 from argparse import Namespace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from orderfeed.cli.options import add_command, instant
+from orderfeed.cli.options import add_command, add_topic, instant, open_orders, open_topic
 from orderfeed.operators import reports
 from orderfeed.operators.encode import encode
 from orderfeed.operators.merge import Duplicates
@@ -14,18 +14,27 @@ from orderfeed.schema import BACKLOG_ORDER, BY_CATEGORY, BY_CATEGORY_AND_DAY
 from orderfeed.sources.message_lines import write_message_lines
 from orderfeed.tables import maintenance
 from orderfeed.tables.backlog import at_batch_time
-from orderfeed.tables.order_table import OrderTable
+from orderfeed.tables.layout import Selection
 from orderfeed.tables.warehouse import Warehouse
 
 _LAYOUTS = {"category": BY_CATEGORY, "daily": BY_CATEGORY_AND_DAY}
 
 
 def register(commands) -> None:
-    command = add_command(commands, query)
+    command = add_command(commands, query, by_name=True)
     command.add_argument("--order-id", required=True)
     command.add_argument("--product-name", required=True)
 
-    add_command(commands, lookup).add_argument("ids", nargs="+", metavar="ORDER_ID")
+    add_command(commands, lookup, by_name=True).add_argument("ids", nargs="+", metavar="ORDER_ID")
+
+    command = add_command(commands, select, by_name=True)
+    command.add_argument("--category", action="append", help="may be given several times")
+    command.add_argument(
+        "--no-category", action="append_const", dest="category", help="rows that have none"
+    )
+    command.add_argument("--first-day", type=date.fromisoformat, help="earliest order date")
+    command.add_argument("--last-day", type=date.fromisoformat, help="latest order date")
+    command.add_argument("--rows", type=int, default=reports.PREVIEW_ROWS, help="rows to show")
 
     command = add_command(commands, sql)
     command.add_argument("statement")
@@ -49,8 +58,9 @@ def register(commands) -> None:
         "--parquet", required=True, help="the order columns, batch_id, batch_time and seq_no"
     )
 
-    doomed = add_command(commands, delete).add_mutually_exclusive_group(required=True)
-    doomed.add_argument("--where", help="a SQL condition, such as \"order_id IN ('A', 'B')\"")
+    doomed = add_command(commands, delete, by_name=True).add_mutually_exclusive_group(required=True)
+    doomed.add_argument("--ids", nargs="+", metavar="ORDER_ID")
+    doomed.add_argument("--where", help="a SQL condition, such as \"order_status = 'Cancelled'\"")
     doomed.add_argument("--parquet", help="a list with the column order_id")
 
     add_command(commands, export).add_argument("--to", required=True, help="a new folder")
@@ -59,17 +69,25 @@ def register(commands) -> None:
     )
     add_command(commands, migrate).add_argument("--layout", choices=_LAYOUTS, required=True)
     add_command(commands, repair)
+    add_topic(add_command(commands, mend))
     add_command(commands, history).add_argument("--rows", type=int, default=reports.PREVIEW_ROWS)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Show 20 rows of the order table, and count those with an order id and product name."""
-    reports.preview_and_count(_orders(spark, args).read(), args.order_id, args.product_name).show()
+    orders = open_orders(spark, args).read()
+    reports.preview_and_count(orders, args.order_id, args.product_name).show()
 
 
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Show the rows of some orders."""
-    _orders(spark, args).lookup(args.ids).show(truncate=False)
+    open_orders(spark, args).lookup(args.ids).show(truncate=False)
+
+
+def select(spark: SparkSession, args: Namespace) -> None:
+    """Show the orders of some categories and days, reading only their partitions."""
+    selection = Selection(args.category, args.first_day, args.last_day)
+    open_orders(spark, args).select(selection).show(args.rows)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -87,37 +105,40 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one decoded batch into the order table."""
     batch_time = F.lit(args.batch_time or datetime.now(UTC))
     changes = spark.read.parquet(args.parquet).withColumn("updated_time", batch_time)
-    _orders(spark, args).merge(changes, ["seq_no"], duplicates=args.duplicates)
+    open_orders(spark, args).merge(changes, ["seq_no"], duplicates=args.duplicates)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge a whole backlog of decoded batches as one commit."""
-    _orders(spark, args).merge(at_batch_time(spark.read.parquet(args.parquet)), BACKLOG_ORDER)
+    open_orders(spark, args).merge(at_batch_time(spark.read.parquet(args.parquet)), BACKLOG_ORDER)
 
 
 def delete(spark: SparkSession, args: Namespace) -> None:
     """Delete the rows that meet a condition or whose order id is on a list."""
+    orders = open_orders(spark, args)
     if args.where:
-        _orders(spark, args).delete_where(F.expr(args.where))
+        orders.delete_where(args.where)
+    elif args.ids:
+        orders.delete_orders(spark.range(1).select(F.explode(F.lit(args.ids)).alias("order_id")))
     else:
-        _orders(spark, args).delete_orders(spark.read.parquet(args.parquet))
+        orders.delete_orders(spark.read.parquet(args.parquet))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write every row of the order table as a JSON message, one on each line."""
-    write_message_lines(encode(_orders(spark, args).read()), args.to)
+    write_message_lines(encode(open_orders(spark, args).read()), args.to)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Write deferred changes into the table's files, and combine those that are small."""
-    orders = _orders(spark, args)
+    """Write pending changes into the table's files, and combine those that are small."""
+    orders = open_orders(spark, args)
     orders.settle()
     maintenance.compact(orders, args.target_bytes)
 
 
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the order table in the other partition layout."""
-    maintenance.change_layout(_orders(spark, args), _LAYOUTS[args.layout])
+    maintenance.change_layout(open_orders(spark, args), _LAYOUTS[args.layout])
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -126,10 +147,11 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     maintenance.repair(warehouse.orders, warehouse.table("removed_rows"))
 
 
-def history(spark: SparkSession, args: Namespace) -> None:
-    """Show the last commits to the order table."""
-    _orders(spark, args).history().orderBy(F.desc("version")).show(args.rows)
+def mend(spark: SparkSession, args: Namespace) -> None:
+    """Insert the orders that the table has missed from the topic, and correct its stale rows."""
+    maintenance.mend(open_orders(spark, args), open_topic(spark, args).records())
 
 
-def _orders(spark: SparkSession, args: Namespace) -> OrderTable:
-    return Warehouse(spark, args.warehouse).orders
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Show the last commits to the order table, with the rows that each changed."""
+    open_orders(spark, args).accounts(args.rows).orderBy(F.desc("version")).show(args.rows)

@@ -1,20 +1,20 @@
 """Choosing rows by order id. Ids are compared exactly, and a null id matches nothing."""
 
-import heapq
 import operator
 from collections.abc import Iterable
 from functools import reduce
-from itertools import pairwise
-from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import has_id
 from orderfeed.operators.skew import join_per_key
+from orderfeed.operators.timeline import previous, with_running
+from orderfeed.scratch import cached
 
-MAX_IDS_FOR_RANGES = 200_000
 _RANGES = 32
+# Ids that agree in so many characters are as alike as can be.
+_COMPARED_CHARACTERS = 40
 
 
 def order_ids(rows: DataFrame) -> DataFrame:
@@ -34,23 +34,33 @@ def only_orders(rows: DataFrame, listed: DataFrame) -> DataFrame:
 
 def without_orders(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """The ``rows`` whose order id is not in ``listed``. Rows with a null id always stay."""
-    return join_per_key(rows, order_ids(listed), ["order_id"], "left_anti")
+    return _around_null_ids(rows, order_ids(listed), "left_anti")
+
+
+def with_order_facts(rows: DataFrame, per_order: DataFrame) -> DataFrame:
+    """Add the columns of the row that ``per_order`` has for the order id, if there is one."""
+    return _around_null_ids(rows, per_order, "left")
 
 
 def id_ranges(listed: DataFrame) -> Column:
     """A filter that all ids of ``listed`` pass and that, unlike a join, lets Parquet skip pages.
 
-    The sorted ids are split into a few ranges where neighbours are least alike. A list of more than
-    ``MAX_IDS_FOR_RANGES`` ids gives a filter that passes everything, leaving the work to the join.
+    The sorted ids are split into a few ranges where neighbours have the least in common.
     """
-    ids = sorted(row.order_id for row in order_ids(listed).take(MAX_IDS_FOR_RANGES + 1))
-    if not ids or len(ids) > MAX_IDS_FOR_RANGES:
-        return F.lit(bool(ids))
 
-    def likeness_to_previous(place: int) -> int:
-        return len(commonprefix(ids[place - 1 : place + 1]))
+    def agree_up_to(length: Column) -> Column:
+        return F.left("order_id", length) == F.left("before", length)
+
+    likeness = F.size(F.filter(F.sequence(F.lit(0), F.lit(_COMPARED_CHARACTERS)), agree_up_to))
+    with cached(order_ids(listed)) as ids:
+        neighbours = with_running(ids, [], ["order_id"], before=previous(F.col("order_id")))
+        starts = sorted(neighbours.orderBy(likeness, "order_id").take(_RANGES))
+        ends = [*(start.before for start in starts[1:]), ids.agg(F.max("order_id")).first()[0]]
+    ranges = (F.col("order_id").between(start.order_id, end) for start, end in zip(starts, ends))
+    return reduce(operator.or_, ranges, F.lit(False))
+
 
-    starts = sorted(heapq.nsmallest(_RANGES - 1, range(1, len(ids)), key=likeness_to_previous))
-    bounds = pairwise([0, *starts, len(ids)])
-    ranges = (F.col("order_id").between(ids[start], ids[end - 1]) for start, end in bounds)
-    return reduce(operator.or_, ranges)
+def _around_null_ids(rows: DataFrame, per_order: DataFrame, how: str) -> DataFrame:
+    """Null ids are frequent and match nothing, so they pass by the join and its shuffle."""
+    joined = join_per_key(rows.where(has_id()), per_order, ["order_id"], how)
+    return joined.unionByName(rows.where(~has_id()), allowMissingColumns=True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import first_row, has_id, last_row
-from orderfeed.operators.lookup import only_orders, order_ids, without_orders
+from orderfeed.operators.lookup import only_orders, order_ids, with_order_facts, without_orders
 from orderfeed.operators.skew import join_per_key
 from orderfeed.schema import UPDATED_COLUMNS
 
@@ -80,19 +80,20 @@ def merge(
     order_by: Sequence[str],
     updated: Sequence[str] = UPDATED_COLUMNS,
     broadcast: bool = False,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """The rows after all ``changes``, with ``merge_action``: inserted, updated or kept.
 
     This is a left join and an anti join, since a full outer join could neither broadcast a small
     batch nor split a hot id. Ask to ``broadcast`` only if the size of the changes has been checked;
-    otherwise Spark decides.
+    otherwise Spark decides. If ``stored`` is a part of the rows ``among``, no id of those is new.
     """
     net = net_changes(changes, stored.columns, order_by, updated)
     updates = _as_updates(net, updated)
     if broadcast:
         updates = F.broadcast(updates)
-    existing = _updated(join_per_key(stored, updates, ["order_id"], "left"), updated)
-    new = net.join(_matched_ids(stored, updates), "order_id", "left_anti")
+    existing = _updated(with_order_facts(stored, updates), updated)
+    new = net.join(_matched_ids(among or stored, updates), "order_id", "left_anti")
     return _with_inserts(existing, new, changes)
 
 
@@ -116,7 +117,7 @@ def merge_keeping_copies(
         last_row(updated, order_by).alias("_update"),
     )
     updates = spans.select("order_id", "_update")
-    existing = _updated(join_per_key(stored, updates, ["order_id"], "left"), updated)
+    existing = _updated(with_order_facts(stored, updates), updated)
 
     sent_again = F.col("_last_batch") > F.col("_first_batch")
     new_spans = spans.join(_matched_ids(stored, spans), "order_id", "left_anti").withColumn(
@@ -140,14 +141,14 @@ def merge_with_deletes(
         deletes.where(has_id()).groupBy("order_id").agg(F.max("requested_at").alias("_deleted_at"))
     )
     never_deleted = F.col("_deleted_at").isNull()
-    surviving = join_per_key(changes, last_deletes, ["order_id"], "left").where(
+    surviving = join_per_key(changes.where(has_id()), last_deletes, ["order_id"], "left").where(
         never_deleted | (F.col("_deleted_at") <= F.col("updated_time"))
     )
     net = net_changes(surviving, stored.columns, ["updated_time", *order_by])
 
     # Deletes and updates reach the stored rows in one join, so these are shuffled once at most.
     fates = _as_updates(net, UPDATED_COLUMNS).join(last_deletes, "order_id", "full")
-    spared = join_per_key(stored, fates, ["order_id"], "left").where(never_deleted)
+    spared = with_order_facts(stored, fates).where(never_deleted)
     spared_ids = order_ids(stored).join(last_deletes, "order_id", "left_anti")
     new = net.join(spared_ids, "order_id", "left_anti")
     return _with_inserts(_updated(spared.drop("_deleted_at"), UPDATED_COLUMNS), new, changes)

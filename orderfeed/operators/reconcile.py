@@ -7,11 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import first_row, has_id, last_row
-from orderfeed.operators.lookup import only_orders, order_ids
+from orderfeed.operators.lookup import only_orders, order_ids, with_order_facts
+from orderfeed.operators.merge import net_changes
 from orderfeed.operators.skew import join_per_key
-from orderfeed.schema import ARRIVAL_ORDER, RECORD_ID, SET_ONCE_COLUMNS, STATE_COLUMNS
+from orderfeed.schema import (
+    ARRIVAL_ORDER,
+    RECORD_ID,
+    SET_ONCE_COLUMNS,
+    STATE_COLUMNS,
+    TABLE_COLUMNS,
+    UPDATED_COLUMNS,
+)
 from orderfeed.scratch import materialize
 
+MEND_ACTION = "mend_action"
+
 _IDENTITY = ("order_id", *SET_ONCE_COLUMNS)
 
 
@@ -55,6 +65,33 @@ def stale_rows(messages: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def needed_mends(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The orders that are ``missing`` or have a stale row, with the row that was ``sent``.
+
+    ``messages`` also have the ``updated_time`` that mended rows are to get.
+    """
+    net = net_changes(messages, TABLE_COLUMNS, ARRIVAL_ORDER)
+    state = F.struct(*STATE_COLUMNS)
+    states = stored.where(has_id()).groupBy("order_id")
+    states = states.agg(F.min(state).alias("least"), F.max(state).alias("greatest"))
+    all_agree = state.eqNullSafe(F.col("least")) & state.eqNullSafe(F.col("greatest"))
+    missing, sent = F.isnull("least").alias("missing"), F.struct(*net.columns).alias("sent")
+    return net.join(states, "order_id", "left").where(~all_agree).select("order_id", missing, sent)
+
+
+def mended(stored: DataFrame, mends: DataFrame) -> DataFrame:
+    """The rows after ``needed_mends``, with ``mend_action``: inserted, corrected or kept.
+
+    Unlike a merge, this leaves the rows of a mended order alone if they are right themselves.
+    """
+    sent = F.col("sent")
+    stale = sent.isNotNull() & _state_differs("sent")
+    values = {name: F.when(stale, sent[name]).otherwise(F.col(name)) for name in UPDATED_COLUMNS}
+    values[MEND_ACTION] = F.when(stale, "corrected").otherwise("kept")
+    inserted = mends.where("missing").select("sent.*", F.lit("inserted").alias(MEND_ACTION))
+    return inserted.union(with_order_facts(stored, mends).withColumns(values)[inserted.columns])
+
+
 def unsent_values(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per order and set-once column, the rows holding a value that none of its messages carries."""
     sent = materialize(messages.where(has_id()).groupBy(*_IDENTITY).count(), "sent-values")
@@ -88,10 +125,10 @@ def overtaken_orders(messages: DataFrame) -> DataFrame:
     )
 
 
-def check_delivery(sent: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def check_delivery(sent: DataFrame, since: Column, after: DataFrame) -> DataFrame:
     """Five checks, one row each, that the orders ``sent`` in ``seq_no`` order reached the table.
 
-    ``before`` and ``after`` are the table's rows; ``before`` must hold none of those orders.
+    ``after`` are the table's rows, and ``since`` is its ``last_update`` before they were sent.
     """
     expected = (
         sent.where(has_id())
@@ -102,7 +139,7 @@ def check_delivery(sent: DataFrame, before: DataFrame, after: DataFrame) -> Data
         )
     )
     updated = F.col("updated_time")
-    is_newest = updated.isNotNull() & F.coalesce(updated > last_update(before), F.lit(True))
+    is_newest = updated.isNotNull() & F.coalesce(updated > since, F.lit(True))
     passes = {
         "stored": F.count("*") >= 1,
         "stored_once": F.count("*") == 1,
@@ -111,28 +148,23 @@ def check_delivery(sent: DataFrame, before: DataFrame, after: DataFrame) -> Data
         "fields_intact": F.bool_and(F.struct(*SET_ONCE_COLUMNS) == F.col("sent_fields")),
     }
     verdicts = (
-        join_per_key(after, expected, ["order_id"], "inner")
+        join_per_key(after.where(has_id()), expected, ["order_id"], "inner")
         .groupBy("order_id")
         .agg(*(passed.alias(name) for name, passed in passes.items()))
     )
-    checked = F.lit(order_ids(sent).count()).cast("bigint")
+    for name, rows in {"checked": expected, "table_rows": after}.items():
+        verdicts = verdicts.unionByName(rows.select(F.lit(True).alias(name)), True)
     return (
-        verdicts.agg(*(F.count_if(name).alias(name) for name in passes))
-        .unpivot([], list(passes), "check_name", "passed")
-        .select(
-            "check_name",
-            checked.alias("checked"),
-            (checked - F.col("passed")).alias("failed"),
-            F.lit(after.count()).cast("bigint").alias("table_rows"),
-        )
+        verdicts.agg(*(F.count_if(name).alias(name) for name in verdicts.columns[1:]))
+        .unpivot(["checked", "table_rows"], list(passes), "check_name", "passed")
+        .selectExpr("check_name", "checked", "checked - passed AS failed", "table_rows")
     )
 
 
 def with_other_state(stored: DataFrame, per_order: DataFrame, struct: str) -> DataFrame:
     """Join one row per order, keeping the stored rows whose state isn't that in ``struct``."""
-    other = F.struct(*(f"{struct}.{name}" for name in STATE_COLUMNS))
     joined = join_per_key(stored.where(has_id()), per_order, ["order_id"], "inner")
-    return joined.where(F.struct(*STATE_COLUMNS) != other)
+    return joined.where(_state_differs(struct))
 
 
 def unmatched_values(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -149,6 +181,10 @@ def unmatched_values(rows: DataFrame, known: DataFrame) -> DataFrame:
     return unmatched.drop("value")
 
 
+def _state_differs(struct: str) -> Column:
+    return F.struct(*STATE_COLUMNS) != F.struct(*(f"{struct}.{name}" for name in STATE_COLUMNS))
+
+
 def _by_column(rows: DataFrame) -> DataFrame:
     # Adding zero turns a price of -0.0 into 0.0, so that equal numbers give equal text.
     texts = rows.withColumn("price", F.col("price") + 0.0).withColumns(

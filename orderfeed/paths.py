@@ -45,6 +45,10 @@ class SharedPath:
         """Delete this folder. Only for one that the caller has made itself."""
         self._system.delete(self._path, True)
 
+    def count(self, pattern: str) -> int:
+        """How many paths below this one match. They are not fetched from the JVM."""
+        return len(self._system.globStatus((self / pattern)._path) or ())
+
     def glob(self, pattern: str) -> dict[str, int]:
         """The matching paths below this one, each with its modification time in milliseconds."""
         depth = pattern.count("/") + 1

@@ -1,15 +1,15 @@
 """The backlog committed batch by batch: redelivery, readers, other writers, earlier states."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderfeed.plans.merges import STAGED_BATCH_TIME
-from orderfeed.plans.restore import empty_warehouse, restored_warehouse
-from orderfeed.plans.sql import AS_BATCHED, FINAL_TABLE, MERGED_ROWS, ORDER, STORED_TARGET
-from orderfeed.schema import BACKLOG_ORDER
+from orderfeed.operators.merge import ACTION, merge
+from orderfeed.plans.restore import STAGED_BATCH_TIME, empty_warehouse, restored_warehouse
+from orderfeed.plans.sql import AS_BATCHED, FINAL_TABLE, ORDER, STORED_TARGET
 from orderfeed.session import side_jobs
 from orderfeed.sources.extracts import read_extract
 from orderfeed.tables.backlog import (
@@ -61,15 +61,20 @@ def read_after_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     return seen.read()
 
 
-READ_AFTER_COMMIT_SQL = """
-WITH commits AS (SELECT DISTINCT batch_id FROM order_changes),
+# `commits`: the batches. `table_rows`: all final rows, with the batch `since` which each exists.
+_ROWS_SINCE = """
+commits AS (SELECT DISTINCT batch_id FROM order_changes),
 table_rows AS (
     SELECT NULL AS since, order_id, order_status FROM stored_orders
     UNION ALL
     SELECT batch_id, NULL, order_status FROM order_changes WHERE order_id IS NULL
     UNION ALL
     SELECT min(batch_id), order_id, NULL FROM order_changes ANTI JOIN stored_orders USING (order_id)
-    WHERE order_id IS NOT NULL GROUP BY order_id),
+    WHERE order_id IS NOT NULL GROUP BY order_id)
+"""
+
+READ_AFTER_COMMIT_SQL = f"""
+WITH {_ROWS_SINCE},
 last_changes AS (
     SELECT b.batch_id, c.order_id, c.order_status
     FROM commits b JOIN order_changes c ON c.batch_id <= b.batch_id
@@ -102,29 +107,35 @@ changes AS (
 
 
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the table, merge the backlog, carry out the deletes, and read what each commit recorded.
+    """Load the table, merge each batch, carry out the deletes, and account for every commit.
 
-    ``updated`` counts table rows, however many changes reached them.
+    ``updated`` counts table rows, however many changes of the batch reached them.
     """
-    orders = restored_warehouse(spark, data_dir, defer_share=0).orders
-    orders.merge(at_batch_time(read_extract(spark, data_dir, "order_changes")), BACKLOG_ORDER)
+    orders = restored_warehouse(spark, data_dir).orders
+    for batch, changes in batches(read_extract(spark, data_dir, "order_changes")):
+        merge_batch(orders, batch, changes)
     orders.delete_orders(read_extract(spark, data_dir, "delete_requests"))
-    counts = ["inserted", "updated", "deleted"]
-    history = orders.history().fillna(0, counts).where(F.greatest(*counts) > 0)
-    return history.select("operation", *counts, "stored_rows")
+    commits = orders.accounts().where("operation != 'create'")
+    return commits.select("operation", "batch_id", "inserted", "updated", "deleted", "table_rows")
 
 
 COMMIT_HISTORY_SQL = f"""
-WITH {STORED_TARGET}, changes AS (SELECT {AS_BATCHED} FROM order_changes), {MERGED_ROWS},
+WITH {_ROWS_SINCE}, sent AS (SELECT DISTINCT batch_id, order_id FROM order_changes),
 steps AS (
-    SELECT 'append' AS operation, 'inserted' AS fate FROM target
-    UNION ALL SELECT 'merge', merge_action FROM merged
-    UNION ALL SELECT 'delete', 'deleted' FROM merged SEMI JOIN delete_requests USING (order_id)
-    UNION ALL SELECT 'delete', 'kept' FROM merged ANTI JOIN delete_requests USING (order_id))
-SELECT operation, count(*) FILTER (fate = 'inserted') AS inserted,
+    SELECT unnest(['append', 'delete']) AS operation, NULL AS batch_id, NULL AS fate
+    UNION ALL SELECT 'append', NULL, 'inserted' FROM stored_orders
+    UNION ALL
+    SELECT 'merge', b.batch_id,
+           if(r.since = b.batch_id, 'inserted', if(s.order_id IS NULL, 'kept', 'updated'))
+    FROM commits b JOIN table_rows r ON coalesce(r.since <= b.batch_id, true)
+    LEFT JOIN sent s ON s.batch_id = b.batch_id AND s.order_id = r.order_id
+    UNION ALL
+    SELECT 'delete', NULL, if(order_id IN (SELECT order_id FROM delete_requests), 'deleted', 'kept')
+    FROM table_rows)
+SELECT operation, batch_id, count(*) FILTER (fate = 'inserted') AS inserted,
        count(*) FILTER (fate = 'updated') AS updated, count(*) FILTER (fate = 'deleted') AS deleted,
-       count(*) - deleted AS stored_rows
-FROM steps GROUP BY operation HAVING inserted + updated + deleted > 0
+       count(fate) - deleted AS table_rows
+FROM steps GROUP BY operation, batch_id
 """
 
 
@@ -132,7 +143,9 @@ def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the backlog and the staged batch from two jobs at once, and list what was committed.
 
     Whoever wins the races, each batch has one commit, with the rows of its own staging table, and
-    ``final_rows``, counted from the table at the end, is the same.
+    the table ends with the same number of ``final_rows``. ``rows_as_logged`` counts those that
+    equal, in every column, a row of merging the batches in the order of the log. That must be all
+    of them.
     """
     warehouse = restored_warehouse(spark, data_dir)
     one_batch = {"batch_id": F.lit(0).cast("bigint"), "batch_time": F.lit(STAGED_BATCH_TIME)}
@@ -140,13 +153,19 @@ def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
         "backlog": read_extract(spark, data_dir, "order_changes"),
         "staged": read_extract(spark, data_dir, "staged_orders").withColumns(one_batch),
     }
+    before = warehouse.orders.read()
     merge_concurrently(warehouse, backlogs)
+    after, commits = warehouse.orders.read(), warehouse.orders.history().dropna(subset="writer")
+
+    by_writer = (rows.withColumn("writer", F.lit(writer)) for writer, rows in backlogs.items())
+    sent = at_batch_time(reduce(DataFrame.unionByName, by_writer))
+    logged = sent.join(commits.select("writer", "batch_id", "version"), ["writer", "batch_id"])
+    replayed = merge(before, logged, ["version", "seq_no"]).drop(ACTION)
+    totals = {"final_rows": after.count(), "rows_as_logged": after.intersectAll(replayed).count()}
     return (
-        warehouse.orders.history()
-        .where(F.col("writer").isin(*backlogs))
-        .groupBy("writer", "batch_id")
+        commits.groupBy("writer", "batch_id")
         .agg(F.count("*").alias("commits"), F.sum("source_rows").alias("source_rows"))
-        .withColumn("final_rows", F.lit(warehouse.orders.read().count()).cast("bigint"))
+        .withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
     )
 
 
@@ -154,10 +173,12 @@ CONCURRENT_WRITERS_SQL = """
 WITH sent AS (
     SELECT 'backlog' AS writer, batch_id, order_id FROM order_changes
     UNION ALL
-    SELECT 'staged', 0, order_id FROM staged_orders)
+    SELECT 'staged', 0, order_id FROM staged_orders),
+total AS (
+    SELECT (SELECT count(*) FROM stored_orders) + count(DISTINCT order_id)
+           + count(*) FILTER (order_id IS NULL)
+    FROM sent ANTI JOIN stored_orders USING (order_id))
 SELECT writer, batch_id, CAST(1 AS BIGINT) AS commits, count(*) AS source_rows,
-       (SELECT count(*) FROM stored_orders) + (
-           SELECT count(DISTINCT order_id) + count(*) FILTER (order_id IS NULL)
-           FROM sent ANTI JOIN stored_orders USING (order_id)) AS final_rows
+       (FROM total) AS final_rows, (FROM total) AS rows_as_logged
 FROM sent GROUP BY writer, batch_id
 """

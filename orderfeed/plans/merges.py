@@ -1,9 +1,8 @@
 """Merging a staged batch or a whole backlog in one job, and accounting for what that does."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from orderfeed.operators import merge_audit
@@ -17,19 +16,22 @@ from orderfeed.operators.merge import (
     merge_keeping_copies,
     merge_with_deletes,
 )
-from orderfeed.plans.restore import empty_warehouse, restored_warehouse
+from orderfeed.plans.restore import (
+    STAGED_BATCH_TIME,
+    empty_warehouse,
+    restored_warehouse,
+    staged_changes,
+)
 from orderfeed.plans.sql import AS_BATCHED, FINAL_TABLE, MERGED_ROWS, SET_ONCE, STORED_TARGET
 from orderfeed.schema import BACKLOG_ORDER, BY_CATEGORY, SET_ONCE_COLUMNS, TABLE_SCHEMA, column
 from orderfeed.sources.extracts import read_extract
 from orderfeed.tables.backlog import at_batch_time
 
-STAGED_BATCH_TIME = datetime(2025, 3, 7, 6, tzinfo=UTC)
-
 _AUDITED_SCHEMA = StructType(
     [*TABLE_SCHEMA, column(ACTION, StringType(), "What the merge did: inserted, updated or kept")]
 )
 
-_STAGED_MERGE = f"""
+STAGED_MERGE = f"""
 {STORED_TARGET},
 changes AS (
     SELECT *, TIMESTAMPTZ '{STAGED_BATCH_TIME}' AS updated_time, seq_no AS step FROM staged_orders),
@@ -42,18 +44,18 @@ def upsert_merge(
 ) -> DataFrame:
     """Merge the staged batch, write the new table, and tell for each row what the merge did."""
     stored = read_extract(spark, data_dir, "stored_orders")
-    merged = merge(stored, _staged_changes(spark, data_dir, batch_time), ["seq_no"])
+    merged = merge(stored, staged_changes(spark, data_dir, batch_time), ["seq_no"])
     orders = empty_warehouse(spark).orders.create_if_absent(_AUDITED_SCHEMA, BY_CATEGORY)
     return orders.read(orders.overwrite(merged))
 
 
-UPSERT_MERGE_SQL = f"WITH {_STAGED_MERGE} FROM merged"
+UPSERT_MERGE_SQL = f"WITH {STAGED_MERGE} FROM merged"
 
 
 def merge_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a strict merge of the staged batch. If it is refused, return the ids to blame."""
     orders = restored_warehouse(spark, data_dir).orders
-    changes = _staged_changes(spark, data_dir)
+    changes = staged_changes(spark, data_dir)
     before = orders.read()
     try:
         orders.merge(changes, ["seq_no"], duplicates=Duplicates.STRICT)
@@ -97,11 +99,11 @@ changes AS (FROM backlog WHERE NOT inserts),
 def merge_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the staged batch: the rows whose status or delivery date it would change."""
     stored = read_extract(spark, data_dir, "stored_orders")
-    return merge_audit.change_set(stored, _staged_changes(spark, data_dir), ["seq_no"])
+    return merge_audit.change_set(stored, staged_changes(spark, data_dir), ["seq_no"])
 
 
 MERGE_CHANGE_SET_SQL = f"""
-WITH {_STAGED_MERGE}
+WITH {STAGED_MERGE}
 SELECT order_id, t.category, t.order_status AS old_status, l.order_status AS new_status,
        t.delivery_date AS old_delivery_date, l.delivery_date AS new_delivery_date
 FROM target t JOIN lasts l USING (order_id)
@@ -134,12 +136,12 @@ WITH kept AS (
 def merge_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions by category and day that the staged batch touches, and how their rows fare."""
     stored = read_extract(spark, data_dir, "stored_orders")
-    merged = merge(stored, _staged_changes(spark, data_dir), ["seq_no"])
+    merged = merge(stored, staged_changes(spark, data_dir), ["seq_no"])
     return merge_audit.touched_partitions(merged)
 
 
 MERGE_TOUCHED_PARTITIONS_SQL = f"""
-WITH {_STAGED_MERGE}
+WITH {STAGED_MERGE}
 SELECT category, order_date,
        count(*) FILTER (merge_action = 'inserted') AS inserted,
        count(*) FILTER (merge_action = 'updated') AS updated,
@@ -224,13 +226,6 @@ FROM versions
 """
 
 
-def _staged_changes(
-    spark: SparkSession, data_dir: str, batch_time: datetime = STAGED_BATCH_TIME
-) -> DataFrame:
-    staged = read_extract(spark, data_dir, "staged_orders")
-    return staged.withColumn("updated_time", F.lit(batch_time))
-
-
 def _stored_and_backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     stored = read_extract(spark, data_dir, "stored_orders")
     return stored, at_batch_time(read_extract(spark, data_dir, "order_changes"))

@@ -1,15 +1,22 @@
-"""Where the order table and the topic disagree."""
+"""Where the order table and the topic disagree, and mending that."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from orderfeed.operators import reconcile
 from orderfeed.operators.decode import decode
-from orderfeed.plans.restore import order_topic
-from orderfeed.plans.sql import ARRIVAL_DESC, DECODED_MESSAGES
-from orderfeed.schema import SET_ONCE_COLUMNS, STATE_COLUMNS
+from orderfeed.plans.restore import empty_warehouse, order_topic
+from orderfeed.plans.sql import ARRIVAL, ARRIVAL_DESC, DECODED_MESSAGES, ORDER
+from orderfeed.schema import BY_CATEGORY, SET_ONCE_COLUMNS, STATE_COLUMNS, TABLE_SCHEMA, column
 from orderfeed.sources.extracts import read_extract
+from orderfeed.tables.maintenance import mend
+
+_AUDITED_SCHEMA = StructType(
+    [*TABLE_SCHEMA, column(reconcile.MEND_ACTION, StringType(), "Inserted, corrected or kept")]
+)
 
 _DUE_MESSAGES = f"""
 {DECODED_MESSAGES},
@@ -49,6 +56,36 @@ WHERE s.order_status IS DISTINCT FROM l.order_status
 """
 
 
+def mend_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the missed orders and correct the stale rows. Each row says what was done to it."""
+    orders = empty_warehouse(spark).orders.create_if_absent(_AUDITED_SCHEMA, BY_CATEGORY)
+    stored = read_extract(spark, data_dir, "stored_orders")
+    orders.append(stored.withColumn(reconcile.MEND_ACTION, F.lit("kept")))
+    return orders.read(mend(orders, order_topic(spark, data_dir).records_for_decoding()))
+
+
+MEND_TABLE_FROM_TOPIC_SQL = f"""
+WITH {_DUE_MESSAGES}, cutoff AS (SELECT max(updated_time) FROM stored_orders),
+firsts AS (FROM due QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {ARRIVAL}) = 1),
+lasts AS (
+    SELECT order_id, order_status AS status, delivery_date AS day, true AS sent
+    FROM due QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {ARRIVAL_DESC}) = 1),
+judged AS (
+    SELECT {ORDER}, updated_time, status, day,
+           if(sent AND (order_status, delivery_date) IS DISTINCT FROM (status, day),
+              'corrected', 'kept') AS mend_action
+    FROM stored_orders LEFT JOIN lasts USING (order_id)
+    UNION ALL
+    SELECT {ORDER}, NULL, status, day, 'inserted'
+    FROM firsts JOIN lasts USING (order_id) ANTI JOIN stored_orders USING (order_id))
+SELECT * EXCLUDE (status, day) REPLACE (
+    if(mend_action = 'kept', order_status, status) AS order_status,
+    if(mend_action = 'kept', delivery_date, day) AS delivery_date,
+    if(mend_action = 'kept', updated_time, (FROM cutoff)) AS updated_time)
+FROM judged
+"""
+
+
 def field_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values of set-once columns that no due message of their order carries."""
     return reconcile.unsent_values(*_due_and_stored(spark, data_dir, SET_ONCE_COLUMNS))

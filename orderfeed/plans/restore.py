@@ -1,35 +1,43 @@
 """Turning extracts back into the tables, topics and folders that the jobs run on."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderfeed.schema import BY_CATEGORY
 from orderfeed.scratch import scratch_path
 from orderfeed.sources.archive import ArchivedTopic
 from orderfeed.sources.extracts import extract_path, read_extract
 from orderfeed.sources.folder_topic import FolderTopic
 from orderfeed.sources.order_files import unpack_files
 from orderfeed.sources.topic import EARLIEST, ReadOptions
-from orderfeed.tables.order_table import DEFER_SHARE
 from orderfeed.tables.warehouse import Warehouse
 
-# About a gigabyte of JSON, or 128 MB of Parquet.
-_RECORDS_PER_CORE = 4_000_000
+STAGED_BATCH_TIME = datetime(2025, 3, 7, 6, tzinfo=UTC)
 
 
-def empty_warehouse(spark: SparkSession, defer_share: float = DEFER_SHARE) -> Warehouse:
-    return Warehouse(spark, scratch_path(spark, "warehouse"), defer_share)
+def empty_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
 def restored_warehouse(
-    spark: SparkSession, data_dir: str, defer_share: float = DEFER_SHARE
+    spark: SparkSession, data_dir: str, layout: Sequence[str] = BY_CATEGORY
 ) -> Warehouse:
-    """A new warehouse whose order table, partitioned by category, holds ``stored_orders``."""
-    warehouse = empty_warehouse(spark, defer_share)
-    warehouse.create_orders().append(read_extract(spark, data_dir, "stored_orders"))
+    """A new warehouse whose order table, partitioned by ``layout``, holds ``stored_orders``."""
+    warehouse = empty_warehouse(spark)
+    warehouse.create_orders(layout).append(read_extract(spark, data_dir, "stored_orders"))
     return warehouse
 
 
+def staged_changes(
+    spark: SparkSession, data_dir: str, batch_time: datetime = STAGED_BATCH_TIME
+) -> DataFrame:
+    staged = read_extract(spark, data_dir, "staged_orders")
+    return staged.withColumn("updated_time", F.lit(batch_time))
+
+
 def restored_inbox(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds ``order_files`` as files."""
     folder = scratch_path(spark, "inbox")
@@ -43,21 +51,16 @@ def order_topic(spark: SparkSession, data_dir: str, now: datetime | None = None)
 
 
 def empty_topic(spark: SparkSession) -> FolderTopic:
-    """A new topic whose files suit ``catching_up``."""
-    topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    return topic.create_if_absent(file_records=_RECORDS_PER_CORE)
+    return FolderTopic(spark, scratch_path(spark, "topic")).create_if_absent()
 
 
-def catching_up(
-    spark: SparkSession, start: str | DataFrame = EARLIEST, batch_records: int | None = None
-) -> ReadOptions:
+def catching_up(start: str | DataFrame = EARLIEST, batch_records: int | None = None) -> ReadOptions:
     """How to read a backlog: past offset gaps, which extracts are known to have, and in bulk.
 
-    The service's usual limit is meant for live traffic. Unless ``batch_records`` says otherwise, a
-    batch here holds as many records as the cluster's cores should take in one go.
+    The service's usual limit is meant for live traffic. Unless ``batch_records`` sets one, a
+    backlog of any size is read where it lies, as one batch.
     """
-    limit = batch_records or _RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
-    return ReadOptions(start, limit, fail_on_data_loss=False)
+    return ReadOptions(start, batch_records, fail_on_data_loss=False)
 
 
 def new_checkpoint(spark: SparkSession) -> str:

@@ -3,10 +3,12 @@
 ``batch_records`` limits the size of a micro-batch, which never changes a result.
 """
 
+import uuid
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderfeed.operators.offsets import saved_positions
 from orderfeed.plans.restore import (
@@ -28,13 +30,16 @@ from orderfeed.plans.sql import (
     STORED_TARGET,
     TYPED_DATES,
 )
+from orderfeed.scratch import scratch_path
 from orderfeed.sources.extracts import read_extract
 from orderfeed.sources.topic import EARLIEST, LATEST, Topic
 from orderfeed.streaming.drills import acceptance_run, crash_before_checkpoint
 from orderfeed.streaming.publisher import folder_watcher, load_orders, send_and_watch
 from orderfeed.streaming.service import DAILY_PROCESSOR, OrderService, ServiceOptions
+from orderfeed.tables.catalog_table import CatalogTable
 
 FIRST_START = datetime(2025, 3, 10, tzinfo=UTC)
+DELETE_TIME = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 def order_upsert_service(
@@ -112,13 +117,12 @@ def order_upsert_restart(
     A batch never holds the whole topic here, so the crash comes with records still unread.
     """
     warehouse, topic = restored_warehouse(spark, data_dir), order_topic(spark, data_dir)
-    usual = catching_up(spark, EARLIEST, batch_records).max_records_per_batch
-    read = catching_up(spark, EARLIEST, min(usual, topic.records().count() * 3 // 4))
+    read = catching_up(EARLIEST, batch_records or max(topic.records().count() * 3 // 4, 1))
     checkpoint = new_checkpoint(spark)
     crash_before_checkpoint(OrderService(warehouse).job(topic, checkpoint, read), batch_id=0)
     for _ in range(2):
         OrderService(warehouse).job(topic, checkpoint, read).catch_up()
-    return warehouse.orders.read()
+    return warehouse.orders.read(warehouse.orders.settle())
 
 
 def order_upsert_resume(
@@ -139,11 +143,46 @@ changes AS (
 """
 
 
-def files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_table_jobs(
+    spark: SparkSession, data_dir: str, name: str | None = None, delete_at: datetime = DELETE_TIME
+) -> DataFrame:
+    """Run the service, a delete and a query on one catalog table, which they know by name alone.
+
+    The delete requests are carried out once the records before ``delete_at`` are merged. The
+    service then goes on, so a deleted order that is sent again starts anew.
+    """
+    name = name or f"orders_{uuid.uuid4().hex}"
+    created = CatalogTable(spark, name, location=scratch_path(spark, "catalog")).create_if_absent()
+    created.append(read_extract(spark, data_dir, "stored_orders"))
+
+    records, topic = order_topic(spark, data_dir).records_for_decoding(), empty_topic(spark)
+    service = OrderService(empty_warehouse(spark), catalog_table=CatalogTable(spark, name))
+    job = service.job(topic, new_checkpoint(spark), catching_up())
+    topic.load(records.where(F.col("arrived_at") < delete_at))
+    job.catch_up()
+    CatalogTable(spark, name).delete_orders(read_extract(spark, data_dir, "delete_requests"))
+    topic.load(records.where(F.col("arrived_at") >= delete_at))
+    job.catch_up()
+    return CatalogTable(spark, name).read()
+
+
+CATALOG_TABLE_JOBS_SQL = f"""
+WITH {DECODED_MESSAGES},
+target AS (FROM stored_orders ANTI JOIN delete_requests USING (order_id)),
+changes AS (
+    SELECT {AS_ARRIVED} FROM messages m ANTI JOIN delete_requests d
+    ON m.order_id = d.order_id AND arrived_at < TIMESTAMPTZ '{DELETE_TIME}'),
+{FINAL_TABLE}
+"""
+
+
+def files_to_table(
+    spark: SparkSession, data_dir: str, files_per_send: int | None = None
+) -> DataFrame:
     """Watch a folder of order files, publish their orders, and merge the messages."""
     warehouse, topic = restored_warehouse(spark, data_dir), empty_topic(spark)
     inbox, rejected = restored_inbox(spark, data_dir), warehouse.table("rejected_files")
-    folder_watcher(inbox, topic, new_checkpoint(spark), rejected).catch_up()
+    folder_watcher(inbox, topic, new_checkpoint(spark), rejected, files_per_send).catch_up()
     return _after_catching_up(OrderService(warehouse), topic, EARLIEST)
 
 
@@ -161,7 +200,7 @@ def publish_and_watch_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the publisher beside the live service: the 20 newest rows after each ``round_no``."""
     warehouse, topic = restored_warehouse(spark, data_dir), empty_topic(spark)
     orders = load_orders(spark, restored_inbox(spark, data_dir), warehouse.table("rejected_files"))
-    job = OrderService(warehouse).job(topic, new_checkpoint(spark), catching_up(spark, LATEST))
+    job = OrderService(warehouse).job(topic, new_checkpoint(spark), catching_up(LATEST))
     with job.running() as service:
         views = list(send_and_watch(orders, topic, warehouse.orders, service.processAllAvailable))
     return reduce(DataFrame.unionByName, views)
@@ -170,7 +209,7 @@ def publish_and_watch_newest(spark: SparkSession, data_dir: str) -> DataFrame:
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the staged orders from the table, send them through the service, and check it."""
     service, topic = OrderService(restored_warehouse(spark, data_dir)), empty_topic(spark)
-    job = service.job(topic, new_checkpoint(spark), catching_up(spark))
+    job = service.job(topic, new_checkpoint(spark), catching_up())
     sent = read_extract(spark, data_dir, "staged_orders")
     return acceptance_run(sent, topic, service.orders, wait=job.catch_up)
 
@@ -188,6 +227,7 @@ FROM staged_orders
 def _after_catching_up(
     service: OrderService, topic: Topic, start: str | DataFrame, batch_records: int | None = None
 ) -> DataFrame:
-    read = catching_up(topic.spark, start, batch_records)
+    read = catching_up(start, batch_records)
     service.job(topic, new_checkpoint(topic.spark), read).catch_up()
+    service.settle()
     return service.orders.read()

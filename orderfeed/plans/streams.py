@@ -36,7 +36,7 @@ def consume_as_group(
     offsets = warehouse.table("group_offsets").create_if_absent(GROUP_OFFSETS_SCHEMA)
     offsets.append(read_extract(spark, data_dir, "group_offsets"))
     delivered = warehouse.table("delivered").create_if_absent(TEXT_RECORD_SCHEMA)
-    topic, read = order_topic(spark, data_dir), catching_up(spark, batch_records=batch_records)
+    topic, read = order_topic(spark, data_dir), catching_up(batch_records=batch_records)
     group = ConsumerGroup(group_id, offsets)
     group.job(topic, new_checkpoint(spark), delivered.append, read).catch_up()
     return delivered.read()
@@ -61,7 +61,7 @@ def replay_from_offsets(
     """Read the topic again from the offsets that the service had reached at ``moment``."""
     start = positions_at(read_extract(spark, data_dir, "batch_offsets"), moment)
     delivered = empty_warehouse(spark).table("delivered").create_if_absent(TEXT_RECORD_SCHEMA)
-    topic, read = order_topic(spark, data_dir), catching_up(spark, start, batch_records)
+    topic, read = order_topic(spark, data_dir), catching_up(start, batch_records)
     text_reader(topic, new_checkpoint(spark), delivered.append, read).catch_up()
     return delivered.read()
 
@@ -149,6 +149,6 @@ def _tracked(
     tracker: trackers.Tracker, spark: SparkSession, data_dir: str, batch_records: int | None
 ) -> DataFrame:
     output = empty_warehouse(spark).table(tracker.__name__)
-    read = catching_up(spark, batch_records=batch_records)
+    read = catching_up(batch_records=batch_records)
     tracker(order_topic(spark, data_dir), new_checkpoint(spark), output, read).catch_up()
     return output.read()

@@ -1,18 +1,31 @@
 """Creating, loading and looking after the order table, and reading its commit history."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import or_zero
 from orderfeed.operators.snapshots import lineage, merge_accounts
-from orderfeed.plans.restore import restored_warehouse
+from orderfeed.plans.merges import STAGED_MERGE
+from orderfeed.plans.restore import restored_warehouse, staged_changes
 from orderfeed.plans.sql import NEWEST_FIRST
 from orderfeed.schema import BY_CATEGORY_AND_DAY, ORDER_SCHEMA, TABLE_SCHEMA
 from orderfeed.sources.extracts import read_extract
+from orderfeed.tables.layout import Selection
 from orderfeed.tables.maintenance import change_layout, repair
 from orderfeed.tables.warehouse import describe
 
 OLD_CANCELLATIONS = "order_status = 'Cancelled' AND order_date < DATE '2025-03-01'"
+READS = {
+    "one_day": Selection(["Garden"], date(2025, 3, 3), date(2025, 3, 3)),
+    "one_week": Selection(first_day=date(2025, 2, 24), last_day=date(2025, 3, 2)),
+    "one_category": Selection(["042"]),
+    "empty_category": Selection([""]),
+    "no_category": Selection([None]),
+}
 
 STORED_ORDERS_SQL = "FROM stored_orders"
 
@@ -47,6 +60,36 @@ def table_load_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return restored_warehouse(spark, data_dir).orders.read()
 
 
+def partition_reads(
+    spark: SparkSession,
+    data_dir: str,
+    layout: Sequence[str] = BY_CATEGORY_AND_DAY,
+    reads: Mapping[str, Selection] = READS,
+) -> DataFrame:
+    """Merge the staged batch, then read some categories and days from their partitions alone."""
+    orders = restored_warehouse(spark, data_dir, layout).orders
+    orders.merge(staged_changes(spark, data_dir), ["seq_no"])
+    orders.settle()
+    found = (
+        orders.select(selection).select(F.lit(name).alias("read_name"), "*")
+        for name, selection in reads.items()
+    )
+    return reduce(DataFrame.union, found)
+
+
+PARTITION_READS_SQL = f"""
+WITH {STAGED_MERGE}
+SELECT unnest(list_distinct([
+           if(category = 'Garden' AND order_date = '2025-03-03', 'one_day', NULL),
+           if(order_date BETWEEN '2025-02-24' AND '2025-03-02', 'one_week', NULL),
+           if(category = '042', 'one_category', NULL),
+           if(category = '', 'empty_category', NULL),
+           if(category IS NULL, 'no_category', NULL)])) AS read_name,
+       * EXCLUDE (merge_action)
+FROM merged
+"""
+
+
 def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after all rows of the orders in the delete requests are gone."""
     orders = restored_warehouse(spark, data_dir).orders
@@ -61,7 +104,7 @@ def delete_by_condition(
 ) -> DataFrame:
     """The table without the rows that meet a SQL ``condition``. Those for which it is null stay."""
     orders = restored_warehouse(spark, data_dir).orders
-    return orders.read(orders.delete_where(F.expr(condition)))
+    return orders.read(orders.delete_where(condition))
 
 
 DELETE_BY_CONDITION_SQL = f"FROM stored_orders WHERE ({OLD_CANCELLATIONS}) IS NOT TRUE"

@@ -1,7 +1,7 @@
 """The Spark session. The library works with any; the command line starts one of its own."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -39,19 +39,6 @@ def stage_width(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use ``settings`` for the length of a block, except where the session has its own."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 @contextmanager
 def side_jobs(spark: SparkSession, threads: int) -> Iterator[Callable[..., None]]:
     """Gives ``start(function, *arguments)``, which runs Spark work beside the block.
@@ -67,3 +54,23 @@ def side_jobs(spark: SparkSession, threads: int) -> Iterator[Callable[..., None]
         yield start
     for job in started:
         job.result()
+
+
+@contextmanager
+def in_background(chore: Callable[[], object]) -> Iterator[Callable[[], None]]:
+    """Gives ``start()``, which runs ``chore`` beside the block unless it is running already.
+
+    An error of the chore is raised by the next start, or by the end of the block, which waits.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        last = Future()
+        last.set_result(None)
+
+        def start() -> None:
+            nonlocal last
+            if last.done():
+                last.result()
+                last = pool.submit(chore)
+
+        yield start
+    last.result()

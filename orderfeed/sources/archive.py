@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderfeed.operators.offsets import end_positions, from_positions
+from orderfeed.operators.timeline import sum_before, with_running
 from orderfeed.paths import SharedPath
-from orderfeed.schema import RECORD_ID, RECORD_SCHEMA
-from orderfeed.sources.folder_topic import FolderTopic, tasks_for
+from orderfeed.schema import ARRIVAL_ORDER, RECORD_ID, RECORD_SCHEMA
 from orderfeed.sources.topic import FileTopic
 
+_LEAST_TASK_RECORDS = 10_000
+
 
 class ArchivedTopic(FileTopic):
     """Records kept as Parquet, in any order.
@@ -25,9 +29,6 @@ class ArchivedTopic(FileTopic):
         super().__init__(spark, path)
         self._now = now
 
-    def records(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
-
     def records_for_decoding(self) -> DataFrame:
         return self._on_all_cores(self.records())
 
@@ -37,20 +38,23 @@ class ArchivedTopic(FileTopic):
         return end_positions(self.records().where(F.col("arrived_at") < self._now))
 
     def file_stream(self, limit: int | None, start: DataFrame, checkpoint: SharedPath) -> DataFrame:
-        """An archive that fits one batch is read where it lies. A larger one is first copied into
-        the checkpoint in arrival order, since its files can't be taken a few at a time."""
-        ordered = FolderTopic(self.spark, str(checkpoint / "in_arrival_order"))
-        first_start = not (checkpoint / "offsets").exists()
-        if first_start and limit is not None and self.records().count() > limit:
-            ordered.create_if_absent(file_records=limit // tasks_for(self.spark, limit))
-            ordered.load(from_positions(self.records(), start), send_id="archive")
-        if ordered.has_taken("archive"):
-            return ordered.file_stream(limit, start, checkpoint)
+        """Without a limit the archive is read where it lies, as one batch.
+
+        Its files can't be taken a few at a time, so with a limit the unread records are first
+        copied into the checkpoint in arrival order. A restart goes on as the first start began.
+        """
+        batches = checkpoint / "in_arrival_order"
+        if limit is not None and not (batches.exists() or (checkpoint / "offsets").exists()):
+            _cut_into_batches(from_positions(self.records(), start), limit, batches)
+        if batches.exists():
+            files = max(batches.count("batch=0/*/*.parquet"), 1)
+            reader = self.spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files)
+            return reader.parquet(str(batches), recursiveFileLookup=True)
 
         # A file stream takes a single file only through a pattern; this one matches just the path.
         folder, slash, name = self.path.rpartition("/")
-        stream = self.spark.readStream.schema(RECORD_SCHEMA).parquet(f"{folder}{slash}{{{name}}}")
-        return self._on_all_cores(stream)
+        reader = self.spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
+        return self._on_all_cores(reader.parquet(f"{folder}{slash}{{{name}}}"))
 
     def _on_all_cores(self, records: DataFrame) -> DataFrame:
         """Spread the records if the archive is too small to give each core a split of its own.
@@ -61,3 +65,24 @@ class ArchivedTopic(FileTopic):
         if 2 * self.records().rdd.getNumPartitions() > cores:
             return records
         return records.repartition(cores, *RECORD_ID)
+
+
+def _cut_into_batches(records: DataFrame, limit: int, target: SharedPath) -> None:
+    """Write every ``limit`` records by arrival to a folder, with a file for each core they need."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    lanes = min(cores, math.ceil(limit / _LEAST_TASK_RECORDS))
+    numbered = with_running(records, [], ARRIVAL_ORDER, number=sum_before(F.lit(1)))
+    places = {"batch": F.expr(f"number div {limit}"), "lane": F.col("number") % lanes}
+    placed = numbered.withColumns(places).drop("number").repartition(*places)
+    draft = target.parent.new_draft()
+    placed.write.partitionBy(*places).option("maxRecordsPerFile", 0).parquet(str(draft))
+    if not (draft / "batch=0").exists():
+        # Even an empty first batch lets a job save where it has started.
+        records.limit(0).write.parquet(str(draft / "batch=0/lane=0"))
+    # A file stream knows no other order than that of modification times.
+    now_ms = round(time.time() * 1000)
+    for file in draft.glob("batch=*/*/*.parquet"):
+        (draft / file).set_modified(now_ms + int(file.partition("/")[0].removeprefix("batch=")))
+    if min(draft.glob("batch=0/*/*.parquet").values(), default=now_ms) != now_ms:
+        raise OSError(f"{target} is on a file system that doesn't keep modification times as set")
+    draft.publish_as(target)

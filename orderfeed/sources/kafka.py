@@ -55,13 +55,14 @@ class KafkaTopic:
         return from_kafka(reader.load())
 
     def send(
-        self, messages: DataFrame, order_by: Sequence[str], send_id: str | None = None
+        self, messages: DataFrame, order_by: Sequence[str] = (), send_id: str | None = None
     ) -> None:
         """Kafka's sink delivers at least once: a task or ``send_id`` that is redone sends again."""
-        # Kafka keeps the order of a key only if one producer sends all its messages.
-        lane = F.coalesce("msg_key", F.xxhash64(*order_by).cast("string"))
-        ordered = messages.repartition(lane).sortWithinPartitions(*order_by)
-        to_kafka(ordered).write.format("kafka").options(**self.send_options()).mode("append").save()
+        if order_by:
+            # Kafka keeps the order of a key only if one producer sends all its messages.
+            lane = F.coalesce("msg_key", F.xxhash64(*order_by).cast("string"))
+            messages = messages.repartition(lane).sortWithinPartitions(*order_by)
+        to_kafka(messages).write.save(format="kafka", mode="append", **self.send_options())
 
     def stream_options(self, options: ReadOptions) -> dict[str, str]:
         limit = options.max_records_per_batch
@@ -70,6 +71,7 @@ class KafkaTopic:
             "startingOffsets": self._starting_offsets(options),
             "failOnDataLoss": str(options.fail_on_data_loss).lower(),
             **({} if limit is None else {"maxOffsetsPerTrigger": str(limit)}),
+            **({} if options.group_id is None else {"kafka.group.id": options.group_id}),
         }
 
     def send_options(self) -> dict[str, str]:

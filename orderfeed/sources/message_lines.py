@@ -10,4 +10,6 @@ def write_message_lines(messages: DataFrame, folder: str) -> None:
 
 
 def read_message_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder).select(F.col("value").cast("binary").alias("msg_value"))
+    """One ``msg_value`` for each line, with no key."""
+    lines = spark.read.text(folder)
+    return lines.selectExpr("CAST(NULL AS string) AS msg_key", "CAST(value AS binary) AS msg_value")

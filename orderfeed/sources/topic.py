@@ -19,6 +19,7 @@ from orderfeed.operators.offsets import (
     furthest,
 )
 from orderfeed.paths import SharedPath
+from orderfeed.schema import RECORD_SCHEMA
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -30,11 +31,13 @@ class ReadOptions:
 
     ``starting_offsets`` is ``"latest"``, ``"earliest"`` or a DataFrame of ``partition_id`` and
     ``next_offset``. It only counts on the first start; after that the checkpoint decides.
+    ``group_id`` is the name under which a broker sees the reader.
     """
 
     starting_offsets: str | DataFrame = LATEST
     max_records_per_batch: int | None = DEFAULT_BATCH_RECORDS
     fail_on_data_loss: bool = True
+    group_id: str | None = None
 
     def __post_init__(self) -> None:
         if self.given_positions is None and self.starting_offsets not in (EARLIEST, LATEST):
@@ -63,11 +66,12 @@ class Topic(Protocol):
 
 class WritableTopic(Topic, Protocol):
     def send(
-        self, messages: DataFrame, order_by: Sequence[str], send_id: str | None = None
+        self, messages: DataFrame, order_by: Sequence[str] = (), send_id: str | None = None
     ) -> None:
         """Append encoded ``messages``, which the columns ``order_by`` order and tell apart.
 
-        They are dated now unless they have a column ``arrived_at``.
+        Without such columns they go out in any order, and without a shuffle. They are dated now
+        unless they have a column ``arrived_at``.
         """
 
 
@@ -79,13 +83,16 @@ class FileTopic(ABC):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @abstractmethod
     def records(self) -> DataFrame:
         """All records that the topic retains now."""
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     @abstractmethod
     def file_stream(self, limit: int | None, start: DataFrame, checkpoint: SharedPath) -> DataFrame:
-        """At least the records from ``start`` on, in batches of ``limit`` that follow arrival."""
+        """At least the records from ``start`` on, in batches that follow their arrival."""
+
+    def refuse_lost_offsets(self, unread_from: DataFrame) -> None:
+        find_gaps(self.records(), unread_from, fail_if_ahead=True)
 
     def latest_positions(self) -> DataFrame:
         return end_positions(self.records())
@@ -96,8 +103,7 @@ class FileTopic(ABC):
         folder = SharedPath(self.spark, checkpoint)
         start = self._saved_start(options, folder / "starting_offsets")
         if options.fail_on_data_loss:
-            unread_from = start if reached is None else furthest(start, reached)
-            find_gaps(self.records(), unread_from, fail_if_ahead=True)
+            self.refuse_lost_offsets(start if reached is None else furthest(start, reached))
         return from_positions(self.file_stream(options.max_records_per_batch, start, folder), start)
 
     def _saved_start(self, options: ReadOptions, saved: SharedPath) -> DataFrame:

@@ -61,7 +61,7 @@ class ConsumerGroup:
             ends = end_positions(records)
             self.save(furthest(ends, start) if batch.batch_id == 0 else ends, batch)
 
-        from_start = replace(read, starting_offsets=start)
+        from_start = replace(read, starting_offsets=start, group_id=self.group_id)
         return text_reader(topic, checkpoint, deliver_and_save, from_start)
 
     def save(self, positions: DataFrame, batch: Batch | None = None) -> None:

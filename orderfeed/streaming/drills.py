@@ -12,6 +12,7 @@ from orderfeed.operators.encode import encode
 from orderfeed.operators.reconcile import check_delivery, last_update
 from orderfeed.sources.topic import WritableTopic
 from orderfeed.streaming.job import MicroBatchJob
+from orderfeed.tables.catalog_table import CatalogTable
 from orderfeed.tables.commit_log import Batch
 from orderfeed.tables.order_table import OrderTable
 
@@ -36,15 +37,18 @@ def crash_before_checkpoint(job: MicroBatchJob, batch_id: int) -> None:
 
 
 def acceptance_run(
-    sent: DataFrame, topic: WritableTopic, table: OrderTable, wait: Callable[[], object]
+    sent: DataFrame,
+    topic: WritableTopic,
+    table: OrderTable | CatalogTable,
+    wait: Callable[[], object],
 ) -> DataFrame:
     """Delete the orders ``sent`` from the table, send them, and check that they came back right.
 
     ``sent`` has the order columns and ``seq_no``. ``wait`` returns once the service has caught up.
     """
-    before = table.read(table.delete_orders(sent))
-    now = F.lit(datetime.now(UTC))
-    batch_time = F.greatest(now, last_update(before) + timedelta(seconds=1))
+    table.delete_orders(sent)
+    since = last_update(table.read())
+    batch_time = F.greatest(F.lit(datetime.now(UTC)), since + timedelta(seconds=1))
     topic.send(encode(sent, keyed=True).withColumn("arrived_at", batch_time), ["seq_no"])
     wait()
-    return check_delivery(sent, before, after=table.read())
+    return check_delivery(sent, since, after=table.read())

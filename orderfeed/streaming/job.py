@@ -10,11 +10,11 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderfeed.paths import SharedPath
-from orderfeed.session import default_settings, stage_width
+from orderfeed.session import in_background
 from orderfeed.tables.commit_log import Batch
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,8 @@ class MicroBatchJob:
     After a crash Spark hands the last batch over again under the same ``Batch``, so ``handle``
     takes effect exactly once if it passes that on to the tables it writes. Without
     ``trigger_seconds``, batches follow each other as fast as they can.
+
+    ``housekeeping`` starts after each batch unless it is still busy. Batches don't wait for it.
     """
 
     rows: DataFrame
@@ -34,6 +36,7 @@ class MicroBatchJob:
     handle: Callable[[DataFrame, Batch], object]
     trigger_seconds: float | None = None
     output_mode: str = "append"
+    housekeeping: Callable[[], object] = lambda: None
 
     def catch_up(self) -> None:
         """Process what the source holds now, then stop."""
@@ -62,28 +65,21 @@ class MicroBatchJob:
 
     @contextmanager
     def _started(self, **trigger: str | bool) -> Iterator[StreamingQuery]:
-        spark = self.rows.sparkSession
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
-        with default_settings(spark, _listing_settings(spark)):
+        with in_background(self.housekeeping) as start_housekeeping:
+
+            def handle(rows: DataFrame, batch_id: int) -> None:
+                # Batch ids restart at 0 with a new checkpoint, so its id names the writer.
+                metadata = SharedPath(self.rows.sparkSession, self.checkpoint) / "metadata"
+                self.handle(rows, Batch(json.loads(metadata.read_text())["id"], batch_id))
+                start_housekeeping()
+
+            writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle)
             query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
             try:
                 yield query
             finally:
                 query.stop()
 
-    def _handle(self, rows: DataFrame, batch_id: int) -> None:
-        # Batch ids restart at 0 with a new checkpoint, so the checkpoint's id names the writer.
-        metadata = SharedPath(self.rows.sparkSession, self.checkpoint) / "metadata"
-        self.handle(rows, Batch(json.loads(metadata.read_text())["id"], batch_id))
-
-
-def _listing_settings(spark: SparkSession) -> dict[str, str]:
-    """By default a file stream lists its folder every 10 ms, and takes a task for each new file."""
-    return {
-        "spark.sql.streaming.pollingDelay": "100ms",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(stage_width(spark)),
-    }
-
 
 @contextmanager
 def _shutdown_request() -> Iterator[threading.Event]:

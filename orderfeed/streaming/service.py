@@ -26,6 +26,7 @@ from orderfeed.streaming.job import MicroBatchJob
 from orderfeed.tables.catalog_table import CatalogTable
 from orderfeed.tables.commit_log import Batch
 from orderfeed.tables.maintenance import append_compacting
+from orderfeed.tables.order_table import SETTLE_EVERY, OrderTable
 from orderfeed.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,8 @@ class ServiceOptions:
     order table. ``layout`` applies to the tables that it has to create. With ``quarantine``,
     messages without an order id are set aside instead of becoming rows. Rows are dated by the
     arrival of their last message, so that a replay gives the same table; with ``wall_clock`` they
-    get the time at which their batch is merged.
+    get the time at which their batch is merged. Whenever ``settle_every`` commits are pending, they
+    are written into the partitions beside the stream.
     """
 
     name: str = "service"
@@ -51,6 +53,7 @@ class ServiceOptions:
     duplicates: Duplicates = Duplicates.LATEST
     quarantine: bool = False
     wall_clock: bool = False
+    settle_every: int = SETTLE_EVERY
 
 
 DAILY_PROCESSOR = ServiceOptions(
@@ -89,8 +92,14 @@ class OrderService:
             lambda messages, batch: self._process(messages, batch, read.given_positions),
             self.options.trigger_seconds,
             self.options.output_mode,
+            housekeeping=lambda: self.settle(self.options.settle_every),
         )
 
+    def settle(self, least_commits: int = 1) -> None:
+        """Write pending merges into the partitions. A table in a catalog never has any."""
+        if isinstance(self.orders, OrderTable):
+            self.orders.settle(least_commits)
+
     def positions(self) -> DataFrame:
         """How far the service has come in each partition."""
         reached = F.max("end_offset").alias("next_offset")

@@ -30,7 +30,7 @@ from orderfeed.sources.topic import ReadOptions, Topic
 from orderfeed.streaming.job import MicroBatchJob
 from orderfeed.tables.commit_log import Batch
 from orderfeed.tables.maintenance import append_compacting
-from orderfeed.tables.order_table import OrderTable
+from orderfeed.tables.order_table import SETTLE_EVERY, OrderTable
 from orderfeed.tables.table import Table
 
 Tracker = Callable[[Topic, str, Table, ReadOptions], MicroBatchJob]
@@ -61,15 +61,15 @@ def resend_filter(topic: Topic, checkpoint: str, output: Table, read: ReadOption
             append_compacting(output, without_resends(messages, known), batch)
             last_seen.merge(messages.where(has_id()), ARRIVAL_ORDER, batch)
 
-    return MicroBatchJob(_messages(topic, checkpoint, read, ORDER_COLUMNS), checkpoint, forward)
+    return _job(topic, checkpoint, read, forward, last_seen)
 
 
 def status_tracker(
     topic: Topic, checkpoint: str, output: Table, read: ReadOptions
 ) -> MicroBatchJob:
     """Append to ``output`` an event for every message that changes the status of its order."""
-    fields = ["order_id", "order_status"]
-    current = _memory(topic, checkpoint, [*fields, "arrived_at"], ["order_status", "arrived_at"])
+    updated = ["order_status", "arrived_at"]
+    current = _memory(topic, checkpoint, ["order_id", *updated], updated)
     output.create_if_absent(STATUS_CHANGE_SCHEMA)
 
     def emit(messages: DataFrame, batch: Batch) -> None:
@@ -81,7 +81,7 @@ def status_tracker(
             append_compacting(output, status_changes(starts), batch)
             current.merge(starts.where("is_new"), ARRIVAL_ORDER, batch)
 
-    return MicroBatchJob(_messages(topic, checkpoint, read, fields), checkpoint, emit)
+    return _job(topic, checkpoint, read, emit, current)
 
 
 def category_tracker(
@@ -102,7 +102,7 @@ def category_tracker(
             output.overwrite(move_orders(output.read(), before, after), batch)
             orders.merge(changes, order_by=[], batch=batch)
 
-    return MicroBatchJob(_messages(topic, checkpoint, read, fields), checkpoint, update)
+    return _job(topic, checkpoint, read, update, orders)
 
 
 def traffic_monitor(
@@ -122,5 +122,16 @@ def _memory(
     return table.create_if_absent(StructType([_MESSAGE_SCHEMA[name] for name in columns]))
 
 
-def _messages(topic: Topic, checkpoint: str, read: ReadOptions, fields: Sequence[str]) -> DataFrame:
-    return decode(topic.stream(read, checkpoint), fields).select(*ARRIVAL_ORDER, *fields)
+def _job(
+    topic: Topic,
+    checkpoint: str,
+    read: ReadOptions,
+    handle: Callable[[DataFrame, Batch], None],
+    memory: OrderTable,
+) -> MicroBatchJob:
+    """Decodes the fields that ``memory`` keeps, and settles that beside the stream."""
+    fields = [name for name in memory.snapshot().schema.names if name in ORDER_COLUMNS]
+    messages = decode(topic.stream(read, checkpoint), fields).select(*ARRIVAL_ORDER, *fields)
+    return MicroBatchJob(
+        messages, checkpoint, handle, housekeeping=lambda: memory.settle(SETTLE_EVERY)
+    )

@@ -1,40 +1,77 @@
-"""The order table in a Spark catalog whose format can merge by itself, such as Iceberg or Delta."""
+"""The order table in a Spark catalog, where jobs and people share it by its name alone."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderfeed.operators.merge import Duplicates, condense, condense_matched
+from orderfeed.operators.lookup import only_orders, order_ids, with_ids, without_orders
+from orderfeed.operators.merge import (
+    Duplicates,
+    condense,
+    condense_matched,
+    merge,
+    refuse_conflicts,
+)
 from orderfeed.schema import BY_CATEGORY, TABLE_COLUMNS, TABLE_SCHEMA, UPDATED_COLUMNS
+from orderfeed.scratch import cached
 from orderfeed.tables.commit_log import Batch
+from orderfeed.tables.layout import Selection, folder_labels
+
+PARQUET = "parquet"
 
 
 class CatalogTable:
-    """The table ``name``, for example ``lake.orders``. The session must have its catalog set up.
+    """The table ``name``, such as ``lake.orders``. Format and location only serve to create it.
 
-    Queries, deletes and maintenance are that format's own SQL, so there are no methods for them.
+    Formats such as Iceberg or Delta merge and delete by themselves. Plain Parquet can't, so there
+    the partitions concerned are written anew, and the catalog is pointed to them one after the
+    other. That allows only one writer at a time. Such a table is partitioned by labels of its
+    partition columns, since the catalog can't tell an empty category from a missing one.
     """
 
-    def __init__(self, spark: SparkSession, name: str, table_format: str = "iceberg"):
+    def __init__(
+        self, spark: SparkSession, name: str, table_format: str = PARQUET, location: str = ""
+    ):
         self.spark = spark
         self.name = name
-        self._format = table_format
+        self._format, self._location = table_format, location
 
     def create_if_absent(self, partition_by: Sequence[str] = BY_CATEGORY) -> Self:
         """Create the table with its column comments. One that exists stays as it is."""
-        self.spark.sql(
+        if self._format == PARQUET:
+            labels = folder_labels(TABLE_SCHEMA, partition_by)
+            partition_by = [f"{name} string COMMENT 'Names the partition'" for name in labels]
+        self._sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({TABLE_SCHEMA.toDDL()}) "
-            f"USING `{self._format}` PARTITIONED BY ({', '.join(partition_by)})",
-            args={"name": self.name},
+            f"USING `{self._format}` PARTITIONED BY ({', '.join(partition_by)})"
+            + (self._location and f" LOCATION {self._location!r}")
         )
         return self
 
     def read(self) -> DataFrame:
         """The newest committed rows."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(*TABLE_COLUMNS)
+        return self._refreshed().select(*TABLE_COLUMNS)
+
+    def lookup(self, ids: Iterable[str]) -> DataFrame:
+        return with_ids(self.read(), ids)
+
+    def select(self, selection: Selection) -> DataFrame:
+        """The rows of some categories and days, from their partitions alone."""
+        if not self._is_plain:
+            return self.read().where(selection.condition())
+        return self._rows_in(filter(selection.may_match, self._partitions())).where(
+            selection.condition()
+        )
+
+    def append(self, rows: DataFrame) -> None:
+        rows = rows.select(*TABLE_COLUMNS)
+        if self._is_plain:
+            rows = rows.withColumns(self._labels).hint("rebalance", *self._labels)
+        rows.write.insertInto(self.name)
 
     def merge(
         self,
@@ -43,21 +80,24 @@ class CatalogTable:
         batch: Batch | None = None,
         duplicates: Duplicates = Duplicates.LATEST,
     ) -> None:
-        """Merge ``changes``, which take effect in the order ``order_by``, with one ``MERGE``.
+        """Merge ``changes``, which take effect in the order ``order_by``.
 
         The table can't remember ``batch``. Merging it again leaves every order as it is, but adds
         the rows without an id a second time; a quarantine keeps those out.
         """
         source = self.merge_source(changes, order_by, duplicates)
-        renamed = source.toDF(*(f"new_{name}" for name in source.columns))
-        (
-            renamed.mergeInto(self.name, F.col("order_id") == F.col("new_order_id"))
-            .whenMatched()
-            .update(_new_values(UPDATED_COLUMNS))
-            .whenNotMatched()
-            .insert(_new_values(TABLE_COLUMNS))
-            .merge()
-        )
+        if not self._is_plain:
+            renamed = source.toDF(*(f"new_{name}" for name in source.columns))
+            statement = renamed.mergeInto(self.name, F.col("order_id") == F.col("new_order_id"))
+            statement = statement.whenMatched().update(_new_values(UPDATED_COLUMNS))
+            statement.whenNotMatched().insert(_new_values(TABLE_COLUMNS)).merge()
+            return
+        stored = self.read()
+        if duplicates == Duplicates.STRICT:
+            refuse_conflicts(stored, changes, sequence=order_by[-1])
+        with cached(source):
+            concerned = only_orders(stored, source).union(source)
+            self._rewrite(concerned, lambda rows: merge(rows, source, order_by=[]))
 
     def merge_source(
         self, changes: DataFrame, order_by: Sequence[str], duplicates: Duplicates
@@ -69,6 +109,69 @@ class CatalogTable:
             return condense_matched(self.read(), changes, order_by)
         return changes.select(*TABLE_COLUMNS)
 
+    def delete_orders(self, listed: DataFrame) -> None:
+        """Delete every row whose order id is in ``listed``."""
+        if self._is_plain:
+            concerned = only_orders(self.read(), listed)
+            self._rewrite(concerned, lambda rows: without_orders(rows, listed))
+            return
+        doomed = order_ids(listed).toDF("doomed_id")
+        statement = doomed.mergeInto(self.name, F.col("order_id") == F.col("doomed_id"))
+        statement.whenMatched().delete().merge()
+
+    def delete_where(self, condition: str) -> None:
+        """Delete the rows for which the SQL ``condition`` is true. Null counts as false."""
+        if self._is_plain:
+            stays = ~F.coalesce(F.expr(condition), F.lit(False))
+            self._rewrite(self.read().where(condition), lambda rows: rows.where(stays))
+        else:
+            self._sql(f"DELETE FROM IDENTIFIER(:name) WHERE {condition}")
+
+    def _rewrite(self, concerned: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions of the ``concerned`` rows. Their old files stay for readers."""
+        labelled = concerned.withColumns(self._labels)
+        touched = labelled.agg(F.collect_set(self._partition_path())).first()[0]
+        if not touched:
+            return
+        root = f"{self._details['Location']}/rewrite-{uuid.uuid4().hex}"
+        rows = transform(self._rows_in(touched)).select(*TABLE_COLUMNS).withColumns(self._labels)
+        rows = rows.hint("rebalance", *self._labels).sortWithinPartitions(*self._labels, "order_id")
+        rows.write.partitionBy(*self._labels).parquet(root)
+        listed = self._partitions()
+        for path in touched:
+            spec = ", ".join("{}={!r}".format(*step.split("=")) for step in path.split("/"))
+            action = f"PARTITION ({spec}) SET" if path in listed else f"ADD PARTITION ({spec})"
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) {action} LOCATION {root + '/' + path!r}")
+
+    def _rows_in(self, partitions: Iterable[str]) -> DataFrame:
+        return self._refreshed().where(self._partition_path().isin([*partitions]))[[*TABLE_COLUMNS]]
+
+    def _partition_path(self) -> Column:
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._labels))
+
+    def _partitions(self) -> set[str]:
+        return {path for (path,) in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()}
+
+    def _refreshed(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def _sql(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, args={"name": self.name})
+
+    @cached_property
+    def _details(self) -> dict[str, str]:
+        return dict(row[:2] for row in self._sql("DESCRIBE EXTENDED IDENTIFIER(:name)").collect())
+
+    @cached_property
+    def _labels(self) -> dict[str, Column]:
+        labels = (name for name in self.spark.table(self.name).columns if name.endswith("_part"))
+        return folder_labels(TABLE_SCHEMA, [name.removesuffix("_part") for name in labels])
+
+    @property
+    def _is_plain(self) -> bool:
+        return bool(self._labels)
+
 
 def _new_values(columns: Sequence[str]) -> dict[str, Column]:
     return {name: F.col(f"new_{name}") for name in columns}

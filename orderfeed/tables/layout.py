@@ -1,45 +1,69 @@
-"""How the rows of a partitioned write are divided over folders and tasks."""
+"""The folders that partitions are written to, and which of them a read needs."""
 
-from pyspark.sql import Column, DataFrame
+import zlib
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
-# Shuffled bytes per task. The upper bound gives Parquet files of roughly 100 MB.
-_LEAST_TASK_BYTES = 2 * 1024 * 1024
-_MOST_TASK_BYTES = 256 * 1024 * 1024
+_NULL = "null"
 
 
-def folder_label(field: StructField) -> Column:
-    """A folder name for the row's value of a partition column.
+def folder_labels(schema: StructType, partition_by: Collection[str]) -> dict[str, Column]:
+    """For each partition column, one that names the folder of the row's value.
 
     The value itself stays in the files. Taken from a folder name, the empty string would come back
     as null, and not every text makes a valid name.
     """
+    return {f"{name}_part": _label(schema[name]) for name in partition_by}
+
+
+def _label(field: StructField) -> Column:
     label = F.col(field.name).cast("string")
     if field.dataType == StringType():
         # Java matches \W ten times as fast as the same characters spelled out in brackets.
         readable = F.left(F.regexp_replace(label, r"\W", "_"), F.lit(40))
         label = F.concat(readable, F.lit("-"), F.hex(F.crc32(label)))
-    return F.coalesce(label, F.lit("null"))
+    return F.coalesce(label, F.lit(_NULL))
 
 
-def rebalance_settings(rows: DataFrame) -> dict[str, str]:
-    """Settings under which rebalancing ``rows`` by partition keeps all cores busy.
+@dataclass(frozen=True)
+class Selection:
+    """Orders of some ``categories``, among which may be None, placed in a range of days.
 
-    By its own defaults Spark hands a small batch to one task, which then opens hundreds of files in
-    turn, and cuts a huge table into more files than it needs.
+    Both days are included. What is left out puts no limit, not even on nulls.
     """
-    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-    if size := _input_file_bytes(rows):
-        share = size // rows.sparkSession.sparkContext.defaultParallelism
-        task_bytes = min(max(share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
-        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(task_bytes)
-    return settings
-
-
-def _input_file_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are computed from; 0 if they come from anything else."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    inputs = (leaves.apply(place) for place in range(leaves.size()))
-    scans = (leaf for leaf in inputs if leaf.nodeName() == "LogicalRelation")
-    return sum(int(str(scan.stats().sizeInBytes())) for scan in scans)
+
+    categories: Collection[str | None] | None = None
+    first_day: date | None = None
+    last_day: date | None = None
+
+    def condition(self) -> Column:
+        chosen, category, day = F.lit(True), F.col("category"), F.col("order_date")
+        if self.categories is not None:
+            named = category.isin([name for name in self.categories if name is not None])
+            chosen &= named | (category.isNull() & (None in self.categories))
+        if self.first_day:
+            chosen &= day >= self.first_day
+        if self.last_day:
+            chosen &= day <= self.last_day
+        return chosen
+
+    def may_match(self, folder: str) -> bool:
+        """Whether the folder, in whichever layout, can hold rows that meet the condition."""
+        label = dict(step.split("_part=") for step in folder.split("/") if "_part=" in step).get
+        return self._has_category(label("category")) and self._has_day(label("order_date"))
+
+    def _has_category(self, label: str | None) -> bool:
+        if label is None or self.categories is None:
+            return True
+        endings = (_NULL if c is None else f"-{zlib.crc32(c.encode()):X}" for c in self.categories)
+        return label.endswith(tuple(endings))
+
+    def _has_day(self, label: str | None) -> bool:
+        if label is None or not (self.first_day or self.last_day) or label[0] in "+-":
+            return True
+        return str(self.first_day or "") <= label <= str(self.last_day or date.max)

@@ -1,21 +1,23 @@
-"""Housekeeping jobs. Each replaces files in one commit, so readers and the service can go on."""
+"""Housekeeping jobs. Each replaces folders in one commit, so readers can go on."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderfeed.functions.rows import has_id
+from orderfeed.operators.decode import decode
 from orderfeed.operators.lookup import only_orders
+from orderfeed.operators.reconcile import last_update, mended, needed_mends, with_other_state
 from orderfeed.operators.reports import newest_first_key
 from orderfeed.operators.skew import join_per_key
 from orderfeed.scratch import materialize
 from orderfeed.tables.commit_log import Batch, Change, Snapshot
 from orderfeed.tables.order_table import OrderTable
-from orderfeed.tables.table import Table, below_data, file_path
+from orderfeed.tables.table import PIECE, Table, file_path, folder_path
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 COMPACT_EVERY = 200
@@ -26,29 +28,29 @@ class RowCountError(RuntimeError):
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
-    """Combine the small files of each partition into files of about ``target_bytes`` at most.
+    """Combine the small files of each partition into files of about ``target_bytes``.
 
-    Each new file is one task, so a large partition is spread like any other. Files that are big
-    enough already are not read.
+    New files are dealt out to the tasks one by one, so a large partition is spread like any other.
+    Folders whose files are big enough already are not read.
     """
 
     def combine(now: Snapshot) -> Change | None:
-        groups = _file_groups(_file_sizes(table, now), target_bytes)
-        if not groups:
+        folders, new_files = _fragmented_folders(table, now, target_bytes)
+        if not folders:
             return None
-        group_of = {file: number for number, group in enumerate(groups) for file in group}
-        assignment = {"file_path": [*group_of], "_group": pa.array(group_of.values(), pa.int32())}
-        small, others = table.take_out(now, group_of)
+        so_far = F.sum("length").over(Window.partitionBy("partition").orderBy("file"))
+        piece = F.floor((so_far - F.col("length") / 2) / target_bytes).alias(PIECE)
+        small, others = table.take_out(now, folders)
         rows = (
-            small.select("*", file_path())
-            .join(table.spark.createDataFrame(pa.table(assignment)), "file_path")
-            .repartitionById(len(groups), "_group")
-            .select(*now.schema.names)
+            small.withColumn("file", file_path())
+            .join(_files(table, folders).select("file", piece), "file")
+            .repartition(new_files, *now.partition_by, PIECE)
+            .select(*now.schema.names, PIECE)
         )
         written = table.write_tasks(rows, now.partition_by, max_file_rows=0)
-        stored = others + written
-        _check_rows(table, expected=now.stored.rows, found=stored.rows)
-        return Change("compact", replace(now, stored=stored), {"carried": written.rows})
+        result = replace(now, stored=others + written)
+        _check_rows(table, expected=now.stored.rows, found=result.stored.rows)
+        return Change("compact", result, {"carried": written.rows}, keeps_rows=True)
 
     return table.commit(combine)
 
@@ -88,9 +90,10 @@ def change_layout(table: Table, partition_by: Sequence[str]) -> Snapshot:
         written = table.write(table.scan(now.stored.paths, now.schema), layout)
         read_back = table.scan(written.paths, now.schema).count()
         _check_rows(table, expected=now.stored.rows, found=read_back)
-        return Change("change_layout", replace(layout, stored=written), {"carried": written.rows})
+        result = replace(layout, stored=written)
+        return Change("change_layout", result, {"carried": written.rows}, keeps_rows=True)
 
-    return table.commit(rewrite, start_from=table.settle)
+    return table.commit(rewrite)
 
 
 def repair(table: OrderTable, removed_rows: Table) -> Snapshot:
@@ -100,26 +103,44 @@ def repair(table: OrderTable, removed_rows: Table) -> Snapshot:
     """
     removed_rows.create_if_absent(table.snapshot().schema)
     # Rows can be equal in every column; only their place in a file tells them apart.
-    place = F.struct(file_path(), "_metadata.row_index").alias("_place")
+    place = F.struct(folder_path().alias("folder"), "_metadata.file_name", "_metadata.row_index")
 
     def deduplicate(now: Snapshot) -> Change | None:
         if not now.stored.rows:
             return None
-        rows = table.scan(now.stored.paths, now.schema).select("*", place)
-        surplus = materialize(_surplus_rows(rows), "surplus")
-        per_file = dict(surplus.groupBy("_place.file_path").count().collect())
-        if not per_file:
+        surplus = materialize(_surplus_rows(table.read(now).withColumn("_place", place)), "surplus")
+        if not (matches := dict(surplus.groupBy("_place.folder").count().collect())):
             return None
         removed_rows.append(surplus, Batch(f"repair of {table.name}", now.version))
 
-        touched, untouched = table.take_out(now, per_file)
-        carried = table.write(touched.select("*", place).join(surplus, "_place", "left_anti"), now)
-        stored, deleted = untouched + carried, sum(per_file.values())
-        _check_rows(table, expected=now.stored.rows - deleted, found=stored.rows)
-        counts = {"deleted": deleted, "carried": carried.rows}
-        return Change("repair", replace(now, stored=stored), counts)
+        def without_surplus(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_place", place).join(surplus, "_place", "left_anti")
 
-    return table.commit(deduplicate, start_from=table.settle)
+        change = table.rewritten("repair", now, matches, without_surplus, "deleted")
+        _check_rows(table, now.stored.rows - sum(matches.values()), change.result.stored.rows)
+        return change
+
+    return table.commit(deduplicate, settled=True)
+
+
+def mend(table: OrderTable, records: DataFrame) -> Snapshot:
+    """Insert the orders that the table has missed and correct its stale rows, as one commit.
+
+    The topic's ``records`` count up to the table's last update, which is also the time that mended
+    rows get. So mending doesn't move that limit, and mending again changes nothing.
+    """
+
+    def correct(now: Snapshot) -> Change | None:
+        stored = table.read(now)
+        cutoff = last_update(stored)
+        due = decode(records.where(F.col("arrived_at") <= cutoff))
+        mends = materialize(needed_mends(due.withColumn("updated_time", cutoff), stored), "mends")
+        if mends.isEmpty():
+            return None
+        stale = table.rows_per_folder(now, lambda rows: with_other_state(rows, mends, "sent"))
+        return table.rewritten("mend", now, stale, lambda rows: mended(rows, mends), "updated")
+
+    return table.commit(correct, settled=True)
 
 
 def _surplus_rows(rows: DataFrame) -> DataFrame:
@@ -133,31 +154,34 @@ def _surplus_rows(rows: DataFrame) -> DataFrame:
     return surplus.unionByName(rows.where(~has_id()))
 
 
-def _file_sizes(table: Table, snapshot: Snapshot) -> dict[str, int]:
-    """The table's files with their bytes. They are only listed, not opened."""
-    if not snapshot.stored.rows:
-        return {}
-    paths = [table.data_path(path) for path in snapshot.stored.paths]
-    files = table.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    return {below_data(path): size for path, size in files.select("path", "length").collect()}
+def _files(table: Table, folders: Sequence[str]) -> DataFrame:
+    """Each ``file`` with its ``folder``, ``partition`` and ``length``. None of them is opened."""
+    paths = [table.data_path(folder) for folder in folders]
+    return table.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select(
+        file_path().alias("file"),
+        folder_path().alias("folder"),
+        F.regexp_extract(folder_path(), r"(/\w+_part=[^/]*)+", 0).alias("partition"),
+        "length",
+    )
 
 
-def _file_groups(sizes: dict[str, int], target_bytes: int) -> list[list[str]]:
-    """Groups of two or more files of one partition that fit the target together."""
+def _fragmented_folders(table: Table, now: Snapshot, target_bytes: int) -> tuple[list[str], int]:
+    """The folders whose files are worth combining, and how many files that gives."""
+    if not now.stored.paths:
+        return [], 0
     partitions = defaultdict(list)
-    for file in sorted(sizes, key=sizes.get):
-        _, *partition, _ = file.split("/")
-        partitions[tuple(partition)].append(file)
-    groups = []
-    for files in partitions.values():
-        room = 0
-        for file in files:
-            if sizes[file] > room:
-                groups.append([])
-                room = target_bytes
-            groups[-1].append(file)
-            room -= sizes[file]
-    return [group for group in groups if len(group) > 1]
+    sizes = _files(table, now.stored.paths).groupBy("partition", "folder")
+    for row in sizes.agg(F.sum("length").alias("bytes"), F.count("*").alias("files")).collect():
+        partitions[row.partition].append(row)
+    chosen, new_files = [], 0
+    for folders in partitions.values():
+        if sum(row.bytes for row in folders) > target_bytes:
+            folders = [row for row in folders if 2 * row.bytes <= row.files * target_bytes]
+        needed = math.ceil(sum(row.bytes for row in folders) / target_bytes)
+        if needed < sum(row.files for row in folders):
+            chosen += [row.folder for row in folders]
+            new_files += needed
+    return chosen, new_files
 
 
 def _check_rows(table: Table, expected: int, found: int) -> None:

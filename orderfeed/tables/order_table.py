@@ -1,64 +1,43 @@
-"""A table keyed by order id: merges and deletes that rewrite only the files concerned."""
+"""A table keyed by order id, whose merges and deletes cost only as much as their input."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from orderfeed.operators.lookup import id_ranges, only_orders, with_ids, without_orders
-from orderfeed.operators.merge import (
-    ACTION,
-    Duplicates,
-    condense,
-    merge,
-    merge_keeping_copies,
-    refuse_conflicts,
-)
+
+from orderfeed.functions.rows import or_zero
+from orderfeed.operators.lookup import id_ranges, only_orders, order_ids, with_ids
+from orderfeed.operators.merge import Duplicates, condense, merge_keeping_copies, refuse_conflicts
 from orderfeed.schema import UPDATED_COLUMNS
 from orderfeed.tables.commit_log import Batch, Change, Parts, Snapshot
-from orderfeed.tables.table import DEFERRED_MERGE, Table, file_path
-
-Transform = Callable[[DataFrame], DataFrame]
-
-DEFER_SHARE = 0.25
-MAX_DEFERRED_COMMITS = 200
-
-# Deferred changes are broadcast up to this measured size, so that the table is not shuffled.
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 64
-_COLUMN_BYTES = 16
+from orderfeed.tables.layout import Selection
+from orderfeed.tables.pending import DELETED, Pending, Transform, bytes_in_memory
+from orderfeed.tables.table import Table, folder_path
 
-# Working out a batch's id ranges takes a Spark job, which a smaller table would not pay back.
-MIN_ROWS_FOR_ID_RANGES = 20_000_000
+SETTLE_EVERY = 100
+ACCOUNTED_COMMITS = 1000
 
-_COMMIT_NO = "commit_no"
+_COUNTS = ("inserted", "updated", "deleted")
 
 
 class OrderTable(Table):
     """A table that changes are merged into by ``order_id``, replacing the columns ``updated``.
 
-    A merge rewrites the files that hold its orders. For a small batch that would mean rewriting far
-    more than the batch itself, so as long as they add up to no more than ``defer_share`` of the
-    table, batches are committed as files of net changes, which ``read`` joins in. The batch that
-    passes the limit takes them all along. With ``defer_share=0`` every merge rewrites at once.
+    A merge of any size is committed as its net changes and a delete as its ids, without reading the
+    table. Readers join these in, until ``settle`` writes them into the folders that they concern.
+    That is a commit of its own, which changes no row and can be made beside other writers.
     """
 
     sort_by = ("order_id",)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        updated: Sequence[str] = UPDATED_COLUMNS,
-        defer_share: float = DEFER_SHARE,
-    ):
+    def __init__(self, spark: SparkSession, path: str, updated: Sequence[str] = UPDATED_COLUMNS):
         super().__init__(spark, path)
         self._updated = updated
-        self._defer_share = defer_share
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         return self._read(snapshot or self.snapshot(), lambda rows: rows)
@@ -69,9 +48,21 @@ class OrderTable(Table):
         return self._read(self.snapshot(), lambda rows: with_ids(rows, ids))
 
     def rows_of(self, listed: DataFrame) -> DataFrame:
-        """The rows of the orders in ``listed``, however many those are."""
-        snapshot = self.snapshot()
-        return self._read(snapshot, _choosing(listed, snapshot))
+        """The rows of the orders in ``listed``, however many, from the pages near their ids."""
+        near = id_ranges(listed)
+        return self._read(self.snapshot(), lambda rows: only_orders(rows.where(near), listed))
+
+    def select(self, selection: Selection) -> DataFrame:
+        """The rows of some categories and days, from the folders of their partitions alone.
+
+        While changes are pending, the ids of the other folders are read too, as only those tell
+        whether a change is a new order or updates one that lies elsewhere.
+        """
+        now = self.snapshot()
+        rows = self.scan([*filter(selection.may_match, now.stored.paths)], now.schema)
+        if now.pending.paths:
+            rows = Pending(self, now, self._updated).applied(rows, among=super().read(now))
+        return rows.where(selection.condition())
 
     def merge(
         self,
@@ -80,132 +71,127 @@ class OrderTable(Table):
         batch: Batch | None = None,
         duplicates: Duplicates = Duplicates.LATEST,
     ) -> Snapshot:
-        """Merge ``changes``, which take effect in the order ``order_by``, as one commit."""
+        """Merge ``changes``, which take effect in the order ``order_by``, as one commit.
+
+        Policies that insert every copy of a new id must know the stored ids, so they rewrite.
+        """
+        if (now := self.snapshot()).includes(batch):
+            return now
         if duplicates == Duplicates.LATEST:
-            return self.commit(lambda now: self._merged_or_deferred(now, changes, order_by), batch)
+            net = condense(changes, now.schema.names, order_by, self._updated).to(now.schema)
+            return self._add_pending("merge", net, ["order_id", *self._updated], batch)
 
         def keeping_copies(stored: DataFrame) -> DataFrame:
+            if duplicates == Duplicates.STRICT:
+                refuse_conflicts(stored, changes, sequence=order_by[-1])
             return merge_keeping_copies(stored, changes, order_by, updated=self._updated)
 
         def merge_copies(now: Snapshot) -> Change:
-            if duplicates == Duplicates.STRICT:
-                refuse_conflicts(self.read(now), changes, sequence=order_by[-1])
-            return self._merged(now, changes, keeping_copies)
+            matches = self.rows_per_folder(now, lambda rows: only_orders(rows, changes))
+            return self.rewritten("merge", now, matches, keeping_copies, "updated")
 
-        return self.commit(merge_copies, batch, start_from=self.settle)
-
-    def settle(self) -> Snapshot:
-        """Write all deferred changes into the files. Readers get the same rows, without a join."""
-
-        def write_deferred(now: Snapshot) -> Change | None:
-            return replace(self._settled(now), operation="settle") if now.deferred.rows else None
-
-        return self.commit(write_deferred)
+        return self.commit(merge_copies, batch, settled=True)
 
     def delete_orders(self, listed: DataFrame) -> Snapshot:
         """Delete every row whose order id is in ``listed``, as one commit."""
+        return self._add_pending("delete", order_ids(listed), ["order_id"], prefix=DELETED)
 
-        def delete(now: Snapshot) -> Change | None:
-            doomed = _choosing(listed, now)
-            return self._deleted(now, doomed, keep=lambda rows: without_orders(rows, listed))
-
-        return self.commit(delete, start_from=self.settle)
-
-    def delete_where(self, condition: Column) -> Snapshot:
-        """Delete the rows for which ``condition`` is true, as one commit. Null counts as false."""
-        stays = ~F.coalesce(condition, F.lit(False))
+    def delete_where(self, condition: str) -> Snapshot:
+        """Delete the rows for which the SQL ``condition`` is true, as one commit. Null is false."""
 
         def delete(now: Snapshot) -> Change | None:
-            return self._deleted(
-                now, doomed=lambda rows: rows.where(condition), keep=lambda rows: rows.where(stays)
-            )
-
-        return self.commit(delete, start_from=self.settle)
-
-    def _read(self, snapshot: Snapshot, choose: Transform) -> DataFrame:
-        """The rows of the orders that ``choose`` picks by id, with deferred changes applied."""
-        stored = choose(self.scan(snapshot.stored.paths, snapshot.schema))
-        if not snapshot.deferred.rows:
-            return stored
-        return self._with_deferred(stored, choose(self._deferred(snapshot)), snapshot.deferred)
-
-    def _deferred(self, snapshot: Snapshot) -> DataFrame:
-        schema = StructType([*snapshot.schema, StructField(_COMMIT_NO, LongType())])
-        return self.scan(snapshot.deferred.paths, schema)
-
-    def _with_deferred(self, stored: DataFrame, changes: DataFrame, deferred: Parts) -> DataFrame:
-        # A single commit has one change per id, and so needs no order.
-        order_by = [_COMMIT_NO] if len(deferred.paths) > 1 else []
-        merged = merge(stored, changes, order_by, self._updated, _fits_broadcast(deferred))
-        return merged.drop(ACTION)
-
-    def _merged_or_deferred(
-        self, now: Snapshot, changes: DataFrame, order_by: Sequence[str]
-    ) -> Change:
-        """Write the net changes, which reads the batch once and tells its size, and go by that."""
-        net = condense(changes, now.schema.names, order_by, self._updated).to(now.schema)
-        if not now.stored.rows and not now.deferred.rows:
-            return self._merged(now, net, lambda _nothing: net)
-
-        numbered = net.withColumn(_COMMIT_NO, F.lit(now.version + 1).cast("bigint"))
-        joined_columns = [now.schema[name] for name in ("order_id", *self._updated)]
-        written = self.write_tasks(numbered, row_weight=_bytes_in_memory(joined_columns))
-        waiting = now.deferred + written
-        small = waiting.rows <= self._defer_share * now.stored.rows
-        if small and len(waiting.paths) <= MAX_DEFERRED_COMMITS:
-            return Change(DEFERRED_MERGE, replace(now, deferred=waiting))
-        settled = self._settled(replace(now, deferred=waiting))
-        self._discard(written)
-        return settled
-
-    def _settled(self, now: Snapshot) -> Change:
-        changes = self._deferred(now)
-        return self._merged(
-            replace(now, deferred=Parts()),
-            F.broadcast(changes) if _fits_broadcast(now.deferred) else changes,
-            lambda stored: self._with_deferred(stored, changes, now.deferred),
+            if not (matches := self.rows_per_folder(now, lambda rows: rows.where(condition))):
+                return None
+            stays = ~F.coalesce(F.expr(condition), F.lit(False))
+            return self.rewritten("delete", now, matches, lambda rows: rows.where(stays), "deleted")
+
+        return self.commit(delete, settled=True)
+
+    def settle(self, least_commits: int = 1) -> Snapshot:
+        """Write the pending commits into the folders, if there are at least ``least_commits``."""
+
+        def write_pending(now: Snapshot) -> Change | None:
+            if len(now.pending.paths) < max(least_commits, 1):
+                return None
+            pending = Pending(self, now, self._updated)
+            matches = self.rows_per_folder(now, pending.concerned)
+            return self.rewritten("settle", replace(now, pending=Parts()), matches, pending.applied)
+
+        return self.commit(write_pending)
+
+    def accounts(self, last: int = ACCOUNTED_COMMITS) -> DataFrame:
+        """The ``last`` commits: the rows each inserted, updated and deleted, and ``table_rows``.
+
+        A merge or delete doesn't look at the table, so its counts are worked out here, from its
+        changes and the ids that were stored before it.
+        """
+        commits = self.history().where(F.col("version") > self.snapshot().version - last)
+        found, covered = [commits.select("changes", *_COUNTS).limit(0)], set()
+        for version, folders in sorted(commits.select("version", "pending").collect())[::-1]:
+            if uncovered := set(folders) - covered:
+                then = self.snapshot(version)
+                counts = Pending(self, then, self._updated).accounts(super().read(then))
+                found.append(counts.where(F.col("changes").isin(uncovered)))
+                covered |= uncovered
+        counts = reduce(DataFrame.union, found).select("changes", F.struct(*_COUNTS).alias("late"))
+        growth = (
+            commits.select("version", F.explode("pending").alias("changes"))
+            .join(counts, "changes")
+            .groupBy("version")
+            .agg(F.sum(F.col("late.inserted") - F.col("late.deleted")).alias("growth"))
+        )
+        return (
+            commits.join(counts, "changes", "left")
+            .join(growth, "version", "left")
+            .withColumns({name: or_zero(F.coalesce(name, f"late.{name}")) for name in _COUNTS})
+            .withColumn("table_rows", F.col("stored_rows") + or_zero("growth"))
+            .drop("changes", "pending", "stored_rows", "late", "growth")
         )
 
-    def _merged(self, now: Snapshot, listed: DataFrame, apply_changes: Transform) -> Change:
-        """Rewrite the files that hold any of the ``listed`` orders."""
-        matches = self._rows_per_file(now, _choosing(listed, now))
-        touched, untouched = self.take_out(now, matches)
-        stored = untouched + self.write(apply_changes(touched), now)
-        updated = sum(matches.values())
-        counts = {
-            "inserted": stored.rows - now.stored.rows,
-            "updated": updated,
-            "carried": now.stored.rows - untouched.rows - updated,
-        }
-        return Change("merge", replace(now, stored=stored), counts)
-
-    def _deleted(self, now: Snapshot, doomed: Transform, keep: Transform) -> Change | None:
-        matches = self._rows_per_file(now, doomed)
-        if not matches:
-            return None
-        touched, untouched = self.take_out(now, matches)
-        carried = self.write(keep(touched), now)
-        counts = {"deleted": sum(matches.values()), "carried": carried.rows}
-        return Change("delete", replace(now, stored=untouched + carried), counts)
-
-    def _rows_per_file(self, now: Snapshot, choose: Transform) -> dict[str, int]:
-        """The files in which ``choose`` finds rows, with how many."""
-        if not now.stored.rows:
+    def rows_per_folder(self, now: Snapshot, choose: Transform) -> dict[str, int]:
+        """The stored folders in which ``choose`` finds rows, with how many."""
+        if not now.stored.paths:
             return {}
         rows = self.scan(now.stored.paths, now.schema).select("*", "_metadata")
-        return dict(choose(rows).groupBy(file_path()).count().collect())
-
-
-def _choosing(listed: DataFrame, snapshot: Snapshot) -> Transform:
-    """Picks the rows of the ``listed`` orders; in a large table, from the pages near their ids."""
-    near = id_ranges(listed) if snapshot.stored.rows >= MIN_ROWS_FOR_ID_RANGES else F.lit(True)
-    return lambda rows: only_orders(rows.where(near), listed)
+        return dict(choose(rows).groupBy(folder_path()).count().collect())
 
+    def rewritten(
+        self,
+        operation: str,
+        now: Snapshot,
+        matches: Mapping[str, int],
+        transform: Transform,
+        fate: str | None = None,
+    ) -> Change:
+        """The change that replaces the folders of ``matches`` by what ``transform`` makes of them.
 
-def _bytes_in_memory(columns: Sequence[StructField]) -> Column:
-    texts = F.concat_ws("", *(field.name for field in columns if field.dataType == StringType()))
-    return F.octet_length(texts) + (_ROW_OVERHEAD_BYTES + _COLUMN_BYTES * len(columns))
+        The matched rows count as ``fate``, updated or deleted. Without one, no row changes.
+        """
+        touched, untouched = self.take_out(now, matches)
+        stored = untouched + self.write(transform(touched), now)
+        counts = Counter({fate: sum(matches.values())} if fate else {})
+        counts["carried"] = now.stored.rows - untouched.rows - counts.total()
+        counts["inserted"] = stored.rows - now.stored.rows + counts["deleted"] if fate else 0
+        return Change(operation, replace(now, stored=stored), counts, keeps_rows=not fate)
 
+    def _read(self, snapshot: Snapshot, choose: Transform) -> DataFrame:
+        stored = super().read(snapshot)
+        if not snapshot.pending.paths:
+            return choose(stored)
+        return Pending(self, snapshot, self._updated).applied(stored, choose)
 
-def _fits_broadcast(deferred: Parts) -> bool:
-    return deferred.weight <= MAX_BROADCAST_BYTES
+    def _add_pending(
+        self,
+        operation: str,
+        rows: DataFrame,
+        joined: Sequence[str],
+        batch: Batch | None = None,
+        prefix: str = "",
+    ) -> Snapshot:
+        """The rows don't depend on the table, so they are written once, whoever wins a race."""
+        weight = bytes_in_memory([rows.schema[name] for name in joined])
+        written = self.write_tasks(rows, row_weight=weight, prefix=prefix)
+        facts = {"changes": min(written.paths, default=None)}
+        return self.commit(
+            lambda now: Change(operation, replace(now, pending=now.pending + written), facts), batch
+        )

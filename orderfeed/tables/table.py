@@ -15,24 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderfeed.paths import SharedPath
-from orderfeed.session import default_settings
 from orderfeed.tables.commit_log import Batch, Change, CommitLog, Parts, Snapshot
-from orderfeed.tables.layout import folder_label, rebalance_settings
+from orderfeed.tables.layout import folder_labels
 
 log = logging.getLogger(__name__)
 
 MAX_FILE_ROWS = 5_000_000
 MAX_COMMIT_ATTEMPTS = 100
 
-# Commits that add rows without having read any. They hold just as well after any other change.
-APPEND = "append"
-DEFERRED_MERGE = "deferred_merge"
+# A column of this name divides the rows of a partition over several folders.
+PIECE = "piece"
 
 _HISTORY_SCHEMA = """
     version bigint, committed_at timestamp, operation string,
     writer string, batch_id bigint, batch_time timestamp,
     source_rows bigint, inserted bigint, updated bigint, deleted bigint, carried bigint,
-    stored_rows bigint, deferred_rows bigint
+    stored_rows bigint, changes string, pending array<string>
 """
 
 
@@ -43,7 +41,7 @@ class CommitConflictError(RuntimeError):
 class Table:
     """The table in the folder ``path``. Every earlier version of it stays readable."""
 
-    # Rows are sorted by these columns inside each file, so that filters on them skip pages.
+    # Folders and files hold ranges of these columns, so that few are concerned by a few values.
     sort_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str):
@@ -72,7 +70,7 @@ class Table:
         return self.scan(snapshot.stored.paths, snapshot.schema)
 
     def history(self) -> DataFrame:
-        """One row per commit, with what it did and the size of the table after it."""
+        """One row per commit, with what was known of it when it was made."""
         reader = self.spark.read.schema(_HISTORY_SCHEMA)
         return reader.json(str(self._log.folder), recursiveFileLookup=True)
 
@@ -80,70 +78,73 @@ class Table:
         def add(now: Snapshot) -> Change:
             written = self.write(rows, now)
             result = replace(now, stored=now.stored + written)
-            return Change(APPEND, result, {"inserted": written.rows})
+            return Change("append", result, {"inserted": written.rows})
 
-        return self.commit(add, batch, start_from=self.settle)
+        return self.commit(add, batch, settled=True)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot:
         """Replace all rows, in every partition. Layout and comments stay."""
 
         def replace_all(now: Snapshot) -> Change:
-            return Change("overwrite", replace(now, stored=self.write(rows, now), deferred=Parts()))
+            written = self.write(rows, now)
+            result = replace(now, stored=written, pending=Parts())
+            return Change("overwrite", result, {"inserted": written.rows})
 
         return self.commit(replace_all, batch)
 
     def settle(self) -> Snapshot:
-        """The newest snapshot, once what has been deferred so far is stored. Only merges defer."""
+        """The newest snapshot, once the changes pending so far are stored. This table has none."""
         return self.snapshot()
 
     def commit(
         self,
         prepare: Callable[[Snapshot], Change | None],
         batch: Batch | None = None,
-        start_from: Callable[[], Snapshot] | None = None,
+        settled: bool = False,
     ) -> Snapshot:
         """Commit the change that ``prepare`` makes of the newest snapshot, and return the result.
 
-        Writers that race act as if they came one after the other. If the others only added rows,
-        those are put on top of the change, so a long rewrite gets through beside a live service.
-        Otherwise the change is prepared again. Nothing happens if the table includes ``batch``.
+        Every version is the one before it plus its own commit, so a change that loses a race is
+        prepared again. With ``settled`` it is only prepared from a snapshot in which nothing is
+        pending. Nothing happens if the table includes ``batch``.
         """
-        parent = change = None
         for attempt in range(MAX_COMMIT_ATTEMPTS):
-            if change:
-                parent, change = self._rebased(parent, change)
-            if not change:
-                parent = (start_from or self.snapshot)()
-            if batch and parent.includes(batch):
+            parent = self.settle() if settled else self.snapshot()
+            if parent.includes(batch):
                 log.info("%s already includes batch %d", self.name, batch.batch_id)
                 return parent
-            change = change or prepare(parent)
-            if not change:
+            if settled and parent.pending.paths:
+                continue
+            if not (change := prepare(parent)):
                 return parent
-            if committed := self._log.try_commit(parent, change, batch):
-                return committed
-            log.info("%s got version %d from another writer", self.name, parent.version + 1)
+            while change:
+                if committed := self._log.try_commit(parent, change, batch):
+                    return committed
+                log.info("%s got version %d from another writer", self.name, parent.version + 1)
+                newest = self.snapshot()
+                parent, change = newest, _carried_over(change, parent, newest)
             time.sleep(random.uniform(0, 0.05 * attempt))
         raise CommitConflictError(f"No commit to {self.path} in {MAX_COMMIT_ATTEMPTS} attempts")
 
-    def scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
-        """The rows in some of the table's paths. ``file_path()`` tells where each came from."""
-        if not paths:
+    def scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """The rows in some of the table's folders. ``folder_path()`` tells where each came from."""
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema)
-        return reader.parquet(*map(self.data_path, paths), recursiveFileLookup=True)
+        return reader.parquet(*map(self.data_path, folders), recursiveFileLookup=True)
 
     def write(self, rows: DataFrame, layout: Snapshot) -> Parts:
-        """Write ``rows`` to a new folder in the table's layout. They count once they are committed.
+        """Write ``rows`` to new folders in the table's layout. They count once they are committed.
 
-        Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        Either shuffle gives a small partition one file, and splits a large one over many tasks.
         """
         rows = rows.selectExpr(*layout.schema.names).to(layout.schema)
-        if not layout.partition_by:
-            return self.write_tasks(rows)
-        rebalanced = rows.hint("rebalance", *layout.partition_by)
-        with default_settings(rows.sparkSession, rebalance_settings(rows)):
-            return self.write_tasks(rebalanced, layout.partition_by)
+        if self.sort_by:
+            order = *layout.partition_by, *self.sort_by, F.xxhash64(*rows.columns)
+            rows = rows.repartitionByRange(*order).withColumn(PIECE, F.spark_partition_id())
+        elif layout.partition_by:
+            rows = rows.hint("rebalance", *layout.partition_by)
+        return self.write_tasks(rows, layout.partition_by)
 
     def write_tasks(
         self,
@@ -151,82 +152,77 @@ class Table:
         partition_by: Sequence[str] = (),
         max_file_rows: int = MAX_FILE_ROWS,
         row_weight: Column | int = 0,
+        prefix: str = "",
     ) -> Parts:
-        """Write ``rows`` without a shuffle: each task makes a file for each partition it holds."""
-        folder, totals = uuid.uuid4().hex, Observation()
-        labels = {f"{name}_part": folder_label(rows.schema[name]) for name in partition_by}
-        if labels or self.sort_by:
-            rows = rows.withColumns(labels).sortWithinPartitions(*labels, *self.sort_by)
+        """Write ``rows`` without a shuffle: each task makes a file in each of its folders."""
+        root, totals = prefix + uuid.uuid4().hex, Observation()
+        labels = folder_labels(rows.schema, partition_by)
+        levels = [*labels, PIECE] if PIECE in rows.columns else [*labels]
+        if levels or self.sort_by:
+            rows = rows.withColumns(labels).sortWithinPartitions(*levels, *self.sort_by)
+        folder = F.concat(F.lit(root), *(part for n in levels for part in (F.lit(f"/{n}="), n)))
         # These are taken in the stage that writes, where Spark counts a retried task only once.
-        measures = F.count("*").alias("rows"), F.sum(F.lit(row_weight)).alias("weight")
-        writer = rows.observe(totals, *measures).write.partitionBy(*labels)
-        writer.option("maxRecordsPerFile", max_file_rows).parquet(self.data_path(folder))
-        written = Parts((folder,), **totals.get)
-        return written if written.rows else Parts()
-
-    def take_out(self, snapshot: Snapshot, files: Collection[str]) -> tuple[DataFrame, Parts]:
-        """The rows in ``files``, and the stored parts without them.
-
-        A folder that loses some of its files is replaced by the list of its other ones.
-        """
-        taken = self.scan(files, snapshot.schema)
-        if not files:
-            return taken, snapshot.stored
-        folders = {file.partition("/")[0] for file in files}.intersection(snapshot.stored.paths)
-        inside = map(below_data, self.scan(folders, snapshot.schema).inputFiles())
-        gone = folders.union(files)
-        kept = tuple(path for path in (*snapshot.stored.paths, *inside) if path not in gone)
+        observed = rows.observe(
+            totals,
+            F.concat_ws(" ", F.collect_set(folder)).alias("folders"),
+            F.count("*").alias("rows"),
+            F.sum(F.lit(row_weight)).alias("weight"),
+        )
+        writer = observed.write.partitionBy(*levels).option("maxRecordsPerFile", max_file_rows)
+        writer.parquet(self.data_path(root))
+        found = totals.get
+        return Parts(tuple(sorted(found["folders"].split())), found["rows"], found["weight"] or 0)
+
+    def take_out(self, snapshot: Snapshot, folders: Collection[str]) -> tuple[DataFrame, Parts]:
+        """The rows in ``folders``, and the stored parts without them."""
+        taken, gone = self.scan(folders, snapshot.schema), set(folders)
+        kept = tuple(path for path in snapshot.stored.paths if path not in gone)
         return taken, Parts(kept, snapshot.stored.rows - taken.count()) if kept else Parts()
 
     def data_path(self, path: str) -> str:
         return f"{self.path}/data/{path}"
 
-    def _discard(self, written: Parts) -> None:
-        """Remove the folder of a write that this object made and that is no longer needed."""
-        for folder in written.paths:
-            SharedPath(self.spark, self.data_path(folder)).remove()
-
-    def _rebased(self, parent: Snapshot, change: Change) -> tuple[Snapshot, Change | None]:
-        """The newest snapshot and, if others have only added rows, ``change`` with those rows."""
-        newest = self.snapshot()
-        since = map(self._log.operation, range(parent.version + 1, newest.version + 1))
-        # Deferred changes carry the number of their commit, so they have to be written again.
-        if change.operation == DEFERRED_MERGE or not {APPEND, DEFERRED_MERGE}.issuperset(since):
-            return newest, None
-        result = replace(
-            change.result,
-            stored=change.result.stored + newest.stored.since(parent.stored),
-            deferred=change.result.deferred + newest.deferred.since(parent.deferred),
-        )
-        return newest, replace(change, result=result)
-
 
 class StagingTable(Table):
     """A table for one batch at a time. Its earlier versions are not kept."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._own_writes: list[Parts] = []
+        self._own_roots: set[str] = set()
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot:
         """Replace all rows, and free the space of the batches that this object wrote before."""
         snapshot = super().overwrite(rows, batch)
-        in_use = set(snapshot.stored.paths)
-        for written in [each for each in self._own_writes if in_use.isdisjoint(each.paths)]:
-            self._discard(written)
-            self._own_writes.remove(written)
+        for root in self._own_roots - _roots(snapshot.stored):
+            SharedPath(self.spark, self.data_path(root)).remove()
+            self._own_roots.remove(root)
         return snapshot
 
     def write(self, rows: DataFrame, layout: Snapshot) -> Parts:
         written = super().write(rows, layout)
-        self._own_writes.append(written)
+        self._own_roots |= _roots(written)
         return written
 
 
 def file_path() -> Column:
     """For a row of ``Table.scan``, the path of its file below the data folder."""
-    return F.substring_index("_metadata.file_path", "/data/", -1).alias("file_path")
+    return F.substring_index("_metadata.file_path", "/data/", -1)
+
+
+def folder_path() -> Column:
+    """For a row of ``Table.scan``, its folder as the table lists it."""
+    return F.left(file_path(), F.length(file_path()) - F.length("_metadata.file_name") - 1)
+
+
+def _roots(parts: Parts) -> set[str]:
+    return {path.partition("/")[0] for path in parts.paths}
 
 
-def below_data(uri: str) -> str:
-    return uri.rpartition("/data/")[2]
+def _carried_over(change: Change, parent: Snapshot, newest: Snapshot) -> Change | None:
+    """A change that keeps all rows still holds if the others only added folders, as merges do."""
+    appended, merged = newest.stored.since(parent.stored), newest.pending.since(parent.pending)
+    same_layout = newest.partition_by == parent.partition_by
+    if not (change.keeps_rows and same_layout) or None in (appended, merged):
+        return None
+    stored, pending = change.result.stored + appended, change.result.pending + merged
+    return replace(change, result=replace(change.result, stored=stored, pending=pending))

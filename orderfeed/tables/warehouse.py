@@ -8,17 +8,17 @@ from pyspark.sql.types import StructType
 
 from orderfeed.paths import SharedPath
 from orderfeed.schema import BY_CATEGORY, ORDER_SCHEMA, QUARANTINE_SCHEMA, TABLE_SCHEMA
-from orderfeed.tables.order_table import DEFER_SHARE, OrderTable
+from orderfeed.tables.order_table import OrderTable
 from orderfeed.tables.table import StagingTable, Table
 
 
 class Warehouse:
     """Hands out the tables below ``path``; each has a folder of its name."""
 
-    def __init__(self, spark: SparkSession, path: str, defer_share: float = DEFER_SHARE):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.orders = OrderTable(spark, f"{self.path}/orders", defer_share=defer_share)
+        self.orders = OrderTable(spark, f"{self.path}/orders")
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")

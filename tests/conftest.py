@@ -65,7 +65,7 @@ def small_slices(monkeypatch):
 
 @pytest.fixture
 def topic(spark, tmp_path):
-    return FolderTopic(spark, str(tmp_path / "topic")).create_if_absent(4, file_records=2)
+    return FolderTopic(spark, str(tmp_path / "topic"), partitions=4).create_if_absent()
 
 
 @pytest.fixture

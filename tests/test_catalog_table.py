@@ -1,35 +1,65 @@
-"""Plain Spark has no format that can merge, so these tests go as far as Spark's own part does."""
+"""The order table in the session's catalog."""
+
+import uuid
+from datetime import date
 
 import pytest
-from pyspark.errors import UnsupportedOperationException
+from pyspark.errors import PySparkException
 
-from orderfeed.operators.merge import Duplicates
+from orderfeed.operators.merge import Duplicates, MergeCardinalityError
 from orderfeed.schema import BY_CATEGORY_AND_DAY, TABLE_SCHEMA
 from orderfeed.sources.topic import EARLIEST, ReadOptions
 from orderfeed.streaming.drills import crash_before_checkpoint
 from orderfeed.streaming.service import OrderService
 from orderfeed.tables.catalog_table import CatalogTable
+from orderfeed.tables.layout import Selection
 from tests.build import changes, order, records, statuses, table_rows, values
 
 
+def new_table(spark, table_format: str = "parquet") -> CatalogTable:
+    return CatalogTable(spark, f"default.orders_{uuid.uuid4().hex}", table_format)
+
+
 @pytest.fixture(scope="module")
 def table(spark):
-    table = CatalogTable(spark, "default.orders_in_catalog", "parquet").create_if_absent()
-    stored = table_rows(spark, order("A"))
-    stored.write.partitionBy("category").saveAsTable(table.name, mode="append")
+    table = new_table(spark).create_if_absent()
+    table.append(table_rows(spark, order("A")))
     return table
 
 
 def test_creating_again_keeps_rows_layout_and_comments(spark, table):
     table.create_if_absent(BY_CATEGORY_AND_DAY)
     columns = spark.catalog.listColumns(table.name)
-    assert {column.name: column.description for column in columns} == {
+    assert {column.name: column.description for column in columns if not column.isPartition} == {
         field.name: field.metadata["comment"] for field in TABLE_SCHEMA
     }
-    assert [column.name for column in columns if column.isPartition] == ["category"]
+    assert [column.name for column in columns if column.isPartition] == ["category_part"]
     assert statuses(table.read()) == [("A", "Pending")]
 
 
+def test_a_parquet_table_replaces_only_the_partitions_concerned(spark):
+    table, day = new_table(spark).create_if_absent(BY_CATEGORY_AND_DAY), date(2025, 3, 1)
+    categories = {"A": "", "B": None, "C": "042", "D": "Toys"}
+    table.append(table_rows(spark, *(order(i, category=c) for i, c in categories.items())))
+    files_before = set(table.read().inputFiles())
+    sent = changes(spark, order("A", "Sent"), *[order("E", order_date=day)] * 2, order(None, None))
+    table.merge(sent, ["seq_no"], duplicates=Duplicates.KEEP)
+    table.delete_orders(table_rows(spark, order("D"), order(None)))
+    table.delete_where("category = '042'")
+    with pytest.raises(MergeCardinalityError):
+        table.merge(sent, ["seq_no"], duplicates=Duplicates.STRICT)
+
+    assert values(spark.table(table.name), "order_id", "category", "order_status") == [
+        ("A", "", "Sent"),
+        ("B", None, "Pending"),
+        *[("E", "Garden", "Pending")] * 2,
+        (None, "Garden", None),
+    ]
+    assert len(files_before.intersection(table.read().inputFiles())) == 1
+    assert values(table.select(Selection(["", None])), "order_id") == ["A", "B"]
+    assert values(table.select(Selection(first_day=day)), "order_id") == ["E", "E"]
+
+
 @pytest.mark.parametrize(
     ("duplicates", "expected"),
     [
@@ -44,9 +74,15 @@ def test_the_source_of_the_merge_follows_the_policy(spark, table, duplicates, ex
     assert values(table.merge_source(batch, ["seq_no"], duplicates), "order_status") == expected
 
 
-def test_the_merge_is_resolved_and_then_left_to_the_format(spark, table):
-    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
-        table.merge(changes(spark, order("A")), ["seq_no"])
+def test_with_another_format_statements_are_resolved_and_then_left_to_it(spark):
+    """Plain Spark has no format that can merge, so this goes as far as Spark's own part does."""
+    table, sent = new_table(spark, "orc").create_if_absent(), changes(spark, order("A"))
+    with pytest.raises(PySparkException, match="support MERGE INTO"):
+        table.merge(sent, ["seq_no"])
+    with pytest.raises(PySparkException, match="support MERGE INTO"):
+        table.delete_orders(sent)
+    with pytest.raises(PySparkException, match="support DELETE"):
+        table.delete_where("price > 1")
 
 
 def test_the_service_hands_a_finished_batch_to_the_catalog_only_once(

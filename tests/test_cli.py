@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from tests.build import changes, minute, order, records, statuses, table_rows, v
 def run(spark, warehouse, capsys):
     """Runs a command line on the test's warehouse, and gives what it printed."""
 
-    def run_command(line: str, exit_code: int = 0) -> str:
-        args = cli.parser().parse_args([*shlex.split(line), "--warehouse", warehouse.path])
+    def run_command(line: str, exit_code: int = 0, on=f"--warehouse {warehouse.path}") -> str:
+        args = cli.parser().parse_args(shlex.split(f"{line} {on}"))
         assert cli.execute(spark, args) == exit_code
         return capsys.readouterr().out
 
@@ -47,8 +48,7 @@ def test_a_topic_is_chosen_by_its_address(spark, tmp_path):
         line = f"publish --warehouse w --files f --topic {address} --partitions 3 --kafka acks=1"
         return open_topic(spark, cli.parser().parse_args(line.split()))
 
-    folder_topic = opened(f"{tmp_path}/new --file-records 50")
-    assert folder_topic.settings == {"partitions": 3, "file_records": 50}
+    assert opened(f"{tmp_path}/new").partitions == 3
     options = opened("kafka://one:9092,two:9092/orders").send_options()
     assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
     assert (options["topic"], options["kafka.acks"]) == ("orders", "1")
@@ -67,11 +67,48 @@ def test_from_files_to_answers(run, tmp_path, topic):
     assert "|  2|" in run("sql \"SELECT count(*) AS n FROM orders WHERE order_id IN ('A', 'B')\"")
     assert "|  0|" in run("sql 'SELECT count(*) AS n FROM global_temp.orders' --version 0")
     assert "merge" in run("history")
+    assert "Lamp" in run("select --category Garden --no-category")
+    assert "Lamp" not in run("select --first-day 2025-03-01")
+
+    run("delete --ids B")
+    run(f"mend --topic {topic.path}")
+    assert "Pending" in run("lookup B")
 
     run(f"publish --files {tmp_path}/inbox --topic {topic.path}")
     assert topic.records().count() == 3 + 9
 
 
+def test_commands_share_a_catalog_table(spark, run, saved, tmp_path, topic, monkeypatch):
+    named = "--catalog-table shared_by_commands"
+    (tmp_path / "lines").write_text('{"order_id":"A","product_name":"Lamp"}\n{"order_id":"B"}')
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/orders.json").write_text(json.dumps([order("C", "Published")]))
+
+    def serve(_seconds: float = 0) -> None:
+        job = f"--topic {topic.path} --catch-up --checkpoint {tmp_path}/service"
+        run(f"serve --starting-offsets earliest {job} {named}")
+
+    run(f"send --lines {tmp_path}/lines --topic {topic.path}", on="")
+    serve()
+    assert "Lamp" in run("lookup A", on=named)
+    run("delete --ids B unknown", on=named)
+    assert "|          1|         1|" in run("query --order-id A --product-name Lamp", on=named)
+
+    monkeypatch.setattr("orderfeed.cli.stream_commands.time", SimpleNamespace(sleep=serve))
+    run(f"accept --orders {saved(changes(spark, order('A')))} --topic {topic.path}", on=named)
+    watching = f"publish --files {tmp_path}/inbox --topic {topic.path} --watch 1 {named}"
+    assert "Published" in run(watching)
+
+
+def test_ready_messages_are_sent_with_or_without_their_keys(spark, run, saved, topic):
+    ready = saved(records(spark, "first\nline", " ").withColumn("msg_key", F.lit("k")))
+    run(f"send --parquet {ready} --order-by msg_offset --topic {topic.path}", on="")
+    run(f"send --parquet {ready} --no-keys --topic {topic.path}", on="")
+    sent = [row[::2] for row in values(topic.records(), "msg_key", "msg_offset", "msg_value")]
+    assert sent[:2] == [("k", b"first\nline"), ("k", b" ")]
+    assert set(sent[2:]) == {(None, b"first\nline"), (None, b" ")}
+
+
 def test_looking_after_a_table(spark, run, warehouse, saved, tmp_path):
     batch = changes(spark, order("A", "Sent"))
     backlog = changes(spark, order("C"), order("D")).drop("updated_time")

@@ -45,6 +45,11 @@ def test_partitions_without_a_given_offset_are_read_whole(spark):
     assert "maxOffsetsPerTrigger" not in options
 
 
+def test_a_consumer_group_is_named_to_the_broker(spark):
+    options = KafkaTopic(spark, "broker:9092").stream_options(ReadOptions(group_id="billing"))
+    assert options["kafka.group.id"] == "billing"
+
+
 def test_a_message_survives_the_way_through_the_connectors_columns(spark):
     messages = encode(changes(spark, order("é")), keyed=True, headers=["seq_no"])
     [sent] = rows_of(to_kafka(messages))

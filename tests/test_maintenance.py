@@ -5,8 +5,8 @@ import pytest
 
 from orderfeed.schema import BY_CATEGORY, BY_CATEGORY_AND_DAY, TABLE_SCHEMA
 from orderfeed.tables import maintenance
-from orderfeed.tables.maintenance import RowCountError, change_layout, compact, repair
-from tests.build import changes, minute, order, statuses, table_rows, values
+from orderfeed.tables.maintenance import RowCountError, change_layout, compact, mend, repair
+from tests.build import changes, minute, order, records, statuses, table_rows, values
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -40,9 +40,9 @@ def test_compaction_combines_only_as_many_files_as_fit_the_target(fragmented):
     assert len(fragmented.read().inputFiles()) == 5
 
 
-def test_compaction_keeps_deferred_changes(spark, fragmented):
+def test_compaction_keeps_pending_changes(spark, fragmented):
     fragmented.merge(changes(spark, order("A1", "Shipped")), ["seq_no"])
-    assert compact(fragmented).deferred.rows == 1
+    assert compact(fragmented).pending.rows == 1
     assert statuses(fragmented.lookup(["A1"])) == [("A1", "Shipped")] * 2
 
 
@@ -87,3 +87,13 @@ def test_repair_keeps_the_newest_row_and_sets_all_others_aside(spark, warehouse)
         (None, "Pending"),
     ]
     assert repair(orders, removed) == repaired
+
+
+def test_mending_is_one_commit_and_mending_again_changes_nothing(spark, warehouse):
+    orders = warehouse.create_orders()
+    before = orders.append(table_rows(spark, order("A", updated_time=minute(1))))
+    topic = records(spark, order("A", None), order("B"), order("too late"))
+    mended = mend(orders, topic)
+    assert statuses(orders.read()) == [("A", None), ("B", "Pending")]
+    assert mended.version == before.version + 1
+    assert mend(orders, topic) == mended

@@ -1,45 +1,62 @@
 """Merges and deletes as commits."""
 
-import os
-from dataclasses import replace
+import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderfeed.operators import lookup
 from orderfeed.operators.merge import Duplicates, MergeCardinalityError
-from orderfeed.tables import order_table
+from orderfeed.schema import BY_CATEGORY, BY_CATEGORY_AND_DAY
 from orderfeed.tables.backlog import merge_concurrently, snapshot_as_of
-from orderfeed.tables.commit_log import Batch, Change
+from orderfeed.tables.commit_log import Batch
+from orderfeed.tables.layout import Selection
 from orderfeed.tables.order_table import OrderTable
 from tests.build import changes, minute, order, statuses, table_rows, values
 
 
 @pytest.fixture
 def orders(spark, warehouse):
-    """Holds A and B in one file and C in another, and rewrites files with every merge."""
+    """Holds A and B in one file and C in another."""
     rows = table_rows(spark, order("A"), order("B"), order("C", category="Toys"))
     warehouse.create_orders().append(rows)
-    return OrderTable(spark, warehouse.orders.path, defer_share=0)
+    return warehouse.orders
 
 
 @pytest.fixture
-def deferring(spark, orders):
-    """The same table, opened so that it defers up to six changes."""
-    return OrderTable(spark, orders.path, defer_share=2)
+def overtake(orders, monkeypatch):
+    """Lets another writer act on the table just before the next commit of ``orders``."""
+
+    def arrange(act) -> None:
+        publish = orders._log.try_commit
+
+        def publish_late(*arguments):
+            monkeypatch.setattr(orders._log, "try_commit", publish)
+            act(OrderTable(orders.spark, orders.path))
+            return publish(*arguments)
+
+        monkeypatch.setattr(orders._log, "try_commit", publish_late)
+
+    return arrange
 
 
 def merge(table: OrderTable, *batch_rows: dict, **options):
     return table.merge(changes(table.spark, *batch_rows), ["seq_no"], **options)
 
 
+def delete(table: OrderTable, *ids: str | None):
+    return table.delete_orders(table_rows(table.spark, *map(order, ids)))
+
+
 def last_commit(table: OrderTable, *columns: str) -> tuple:
-    return values(table.history(), "version", *columns)[-1][1:]
+    return values(table.accounts(last=1), *columns)[0]
 
 
-def test_a_merge_rewrites_only_the_files_of_its_orders_and_accounts_for_them(orders):
+def test_settling_rewrites_only_the_folders_of_the_merged_orders(orders):
     files_before = set(orders.read().inputFiles())
     merge(orders, order("A", "Shipped", category="Toys"), order("D"), batch=Batch("w", 0, rows=2))
+    assert last_commit(orders, "source_rows", "inserted", "updated", "table_rows") == (2, 1, 1, 4)
+    orders.settle()
 
     assert values(orders.read(), "order_id", "category", "order_status") == [
         ("A", "Garden", "Shipped"),
@@ -49,59 +66,103 @@ def test_a_merge_rewrites_only_the_files_of_its_orders_and_accounts_for_them(ord
     ]
     [kept] = files_before.intersection(orders.read().inputFiles())
     assert "Toys" in kept
-    counts = last_commit(orders, "source_rows", "inserted", "updated", "carried", "stored_rows")
-    assert counts == (2, 1, 1, 1, 4)
-
-
-def test_deferred_changes_show_at_once_and_stay_the_same_when_settled(deferring):
-    stored = deferring.snapshot().stored
-    merge(deferring, order("A", "Shipped"), order("D", price=1.0), order(None))
-    snapshot = merge(deferring, order("A", None), order("D", "Completed", price=2.0))
-    assert snapshot.stored == stored
-
-    expected = [("A", None), ("B", "Pending"), ("C", "Pending"), ("D", "Completed")]
-    assert statuses(deferring.read()) == [*expected, (None, "Pending")]
-    assert values(deferring.lookup(["D", "unknown"]), "price") == [1.0]
-    assert not deferring.settle().deferred.paths
-    assert statuses(deferring.read()) == [*expected, (None, "Pending")]
+    assert last_commit(orders, "inserted", "updated", "carried", "table_rows") == (0, 0, 2, 4)
 
 
-def test_the_batch_that_passes_the_share_settles_all_before_it(deferring):
-    waiting = merge(deferring, *map(order, "DEFG"))
-    settled = merge(deferring, *map(order, "GHI"))
-    assert (waiting.stored.rows, waiting.deferred.rows) == (3, 4)
-    assert (settled.stored.rows, settled.deferred.rows) == (9, 0)
-
-    assert values(deferring.read(waiting), "order_id") == list("ABCDEFG")
-    listed = (waiting.stored + waiting.deferred + settled.stored).paths
-    assert set(os.listdir(deferring.data_path(""))) == {path.split("/")[0] for path in listed}
-
-
-def test_only_so_many_commits_are_deferred(deferring, monkeypatch):
-    monkeypatch.setattr(order_table, "MAX_DEFERRED_COMMITS", 2)
-    assert [len(merge(deferring, order("A")).deferred.paths) for _ in range(3)] == [1, 2, 0]
-
-
-def test_appended_rows_are_not_subject_to_earlier_changes(spark, deferring):
-    merge(deferring, order("A", "Shipped"))
-    deferring.append(table_rows(spark, order("A", "Loaded")))
-    assert statuses(deferring.lookup("A")) == [("A", "Loaded"), ("A", "Shipped")]
+def test_settling_a_narrow_range_of_ids_leaves_most_files_alone(spark, configure, warehouse):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    orders = warehouse.create_orders()
+    orders.append(table_rows(spark, *(order(f"{n * 7 % 800:03d}") for n in range(800))))
+    files_before = set(orders.read().inputFiles())
+    merge(orders, *(order(str(n), "Shipped") for n in range(440, 460)))
+    files_after = orders.read(orders.settle()).inputFiles()
+    assert len(files_before) == 8 and len(files_before.intersection(files_after)) >= 6
 
 
-def test_a_rewrite_gets_through_while_the_service_keeps_committing(orders, deferring):
-    def rewrite(now):
-        merge(deferring, order("A", "Shipped"), order("D"), batch=Batch("service", now.version))
-        return Change("rewrite", replace(now, stored=orders.write(orders.read(now), now)))
+def test_pending_changes_show_at_once_and_stay_the_same_when_settled(orders):
+    stored = orders.snapshot().stored
+    merge(orders, order("A", "Shipped"), order("D", price=1.0), order(None))
+    snapshot = merge(orders, order("A", None), order("D", "Completed", price=2.0))
+    assert snapshot.stored == stored and orders.settle(least_commits=3) == snapshot
 
-    snapshot = orders.commit(rewrite, start_from=orders.settle)
-    assert (snapshot.version, snapshot.last_batches) == (3, {"service": 1})
-    assert statuses(orders.lookup("AD")) == [("A", "Shipped"), ("D", "Pending")]
+    expected = [("A", None), ("B", "Pending"), ("C", "Pending"), ("D", "Completed")]
+    assert statuses(orders.read()) == [*expected, (None, "Pending")]
+    assert values(orders.lookup(["D", "unknown"]), "price") == [1.0]
+    assert not orders.settle().pending.paths
+    assert statuses(orders.read()) == statuses(orders.read(snapshot))
+
+
+def test_every_version_and_its_counts_follow_from_the_one_before(spark, orders):
+    orders.append(table_rows(spark, order("A"), order(None)))
+    chance, expected = random.Random(3), []
+    rows = [(order_id, "Pending", None) for order_id in [*"AABC", None]]
+    for step, action in enumerate("mmdmmsdmdmm"):
+        ids, counts = chance.sample([*"ABCDE", None], 3), (0, 0, 0)
+        matched = [row for row in rows if row[0] and row[0] in ids]
+        if action == "m":
+            snapshot = merge(orders, *(order(i, f"s{step}", quantity=step) for i in ids))
+            new = [(i, None, step) for i in ids if i not in {row[0] for row in matched}]
+            touched = [(i, f"s{step}", quantity) for i, _, quantity in matched + new]
+            rows = [row for row in rows if row not in matched] + touched
+            counts = len(new), len(matched), 0
+        elif action == "d":
+            snapshot = delete(orders, *ids)
+            rows, counts = [row for row in rows if row not in matched], (0, 0, len(matched))
+        else:
+            snapshot = orders.settle()
+        found = values(orders.read(), "order_id", "order_status", "quantity")
+        assert sorted(found, key=repr) == sorted(rows, key=repr)
+        expected.append((snapshot.version, *counts, len(rows)))
+    accounts = orders.accounts(last=len(expected))
+    assert values(accounts, "version", "inserted", "updated", "deleted", "table_rows") == expected
+
+
+def test_appended_rows_are_not_subject_to_earlier_changes(spark, orders):
+    merge(orders, order("A", "Shipped"))
+    orders.append(table_rows(spark, order("A", "Loaded")))
+    assert statuses(orders.lookup("A")) == [("A", "Loaded"), ("A", "Shipped")]
+
+
+@pytest.mark.parametrize("duplicates", [Duplicates.LATEST, Duplicates.KEEP])
+@pytest.mark.parametrize("others", [0, 50])
+def test_a_merge_that_loses_a_race_acts_after_the_winner(orders, overtake, duplicates, others):
+    overtake(lambda winner: merge(winner, order("X", "first", price=1.0)))
+    sent = [order("X", "second", price=2.0), *(order(f"N{n}") for n in range(others))]
+    merge(orders, *sent, duplicates=duplicates)
+    assert values(orders.lookup("X"), "price", "order_status") == [(1.0, "second")]
+    assert statuses(orders.read(orders.snapshot(2)))[3:] == [("X", "first")]
+
+
+@pytest.mark.parametrize(
+    "delete_a",
+    [lambda table: delete(table, "A"), lambda table: table.delete_where("order_id = 'A'")],
+)
+def test_a_delete_that_loses_a_race_acts_after_the_winner(orders, overtake, delete_a):
+    overtake(lambda winner: merge(winner, order("A", "Shipped")))
+    delete_a(orders)
+    assert statuses(orders.read(orders.snapshot(2)))[0] == ("A", "Shipped")
+    assert values(orders.read(), "order_id") == ["B", "C"]
+
+
+def test_settling_gets_through_while_others_keep_committing(orders, overtake):
+    merge(orders, order("A", "Shipped"), order("D", price=1.0))
+    overtake(lambda winner: (merge(winner, order("D", "Completed")), delete(winner, "A")))
+    settled = orders.settle()
+    assert (settled.version, len(settled.pending.paths)) == (5, 2)
+    assert values(orders.lookup("AD"), "price", "order_status") == [(1.0, "Completed")]
+
+
+def test_settling_twice_at_once_applies_each_change_once(orders, overtake):
+    merge(orders, order(None))
+    overtake(lambda winner: (winner.settle(), merge(winner, order(None))))
+    assert values(orders.read(orders.settle()), "order_id") == [*"ABC", None, None]
 
 
 def test_keeping_duplicates_inserts_every_copy_of_a_new_id(orders):
     repeated = [order("A", "one"), order("A", "two"), order("D", "one"), order("D", "two")]
     merge(orders, *repeated, duplicates=Duplicates.KEEP)
     assert statuses(orders.lookup("AD")) == [("A", "two"), ("D", "one"), ("D", "two")]
+    assert last_commit(orders, "inserted", "updated", "carried", "table_rows") == (2, 1, 1, 5)
 
 
 def test_a_strict_merge_commits_all_or_nothing(orders):
@@ -113,35 +174,61 @@ def test_a_strict_merge_commits_all_or_nothing(orders):
     assert statuses(orders.lookup("AD")) == [("A", "Shipped"), ("D", "Pending"), ("D", "Pending")]
 
 
-def test_a_delete_reaches_deferred_orders_and_spares_rows_without_an_id(spark, deferring):
-    merge(deferring, order("D"), order(None))
-    listed = table_rows(spark, *map(order, ["A", "A", "D", "b", None]))
-    deleted = deferring.delete_orders(listed)
-    assert values(deferring.read(), "order_id") == ["B", "C", None]
-    assert deferring.delete_orders(listed) == deleted
+def test_a_delete_reaches_pending_orders_and_spares_rows_without_an_id(orders):
+    merge(orders, order("D"), order(None))
+    for _ in range(2):
+        delete(orders, "A", "A", "D", "b", None)
+        assert values(orders.read(), "order_id") == ["B", "C", None]
+    assert values(orders.read(orders.settle()), "order_id") == ["B", "C", None]
 
 
 def test_a_row_stays_if_the_condition_is_null_for_it(orders):
     merge(orders, order("A", None))
-    orders.delete_where(F.col("order_status") == "Pending")
+    orders.delete_where("order_status = 'Pending'")
     assert statuses(orders.read()) == [("A", None)]
-    assert last_commit(orders, "deleted", "carried", "stored_rows") == (2, 1, 1)
+    assert last_commit(orders, "deleted", "carried", "table_rows") == (2, 1, 1)
 
 
-@pytest.mark.parametrize("most_ids", [1, 1000])
-def test_a_large_table_finds_the_same_rows_by_id_ranges(orders, monkeypatch, most_ids):
-    monkeypatch.setattr(order_table, "MIN_ROWS_FOR_ID_RANGES", 0)
-    monkeypatch.setattr(lookup, "MAX_IDS_FOR_RANGES", most_ids)
-    ids = ["", "A", "C", "～", "😀", *(f"{n}-{n}" for n in range(100))]
+def test_id_ranges_lose_none_of_the_listed_orders(spark, orders):
+    ids = ["", "A", "C", "～", "😀", "x" * 99, "x" * 100, *(f"{n}-{n}" for n in range(100))]
     merge(orders, *map(order, ids))
-    merge(orders, *(order(order_id, "Shipped") for order_id in ids))
-    assert statuses(orders.read()) == sorted([("B", "Pending"), *((i, "Shipped") for i in ids)])
-
-
-def test_a_moment_leads_to_the_last_batch_dated_up_to_it(deferring):
+    assert values(orders.rows_of(table_rows(spark, *map(order, ids))), "order_id") == sorted(ids)
+    assert orders.rows_of(table_rows(spark, order(None))).isEmpty()
+
+
+@pytest.mark.parametrize("layout", [BY_CATEGORY, BY_CATEGORY_AND_DAY])
+def test_a_selection_opens_only_the_files_of_its_partitions(spark, warehouse, layout):
+    categories = ["", "042", "42", "Décor", "null", None]
+    days = [date(2025, 3, n) for n in (1, 2, 3)]
+    rows = [order("A", category=c, order_date=day) for c in categories for day in [*days, None]]
+    orders, daily = warehouse.create_orders(layout), "order_date" in layout
+    orders.append(table_rows(spark, *rows))
+    for category in categories:
+        found = orders.select(Selection([category], days[1], days[1]))
+        assert values(found, "category", "order_date") == [(category, days[1])]
+        assert len(found.inputFiles()) == 1
+    for selection, count, files in [
+        (Selection(["", None]), 8, 8 if daily else 2),
+        (Selection(first_day=days[1]), 12, 12 if daily else 6),
+        (Selection(last_day=days[0]), 6, 6),
+        (Selection(["absent"]), 0, 0),
+    ]:
+        found = orders.select(selection)
+        assert (found.count(), len(found.inputFiles())) == (count, files)
+
+
+def test_a_selection_finds_a_pending_update_under_its_stored_category(orders):
+    merge(orders, order("C", "Shipped"), *(order(i, "Sent", category="Toys") for i in "AD"))
+    delete(orders, "B")
+    merge(orders, order("B", "Again", category="Toys"))
+    found = statuses(orders.select(Selection(["Toys"])))
+    assert found == [("B", "Again"), ("C", "Shipped"), ("D", "Sent")]
+
+
+def test_a_moment_leads_to_the_last_batch_dated_up_to_it(orders):
     for batch_id, time in enumerate([10, 30, 20, 40]):
-        merge(deferring, order("A"), batch=Batch("backlog", batch_id, minute(time)))
-    found = [snapshot_as_of(deferring, minute(time)).last_batches for time in (9, 10, 25, 99)]
+        merge(orders, order("A"), batch=Batch("backlog", batch_id, minute(time)))
+    found = [snapshot_as_of(orders, minute(time)).last_batches for time in (9, 10, 25, 99)]
     assert found == [{}, {"backlog": 0}, {"backlog": 2}, {"backlog": 3}]
 
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
@@ -9,8 +10,10 @@ from orderfeed.operators.decode import decode
 from orderfeed.operators.encode import under_random_ids
 from orderfeed.plans.feed import LOAD_ORDER_FILES_SQL, publish_order_files
 from orderfeed.plans.service import publish_and_watch_newest
+from orderfeed.sources.topic import EARLIEST, ReadOptions
 from orderfeed.streaming.drills import crash_before_checkpoint
 from orderfeed.streaming.publisher import folder_watcher, load_orders
+from orderfeed.streaming.service import OrderService
 from tests.build import order, values
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -31,6 +34,43 @@ def test_a_broken_file_is_rejected_whole_and_listed(spark, inbox, warehouse):
     assert values(rejected.read(), "file_name") == ["cut.json"]
 
 
+def test_odd_numbers_in_a_file_lose_nothing_but_those_that_are_not_json_reject_it(
+    spark, tmp_path, warehouse
+):
+    inbox, rejected = tmp_path / "numbers", warehouse.table("rejected")
+    inbox.mkdir()
+    (inbox / "nan.json").write_text('[{"order_id":"A","price":NaN}]')
+    (inbox / "odd.json").write_text(
+        '[{"order_id":1.50,"price":{"a":1,"a":2},"order_date":1e3},{"order_id":1.5,"price":-0.0}]'
+    )
+    found = values(load_orders(spark, str(inbox), rejected), "order_id", "price", "order_date")
+    assert repr(found) == repr([("1.5", -0.0, None), ("1.50", 0.0, "1e3")])
+    assert values(rejected.read(), "file_name") == ["nan.json"]
+
+
+@pytest.mark.parametrize(("files_per_send", "merges"), [(None, 1), (2, 2), (1, 3)])
+def test_waiting_files_act_by_drop_time_in_any_batches_and_a_late_one_acts_last(
+    tmp_path, topic, warehouse, files_per_send, merges
+):
+    inbox = tmp_path / "dated"
+    inbox.mkdir()
+    service = OrderService(warehouse).job(topic, str(tmp_path / "service"), ReadOptions(EARLIEST))
+    merging = SimpleNamespace(
+        spark=topic.spark, send=lambda *sent: (topic.send(*sent), service.catch_up())
+    )
+
+    def after_dropping(*names: str) -> list:
+        for name in names:
+            (inbox / f"{name}.json").write_text(json.dumps([order("A", name, user_id=name)]))
+        rejected, checkpoint = warehouse.table("rejected"), str(tmp_path / "watcher")
+        folder_watcher(str(inbox), merging, checkpoint, rejected, files_per_send).catch_up()
+        return values(warehouse.orders.read(), "user_id", "order_status")
+
+    assert after_dropping("30_1", "9_10", "9_2") == [("9_2", "30_1")]
+    assert warehouse.orders.snapshot().version == merges
+    assert after_dropping("1_1") == [("9_2", "1_1")]
+
+
 def test_a_missing_folder_is_reported(spark, tmp_path, warehouse):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         load_orders(spark, str(tmp_path / "nowhere"), warehouse.table("rejected"))

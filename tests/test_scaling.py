@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderfeed.operators.encode import encode
 from orderfeed.operators.lookup import id_ranges
 from orderfeed.operators.merge import merge
+from orderfeed.operators.offsets import from_positions
 from orderfeed.plans import feed, merges, monitoring, reconciliation, reports
 from orderfeed.plans.restore import catching_up, order_topic
 from orderfeed.scratch import materialize
 from orderfeed.sources.extracts import read_extract
 from orderfeed.streaming.service import OrderService
 from orderfeed.tables.table import file_path
-from tests.build import changes, order, table_rows, values
+from tests.build import changes, order, positions, table_rows, values
 
 
 def executed_plan(rows) -> str:
@@ -76,11 +78,11 @@ def test_a_small_batch_is_merged_without_shuffling_the_table(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("status_length", "broadcast"), [(10, True), (10_000, False)])
-def test_deferred_changes_are_broadcast_only_if_their_measured_size_allows(
+def test_pending_changes_are_broadcast_only_if_their_measured_size_allows(
     spark, configure, monkeypatch, warehouse, status_length, broadcast
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("orderfeed.tables.order_table.MAX_BROADCAST_BYTES", 5_000)
+    monkeypatch.setattr("orderfeed.tables.pending.MAX_BROADCAST_BYTES", 5_000)
     orders = warehouse.create_orders()
     orders.append(table_rows(spark, *map(order, "ABCD")))
     orders.merge(changes(spark, order("A", "x" * status_length)), ["seq_no"])
@@ -89,7 +91,9 @@ def test_deferred_changes_are_broadcast_only_if_their_measured_size_allows(
 
 
 @pytest.mark.parametrize("hot_id", ["hot", None])
-def test_a_merge_too_large_to_broadcast_splits_a_hot_id(spark, configure, hot_id):
+def test_a_merge_too_large_to_broadcast_splits_a_hot_id_and_leaves_null_ids_out(
+    spark, configure, hot_id
+):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -104,7 +108,8 @@ def test_a_merge_too_large_to_broadcast_splits_a_hot_id(spark, configure, hot_id
         F.md5(number.cast("string")).alias("user_id"),
         number.alias("version"),
     )
-    assert "skew=true" in executed_plan(merge(rows, rows, ["version"], updated=["version"]))
+    plan = executed_plan(merge(rows, rows, ["version"], updated=["version"]))
+    assert ("skew=true" in plan) == (hot_id is not None)
 
 
 def test_id_ranges_reach_the_scan_and_leave_out_what_lies_between_clusters(spark):
@@ -120,16 +125,26 @@ def test_a_hot_category_of_a_micro_batch_is_written_by_many_tasks(
 ):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
     service = OrderService(warehouse)
-    service.job(order_topic(spark, sample_dir), checkpoint, catching_up(spark)).catch_up()
+    service.job(order_topic(spark, sample_dir), checkpoint, catching_up()).catch_up()
     files = service.staging.read().groupBy("category").agg(F.count_distinct(file_path()).alias("n"))
     files_per_category = dict(values(files, "category", "n"))
     assert files_per_category["Garden"] >= 3
     assert min(files_per_category.values()) == 1
 
 
-def test_a_small_batch_with_many_partitions_is_written_by_several_tasks(spark, warehouse):
-    settings, orders = spark.conf.getAll, warehouse.create_orders()
-    orders.append(table_rows(spark, *(order("A", category=str(n)) for n in range(30))))
-    tasks = {re.search(r"part-(\d+)", file)[1] for file in orders.read().inputFiles()}
-    assert len(tasks) > 1
-    assert spark.conf.getAll == settings
+def test_starting_offsets_reach_the_scan(spark, sample_dir):
+    log = order_topic(spark, sample_dir).records()
+    plan = executed_plan(from_positions(log, positions(spark, {0: 1234, 1: 2**33})))
+    [pushed] = re.findall(r"PushedFilters: \[(.*msg_offset.*)\], ReadSchema", plan)
+    assert "GreaterThanOrEqual(msg_offset,1234)" in pushed
+    assert f"GreaterThanOrEqual(msg_offset,{2**33})" in pushed
+
+
+def test_messages_without_an_order_are_sent_in_one_stage(spark, topic, sample_dir):
+    messages, context = encode(read_extract(spark, sample_dir, "stored_orders")), spark.sparkContext
+    context.setJobGroup("unordered send", "")
+    topic.send(messages)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    [job] = context.statusTracker().getJobIdsForGroup("unordered send")
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+    assert len(set(values(topic.records(), "partition_id", "msg_offset"))) == messages.count()

@@ -3,6 +3,7 @@
 import logging
 import os
 import signal
+import threading
 from datetime import UTC, datetime
 
 import pytest
@@ -11,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from orderfeed.operators.merge import Duplicates
 from orderfeed.operators.monitoring import batch_report
 from orderfeed.operators.offsets import DataLossError
-from orderfeed.operators.reconcile import check_delivery
+from orderfeed.operators.reconcile import check_delivery, last_update
 from orderfeed.operators.reports import newest_ranked
 from orderfeed.schema import BY_CATEGORY_AND_DAY
+from orderfeed.sources.archive import ArchivedTopic
 from orderfeed.sources.topic import EARLIEST, ReadOptions
 from orderfeed.streaming.drills import crash_before_checkpoint
 from orderfeed.streaming.job import MicroBatchJob
@@ -21,7 +23,7 @@ from orderfeed.streaming.service import DAILY_PROCESSOR, OrderService, ServiceOp
 from tests.build import changes, minute, order, positions, records, statuses, table_rows, values
 
 FROM_START = ReadOptions(EARLIEST, fail_on_data_loss=False)
-FILE_BY_FILE = ReadOptions(EARLIEST, max_records_per_batch=2, fail_on_data_loss=False)
+ONE_BY_ONE = ReadOptions(EARLIEST, max_records_per_batch=1, fail_on_data_loss=False)
 
 
 def test_a_running_service_inserts_ignores_repeats_and_updates(spark, warehouse, topic, checkpoint):
@@ -48,17 +50,38 @@ def test_a_running_service_inserts_ignores_repeats_and_updates(spark, warehouse,
     assert values(report, "batch_id", "records") == [(0, 2), (1, 1), (2, 2)]
 
 
+def test_batches_go_on_while_the_table_is_settled(spark, warehouse, topic, checkpoint, monkeypatch):
+    service = OrderService(warehouse, ServiceOptions(settle_every=2))
+    write, writing, may_write = service.orders.write, threading.Event(), threading.Event()
+
+    def held_up(*arguments):
+        writing.set()
+        may_write.wait(120)
+        return write(*arguments)
+
+    monkeypatch.setattr(service.orders, "write", held_up)
+    with service.job(topic, checkpoint, FROM_START).running() as query:
+        for offset, status in enumerate(["one", "two", "three"]):
+            assert offset < 2 or writing.wait(60)
+            topic.load(records(spark, order("A", status), first=offset))
+            query.processAllAvailable()
+        may_write.set()
+    operations = [name for _, name in values(service.orders.history(), "version", "operation")]
+    assert operations == ["create", "merge", "merge", "merge", "settle"]
+    assert statuses(service.orders.read()) == [("A", "three")]
+
+
 def test_a_crash_before_the_checkpoint_doubles_nothing(spark, warehouse, topic, checkpoint):
-    for offset, message in enumerate(["unreadable", order("A")]):
-        topic.load(records(spark, message, first=offset))
-    first_run = OrderService(warehouse).job(topic, checkpoint, FILE_BY_FILE)
+    topic.load(records(spark, "unreadable", order("A")))
+    archive = ArchivedTopic(spark, topic.path)
+    first_run = OrderService(warehouse).job(archive, checkpoint, ONE_BY_ONE)
     crash_before_checkpoint(first_run, batch_id=0)
     assert statuses(warehouse.orders.read()) == [(None, None)]
     assert not os.path.exists(f"{checkpoint}/commits/0")
 
-    OrderService(warehouse).job(topic, checkpoint, FILE_BY_FILE).catch_up()
+    OrderService(warehouse).job(archive, checkpoint, ONE_BY_ONE).catch_up()
     caught_up = warehouse.orders.snapshot()
-    OrderService(warehouse).job(topic, checkpoint, FILE_BY_FILE).catch_up()
+    OrderService(warehouse).job(archive, checkpoint, ONE_BY_ONE).catch_up()
     assert statuses(warehouse.orders.read()) == [("A", "Pending"), (None, None)]
     assert warehouse.orders.snapshot() == caught_up
 
@@ -94,9 +117,9 @@ def test_resuming_saves_a_position_for_every_partition(spark, warehouse, topic,
 
 def test_expired_offsets_stop_the_service_before_any_write(spark, warehouse, topic, checkpoint):
     topic.load(records(spark, order("A"), first=50))
-    service = OrderService(warehouse)
+    service, archive = OrderService(warehouse), ArchivedTopic(spark, topic.path)
     with pytest.raises(DataLossError, match="40 to 49"):
-        service.job(topic, checkpoint, ReadOptions(positions(spark, {0: 40}))).catch_up()
+        service.job(archive, checkpoint, ReadOptions(positions(spark, {0: 40}))).catch_up()
     assert service.orders.snapshot().version == service.staging.snapshot().version == 0
 
 
@@ -146,7 +169,7 @@ def test_each_delivery_check_notices_its_own_fault(spark):
     faulty = [stored("twice"), stored("twice"), stored("stale", status=None), stored("old", time=1)]
     checks = check_delivery(
         sent=changes(spark, *map(order, ["right", "lost", "twice", "stale", "old", "altered"])),
-        before=table_rows(spark, untouched),
+        since=last_update(table_rows(spark, untouched)),
         after=table_rows(spark, untouched, stored("right"), stored("altered", price=1.0), *faulty),
     )
     assert set(values(checks, "checked", "table_rows")) == {(6, 7)}

@@ -1,9 +1,10 @@
+import threading
 from types import SimpleNamespace
 
 import pytest
 
 from orderfeed.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
-from orderfeed.session import default_settings, side_jobs
+from orderfeed.session import in_background, side_jobs
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -17,12 +18,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
 
-def test_default_settings_yield_to_the_sessions_own_and_end_with_their_block(spark):
-    own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    before = spark.conf.getAll
-    with default_settings(spark, {own: "77", unset: "5"}):
-        assert (spark.conf.get(own), spark.conf.get(unset)) == (before[own], "5")
-    assert spark.conf.getAll == before
+def test_a_chore_runs_once_at_a_time_beside_its_block_and_its_error_is_not_lost():
+    begun, may_end, runs = threading.Event(), threading.Event(), []
+
+    def chore():
+        runs.append(begun.set())
+        may_end.wait()
+        raise OSError("storage is away")
+
+    with pytest.raises(OSError, match="is away"), in_background(chore) as start:
+        start()
+        assert begun.wait(10)
+        start()
+        may_end.set()
+    assert len(runs) == 1
 
 
 def test_side_jobs_all_finish_and_an_error_is_not_lost(spark):

@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderfeed.schema import BY_CATEGORY, BY_CATEGORY_AND_DAY, TABLE_SCHEMA
-from orderfeed.tables import commit_log
 from orderfeed.tables.commit_log import Batch, Change, Parts
 from orderfeed.tables.table import CommitConflictError, Table
 from orderfeed.tables.warehouse import Reader
@@ -98,36 +97,39 @@ def test_a_batch_is_taken_once_for_each_writer_even_after_a_restart(spark, table
     assert ids(table) == ["one -1", "one 5", "two 5"]
 
 
-def test_every_version_of_a_long_history_can_be_opened(table, monkeypatch):
-    monkeypatch.setattr(commit_log, "FULL_LIST_EVERY", 4)
-
+def test_every_version_of_a_long_history_can_be_opened(table):
     def shift(now):
         paths = (*now.stored.paths[-2:], f"folder{now.version}")
-        return Change("shift", replace(now, stored=Parts(paths, now.version)))
+        return Change("shift", now if now.version % 3 else replace(now, stored=Parts(paths)))
 
     committed = [table.commit(shift, Batch("writer", number)) for number in range(14)]
     assert [reopened(table).snapshot(made.version) for made in committed] == committed
-    assert reopened(table).snapshot().stored.paths == ("folder11", "folder12", "folder13")
+    assert reopened(table).snapshot().stored.paths == ("folder6", "folder9", "folder12")
 
 
 @pytest.mark.parametrize(
-    ("interruption", "attempts", "expected"),
-    [(Table.append, 1, ["A!", "other"]), (Table.overwrite, 2, ["other!"])],
+    ("keeps_rows", "interruption", "attempts", "expected"),
+    [
+        (True, Table.append, 1, ["A", "other"]),
+        (True, Table.overwrite, 2, ["other"]),
+        (False, Table.append, 2, ["A!", "other!"]),
+    ],
 )
-def test_a_rewrite_that_loses_a_race_is_redone_unless_the_winner_only_added_rows(
-    spark, table, interruption, attempts, expected
+def test_a_rewrite_that_loses_a_race_is_redone_unless_it_keeps_rows_and_the_winner_only_added(
+    spark, table, keeps_rows, interruption, attempts, expected
 ):
     table.append(table_rows(spark, order("A")))
-    started_from = []
+    started_from, mark = [], F.lit("" if keeps_rows else "!")
 
-    def mark_ids(now):
+    def rewrite(now):
         started_from.append(now.version)
         if len(started_from) == 1:
             interruption(reopened(table), table_rows(spark, order("other")))
-        marked = table.read(now).withColumn("order_id", F.concat("order_id", F.lit("!")))
-        return Change("mark", replace(now, stored=table.write(marked, now)))
+        marked = table.read(now).withColumn("order_id", F.concat("order_id", mark))
+        written = table.write(marked, now)
+        return Change("rewrite", replace(now, stored=written), keeps_rows=keeps_rows)
 
-    assert table.commit(mark_ids).stored.rows == len(expected)
+    assert table.commit(rewrite).stored.rows == len(expected)
     assert (len(started_from), ids(table)) == (attempts, expected)
 
 
@@ -160,4 +162,4 @@ def test_staging_frees_only_the_batches_that_it_wrote_itself(spark, warehouse):
         last = staging.overwrite(table_rows(spark, order(name, category=name)))
     assert ids(staging) == ["D"]
     folders = {folder.name for folder in Path(staging.path, "data").iterdir()}
-    assert folders == {*inherited.stored.paths, *last.stored.paths}
+    assert folders == {path.split("/")[0] for path in (inherited.stored + last.stored).paths}
