@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,6 +22,8 @@ MAX_LANGUAGES = 500
 # One labelled text in so many is held back to calibrate; a language needs a few of them.
 _CALIBRATION_FOLDS = 5
 _LEAST_CALIBRATION_TEXTS = 5
+# A rejection needs this much evidence, so one odd word doesn't condemn a short text.
+_DOUBT_BITS = 10
 _BLOCK_BYTES = 1 << 21
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
@@ -39,9 +40,9 @@ class LanguageIdentifier:
         """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, from ``text`` alone.
 
         ``lang_pred`` is the language with the lowest cross-entropy over the whole text, and the
-        first by name in a tie. The text is ``rejected`` if even that is above the language's limit.
-        ``score`` weighs the prediction against the other languages and against an unknown one, so
-        it is below one half for a rejected text.
+        first by name in a tie. The text is ``rejected`` if even that is clearly above the limit of
+        the language. ``score`` weighs the prediction against the other languages and against an
+        unknown one, so it is below one half for a rejected text.
 
         A null text, or one without a letter, is ``und`` with score 0, and rejected. If no language
         was learned, other texts are ``und`` too, but not rejected. Rows are judged one by one, so
@@ -63,12 +64,12 @@ class LanguageIdentifier:
         if self.languages:
             judged = symbols > 0
             best[judged], lowest[judged] = bits[judged].argmin(axis=1), bits[judged].min(axis=1)
-            limits = np.array(self.limits)[best[judged]]
-            rejected[judged] = lowest[judged] > limits
             # Symbols are not independent, so the evidence grows only with the root of their number.
+            evidence = np.sqrt(symbols[judged])
+            limits = np.array(self.limits)[best[judged]] + _DOUBT_BITS / evidence
+            rejected[judged] = lowest[judged] > limits
             leads = np.column_stack([bits[judged], limits]) - lowest[judged, None]
-            odds = -leads * np.sqrt(symbols[judged, None])
-            score[judged] = np.exp2(-np.logaddexp2.reduce(odds, axis=1))
+            score[judged] = np.exp2(-np.logaddexp2.reduce(-leads * evidence[:, None], axis=1))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays(
             [names, score, pa.array(lowest, from_pandas=True), rejected],
@@ -86,7 +87,8 @@ def learn_languages(
 
     Limits come from a fifth of the texts, scored by models that have not seen them. A language's
     limit lies halfway between its typical own and foreign text, or higher, so that it rejects no
-    more than ``false_rejections`` of its own. With under five such texts it rejects nothing.
+    more than ``false_rejections`` of its own. With under five such texts, it rejects only what
+    its model predicts worse than a blind guess.
     """
     labelled = docs.where(F.isnotnull("lang")).select(
         text_or_empty("lang").alias("lang"),
@@ -179,4 +181,4 @@ def _calibrate(
     limit = F.greatest(halfway, F.percentile(own, 1 - false_rejections))
     enough = F.count(own) >= _LEAST_CALIBRATION_TEXTS
     found = dict(scored.groupBy("model").agg(F.when(enough, limit)).collect())
-    return [found.get(number) or math.inf for number in range(len(languages))]
+    return [found.get(number) or SYMBOL_BITS for number in range(len(languages))]

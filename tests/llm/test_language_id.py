@@ -86,6 +86,13 @@ def test_unknown_languages_and_noise_are_rejected(spark, identifier):
         assert row["lang_pred"] in identifier.languages
 
 
+def test_a_language_that_was_left_out_of_learning_is_mostly_rejected(spark, larger_sample_dir):
+    docs = plans.read_table(spark, larger_sample_dir, "documents")
+    found = rows_of(learn_languages(docs.where("lang != 'es'")).identify(docs))
+    assert np.mean([row["rejected"] for row in found if row["lang"] == "es"]) >= 0.9
+    assert not any(row["rejected"] for row in found if row["lang"] != "es")
+
+
 def test_the_whole_text_decides_and_no_other_column(spark, identifier, larger_sample_dir):
     sample = sample_rows(larger_sample_dir)
     english, french = (" ".join(d["text"] for d in sample if d["lang"] == n) for n in ("en", "fr"))
