@@ -82,9 +82,9 @@ def final_buckets(sets: DataFrame, search: PathSearch) -> DataFrame:
     """The buckets of two or more sets in which the paths end, with one row per member.
 
     ``sets`` has a number ``node``, a content hash ``mark``, a ``weight``, and the tokens in two
-    parts: a byte of each in ``sketch`` and four more in ``tokens``. The result has ``node``,
-    ``bucket``, its number of ``members`` and their total weight as ``load``. Buckets with the same
-    members get the same number, whichever paths led to them.
+    parts: a byte of each in ``sketch`` and four more in ``tokens``. The result has the first three,
+    the ``bucket``, its number of ``members`` and their total weight as ``load``. Buckets with the
+    same members get the same number, whichever paths led to them.
     """
     depths: dict[int, int] = {}
     levels = []
@@ -92,7 +92,7 @@ def final_buckets(sets: DataFrame, search: PathSearch) -> DataFrame:
         running = range(len(depths), len(depths) + more)
         for depth, (level, reached) in enumerate(_levels(sets, running, search), 1):
             depths |= dict.fromkeys(reached, depth)
-            levels.append(level.where("final").select("node", "bucket", "members", "load"))
+            levels.append(level.where("final").drop("run", "path", "sketch", "final"))
     return functools.reduce(lambda above, below: above.union(below), levels)
 
 

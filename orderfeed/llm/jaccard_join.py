@@ -2,8 +2,8 @@
 
 1. Equal texts become one set, so a group of copies costs as much as one document.
 2. The chosen-path search puts sets that may be similar into buckets (``chosen_path.py``).
-3. Buckets are compared by brute force on sketches. A large one is cut into blocks, and every two
-   blocks are a tile for some task. A pair belongs to the first bucket that holds both its sets.
+3. Buckets are compared by brute force on sketches, in tiles of bounded size (``tiling.py``). A pair
+   belongs to the first bucket that holds both its sets.
 4. Only sets with a likely partner get their text, and are compared exactly.
 5. A tile returns one row per set, with its number of partners and one set that it is connected
    with. Pairs never leave a task; the classes are the components of these rows.
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderfeed.llm import tiling
 from orderfeed.llm.arrays import (
     raw_bytes,
     rows_as_binary,
@@ -46,10 +47,7 @@ from orderfeed.llm.shingles import (
 )
 from orderfeed.operators.skew import join_per_key
 from orderfeed.scratch import materialize
-
-# A block holds about this many shingles or sets, whichever is reached first.
-BLOCK_SHINGLES = 1_000_000
-BLOCK_SETS = 1_000
+from orderfeed.session import stage_width
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -67,8 +65,9 @@ def similarity_classes(
     the same words. Repeated rows are copies of each other. A null id names a class only if that has
     no other. Other columns are ignored, and no rows give no rows.
     """
+    join = _Join(docs, words, search)
     rows = docs.select("doc_id", text_key(text_or_empty()).alias("key"))
-    return join_per_key(rows, _linked_texts(docs, words, search), ["key"], "left").select(
+    return join_per_key(rows, _classes(join.sets, join.all_links()), ["key"], "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -79,29 +78,54 @@ def drop_near_copies(
     docs: DataFrame, words: int = 5, search: PathSearch = PathSearch()
 ) -> DataFrame:
     """Of each of the ``similarity_classes`` one row with the least id, with all its columns."""
-    followers = _linked_texts(docs, words, search).where(~F.col("leads"))
+    join = _Join(docs, words, search)
+    followers = _classes(join.sets, join.connecting_links()).where(~F.col("leads"))
     rows = wrapped(docs, key=text_key(text_or_empty()), order=id_order())
     return unwrapped(first_per_key(rows, "key", F.col("order")).join(followers, "key", "left_anti"))
 
 
-def _linked_texts(docs: DataFrame, words: int, search: PathSearch) -> DataFrame:
-    """Per text with copies or links: ``key``, ``class_id``, ``n_links`` and if it ``leads``."""
-    if words < 1:
-        raise ValueError("A shingle needs at least one word")
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    texts = texts.withColumn("key", text_key(F.col("text")))
-    sets = materialize(_distinct_sets(texts, words), "sets")
-
-    likely = _in_groups(_tiles(final_buckets(sets, search), sets), "tile")
-    likely = likely.mapInArrow(
-        partial(_screen, least_agreement=search.least_agreement), likely.drop("sketch").schema
-    )
-    with_text = likely.join(first_per_key(texts, "key", F.col("doc_id")), "key")
-    confirmed = _in_groups(with_text.drop("key", "doc_id"), "tile").mapInArrow(
-        partial(_confirm, words=words, threshold=search.threshold),
-        "node long, root long, links long",
-    )
-    return _classes(sets, materialize(confirmed, "links"))
+class _Join:
+    """The distinct ``sets`` of a corpus, and their ordinary ``buckets`` and ``crowds``, if any."""
+
+    def __init__(self, docs: DataFrame, words: int, search: PathSearch):
+        if words < 1:
+            raise ValueError("A shingle needs at least one word")
+        self._words, self._search = words, search
+        texts = docs.select("doc_id", text_or_empty().alias("text"))
+        self._texts = texts.withColumn("key", text_key(F.col("text")))
+        self.sets = materialize(_distinct_sets(self._texts, words), "sets")
+        buckets = final_buckets(self.sets, search)
+        crowds = buckets.where(tiling.is_crowd())
+        self.buckets = buckets.where(~tiling.is_crowd())
+        self.crowds = None if crowds.isEmpty() else tiling.merged(crowds)
+
+    def all_links(self) -> DataFrame:
+        buckets = self.buckets.unionByName(self.crowds) if self.crowds else self.buckets
+        return self._compare(tiling.all_pairs(buckets))
+
+    def connecting_links(self) -> DataFrame:
+        """Enough links to give the same classes.
+
+        In a crowd, each set first meets a fixed number of others, which connects nearly all near
+        copies. Only those left over have to meet everyone.
+        """
+        if not self.crowds:
+            return self.all_links()
+        links = self._compare(tiling.all_pairs(self.buckets).union(tiling.some_pairs(self.crowds)))
+        components = connected_components(links.select("node", "root"))
+        rest = materialize(tiling.unconnected_pairs(self.crowds, components), "unconnected")
+        return links if rest.isEmpty() else links.union(self._compare(rest))
+
+    def _compare(self, blocks: DataFrame) -> DataFrame:
+        """Per tile and set with a partner: ``node``, a connected ``root``, and its ``links``."""
+        tiled = tiling.tiles(blocks, self.sets.select("node", "key", "copies", "sketch"))
+        screen = partial(_screen, least_agreement=self._search.least_agreement)
+        likely = _by_tile(tiled).mapInArrow(screen, tiled.drop("sketch").schema)
+        texts = first_per_key(self._texts, "key", F.col("doc_id"))
+        confirm = partial(_confirm, words=self._words, threshold=self._search.threshold)
+        with_text = _by_tile(likely.join(texts, "key").drop("key", "doc_id"))
+        confirmed = with_text.mapInArrow(confirm, "node long, root long, links long")
+        return materialize(confirmed, "links")
 
 
 def _distinct_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -111,7 +135,7 @@ def _distinct_sets(texts: DataFrame, words: int) -> DataFrame:
     sets = sketched.groupBy("key").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
-        F.greatest(F.first("shingles"), F.lit(BLOCK_SHINGLES // BLOCK_SETS)).alias("weight"),
+        tiling.weight_of(F.first("shingles")).alias("weight"),
         F.first("sketch").alias("sketch"),
         F.first("tokens").alias("tokens"),
     )
@@ -135,31 +159,10 @@ def _sketch(batches: Batches, words: int) -> Batches:
             )
 
 
-def _tiles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """One row per tile and member, with the ``earlier`` buckets of that member.
-
-    ``side`` is -1 or 1 in a tile of two blocks, and 0 where a block meets itself. Larger buckets
-    come first, which leaves most smaller ones without a pair of their own.
-    """
-    own = F.sort_array(F.collect_set(F.struct("members", "bucket", "load")), asc=False)
-    placed = buckets.groupBy("node").agg(own.alias("own")).join(sets, "node")
-    placed = placed.select("*", F.posexplode("own").alias("rank", "this"))
-    blocks = F.least(F.ceil(F.col("this.load") / BLOCK_SHINGLES), F.col("this.members"))
-    placed = placed.select(
-        "*",
-        F.slice("own.bucket", 1, F.col("rank")).alias("earlier"),
-        F.pmod("mark", blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("facing"),
-    )
-    tile = F.xxhash64("this.bucket", F.least("block", "facing"), F.greatest("block", "facing"))
-    side = F.signum(F.col("block") - F.col("facing")).cast("byte")
-    return placed.select(
-        tile.alias("tile"), side.alias("side"), "node", "key", "copies", "earlier", "sketch"
-    )
-
-
-def _in_groups(rows: DataFrame, key: str) -> DataFrame:
-    return rows.repartition(key).sortWithinPartitions(key, "node")
+def _by_tile(rows: DataFrame) -> DataFrame:
+    """Tiles cost far more time than their bytes suggest, so Spark must not pool them by size."""
+    width = stage_width(rows.sparkSession)
+    return rows.repartition(width, "tile").sortWithinPartitions("tile", "node")
 
 
 class _Tiles:
@@ -224,6 +227,7 @@ def _confirm(batches: Batches, words: int, threshold: float) -> Batches:
 
 
 def _classes(sets: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Per text with copies or links: ``key``, ``class_id``, ``n_links`` and if it ``leads``."""
     links = confirmed.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(confirmed.select("node", "root"))
     linked = (
