@@ -10,6 +10,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderfeed.llm.columns import text_or_empty, word_count
 from orderfeed.llm.exact_dedup import mark_copies
 from orderfeed.llm.jaccard_join import similarity_classes
 from orderfeed.llm.language_id import learn_languages
@@ -19,6 +20,7 @@ from orderfeed.llm.packing import Capacity, pack
 from orderfeed.llm.sharding import assign_shards
 from orderfeed.llm.tokens import token_pieces
 from orderfeed.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from orderfeed.scratch import materialize
 from orderfeed.sources.extracts import extract_path
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3)
@@ -89,7 +91,9 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix of ``RECIPE`` takes from each document, repeats counted."""
-    allotted = allot(read_table(spark, data_dir, "documents"), RECIPE)
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", "source", word_count(text_or_empty()).alias("size"))
+    allotted = allot(materialize(sized, "sized"), RECIPE, F.col("size"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return allotted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
