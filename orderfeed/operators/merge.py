@@ -92,7 +92,9 @@ def merge(
     updates = _as_updates(net, updated)
     if broadcast:
         updates = F.broadcast(updates)
-    existing = _updated(with_order_facts(stored, updates), updated)
+        existing = _updated(stored.join(updates, "order_id", "left"), updated)
+    else:
+        existing = _updated(with_order_facts(stored, updates), updated)
     new = net.join(_matched_ids(among or stored, updates), "order_id", "left_anti")
     return _with_inserts(existing, new, changes)
 

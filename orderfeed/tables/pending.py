@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from orderfeed.functions.rows import has_id, or_zero
-from orderfeed.operators.lookup import only_orders, with_order_facts, without_orders
+from orderfeed.operators.lookup import only_orders, without_orders
 from orderfeed.operators.merge import merge
+from orderfeed.operators.skew import join_per_key
 from orderfeed.tables.commit_log import Snapshot
 from orderfeed.tables.table import Table, folder_path
 
@@ -57,14 +58,13 @@ class Pending:
         if self._deletes:
             deletes = choose(self._events(self._deletes)).groupBy("order_id")
             deletes = self._hinted(deletes.agg(F.max("step").alias("deleted_in")))
-            stored = without_orders(stored, deletes)
-            among = among and without_orders(among, deletes)
+            stored, among = self._without(stored, deletes), among and self._without(among, deletes)
         if not self._merges:
             return stored
         changes = choose(self._events(self._merges))
         if self._deletes:
             outlives_deletes = F.col("step") > or_zero("deleted_in")
-            changes = with_order_facts(changes, deletes).where(outlives_deletes)
+            changes = join_per_key(changes, deletes, ["order_id"], "left").where(outlives_deletes)
         # A single commit has one change per id, and so needs no order.
         order_by = ["step"] if len(self._merges) > 1 else []
         merged = merge(stored, changes, order_by, self._updated, self._is_small, among)
@@ -101,5 +101,10 @@ class Pending:
         rows = self._table.scan(folders, self._schema).withColumn("changes", folder_path())
         return rows.withColumn("step", F.find_in_set("changes", F.lit(",".join(self._folders))))
 
+    def _without(self, rows: DataFrame, deletes: DataFrame) -> DataFrame:
+        if self._is_small:
+            return rows.join(deletes, "order_id", "left_anti")
+        return without_orders(rows, deletes)
+
     def _hinted(self, rows: DataFrame) -> DataFrame:
         return F.broadcast(rows) if self._is_small else rows
