@@ -101,7 +101,7 @@ def repair(table: OrderTable, removed_rows: Table) -> Snapshot:
 
     They reach ``removed_rows`` before they leave the table, so no crash can lose them.
     """
-    removed_rows.create_if_absent(table.snapshot().schema)
+    earlier = removed_rows.create_if_absent(table.snapshot().schema).snapshot()
     # Rows can be equal in every column; only their place in a file tells them apart.
     place = F.struct(folder_path().alias("folder"), "_metadata.file_name", "_metadata.row_index")
 
@@ -111,7 +111,10 @@ def repair(table: OrderTable, removed_rows: Table) -> Snapshot:
         surplus = materialize(_surplus_rows(table.read(now).withColumn("_place", place)), "surplus")
         if not (matches := dict(surplus.groupBy("_place.folder").count().collect())):
             return None
-        removed_rows.append(surplus, Batch(f"repair of {table.name}", now.version))
+        # This replaces what an attempt that lost a race has set aside.
+        aside = replace(earlier, stored=earlier.stored + removed_rows.write(surplus, earlier))
+        batch = Batch(f"repair of {table.name}", now.version)
+        removed_rows.commit(lambda _: Change("set_aside", aside), batch)
 
         def without_surplus(rows: DataFrame) -> DataFrame:
             return rows.withColumn("_place", place).join(surplus, "_place", "left_anti")

@@ -89,6 +89,21 @@ def test_repair_keeps_the_newest_row_and_sets_all_others_aside(spark, warehouse)
     assert repair(orders, removed) == repaired
 
 
+def test_a_repair_that_starts_again_sets_each_row_aside_once(spark, warehouse, monkeypatch):
+    orders, removed = warehouse.create_orders(), warehouse.table("removed_rows")
+    orders.append(table_rows(spark, order("A"), order("A")))
+    write = orders.write
+
+    def write_overtaken(*arguments):
+        monkeypatch.setattr(orders, "write", write)
+        orders.merge(changes(spark, order(None)), ["seq_no"])
+        return write(*arguments)
+
+    monkeypatch.setattr(orders, "write", write_overtaken)
+    assert values(orders.read(repair(orders, removed)), "order_id") == ["A"]
+    assert values(removed.read(), "order_id") == ["A", None]
+
+
 def test_mending_is_one_commit_and_mending_again_changes_nothing(spark, warehouse):
     orders = warehouse.create_orders()
     before = orders.append(table_rows(spark, order("A", updated_time=minute(1))))
