@@ -19,6 +19,8 @@ STRETCH_WINDOWS = 32
 # Every control string is taken for one token.
 _BEGIN_TOKENS, _MARK_TOKENS = 1, 2
 _BYTES_PER_TOKEN = 3
+# Sort keys must be short, so tied turns whose texts agree this far go by a hash of the whole text.
+_SORTED_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,8 @@ def chat_windows(
     is cut: one that doesn't fit beside the system turn gets a window that is ``over_budget``.
 
     A null text or role is empty, and rows with a null ``conv_id`` are one conversation. Rows go by
-    ``turn``, null last, then by role and a hash of the text; a repeated row is one more turn. Other
-    columns are ignored, and no rows give no rows.
+    ``turn``, null last, then by role and text; a repeated row is one more turn. Other columns are
+    ignored, and no rows give no rows.
     """
     stretches = _stretches(_placed_turns(turns, text_tokens), budget)
     spans = bind(_openings(F.col("turns"), budget), _spans)
@@ -82,6 +84,7 @@ def _placed_turns(turns: DataFrame, text_tokens: Column | None) -> DataFrame:
         "unnumbered": F.isnull("turn"),
         "turn": F.coalesce(F.col("turn").cast("long"), F.lit(0)),
         "role": role,
+        "beginning": F.left(text, F.lit(_SORTED_CHARACTERS)),
         "content": F.xxhash64(text),
     }
     rows = turns.select(
