@@ -4,16 +4,22 @@ Prefix sums give every turn its place in tokens. They first cut a conversation i
 few dozen windows, so that no row holds a long one whole. Within a stretch they choose the windows:
 each takes whole turns until the budget is used up. It starts with the system turn in force and some
 of the turns before it. Those repeats are context only, so each answer is a target exactly once.
+
+A conversation within one stretch is shuffled once, by its id. Only longer ones are summed in slices
+and shuffled again by stretch. The windows are the same either way.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderfeed.functions.rows import or_zero
 from orderfeed.llm import chat_template as template
 from orderfeed.llm.columns import bind, text_or_empty
+from orderfeed.operators.skew import join_per_key
 from orderfeed.operators.timeline import previous, sum_before, with_running
+from orderfeed.scratch import materialize
 
 STRETCH_WINDOWS = 32
 # Every control string is taken for one token.
@@ -21,6 +27,7 @@ _BEGIN_TOKENS, _MARK_TOKENS = 1, 2
 _BYTES_PER_TOKEN = 3
 # Sort keys must be short, so tied turns whose texts agree this far go by a hash of the whole text.
 _SORTED_CHARACTERS = 32
+_ORDER = ("unnumbered", "turn", "role", "beginning", "content")
 
 
 @dataclass(frozen=True)
@@ -35,6 +42,10 @@ class Budget:
         if self.history_turns < 0 or not 0 <= self.history_tokens < self.tokens:
             raise ValueError(f"Out of range: {self}")
 
+    @property
+    def stretch_tokens(self) -> int:
+        return STRETCH_WINDOWS * self.tokens
+
 
 def chat_windows(
     turns: DataFrame, budget: Budget = Budget(), text_tokens: Column | None = None
@@ -52,11 +63,9 @@ def chat_windows(
     ``turn``, null last, then by role and text; a repeated row is one more turn. Other columns are
     ignored, and no rows give no rows.
     """
-    stretches = _stretches(_placed_turns(turns, text_tokens), budget)
+    stretches = _all_stretches(_counted(turns, text_tokens), budget)
     spans = bind(_openings(F.col("turns"), budget), _spans)
-    windows = stretches.select(
-        "conversation.conv_id", F.inline(F.transform(spans, _window))
-    )
+    windows = stretches.select("conv_id", F.inline(F.transform(spans, _window)))
     return windows.withColumn("over_budget", F.col("tokens") > budget.tokens)
 
 
@@ -75,42 +84,81 @@ def targets() -> Column:
     return F.transform("loss_spans", masked)
 
 
-def _placed_turns(turns: DataFrame, text_tokens: Column | None) -> DataFrame:
-    """Rendered turns with their ``number``, the tokens ``before`` them and the last ``system``."""
-    role, text = text_or_empty("role"), text_or_empty()
+def _counted(turns: DataFrame, text_tokens: Column | None) -> DataFrame:
+    """The four columns of a turn, and its ``tokens``, marks included."""
     if text_tokens is None:
-        text_tokens = F.ceil(F.octet_length(text) / _BYTES_PER_TOKEN)
-    order = {
-        "unnumbered": F.isnull("turn"),
-        "turn": F.coalesce(F.col("turn").cast("long"), F.lit(0)),
-        "role": role,
-        "beginning": F.left(text, F.lit(_SORTED_CHARACTERS)),
-        "content": F.xxhash64(text),
-    }
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        *(value.alias(name) for name, value in order.items()),
-        template.render_turn(role, text).alias("rendered"),
+        text_tokens = F.ceil(F.octet_length(text_or_empty()) / _BYTES_PER_TOKEN)
+    return turns.select(
+        "conv_id",
+        F.col("turn").cast("long").alias("turn"),
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
         (F.greatest(text_tokens.cast("long"), F.lit(0)) + _MARK_TOKENS).alias("tokens"),
     )
+
+
+def _all_stretches(turns: DataFrame, budget: Budget) -> DataFrame:
+    """The ``_stretches`` of every conversation, without giving a long one to a single task."""
+    totals = turns.groupBy("conv_id").agg(F.sum("tokens").alias("total"))
+    long_ids = totals.where(F.col("total") > budget.stretch_tokens).select("conv_id")
+    long_ids = materialize(long_ids, "long-conversations")
+    if long_ids.isEmpty():
+        return _stretches(_placed_whole(turns), budget)
+    short = _placed_whole(join_per_key(turns, long_ids, ["conv_id"], "left_anti"))
+    long = _placed_in_slices(join_per_key(turns, long_ids, ["conv_id"], "left_semi"))
+    return _stretches(short, budget).union(_stretches(long, budget))
+
+
+def _placed_whole(turns: DataFrame) -> DataFrame:
+    """Rendered turns with their ``number``, the tokens ``before`` them and the last ``system``."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return _rendered(turns.repartition("conv_id")).withColumns(
+        {
+            "number": F.count("*").over(earlier),
+            "before": or_zero(F.sum("tokens").over(earlier)),
+            "system": F.last(_system_turn(), ignorenulls=True).over(earlier),
+        }
+    )
+
+
+def _placed_in_slices(turns: DataFrame) -> DataFrame:
+    """The same as ``_placed_whole``, with each conversation spread over many tasks."""
     return with_running(
-        rows,
+        _rendered(turns).withColumn("conversation", F.struct("conv_id")),
         ["conversation"],
-        list(order),
+        _ORDER,
         number=sum_before(F.lit(1)),
         before=sum_before(F.col("tokens")),
-        system=previous(F.when(F.col("role") == template.SYSTEM, F.struct("rendered", "tokens"))),
+        system=previous(_system_turn()),
     )
 
 
+def _rendered(turns: DataFrame) -> DataFrame:
+    """Turns with their marks, and the columns of ``_ORDER``."""
+    return turns.select(
+        "conv_id",
+        F.isnull("turn").alias("unnumbered"),
+        or_zero("turn").alias("turn"),
+        "role",
+        F.left("text", F.lit(_SORTED_CHARACTERS)).alias("beginning"),
+        F.xxhash64("text").alias("content"),
+        template.render_turn(F.col("role"), F.col("text")).alias("rendered"),
+        "tokens",
+    )
+
+
+def _system_turn() -> Column:
+    return F.when(F.col("role") == template.SYSTEM, F.struct("rendered", "tokens"))
+
+
 def _stretches(placed: DataFrame, budget: Budget) -> DataFrame:
     """One row per stretch: its ``turns``, after those it may need as history, and their ``system``.
 
     ``kept`` is what the retained system turn costs a window that starts with the turn.
     """
-    width = STRETCH_WINDOWS * budget.tokens
-    own = F.floor(F.col("before") / width)
-    reached = F.floor((F.col("before") + budget.history_tokens) / width)
+    own = F.floor(F.col("before") / budget.stretch_tokens)
+    reached = F.floor((F.col("before") + budget.history_tokens) / budget.stretch_tokens)
     kept = F.when(F.col("role") != template.SYSTEM, F.col("system.tokens"))
     turn = F.struct(
         "number",
@@ -123,7 +171,7 @@ def _stretches(placed: DataFrame, budget: Budget) -> DataFrame:
     )
     return (
         placed.withColumn("stretch", F.explode(F.sequence(own, reached)))
-        .groupBy("conversation", "stretch")
+        .groupBy("conv_id", "stretch")
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.min_by("system.rendered", "number").alias("system"),
