@@ -29,10 +29,10 @@ _OPENERS, _CLOSERS = zip(*MARKS.values(), strict=True)
 _CONTROLS = (BEGIN, *_OPENERS, *_CLOSERS, *NAMED_MARKS)
 _HEAD = f"({_any_of(sorted({control[0] for control in _CONTROLS}))})"
 _TAIL = rf"(\\*+(?:{_any_of(control[1:] for control in _CONTROLS)}))"
-# The groups are a known role's opener, another role's name, and the text.
-_TURN = (
-    f"(?s)(?:({_any_of(_OPENERS)})|{re.escape(NAMED_MARKS[0])}(.*?){re.escape(NAMED_MARKS[1])})"
-    f"(.*?)(?:{_any_of([*_CLOSERS, NAMED_MARKS[2]])})"
+# What comes before a turn's text. The groups are a known role's opener, and another role's name.
+_OPENING = (
+    f"(?s)^(?:{re.escape(BEGIN)})?"
+    f"(?:({_any_of(_OPENERS)})|{re.escape(NAMED_MARKS[0])}(.*?){re.escape(NAMED_MARKS[1])})"
 )
 
 
@@ -56,11 +56,13 @@ def parse_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted text, as they were."""
 
     def parse(turn: Column) -> Column:
-        opener, name, text = (F.regexp_extract(turn, _TURN, group) for group in (1, 2, 3))
+        opener, name = (F.regexp_extract(turn, _OPENING, group) for group in (1, 2))
         role = F.coalesce(_lookup(_OPENERS, MARKS, opener), unescape(name))
-        return F.struct(role.alias("role"), unescape(text).alias("text"))
+        text = unescape(F.regexp_replace(turn, _OPENING, ""))
+        return F.struct(role.alias("role"), text.alias("text"))
 
-    return F.transform(F.regexp_extract_all(formatted, F.lit(_TURN), 0), parse)
+    closed = F.split(formatted, _any_of([*_CLOSERS, NAMED_MARKS[2]]))
+    return F.transform(F.filter(closed, lambda turn: turn.rlike(_OPENING)), parse)
 
 
 def _lookup(keys, values, key: Column) -> Column:
