@@ -3,7 +3,10 @@
 A sequence has three capacities: tokens, documents, and attention cost, which is the sum of the
 squared lengths when documents don't attend to each other. Pieces are placed longest first. Of the
 sequences that have room in all three, a piece takes the one that it leaves with the least weighted
-residual norm. Pieces are dealt at random into lots of a fixed size, each packed by some task.
+residual norm.
+
+To share out that work, the sorted pieces are dealt in turn into lots of a fixed size, so that every
+lot has the same mix of lengths. A task packs a lot from its lengths alone, without the token ids.
 """
 
 import math
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.llm.columns import unwrapped, wrapped
+from orderfeed.operators.timeline import sum_before, with_running
 from orderfeed.scratch import materialize
 
 LOT_PIECES = 20_000
@@ -43,30 +47,36 @@ def pack(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the tokens before it there, to rows with a ``length``.
 
-    Every row is placed once, repeated rows too, and equal lengths in the order of the input. A null
-    length is 0, and one beyond the capacity is an error. A piece that alone costs more attention
-    than allowed gets a sequence to itself. Other columns are carried along unread, or replaced if
-    named like a result. No rows give no rows.
+    Every row is placed once, repeated rows too. Equal lengths go by a hash of the whole row, so the
+    result depends on neither the order nor the partitioning of the input. A null length is 0, and
+    one beyond the capacity is an error. A piece that alone costs more attention than allowed gets a
+    sequence to itself. Other columns are carried along, or replaced if named like a result. No rows
+    give no rows.
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
-    # Row numbers are written before they choose lots, so a repeated task deals the same rows.
     rows = wrapped(pieces, length=length, row_no=F.monotonically_increasing_id())
-    rows = materialize(rows, "pieces")
+    # Row numbers are fixed by being written, so a repeated task finds the same rows under them.
+    rows = materialize(rows.withColumn("mark", F.xxhash64(F.col("row").cast("string"))), "pieces")
     misfit = ~F.col("length").between(0, capacity.tokens)
     count, misfits = rows.agg(F.count("*"), F.count_if(misfit)).first()
     if misfits:
         raise ValueError(f"{misfits} pieces don't have 0 to {capacity.tokens} tokens")
-    lots = max(1, math.ceil(count / lot_pieces))
+    places = _places(rows.drop("row"), capacity, lots=max(1, math.ceil(count / lot_pieces)))
+    return unwrapped(rows.join(places, "row_no"), "sequence_id", "offset")
+
+
+def _places(pieces: DataFrame, capacity: Capacity, lots: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``row_no``."""
 
     def pack_lot(key: tuple[pa.Scalar, ...], lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by([("length", "descending"), ("row_no", "ascending")])
+        lot = lot.sort_by([("rank", "descending")])
         numbers, offsets = best_fit(lot["length"].to_numpy(), capacity)
         sequence_ids = numbers * lots + key[0].as_py()
-        return pa.table({"row": lot["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"row_no": lot["row_no"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    dealt = rows.withColumn("lot", F.pmod(F.xxhash64("row_no"), F.lit(lots)))
-    return unwrapped(dealt.groupBy("lot").applyInArrow(pack_lot, schema), "sequence_id", "offset")
+    ranked = with_running(pieces, [], ["length", "mark", "row_no"], rank=sum_before(F.lit(1)))
+    dealt = ranked.select("row_no", "length", "rank", (F.col("rank") % lots).alias("lot"))
+    return dealt.groupBy("lot").applyInArrow(pack_lot, "row_no long, sequence_id long, offset long")
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

@@ -107,6 +107,21 @@ def test_odd_rows_come_back_from_the_sequences_of_many_lots(odd_docs):
     assert unpacked == Counter((piece[0], piece[-1]) for piece in expected)
 
 
+def test_the_layout_depends_on_neither_order_nor_partitioning(spark, small_slices):
+    rows = [(n, random.Random(n).randint(1, 40), {"kind": n % 3}) for n in range(200)]
+    rows += [(7, 9, None)] * 100
+    capacity = Capacity(tokens=64)
+
+    def layout(rows: list[tuple], partitions: int) -> Counter:
+        pieces = spark.createDataFrame(rows, "doc_id long, length int, tags map<string, int>")
+        packed = rows_of(pack(pieces.repartition(partitions), capacity, lot_pieces=60))
+        assert sum(map(len, sequences_of(packed, capacity))) == len(rows)
+        assert set(Counter(row["sequence_id"] % 5 for row in packed).values()) == {60}
+        return bag(packed, "doc_id", "length", "sequence_id", "offset")
+
+    assert layout(rows, 1) == layout(rows[::-1], 7)
+
+
 def test_null_lengths_clashing_columns_and_a_piece_that_is_too_long(spark):
     rows = [(None, "a", "b", "c"), *[(5, "a", "b", "c")] * 4]
     pieces = spark.createDataFrame(rows, "length int, row string, lot string, OFFSET string")

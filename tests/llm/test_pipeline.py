@@ -49,7 +49,7 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, odd_docs, no_docs, name,
 
 
 def test_lost_shuffles_change_nothing(spark, sample_dir):
-    pieces = ("doc_id", "piece", "ids_crc32")
+    pieces = ("doc_id", "piece", "ids_crc32", "sequence_id", "offset")
     expected = bag(rows_of(corpus_pipeline.run(spark, sample_dir)), *pieces)
     with losing_work(spark):
         assert bag(rows_of(corpus_pipeline.run(spark, sample_dir)), *pieces) == expected
