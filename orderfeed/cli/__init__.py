@@ -14,8 +14,11 @@ log = logging.getLogger("orderfeed")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    return execute_alone(parser().parse_args(argv))
+
+
+def execute_alone(args: argparse.Namespace) -> int:
     """Run one command in a session of its own, and return the exit code."""
-    args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = start_session(f"orderfeed {args.command}", dict(args.conf))
@@ -34,17 +37,23 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def parser() -> argparse.ArgumentParser:
+    about = "Keep an order table current from a feed of JSON order events."
+    top, commands = program("orderfeed", about)
+    stream_commands.register(commands)
+    table_commands.register(commands)
+    plan_commands.register(commands)
+    return top
+
+
+def program(name: str, description: str):
+    """A parser with the options of the session, and the group that its commands are added to."""
     top = argparse.ArgumentParser(
-        prog="orderfeed",
-        description="Keep an order table current from a feed of JSON order events.",
+        prog=name,
+        description=description,
         epilog="@FILE stands for the arguments in FILE, one on each line.",
         fromfile_prefix_chars="@",
     )
     top.add_argument(
         "--conf", type=key_value, action="append", default=[], help="a Spark setting, KEY=VALUE"
     )
-    commands = top.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    stream_commands.register(commands)
-    table_commands.register(commands)
-    plan_commands.register(commands)
-    return top
+    return top, top.add_subparsers(dest="command", required=True, metavar="COMMAND")
