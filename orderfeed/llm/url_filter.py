@@ -50,6 +50,12 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK) or not self.host or self.host != self.host.lower():
             raise ValueError(f"A rule allows or blocks a host in lower case: {self}")
 
+    @staticmethod
+    def parse(verdict: str, text: str) -> Rule:
+        """The rule written as ``HOST/PATH``, or as ``HOST`` alone for all its addresses."""
+        host, slash, path = text.partition("/")
+        return Rule(verdict, host.lower(), slash + path)
+
     def __str__(self) -> str:
         return self.host + self.path
 
