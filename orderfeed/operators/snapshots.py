@@ -52,6 +52,9 @@ def lineage(snapshots: DataFrame) -> DataFrame:
     Every snapshot keeps a pointer to an ancestor. Each pass replaces it by that ancestor's pointer,
     which doubles its reach, so a chain of a million commits takes twenty passes. Snapshots whose
     parents run in a circle never reach a root.
+
+    Both sides of every join grow with the history, so all ask for a shuffle. Going by the size of
+    the files, Spark would pull the whole history through the driver in each pass to broadcast it.
     """
     nodes = materialize(_parent_pointers(snapshots), "lineage")
     progress = None
@@ -81,8 +84,8 @@ def _parent_pointers(snapshots: DataFrame) -> DataFrame:
     )
     is_root = F.col("present").isNull()
     return (
-        join_per_key(links, parents, ["parent_id"], "left")
-        .join(current, "snapshot_id", "left")
+        join_per_key(links, parents.hint("merge"), ["parent_id"], "left")
+        .join(current.hint("merge"), "snapshot_id", "left")
         .select(
             "snapshot_id",
             F.when(is_root, F.col("snapshot_id")).otherwise(F.col("parent_id")).alias("ancestor"),
@@ -98,7 +101,7 @@ def _doubled(nodes: DataFrame) -> DataFrame:
     onward = nodes.select(
         F.col("snapshot_id").alias("ancestor"),
         F.struct("ancestor", "links", "at_root").alias("next"),
-    )
+    ).hint("merge")
     marks = nodes.where("in_current_line").select(
         F.col("ancestor").alias("snapshot_id"), F.lit(True).alias("marked")
     )
@@ -111,7 +114,7 @@ def _doubled(nodes: DataFrame) -> DataFrame:
     )
     return (
         jumped.unionByName(nodes.where("at_root"))
-        .join(marks.distinct(), "snapshot_id", "left")
+        .join(marks.distinct().hint("merge"), "snapshot_id", "left")
         .withColumn("in_current_line", F.col("in_current_line") | F.col("marked").isNotNull())
         .drop("marked")
     )

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderfeed.session import start_session
 from orderfeed.sources.folder_topic import FolderTopic
@@ -63,6 +64,19 @@ def small_slices(monkeypatch):
     monkeypatch.setattr("orderfeed.operators.timeline.MIN_SLICE_ROWS", 10)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collects the physical plan of all rows that the test writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture
 def topic(spark, tmp_path):
     return FolderTopic(spark, str(tmp_path / "topic"), partitions=4).create_if_absent()

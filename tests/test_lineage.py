@@ -51,3 +51,16 @@ def test_a_long_chain_and_a_long_circle(spark, closed):
     found = lineage(chain)
     expected = [(n, None, None, True) if closed else (n, 0, n, True) for n in range(5000)]
     assert values(found, *found.columns) == expected
+
+
+def test_no_pass_sends_the_history_through_the_driver(spark, written_plans):
+    chain = spark.range(5).selectExpr(
+        "id AS snapshot_id",
+        "id - 1 AS parent_id",
+        "'north' AS warehouse_name",
+        "'orders' AS stored_table",
+        "timestamp_seconds(id) AS committed_at",
+    )
+    assert values(lineage(chain), "generation") == [0, 1, 2, 3, 4]
+    assert len(written_plans) > 1
+    assert not any("BroadcastExchange" in plan for plan in written_plans)
