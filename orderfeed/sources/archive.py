@@ -6,16 +6,18 @@ import math
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderfeed.operators.offsets import end_positions, from_positions
-from orderfeed.operators.timeline import sum_before, with_running
+from orderfeed.operators.timeline import previous, sum_before, with_running
 from orderfeed.paths import SharedPath
 from orderfeed.schema import ARRIVAL_ORDER, RECORD_ID, RECORD_SCHEMA
-from orderfeed.sources.topic import FileTopic
+from orderfeed.sources.topic import RECORD_CODEC, FileTopic
 
 _LEAST_TASK_RECORDS = 10_000
+# Up to so many batches, a scan for each costs less than shuffling the messages.
+_MOST_SCANS = 8
 
 
 class ArchivedTopic(FileTopic):
@@ -45,7 +47,7 @@ class ArchivedTopic(FileTopic):
         """
         batches = checkpoint / "in_arrival_order"
         if limit is not None and not (batches.exists() or (checkpoint / "offsets").exists()):
-            _cut_into_batches(from_positions(self.records(), start), limit, batches)
+            self._cut_into_batches(from_positions(self.records(), start), limit, batches)
         if batches.exists():
             files = max(batches.count("batch=0/*/*.parquet"), 1)
             reader = self.spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files)
@@ -66,23 +68,68 @@ class ArchivedTopic(FileTopic):
             return records
         return records.repartition(cores, *RECORD_ID)
 
+    def _cut_into_batches(self, records: DataFrame, limit: int, target: SharedPath) -> None:
+        """Write every ``limit`` records by arrival to a folder.
 
-def _cut_into_batches(records: DataFrame, limit: int, target: SharedPath) -> None:
-    """Write every ``limit`` records by arrival to a folder, with a file for each core they need."""
+        A file stream counts files, so all folders get equally many. Only the last may have fewer.
+        """
+        draft = target.parent.new_draft()
+        if filters := _batch_filters(records, limit):
+            spread = self._on_all_cores(records) if limit > _LEAST_TASK_RECORDS else records
+            _write_one_by_one([spread.where(in_batch) for in_batch in filters], draft)
+        else:
+            _write_shuffled(records, limit, draft)
+        # A file stream knows no other order than that of modification times.
+        now_ms = round(time.time() * 1000)
+        for file in draft.glob("batch=*/*/*.parquet"):
+            (draft / file).set_modified(now_ms + int(file.partition("/")[0].removeprefix("batch=")))
+        if min(draft.glob("batch=0/*/*.parquet").values(), default=now_ms) != now_ms:
+            raise OSError(
+                f"{target} is on a file system that doesn't keep modification times as set"
+            )
+        draft.publish_as(target)
+
+
+def _batch_filters(records: DataFrame, limit: int) -> list[Column] | None:
+    """A filter for each batch, found from the order of arrival alone, without the messages.
+
+    None if the batches are many, or if one ends between copies of a record, which no filter parts.
+    Without records there is one empty batch, which lets a job save where it has started.
+    """
+    micros = F.unix_micros("arrived_at").alias("arrived_at")
+    arrivals, place = records.select(micros, *RECORD_ID), F.struct(*ARRIVAL_ORDER)
+    if arrivals.count() > limit * _MOST_SCANS:
+        return None
+    numbered = with_running(
+        arrivals, [], ARRIVAL_ORDER, number=sum_before(F.lit(1)), before=previous(place)
+    )
+    opens_batch = (F.col("number") > 0) & (F.col("number") % limit == 0)
+    starts, batch = numbered.where(opens_batch).select(place, "before").collect(), F.lit(0)
+    for start, before in starts:
+        if start == before:
+            return None
+        bound = F.struct(*(F.lit(start[name]).cast("bigint").alias(name) for name in ARRIVAL_ORDER))
+        batch += (F.struct(micros, *RECORD_ID) >= bound).cast("int")
+    return [batch == number for number in range(len(starts) + 1)]
+
+
+def _write_one_by_one(batches: list[DataFrame], target: SharedPath) -> None:
+    """Each task writes the records that it has read. Empty files even out the folders."""
+    folders = [target / f"batch={number}" for number in range(len(batches))]
+    for records, folder in zip(batches, folders):
+        records.write.parquet(str(folder / "lane=0"), compression=RECORD_CODEC)
+    files = [folder.count("*/*.parquet") for folder in folders]
+    for folder, written in zip(folders[:-1], files):
+        for lane in range(written, max(files)):
+            batches[0].limit(0).write.parquet(str(folder / f"lane={lane}"))
+
+
+def _write_shuffled(records: DataFrame, limit: int, target: SharedPath) -> None:
+    """Any number of batches in one job, each with a file for every core that it needs."""
     cores = records.sparkSession.sparkContext.defaultParallelism
     lanes = min(cores, math.ceil(limit / _LEAST_TASK_RECORDS))
     numbered = with_running(records, [], ARRIVAL_ORDER, number=sum_before(F.lit(1)))
     places = {"batch": F.expr(f"number div {limit}"), "lane": F.col("number") % lanes}
     placed = numbered.withColumns(places).drop("number").repartition(*places)
-    draft = target.parent.new_draft()
-    placed.write.partitionBy(*places).option("maxRecordsPerFile", 0).parquet(str(draft))
-    if not (draft / "batch=0").exists():
-        # Even an empty first batch lets a job save where it has started.
-        records.limit(0).write.parquet(str(draft / "batch=0/lane=0"))
-    # A file stream knows no other order than that of modification times.
-    now_ms = round(time.time() * 1000)
-    for file in draft.glob("batch=*/*/*.parquet"):
-        (draft / file).set_modified(now_ms + int(file.partition("/")[0].removeprefix("batch=")))
-    if min(draft.glob("batch=0/*/*.parquet").values(), default=now_ms) != now_ms:
-        raise OSError(f"{target} is on a file system that doesn't keep modification times as set")
-    draft.publish_as(target)
+    writer = placed.write.partitionBy(*places).option("maxRecordsPerFile", 0)
+    writer.parquet(str(target), compression=RECORD_CODEC)
