@@ -14,6 +14,7 @@ from orderfeed.operators.merge import (
     condense,
     condense_matched,
     merge,
+    merge_in_bulk,
     refuse_conflicts,
 )
 from orderfeed.schema import BY_CATEGORY, TABLE_COLUMNS, TABLE_SCHEMA, UPDATED_COLUMNS
@@ -23,6 +24,11 @@ from orderfeed.tables.layout import Selection, folder_labels
 
 PARQUET = "parquet"
 
+# Spark won't broadcast a batch of more rows than about this, so the table has to be shuffled.
+BULK_ROWS = 100_000
+# A task may write a file to each of so many partitions. For more, rows are first gathered.
+MAX_FILES_PER_TASK = 24
+
 
 class CatalogTable:
     """The table ``name``, such as ``lake.orders``. Format and location only serve to create it.
@@ -70,7 +76,7 @@ class CatalogTable:
     def append(self, rows: DataFrame) -> None:
         rows = rows.select(*TABLE_COLUMNS)
         if self._is_plain:
-            rows = rows.withColumns(self._labels).hint("rebalance", *self._labels)
+            rows = self._for_writing(rows, self._partitions_of(rows))
         rows.write.insertInto(self.name)
 
     def merge(
@@ -92,12 +98,15 @@ class CatalogTable:
             statement = statement.whenMatched().update(_new_values(UPDATED_COLUMNS))
             statement.whenNotMatched().insert(_new_values(TABLE_COLUMNS)).merge()
             return
-        stored = self.read()
         if duplicates == Duplicates.STRICT:
-            refuse_conflicts(stored, changes, sequence=order_by[-1])
+            refuse_conflicts(self.read(), changes, sequence=order_by[-1])
         with cached(source):
-            concerned = only_orders(stored, source).union(source)
-            self._rewrite(concerned, lambda rows: merge(rows, source, order_by=[]))
+            # The partitions that the changes name are rewritten anyway, and need no search.
+            touched = self._partitions_of(source)
+            if others := self._partitions() - touched:
+                touched |= self._partitions_of(only_orders(self._rows_in(others), source))
+            merged = merge_in_bulk if source.count() > BULK_ROWS else merge
+            self._rewrite(touched, lambda rows: merged(rows, source, order_by=[]))
 
     def merge_source(
         self, changes: DataFrame, order_by: Sequence[str], duplicates: Duplicates
@@ -112,8 +121,8 @@ class CatalogTable:
     def delete_orders(self, listed: DataFrame) -> None:
         """Delete every row whose order id is in ``listed``."""
         if self._is_plain:
-            concerned = only_orders(self.read(), listed)
-            self._rewrite(concerned, lambda rows: without_orders(rows, listed))
+            touched = self._partitions_of(only_orders(self.read(), listed))
+            self._rewrite(touched, lambda rows: without_orders(rows, listed))
             return
         doomed = order_ids(listed).toDF("doomed_id")
         statement = doomed.mergeInto(self.name, F.col("order_id") == F.col("doomed_id"))
@@ -123,19 +132,29 @@ class CatalogTable:
         """Delete the rows for which the SQL ``condition`` is true. Null counts as false."""
         if self._is_plain:
             stays = ~F.coalesce(F.expr(condition), F.lit(False))
-            self._rewrite(self.read().where(condition), lambda rows: rows.where(stays))
+            touched = self._partitions_of(self.read().where(condition))
+            self._rewrite(touched, lambda rows: rows.where(stays))
         else:
             self._sql(f"DELETE FROM IDENTIFIER(:name) WHERE {condition}")
 
-    def _rewrite(self, concerned: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions of the ``concerned`` rows. Their old files stay for readers."""
-        labelled = concerned.withColumns(self._labels)
-        touched = labelled.agg(F.collect_set(self._partition_path())).first()[0]
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        labelled = rows.withColumns(self._labels)
+        return set(labelled.agg(F.collect_set(self._partition_path())).first()[0])
+
+    def _for_writing(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
+        """The labelled rows, shuffled only if their ``partitions`` are too many for each task."""
+        rows = rows.select(*TABLE_COLUMNS).withColumns(self._labels)
+        if len(partitions) > MAX_FILES_PER_TASK:
+            return rows.hint("rebalance", *self._labels)
+        return rows
+
+    def _rewrite(self, touched: set[str], transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the ``touched`` partitions. Their old files stay for readers."""
         if not touched:
             return
         root = f"{self._details['Location']}/rewrite-{uuid.uuid4().hex}"
-        rows = transform(self._rows_in(touched)).select(*TABLE_COLUMNS).withColumns(self._labels)
-        rows = rows.hint("rebalance", *self._labels).sortWithinPartitions(*self._labels, "order_id")
+        rows = self._for_writing(transform(self._rows_in(touched)), touched)
+        rows = rows.sortWithinPartitions(*self._labels, "order_id")
         rows.write.partitionBy(*self._labels).parquet(root)
         listed = self._partitions()
         for path in touched:

@@ -96,3 +96,22 @@ def test_the_service_hands_a_finished_batch_to_the_catalog_only_once(
     crash_before_checkpoint(job, batch_id=0)
     job.catch_up()
     assert merged == [[("A", "Shipped")]]
+
+
+def test_a_large_merge_shuffles_the_table_once_and_a_small_delete_never(
+    spark, monkeypatch, written_plans
+):
+    monkeypatch.setattr("orderfeed.tables.catalog_table.BULK_ROWS", 1, raising=False)
+    table = new_table(spark).create_if_absent()
+    table.append(table_rows(spark, *[order("A", category="")] * 2, order("B"), order(None)))
+    table.merge(changes(spark, order("A", None), order("C"), order(None, "Sent")), ["seq_no"])
+    table.delete_orders(table_rows(spark, order("B")))
+    assert values(table.read(), "order_id", "category", "order_status") == [
+        *[("A", "", None)] * 2,
+        ("C", "Garden", "Pending"),
+        (None, "Garden", "Pending"),
+        (None, "Garden", "Sent"),
+    ]
+    merged, deleted = written_plans
+    assert merged.count("Join") == 1
+    assert "REBALANCE" not in merged + deleted and "SortMergeJoin" not in deleted
