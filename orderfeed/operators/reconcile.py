@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderfeed.functions.rows import first_row, has_id, last_row, or_zero
+from orderfeed.functions.rows import first_row, has_id, last_row
 from orderfeed.operators.lookup import only_orders, order_ids, with_order_facts
 from orderfeed.operators.merge import net_changes
 from orderfeed.operators.skew import join_per_key
@@ -147,17 +147,16 @@ def check_delivery(sent: DataFrame, since: Column, after: DataFrame) -> DataFram
         "newest": F.bool_and(is_newest),
         "fields_intact": F.bool_and(F.struct(*SET_ONCE_COLUMNS) == F.col("sent_fields")),
     }
-    # All other rows form one group, so that a single pass over the table also counts it.
-    tested = F.when(F.col("sent_state").isNotNull(), F.col("order_id")).alias("order_id")
+    # Only the rows under test are shuffled. A broadcast would put all sent orders into every task.
     verdicts = (
-        join_per_key(after, expected, ["order_id"], "left")
-        .groupBy(tested)
-        .agg(F.count("*").alias("rows"), *(passed.alias(name) for name, passed in passes.items()))
+        join_per_key(only_orders(after, sent), expected.hint("merge"), ["order_id"], "inner")
+        .groupBy("order_id")
+        .agg(*(passed.alias(name) for name, passed in passes.items()))
     )
     totals = verdicts.agg(
         F.lit(order_ids(sent).count()).cast("bigint").alias("checked"),
-        or_zero(F.sum("rows")).alias("table_rows"),
-        *(F.count_if(has_id() & F.col(name)).alias(name) for name in passes),
+        F.lit(after.count()).cast("bigint").alias("table_rows"),
+        *(F.count_if(name).alias(name) for name in passes),
     )
     checks = totals.unpivot(["checked", "table_rows"], list(passes), "check_name", "passed")
     return checks.selectExpr("check_name", "checked", "checked - passed AS failed", "table_rows")
